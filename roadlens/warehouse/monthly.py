@@ -1,0 +1,124 @@
+"""Loading and reloading the readings one delivery month at a time."""
+
+import logging
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roadlens.functions.numeric import mean_or_zero, sum_or_zero
+from roadlens.operators.lookup import lookup
+from roadlens.schemas import LECTURAS, Table
+from roadlens.sources.inputs import stack_sensor_feeds
+from roadlens.sources.scratch import new_location, pin, release_later, scratch_scope
+from roadlens.sources.store import TableStore
+from roadlens.warehouse import conform
+from roadlens.warehouse.readings import (
+    as_readings,
+    lane_minutes,
+    paired_files,
+    readings_of_files,
+    rows_of_files,
+)
+
+log = logging.getLogger(__name__)
+
+LOADED_PERIODS = Table("periodos_cargados", {"periodo": "bigint", "run_no": "bigint"})
+_PENDING_ROWS = Table("pending_rows", {"feed": "string"} | LECTURAS.columns, ("periodo",))
+
+
+def load_missing_periods(
+    store: TableStore, raw_sensors: DataFrame, files: DataFrame, stop_after: int | None = None
+) -> list[int]:
+    """Load the periods of the `paired_files` that `periodos_cargados` lacks, oldest first.
+
+    A period is recorded only once its readings are written, so after a stop it is either complete
+    and left alone, or written again from scratch. `stop_after` ends the run after that many
+    periods, to fit a long backfill into several maintenance windows. Returns the periods loaded.
+    """
+    store.create_if_missing(LECTURAS)
+    store.create_if_missing(LOADED_PERIODS)
+    done = dict(store.read(LOADED_PERIODS).collect())
+    run_no = max(done.values(), default=0) + 1
+    pending = [period for period in periods_of(files) if period not in done][:stop_after]
+    if not pending:
+        return []
+
+    with scratch_scope():
+        # One scan sorts the rows out by period, instead of one scan of the feeds for each period.
+        staging = TableStore(store.spark, str(new_location(store.spark, "scratch")))
+        release_later(staging.root)
+        wanted = files.where(F.col("periodo").isin(pending))
+        staging.write(_PENDING_ROWS, rows_of_files(raw_sensors, wanted))
+
+        for period in pending:
+            rows = staging.read_partitions(_PENDING_ROWS, [period])
+            store.replace_partitions(LECTURAS, as_readings(lane_minutes(rows)))
+            entry = store.spark.sql("SELECT ? AS periodo, ? AS run_no", args=[period, run_no])
+            store.append(LOADED_PERIODS, entry)
+            log.info("period %d loaded", period)
+    return pending
+
+
+def load_summary(store: TableStore) -> DataFrame:
+    """Per loaded period, the run that loaded it and what the stored readings hold."""
+    figures = (
+        store.read(LECTURAS)
+        .groupBy("periodo")
+        .agg(
+            F.count("*").alias("readings"),
+            F.count_distinct("cod_detector").alias("detectors"),
+            mean_or_zero("velocidad").alias("velocidad_media"),
+            sum_or_zero("volume").alias("volumen_total"),
+        )
+    )
+    return store.read(LOADED_PERIODS).join(figures, "periodo")
+
+
+def merge_reissued_counts(
+    store: TableStore, raw_sensors: DataFrame, sensor_files: DataFrame, reissues: DataFrame
+) -> list[int]:
+    """Rebuild the periods of count files that were published again, or late, and no others.
+
+    `reissues` holds whole files: the latest version of every file reissued so far. Each takes the
+    place of the delivered file of the same name. Returns the periods that they belong to.
+    """
+    store.require(LECTURAS)
+    with scratch_scope():
+        new_rows = stack_sensor_feeds(counts=reissues)
+        new_files = pin(conform.sensor_files(new_rows))
+        periods = periods_of(new_files)
+        still_valid = lookup(raw_sensors, new_files, ["feed", "archivo"], "left_anti")
+        amended = still_valid.unionByName(new_rows)
+        files = paired_files(sensor_files.unionByName(new_files))
+        affected = files.where(F.col("periodo").isin(periods))
+        store.replace_partitions(LECTURAS, readings_of_files(amended, affected))
+    return periods
+
+
+def volume_by_detector(readings: DataFrame) -> DataFrame:
+    return readings.groupBy("periodo", "cod_detector").agg(
+        F.count("*").alias("readings"), sum_or_zero("volume").alias("volume")
+    )
+
+
+def reload_summary(before: DataFrame, after: DataFrame, reloaded: list[int]) -> DataFrame:
+    """Two `volume_by_detector` snapshots side by side."""
+    key = F.struct("periodo", "cod_detector").alias("key")
+    earlier = before.select(key, F.col("volume").alias("earlier"))
+    return (
+        after.select("*", key)
+        .join(earlier, "key", "left")
+        .select(
+            "periodo",
+            "cod_detector",
+            F.col("periodo").isin(reloaded).alias("reloaded"),
+            "readings",
+            F.coalesce("earlier", F.lit(0)).alias("volume_before"),
+            F.col("volume").alias("volume_after"),
+        )
+    )
+
+
+def periods_of(files: DataFrame) -> list[int]:
+    """The periods that occur, ascending: at most twelve numbers per calendar year."""
+    return sorted(row.periodo for row in files.select("periodo").dropna().distinct().collect())
