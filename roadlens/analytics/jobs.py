@@ -21,8 +21,9 @@ from roadlens.plans.feeds import Feeds
 from roadlens.sources.inputs import read_input
 from roadlens.sources.scratch import pin
 from roadlens.warehouse.conform import clean_sensor_rows
+from roadlens.warehouse.deliveries import paired_periods
 from roadlens.warehouse.dimensions import date_dimension
-from roadlens.warehouse.readings import paired_periods
+from roadlens.warehouse.readings import paired_readings
 
 
 def segment_analytics(
@@ -155,8 +156,9 @@ def crash_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_traffic_and_injuries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put traffic and injuries side by side per date, with injuries per million vehicles."""
     feeds = Feeds(spark, data_dir)
-    deliveries, readings = feeds.together("deliveries", "readings")
-    return exposure.by_day(date_dimension(deliveries, feeds.injuries), readings, feeds.persons)
+    dates = date_dimension(feeds.deliveries, feeds.injuries)
+    readings = paired_readings(feeds.raw_sensors, feeds.deliveries)
+    return exposure.by_day(dates, readings, feeds.persons)
 
 
 def hourly_injury_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

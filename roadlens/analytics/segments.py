@@ -132,7 +132,7 @@ def rate_by_radius(
 
 
 def rate_by_month(
-    detectors: DataFrame, periods: DataFrame, readings: DataFrame, assigned_persons: DataFrame
+    detectors: DataFrame, periods: Sequence[int], readings: DataFrame, assigned_persons: DataFrame
 ) -> DataFrame:
     """Every detector in each of the `periods`, from the rows whose own date lies in that month."""
     key = ["periodo", "cod_detector"]
@@ -141,12 +141,11 @@ def rate_by_month(
     injuries = assigned_persons.groupBy(month, "cod_detector").agg(
         F.count("*").alias("cantidad_siniestros")
     )
-    # Twelve per year at most. A period below 100 comes from a name without a year: it is no month.
-    months = periods.where(F.col("periodo") > 100).agg(F.collect_list("periodo")).scalar()
+    # A period below 100 comes from a file name without a year, so no date can fall in it.
+    months = F.lit([period for period in periods if period > 100]).cast("array<long>")
     measured = (
         as_segments(detectors)
-        .select("cod_detector", months.alias("months"))
-        .select(F.explode("months").alias("periodo"), "cod_detector")
+        .select(F.explode(months).alias("periodo"), "cod_detector")
         .join(traffic, key, "left")
         .join(injuries, key, "left")
     )

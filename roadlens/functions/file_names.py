@@ -1,4 +1,4 @@
-"""The dates that Spanish file and resource names carry."""
+"""File and resource names, and the dates that they carry in Spanish."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +23,11 @@ MONTH_NUMBERS = {
 SHORT_MONTHS = ("ene", "feb", "mar", "abr", "may", "jun", "jul", "ago", "sep", "oct", "nov", "dic")
 
 
+def decoded_path(uri: Column) -> Column:
+    """A path as Spark reports it, without its percent-encoding. A plus sign is not a space here."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def named_month(name: Column) -> Column:
     """The earliest month of the year that the name spells out anywhere, else null."""
     lowered = F.lower(name)

@@ -50,6 +50,11 @@ def local_time(date: Column, hour: Column, minute: Column | int = 0) -> Column:
     return F.timestamp_add("MINUTE", hour * 60 + minute, date.cast("timestamp_ntz"))
 
 
+def minute_number(date: Column, hour: Column, minute: Column | int = 0) -> Column:
+    """Wall-clock minutes since the start of 1970."""
+    return (F.unix_date(date).cast("long") * 24 + hour) * 60 + minute
+
+
 def clock_text(hour: Column, minute: Column) -> Column:
     """`HH:mm:00`, or null if a part is null."""
     hh, mm = (F.lpad(part.cast("string"), 2, "0") for part in (hour, minute))

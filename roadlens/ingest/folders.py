@@ -20,6 +20,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from roadlens.errors import MissingInputError
 from roadlens.functions.csv_cells import cell_value, column_name, split_cells
+from roadlens.functions.file_names import decoded_path
 from roadlens.functions.text import without_null_tokens
 from roadlens.operators.lookup import lookup
 from roadlens.schemas import (
@@ -159,7 +160,7 @@ class CsvDelivery:
         root = rf"\A[^:/]+:(//[^/]*)?(/[^/]+){{{self._root.depth}}}/"
         relative = F.regexp_replace("source", root, "")
         whole = F.regexp_replace(relative, r"(/[^/]+)/part-[^/]*\.csv\z", "$1")
-        return original_name(F.url_decode(F.replace(whole, F.lit("+"), F.lit("%2B"))))
+        return original_name(decoded_path(whole))
 
     def _data_lines(self, files: DataFrame, feeds: tuple[str, ...] = ()) -> DataFrame:
         lines = self._lines.where(F.col("line") != "")

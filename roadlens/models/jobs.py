@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.models import estimates, patterns, severity
 from roadlens.plans.feeds import Feeds
-from roadlens.warehouse.readings import delivered_files, readings_of_files, timed_readings
+from roadlens.warehouse.readings import as_readings, delivered_minutes, timed_readings
 
 
 def traffic_pattern_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +20,7 @@ def injury_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_volume_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the counts that speed readings lack, also in months without any count file."""
     feeds = Feeds(spark, data_dir)
-    readings = readings_of_files(feeds.raw_sensors, delivered_files(feeds.files))
+    readings = as_readings(delivered_minutes(feeds.raw_sensors, feeds.files))
     return estimates.impute_volumes(timed_readings(readings))
 
 

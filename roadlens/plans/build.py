@@ -35,7 +35,7 @@ from roadlens.session import run_together, submit
 from roadlens.sources.inputs import read_input, read_raw_sensors
 from roadlens.sources.scratch import pin, scratch_scope
 from roadlens.sources.store import TableStore
-from roadlens.warehouse import conform, dimensions, facts
+from roadlens.warehouse import conform, deliveries, dimensions, facts
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +50,7 @@ class Recipe:
 
 # Every table comes after the tables it needs.
 RECIPES = {
-    STG_ENTREGAS: Recipe(conform.deliveries, (RAW_SENSORS,)),
+    STG_ENTREGAS: Recipe(deliveries.daily_deliveries, (RAW_SENSORS,)),
     STG_DETECTORES: Recipe(conform.detector_variants, (RAW_SENSORS,)),
     STG_LESIONADOS: Recipe(conform.conform_injuries, (CRASH_INJURIES,)),
     STG_LUGARES: Recipe(dimensions.places, (STG_DETECTORES, STG_LESIONADOS)),

@@ -16,6 +16,7 @@ from roadlens.session import run_together
 from roadlens.sources.inputs import read_input, read_raw_sensors
 from roadlens.sources.scratch import pin
 from roadlens.warehouse import conform, dimensions, facts
+from roadlens.warehouse.deliveries import daily_deliveries, sensor_files
 from roadlens.warehouse.readings import paired_readings
 
 
@@ -65,11 +66,11 @@ class Feeds:
 
     @_computed_once
     def deliveries(self) -> DataFrame:
-        return pin(conform.deliveries(self.raw_sensors))
+        return pin(daily_deliveries(self.raw_sensors))
 
     @_computed_once
     def files(self) -> DataFrame:
-        return pin(conform.sensor_files(self.raw_sensors))
+        return pin(sensor_files(self.raw_sensors))
 
     @_computed_once
     def detectors(self) -> DataFrame:

@@ -9,7 +9,7 @@ from roadlens.quality import accounting, profiles, validation
 from roadlens.schemas import INJURIES, MODEL
 from roadlens.sources.store import TableStore
 from roadlens.warehouse.conform import clean_sensor_rows, clean_tally
-from roadlens.warehouse.readings import delivered_files, lane_minutes, rows_of_files
+from roadlens.warehouse.readings import delivered_minutes
 
 
 def validate_sensor_feeds(
@@ -33,8 +33,7 @@ def validate_injuries(
 def reading_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every sensor row on its way into the reading fact."""
     feeds = Feeds(spark, data_dir)
-    rows = rows_of_files(feeds.raw_sensors, delivered_files(feeds.files))
-    return accounting.reconcile(lane_minutes(rows))
+    return accounting.reconcile(delivered_minutes(feeds.raw_sensors, feeds.files))
 
 
 def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:

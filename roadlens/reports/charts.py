@@ -1,6 +1,6 @@
 """The rows behind each chart. Pass tables that are already narrowed to the reader's selection."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.temporal import WEEKDAYS
@@ -24,10 +24,13 @@ def avenue_indices(segments: DataFrame) -> DataFrame:
     )
 
 
-def volume_histogram(segments: DataFrame, selected: Column, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Detectors per bin of volume. The bins span all segments, so selecting does not move them."""
-    binned = with_equal_width_bins(segments, "volumen_total", bins).where(selected)
-    bars = binned.groupBy("bin_no", "bin_start").agg(F.count("*").alias("detectors"))
+def with_volume_bins(segments: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """Bin all segments by volume. Do this before selecting, so that the bins stay where they are."""
+    return with_equal_width_bins(segments, "volumen_total", bins)
+
+
+def volume_histogram(binned_segments: DataFrame) -> DataFrame:
+    bars = binned_segments.groupBy("bin_no", "bin_start").agg(F.count("*").alias("detectors"))
     return _largest_first(bars, "detectors", "bin_no")
 
 

@@ -34,7 +34,8 @@ def report_avenue_indices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_volume_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the detectors in twelve equal bins of total volume."""
-    return charts.volume_histogram(Feeds(spark, data_dir).segments, volume_between())
+    binned = charts.with_volume_bins(Feeds(spark, data_dir).segments)
+    return charts.volume_histogram(binned.where(volume_between()))
 
 
 def report_speed_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,16 +82,11 @@ def slicer_choices(spark: SparkSession, data_dir: str) -> DataFrame:
 def slice_volume_range(
     spark: SparkSession,
     data_dir: str,
-    output_dir: str | None = None,
     low: int | None = MIN_RELIABLE_VOLUME,
     high: int | None = None,
 ) -> DataFrame:
     """Select segments by total volume, and show their readings day by day."""
-    shown = (schemas.DIM_FECHA, schemas.DIM_DETECTOR, schemas.FACT_MEDICION)
-    tables = (*shown, schemas.TRAMOS_ANALITICA)
-    model = build_from_tables(spark, data_dir, output_dir, tables).read_all(tables)
-    visible = cross_filter(model, {schemas.TRAMOS_ANALITICA: volume_between(low, high)})
-    return daily_readings(*(visible[table] for table in shown))
+    return daily_readings(Feeds(spark, data_dir).readings, volume_between(low, high))
 
 
 def slice_by_category(

@@ -2,11 +2,10 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.analytics.segments import MIN_RELIABLE_VOLUME, traffic_figures
-from roadlens.warehouse.facts import detector_keys, with_date
 
 
 def volume_between(low: int | None = MIN_RELIABLE_VOLUME, high: int | None = None) -> Column:
@@ -38,11 +37,14 @@ def rating_choices(classes: DataFrame, priorities: DataFrame) -> DataFrame:
     )
 
 
-def daily_readings(dates: DataFrame, detectors: DataFrame, reading_facts: DataFrame) -> DataFrame:
-    """The drill-down behind a selection: traffic per detector and date, no date being one too."""
+def daily_readings(readings: DataFrame, selected: Column) -> DataFrame:
+    """Traffic per date, no date being one too, of the detectors whose total volume is `selected`."""
     days = (
-        with_date(reading_facts, dates)
-        .groupBy("detector_id", "fecha")
+        readings.dropna(subset="cod_detector")
+        .groupBy("cod_detector", "fecha")
         .agg(F.count("*").alias("readings"), *traffic_figures())
     )
-    return detector_keys(detectors).join(days, "detector_id").drop("detector_id")
+    # One row per day.
+    overall = F.sum("volumen_total").over(Window.partitionBy("cod_detector"))
+    totalled = days.select(F.struct("*").alias("day"), overall.alias("volumen_total"))
+    return totalled.where(selected).select("day.*")

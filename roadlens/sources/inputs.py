@@ -1,5 +1,7 @@
 """The raw input tables: `<data_dir>/<table>.parquet`, each a file or a folder of files."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from roadlens.errors import MissingInputError
 from roadlens.schemas import COUNTS, RAW_SENSORS, SPEED, SPEED_READINGS, VEHICLE_COUNTS, Table
 from roadlens.sources.paths import StoragePath
 
+Reader = Callable[[SparkSession, str, Table], DataFrame]
+
 
 def input_path(spark: SparkSession, data_dir: str, table: Table) -> StoragePath:
     path = StoragePath(spark, f"{data_dir}/{table.name}.parquet")
@@ -20,24 +24,18 @@ def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(str(input_path(spark, data_dir, table)))
 
 
-def stack_sensor_feeds(**feeds: DataFrame) -> DataFrame:
-    """Rows of `speed=`, `counts=` or both as one `RAW_SENSORS` table; absent measures are null."""
-    stacked = None
-    for feed, rows in feeds.items():
-        tagged = rows.withColumn("feed", F.lit(feed))
-        absent = {
-            name: F.lit(None).cast(kind)
+def as_raw_sensors(rows: DataFrame, feed: str) -> DataFrame:
+    """Speed or count rows in the shape that both share; the other feed's measures are null."""
+    tagged = rows.withColumn("feed", F.lit(feed))
+    return tagged.selectExpr(
+        *(
+            name if name in tagged.columns else f"CAST(NULL AS {kind}) AS {name}"
             for name, kind in RAW_SENSORS.columns.items()
-            if name not in tagged.columns
-        }
-        aligned = tagged.withColumns(absent).select(*RAW_SENSORS.columns)
-        stacked = aligned if stacked is None else stacked.union(aligned)
-    return stacked
-
-
-def read_raw_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both sensor feeds as one `RAW_SENSORS` table."""
-    tables = {SPEED: SPEED_READINGS, COUNTS: VEHICLE_COUNTS}
-    return stack_sensor_feeds(
-        **{feed: read_input(spark, data_dir, table) for feed, table in tables.items()}
+        )
     )
+
+
+def read_raw_sensors(spark: SparkSession, data_dir: str, read: Reader = read_input) -> DataFrame:
+    """Both sensor feeds as one `RAW_SENSORS` table, or as one stream if `read` gives streams."""
+    speeds = as_raw_sensors(read(spark, data_dir, SPEED_READINGS), SPEED)
+    return speeds.union(as_raw_sensors(read(spark, data_dir, VEHICLE_COUNTS), COUNTS))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from roadlens.functions.temporal import minute_number
 from roadlens.schemas import Table
 from roadlens.sources.scratch import pin
 from roadlens.sources.store import TableStore
@@ -59,7 +60,7 @@ def follow_outages(
         if touched:
             _refresh_outages(store, touched[0], max_silence)
 
-    minute_no = (F.unix_date("fecha").cast("long") * 24 + F.col("hora")) * 60 + F.col("minuto")
+    minute_no = minute_number(F.col("fecha"), F.col("hora"), F.col("minuto"))
     heard = clean_sensor_rows(raw_counts).select(
         grain.slice_of("fecha"),
         "cod_detector",

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from roadlens.ingest.folders import scan_text
-from roadlens.schemas import COUNTS, SPEED, SPEED_READINGS, VEHICLE_COUNTS, Table
-from roadlens.sources.inputs import input_path, stack_sensor_feeds
+from roadlens.schemas import Table
+from roadlens.sources.inputs import input_path, read_raw_sensors
 from roadlens.sources.scratch import scratch_scope
 from roadlens.sources.store import TableStore
 
@@ -27,10 +27,7 @@ def stream_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 def stream_raw_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sensor feeds as one stream of `RAW_SENSORS`."""
-    tables = {SPEED: SPEED_READINGS, COUNTS: VEHICLE_COUNTS}
-    return stack_sensor_feeds(
-        **{feed: stream_input(spark, data_dir, table) for feed, table in tables.items()}
-    )
+    return read_raw_sensors(spark, data_dir, stream_input)
 
 
 def stream_csv_text(spark: SparkSession, csv_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from roadlens.functions.temporal import (
     parse_minute,
 )
 from roadlens.functions.text import without_null_tokens
-from roadlens.schemas import STG_DETECTORES, STG_ENTREGAS, STG_LESIONADOS, STG_SENSORES
+from roadlens.schemas import STG_DETECTORES, STG_LESIONADOS, STG_SENSORES
 
 _PROVENANCE = ("feed", "archivo")
 _CLEANERS_BY_NAME = {"fecha": parse_date, "hora": parse_hour}
@@ -52,7 +52,7 @@ def clean_sensor_rows(raw_sensors: DataFrame) -> DataFrame:
 
 
 def with_period(rows: DataFrame) -> DataFrame:
-    """Add `periodo`. It comes from the name of the delivering file, never from a row's date."""
+    """Add the `periodo` that the name in `archivo` stands for."""
     return rows.withColumn("periodo", period_of_file(F.col("archivo")))
 
 
@@ -66,17 +66,6 @@ def conform_injuries(raw_injuries: DataFrame) -> DataFrame:
     return with_degrees(clean_cells(raw_injuries)).select(*STG_LESIONADOS.columns)
 
 
-def sensor_files(raw_sensors: DataFrame) -> DataFrame:
-    """Each file of each feed with its period."""
-    return with_period(raw_sensors.select(*_PROVENANCE).distinct())
-
-
-def deliveries(raw_sensors: DataFrame) -> DataFrame:
-    """Like `sensor_files`, but by date and with a `row_count`."""
-    tally = clean_tally(raw_sensors, *_PROVENANCE, "fecha")
-    return with_period(tally).select(*STG_ENTREGAS.columns)
-
-
 def detector_variants(raw_sensors: DataFrame, *by: str) -> DataFrame:
     """Every distinct way in which a detector described itself, with or without a code.
 

@@ -12,7 +12,7 @@ from roadlens.quality.profiles import table_sizes
 from roadlens.sources.inputs import read_input
 from roadlens.sources.scratch import pin
 from roadlens.sources.store import TableStore
-from roadlens.warehouse import conform, dimensions, history, merges, monthly, readings
+from roadlens.warehouse import conform, deliveries, dimensions, history, merges, monthly
 
 
 def conform_sensor_feeds(
@@ -31,7 +31,7 @@ def conform_injuries(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def feed_period_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which months each sensor feed delivered; only those in both reach the reading fact."""
-    return readings.period_pairing(conform.deliveries(Feeds(spark, data_dir).raw_sensors))
+    return deliveries.period_pairing(Feeds(spark, data_dir).raw_sensors)
 
 
 def build_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -86,13 +86,14 @@ def detector_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_monthly_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the readings month by month in two sittings, the second going on from stored state."""
+    """Load the readings month by month in three runs that share nothing but the store.
+
+    The first stops halfway, the second loads what is missing, and the third finds nothing to do.
+    """
     feeds, store = Feeds(spark, data_dir), TableStore(spark, output_dir)
-    files = pin(readings.paired_files(feeds.files))
-    half = len(monthly.periods_of(files)) // 2
-    monthly.load_missing_periods(store, feeds.raw_sensors, files, stop_after=half)
-    while monthly.load_missing_periods(store, feeds.raw_sensors, files):
-        pass
+    half = len(deliveries.paired_periods(feeds.files)) // 2
+    for stop_after in (half, None, None):
+        monthly.load_missing_periods(store, feeds.raw_sensors, feeds.files, stop_after)
     return monthly.load_summary(store)
 
 

@@ -1,35 +1,38 @@
-"""Loading and reloading the readings one delivery month at a time."""
+"""Loading and reloading the readings one delivery month at a time.
+
+`files` are the `sensor_files` of `raw_sensors`.
+"""
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.numeric import mean_or_zero, sum_or_zero
 from roadlens.operators.lookup import lookup
-from roadlens.schemas import LECTURAS, Table
-from roadlens.sources.inputs import stack_sensor_feeds
+from roadlens.schemas import COUNTS, LECTURAS, Table
+from roadlens.session import submit
+from roadlens.sources.inputs import as_raw_sensors
 from roadlens.sources.scratch import new_location, pin, release_later, scratch_scope
 from roadlens.sources.store import TableStore
-from roadlens.warehouse import conform
-from roadlens.warehouse.readings import (
-    as_readings,
-    lane_minutes,
-    paired_files,
-    readings_of_files,
-    rows_of_files,
-)
+from roadlens.warehouse import deliveries
+from roadlens.warehouse.conform import clean_sensor_rows
+from roadlens.warehouse.readings import as_readings, delivered_minutes, lane_minutes
 
 log = logging.getLogger(__name__)
 
 LOADED_PERIODS = Table("periodos_cargados", {"periodo": "bigint", "run_no": "bigint"})
 _PENDING_ROWS = Table("pending_rows", {"feed": "string"} | LECTURAS.columns, ("periodo",))
+# The next months start early, so that the cluster does not idle through each one's last tasks.
+_MONTHS_IN_FLIGHT = 3
 
 
 def load_missing_periods(
     store: TableStore, raw_sensors: DataFrame, files: DataFrame, stop_after: int | None = None
 ) -> list[int]:
-    """Load the periods of the `paired_files` that `periodos_cargados` lacks, oldest first.
+    """Load the paired periods that `periodos_cargados` does not list yet, oldest first.
 
     A period is recorded only once its readings are written, so after a stop it is either complete
     and left alone, or written again from scratch. `stop_after` ends the run after that many
@@ -39,26 +42,38 @@ def load_missing_periods(
     store.create_if_missing(LOADED_PERIODS)
     done = dict(store.read(LOADED_PERIODS).collect())
     run_no = max(done.values(), default=0) + 1
-    pending = [period for period in periods_of(files) if period not in done][:stop_after]
+    missing = [period for period in deliveries.paired_periods(files) if period not in done]
+    pending = missing[:stop_after]
     if not pending:
         return []
 
-    with scratch_scope():
+    with scratch_scope(), ThreadPoolExecutor(_MONTHS_IN_FLIGHT) as pool:
         # One scan sorts the rows out by period, instead of one scan of the feeds for each period.
         staging = TableStore(store.spark, str(new_location(store.spark, "scratch")))
         release_later(staging.root)
-        wanted = files.where(F.col("periodo").isin(pending))
-        staging.write(_PENDING_ROWS, rows_of_files(raw_sensors, wanted))
-
-        for period in pending:
-            rows = staging.read_partitions(_PENDING_ROWS, [period])
-            store.replace_partitions(LECTURAS, as_readings(lane_minutes(rows)))
-            entry = store.spark.sql("SELECT ? AS periodo, ? AS run_no", args=[period, run_no])
-            store.append(LOADED_PERIODS, entry)
-            log.info("period %d loaded", period)
+        rows = deliveries.rows_in_periods(raw_sensors, files, pending)
+        staging.write(_PENDING_ROWS, clean_sensor_rows(rows))
+
+        def load(period: int) -> None:
+            minutes = lane_minutes(staging.read_partitions(_PENDING_ROWS, [period]))
+            store.replace_partitions(LECTURAS, as_readings(minutes))
+
+        loads = {period: submit(pool, store.spark, partial(load, period)) for period in pending}
+        try:
+            for period, loading in loads.items():
+                loading.result()
+                _record(store, period, run_no)
+        finally:
+            pool.shutdown(cancel_futures=True)
     return pending
 
 
+def _record(store: TableStore, period: int, run_no: int) -> None:
+    entry = store.spark.sql("SELECT ? AS periodo, ? AS run_no", args=[period, run_no])
+    store.append(LOADED_PERIODS, entry)
+    log.info("period %d loaded", period)
+
+
 def load_summary(store: TableStore) -> DataFrame:
     """Per loaded period, the run that loaded it and what the stored readings hold."""
     figures = (
@@ -75,7 +90,7 @@ def load_summary(store: TableStore) -> DataFrame:
 
 
 def merge_reissued_counts(
-    store: TableStore, raw_sensors: DataFrame, sensor_files: DataFrame, reissues: DataFrame
+    store: TableStore, raw_sensors: DataFrame, files: DataFrame, reissues: DataFrame
 ) -> list[int]:
     """Rebuild the periods of count files that were published again, or late, and no others.
 
@@ -84,14 +99,13 @@ def merge_reissued_counts(
     """
     store.require(LECTURAS)
     with scratch_scope():
-        new_rows = stack_sensor_feeds(counts=reissues)
-        new_files = pin(conform.sensor_files(new_rows))
-        periods = periods_of(new_files)
+        new_rows = as_raw_sensors(reissues, COUNTS)
+        new_files = pin(deliveries.sensor_files(new_rows))
+        # These periods have counts now, so those with any speed row are paired.
+        periods = sorted(deliveries.periods_by_feed(new_files)[COUNTS])
         still_valid = lookup(raw_sensors, new_files, ["feed", "archivo"], "left_anti")
-        amended = still_valid.unionByName(new_rows)
-        files = paired_files(sensor_files.unionByName(new_files))
-        affected = files.where(F.col("periodo").isin(periods))
-        store.replace_partitions(LECTURAS, readings_of_files(amended, affected))
+        minutes = delivered_minutes(still_valid.unionByName(new_rows), files.union(new_files), periods)
+        store.replace_partitions(LECTURAS, as_readings(minutes))
     return periods
 
 
@@ -117,8 +131,3 @@ def reload_summary(before: DataFrame, after: DataFrame, reloaded: list[int]) ->
             F.col("volume").alias("volume_after"),
         )
     )
-
-
-def periods_of(files: DataFrame) -> list[int]:
-    """The periods that occur, ascending: at most twelve numbers per calendar year."""
-    return sorted(row.periodo for row in files.select("periodo").dropna().distinct().collect())

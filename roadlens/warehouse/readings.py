@@ -4,65 +4,22 @@ Both feeds go through one aggregation on the reading key. That removes the repea
 joins the two in a single shuffle, and a key resent a million times is combined before it.
 """
 
+from collections.abc import Collection
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.functions.numeric import smallest_row, sum_or_zero
-from roadlens.functions.temporal import is_time_of_day, local_time
-from roadlens.operators.lookup import lookup
+from roadlens.functions.numeric import smallest_row
+from roadlens.functions.temporal import is_time_of_day, local_time, minute_number
 from roadlens.schemas import COUNTS, SPEED
 from roadlens.warehouse.conform import clean_sensor_rows
+from roadlens.warehouse.deliveries import paired_periods, rows_in_periods
 
-# The aggregation sorts by this key, and rows arrive roughly by date, so the date goes first.
-READING_KEY = ("fecha", "cod_detector", "hora", "minuto", "id_carril", "periodo")
-MEASURES = ("velocidad", "volume", "volumen_hora")
+READING_KEY = ("cod_detector", "fecha", "hora", "minuto", "id_carril", "periodo")
 MINUTE_KEY = ("periodo", "cod_detector", "id_carril", "reading_time")
-
-
-def period_pairing(deliveries: DataFrame) -> DataFrame:
-    """Per `periodo`, the files and rows of each feed, and whether both feeds delivered it."""
-    speed, counts = F.col("feed") == SPEED, F.col("feed") == COUNTS
-    files = deliveries.groupBy("periodo", "feed", "archivo").agg(F.sum("row_count").alias("rows"))
-    periods = files.groupBy("periodo").agg(
-        F.count_if(speed).alias("speed_files"),
-        F.count_if(counts).alias("count_files"),
-        sum_or_zero(F.when(speed, F.col("rows"))).alias("speed_rows"),
-        sum_or_zero(F.when(counts, F.col("rows"))).alias("count_rows"),
-    )
-    in_both = F.least("speed_rows", "count_rows") > 0
-    return periods.withColumn("paired", F.isnotnull("periodo") & in_both)
-
-
-def paired_periods(deliveries: DataFrame) -> DataFrame:
-    """The `periodo` values that both feeds delivered."""
-    feeds = deliveries.dropna(subset="periodo").groupBy("periodo")
-    return feeds.agg((F.min("feed") != F.max("feed")).alias("both")).where("both").drop("both")
-
-
-def delivered_files(deliveries: DataFrame) -> DataFrame:
-    """Each `archivo` with its `periodo`."""
-    return deliveries.select("archivo", "periodo").distinct()
-
-
-def paired_files(deliveries: DataFrame) -> DataFrame:
-    """The `delivered_files` of the paired periods."""
-    # There are at most twelve periods for each four-digit year.
-    periods = F.broadcast(paired_periods(deliveries))
-    return delivered_files(deliveries).join(periods, "periodo", "left_semi")
-
-
-def rows_of_files(raw_sensors: DataFrame, files: DataFrame) -> DataFrame:
-    """The cleaned keys and measures of the rows in `files`, which also supplies their `periodo`.
-
-    Looking a file up is several times cheaper than reading its name again for every row.
-    """
-    narrow = raw_sensors.select(
-        "feed", "archivo", "fecha", "hora", "cod_detector", "id_carril", *MEASURES
-    )
-    return clean_sensor_rows(lookup(narrow, files, ["archivo"], "inner")).drop("archivo")
+MEASURES = ("velocidad", "volume", "volumen_hora")
 
 
 def lane_minutes(sensors: DataFrame) -> DataFrame:
@@ -78,14 +35,18 @@ def merge_lane_minutes(minutes: DataFrame, *carried: str) -> DataFrame:
 
     `carried` columns must follow from the key.
     """
+    # This aggregation sorts, and is fastest when the first column settles most comparisons.
+    minute = minute_number(F.col("fecha"), F.col("hora"), F.col("minuto"))
+    sort_lead = F.shiftleft("cod_detector", 26).bitwiseXOR(minute).alias("_sort_lead")
     count = smallest_row("volume", "volumen_hora")
-    return minutes.groupBy(*READING_KEY, *carried).agg(
+    merged = minutes.groupBy(sort_lead, *READING_KEY, *carried).agg(
         F.sum("speed_rows").alias("speed_rows"),
         F.sum("count_rows").alias("count_rows"),
         F.min("velocidad").alias("velocidad"),
         count["volume"].alias("volume"),
         count["volumen_hora"].alias("volumen_hora"),
     )
+    return merged.drop("_sort_lead")
 
 
 def has_whole_key() -> Column:
@@ -102,18 +63,21 @@ def as_readings(minutes: DataFrame) -> DataFrame:
     return with_speed.withColumns(counted | timed).drop("speed_rows", "count_rows")
 
 
-def readings_of_files(raw_sensors: DataFrame, files: DataFrame) -> DataFrame:
-    """The readings that `files` deliver, as `LECTURAS`."""
-    return as_readings(lane_minutes(rows_of_files(raw_sensors, files)))
+def delivered_minutes(
+    raw_sensors: DataFrame, files: DataFrame, periods: Collection[int] | None = None
+) -> DataFrame:
+    """The `lane_minutes` of the given periods, or of everything that `files` delivered."""
+    used = ("feed", "archivo", "fecha", "hora", "cod_detector", "id_carril", *MEASURES)
+    rows = rows_in_periods(raw_sensors.select(*used), files, periods)
+    return lane_minutes(clean_sensor_rows(rows))
 
 
-def paired_readings(raw_sensors: DataFrame, deliveries: DataFrame) -> DataFrame:
+def paired_readings(raw_sensors: DataFrame, files: DataFrame) -> DataFrame:
     """The rows of the reading fact: those of the periods that both feeds delivered."""
-    return readings_of_files(raw_sensors, paired_files(deliveries))
+    return as_readings(delivered_minutes(raw_sensors, files, paired_periods(files)))
 
 
 def timed_readings(readings: DataFrame) -> DataFrame:
     """The readings that have a whole key, with their `reading_time`."""
     moment = local_time(F.col("fecha"), F.col("hora"), F.col("minuto"))
-    whole = readings.where(has_whole_key())
-    return whole.withColumn("reading_time", moment)
+    return readings.where(has_whole_key()).withColumn("reading_time", moment)
