@@ -55,6 +55,11 @@ def minute_number(date: Column, hour: Column, minute: Column | int = 0) -> Colum
     return (F.unix_date(date).cast("long") * 24 + hour) * 60 + minute
 
 
+def minutes_between(earlier: Column, later: Column) -> Column:
+    """Wall-clock minutes; `timestampdiff` would read both times in the session's zone."""
+    return (later - earlier).cast("interval minute").cast("long")
+
+
 def clock_text(hour: Column, minute: Column) -> Column:
     """`HH:mm:00`, or null if a part is null."""
     hh, mm = (F.lpad(part.cast("string"), 2, "0") for part in (hour, minute))

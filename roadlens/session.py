@@ -17,6 +17,8 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A sensor row compresses to about four bytes, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "128k",
+    # A build generates over 200 classes; with the default of 100 each is compiled again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression doubles the time to assemble a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,10 +7,12 @@ from roadlens.functions.text import printable
 from roadlens.schemas import Table
 from roadlens.sources.store import TableFolder
 
-# RFC 4180. Left to itself Spark escapes with a backslash, trims cells and rewrites line breaks.
+# RFC 4180. Left to itself Spark escapes with a backslash, trims cells, rewrites line breaks and
+# loses a NUL character next to a quote.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

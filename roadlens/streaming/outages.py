@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from roadlens.functions.temporal import minute_number
+from roadlens.functions.temporal import minute_number, minutes_between
 from roadlens.schemas import Table
 from roadlens.sources.scratch import pin
 from roadlens.sources.store import TableStore
@@ -81,7 +81,7 @@ def _refresh_outages(store: TableStore, since: int, max_silence: int) -> None:
         blocks.where(recent)
         .unionByName(earlier, allowMissingColumns=True)
         .withColumns({"last_heard": previous, "heard_again": F.col("first")})
-        .withColumn("silent_minutes", F.timestamp_diff("MINUTE", "last_heard", "heard_again"))
+        .withColumn("silent_minutes", minutes_between(F.col("last_heard"), F.col("heard_again")))
         .where(F.col("silent_minutes") > max_silence)
         .select(*OUTAGES.columns)
     )
