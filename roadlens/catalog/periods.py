@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roadlens.functions.file_names import named_years, short_month_dates
 from roadlens.functions.temporal import month_text
 from roadlens.operators.intervals import overlapping_pairs
-from roadlens.operators.lookup import lookup
+from roadlens.operators.lookup import expand, lookup
 from roadlens.sources.scratch import pin
 
 _PERIOD = ["dataset_key", "period_start", "period_end"]
@@ -53,7 +53,7 @@ def resource_overlaps(periods: DataFrame, datasets: DataFrame) -> DataFrame:
     for side in ("a", "b"):
         key = f"period_{side}"
         names = periods.select(F.struct(*_PERIOD).alias(key), F.col("name").alias(f"name_{side}"))
-        pairs = lookup(pairs, names, [key], "inner")
+        pairs = expand(pairs, names, [key])
     return pairs.select(*_PAIR, "name_a", "name_b", "overlap_start", "overlap_end")
 
 
@@ -80,7 +80,7 @@ def compare_datasets(periods: DataFrame, datasets: DataFrame) -> DataFrame:
     verdict = F.when(files_overlap, "resources_overlap").when(spans_meet, "spans_meet")
     # Every pair is a row of the answer, so there is nothing to prune here.
     return (
-        lookup(side("a"), side("b"), ["config_id"], "inner")
+        expand(side("a"), side("b"), ["config_id"])
         .where("dataset_a < dataset_b")
         .join(counts, _PAIR, "left")
         .fillna(0, "overlapping_pairs")

@@ -4,10 +4,11 @@ Spark's CSV reader is of no use for the feeds: it applies one header to all file
 it cannot tell an empty cell from a line that ended early.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadlens.functions.numeric import finite
 from roadlens.functions.text import strip, without_null_tokens
 
 _CELL_AFTER_COMMA = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
@@ -41,5 +42,6 @@ def cell_value(cell: Column, kind: str) -> Column:
     if kind == "bigint":
         return F.when(cell.rlike(_INTEGER), cell.try_cast(kind))
     if kind == "double":
-        return finite(F.when(cell.rlike(_DECIMAL), cell.try_cast(kind)))
+        number = F.when(cell.rlike(_DECIMAL), cell.try_cast(kind))
+        return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
     return without_null_tokens(cell)

@@ -21,13 +21,10 @@ NULL_TOKENS = (
 _EDGE_SPACE = r"\A\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
 
 
-def is_null_token(text: Column) -> Column:
-    return text.isin(*NULL_TOKENS)
-
-
 def without_null_tokens(text: Column) -> Column:
     """The text as it is, or null if it only stands for a missing value."""
-    return F.when(~is_null_token(text), text)
+    # `isin` would generate code for each token of each column: more than the JVM agrees to compile.
+    return F.when(~F.array_contains(F.expr(f"array{NULL_TOKENS!r}"), text), text)
 
 
 def strip(text: Column | str) -> Column:

@@ -20,7 +20,7 @@ def with_components(rows: DataFrame, node: str, edges: DataFrame, name: str) ->
 
     `edges` has two integer columns, and direction does not matter.
     """
-    links = pin(_join_within_partitions(edges.toDF("a", "b")))
+    links = pin(_join_within_partitions(edges.toDF("a", "b").distinct()))
     while not _only_stars(links):
         links = pin(_small_star(pin(_large_star(links))))
     labelled = lookup(rows, links.toDF(node, name), [node])

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.geo import PLANE
 from roadlens.operators.components import with_components
-from roadlens.operators.grid import CELL, cell_number, cell_offsets, pairs_within
+from roadlens.operators.grid import CELL, SLACK_M, cell_number, cell_offsets, pairs_within
 from roadlens.operators.lookup import lookup
 from roadlens.operators.nearest import nearest, nearest_in_cell
 from roadlens.sources.scratch import pin
 
 # Just under 1 / sqrt(2): a cell's diagonal is within the radius, which ends two cells away.
 _SIDE_PER_RADIUS = 0.7
-_LATER_NEIGHBOURS = [step for step in product(range(-2, 3), repeat=2) if step > (0, 0)]
+_LATER_NEIGHBOURS = [list(step) for step in product(range(-2, 3), repeat=2) if step > (0, 0)]
 
 
 def density_clusters(sites: DataFrame, weight: str, radius: float, min_weight: int) -> DataFrame:
@@ -54,9 +54,45 @@ def _with_core_flag(sites: DataFrame, weight: str, radius: float, min_weight: in
 
 
 def _touching_cells(core: DataFrame, radius: float) -> DataFrame:
-    """The pairs of cells in which some core site of one is within reach of one of the other."""
-    probes = core.select("x", "y", "_home", F.explode(cell_offsets(_LATER_NEIGHBOURS)).alias(CELL))
-    probes = probes.withColumn(CELL, F.col(CELL) + F.col("_home"))
+    """The pairs of cells in which some core site of one is within reach of one of the other.
+
+    The two sites that face each other settle nearly every pair of dense cells. Only for the other
+    pairs does each site search the neighbouring cell.
+    """
+    pairs = pin(_facing_sites(core))
+    touch = PLANE.distance(PLANE.position("near."), PLANE.position("far.")) <= radius
+    proven = pairs.where(touch).select("_home", CELL)
+
+    # No site of the far cell comes nearer, along the step between the cells, than its facing one.
+    step_length = F.hypot("dx", "dy")
+    may_reach = (_along_step("far.") - _along_step()) / step_length <= radius + SLACK_M
+    probes = lookup(core, pairs.where(~touch), ["_home"], "inner").where(may_reach)
     targets = core.select("x", "y", F.col("_home").alias(CELL), F.col("_home").alias("_reached"))
-    found = nearest_in_cell(probes, targets, "_reached", PLANE, radius)
-    return found.select("_home", "_reached").dropna().distinct()
+    found = nearest_in_cell(probes.select("x", "y", "_home", CELL), targets, "_reached", PLANE, radius)
+    return proven.union(found.select("_home", "_reached").dropna())
+
+
+def _facing_sites(core: DataFrame) -> DataFrame:
+    """Each `_home` cell and later neighbour `CELL`, with the site of each that leans most to the other."""
+    steps = F.arrays_zip(F.lit(_LATER_NEIGHBOURS), cell_offsets(_LATER_NEIGHBOURS))
+    leaning = (
+        core.select("*", F.inline(steps).alias("step", "offset"))
+        .withColumns({"dx": F.col("step")[0], "dy": F.col("step")[1]})
+        .groupBy("_home", "dx", "dy", "offset")
+    )
+    site = F.struct(_along_step(), "x", "y")
+    ends = leaning.agg(F.max(site).alias("front"), F.min(site).alias("back"))
+    near = ends.select(
+        "_home",
+        "dx",
+        "dy",
+        (F.col("_home") + F.col("offset")).alias(CELL),
+        F.col("front").alias("near"),
+    )
+    far = ends.select(F.col("_home").alias(CELL), "dx", "dy", F.col("back").alias("far"))
+    return near.join(far, [CELL, "dx", "dy"])
+
+
+def _along_step(prefix: str = "") -> Column:
+    x, y = PLANE.position(prefix)
+    return x * F.col("dx") + y * F.col("dy")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.geo import Point, Space
-from roadlens.operators.lookup import lookup
+from roadlens.operators.lookup import expand
 
 CELL = "_cell"
 
@@ -64,7 +64,7 @@ def pairs_within(points: DataFrame, sites: DataFrame, space: Space, radius: floa
     homed, copies = into_cells(points, sites, space, radius)
     packed = copies.select(CELL, F.struct(*sites.columns).alias("site"))
     return (
-        lookup(homed, packed, [CELL], "inner")
+        expand(homed, packed, [CELL])
         .withColumn("distance", space.distance(space.position(), space.position("site.")))
         .where(F.col("distance") <= radius)
         .drop(CELL)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.operators.lookup import lookup
+from roadlens.operators.lookup import expand
 
 # Block sizes in months. Twelve blocks of the last size hold every four-digit year.
 _BLOCK_SIZES = [1, 12, 144, 1728, 20736]
@@ -38,7 +38,7 @@ def overlapping_pairs(intervals: DataFrame, start: str, end: str, by: Sequence[s
     )
     earlier, later = F.col("earlier"), F.col("later")
     return (
-        lookup(starts, filed, [*by, "_size", "_block"], "inner")
+        expand(starts, filed, [*by, "_size", "_block"])
         .where((earlier < later) & (later[start] <= earlier[end]))
         .select(*by, "earlier", "later")
     )

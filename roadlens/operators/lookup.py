@@ -38,6 +38,15 @@ def lookup(
     return rows.join(F.broadcast(table), on, how)
 
 
+def expand(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner `lookup` in which a row may have very many matches.
+
+    Spark sizes tasks by their input, so a few rows with a huge result would all go to one task.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return lookup(rows.repartition(cores, *rows.columns), table, on, "inner", skewed_like=rows)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

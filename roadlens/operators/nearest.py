@@ -20,8 +20,8 @@ from roadlens.sources.scratch import pin
 
 CROWD_SIZE = 128
 _BOXES_PER_BOX = 16
-# Z-order halves space from 2^24 m, wider than the globe, down to 2^-15 m.
-_WIDEST_SPLIT, _FINEST_SPLIT = 24, -15
+# 21 bits of 8 m span the globe, and 21 more resolve micrometres.
+_Z_BITS, _Z_UNIT_M = 21, 8.0
 
 
 def nearest(
@@ -73,12 +73,16 @@ def _search_boxes(
 ) -> DataFrame:
     """Pair each point with the few sites of its cell that the bounding boxes cannot rule out."""
     sites, site_axes = _with_axes(sites, space.axes(space.position("_site.")), "_site_axis")
-    ranked = number_rows(sites, [CELL, _z_order(site_axes), "_site"], "_rank", start=0)
+    keyed = sites.withColumn("_z", _z_order(site_axes))
+    ranked = number_rows(keyed, [CELL, "_z", "_site"], "_rank", start=0)
     spans = [_BOXES_PER_BOX]
     while spans[0] * CROWD_SIZE < largest:
         spans.insert(0, spans[0] * _BOXES_PER_BOX)
 
-    located, axes = _with_axes(points, space.axes(space.position()), "_axis")
+    # Partitioned by point once, the windows below need no shuffle after a broadcast join.
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    spread = points.repartition(cores, *points.columns)
+    located, axes = _with_axes(spread, space.axes(space.position()), "_axis")
     clamped = [F.greatest(f"_low{n}", F.least(axis, f"_high{n}")) for n, axis in enumerate(axes)]
     member = [F.col(f"_member{n}") for n in range(len(axes))]
     # No site of a box is nearer than the box, and the nearest is no farther than any one site.
@@ -122,10 +126,14 @@ def _box_figures(axes: Point) -> list[Column]:
 
 
 def _z_order(axes: Point) -> Column:
-    """A sort key that keeps near positions together: their corner at each halving of space."""
+    """A sort key that keeps near positions together: the bits of their coordinates, interleaved.
 
-    def corner(power: Column) -> Column:
-        halves = (F.floor(axis / F.pow(2, power)).bitwiseAND(1) for axis in axes)
-        return reduce(add, (F.shiftleft(half, n) for n, half in enumerate(halves))).cast("byte")
+    Binary digits read as octal ones land on every third bit, which leaves room for three axes.
+    """
+
+    def interleaved(unit: float) -> Column:
+        digits = (F.bin(F.pmod(F.floor(axis / unit), F.lit(2**_Z_BITS))) for axis in axes)
+        spaced = (F.conv(bits, 8, 10).cast("long") for bits in digits)
+        return reduce(add, (F.shiftleft(number, n) for n, number in enumerate(spaced)))
 
-    return F.transform(F.sequence(F.lit(_WIDEST_SPLIT), F.lit(_FINEST_SPLIT)), corner)
+    return F.struct(interleaved(_Z_UNIT_M), interleaved(_Z_UNIT_M / 2**_Z_BITS))

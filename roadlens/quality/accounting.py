@@ -34,9 +34,10 @@ def conflicts(sensors: DataFrame) -> DataFrame:
     """The lane minutes for which one feed gives different values, in whichever files."""
     key = ["feed", "cod_detector", "id_carril", "reading_time"]
     return (
-        sensors.groupBy(*key, "velocidad", "volume")
-        .count()
+        sensors.dropna(subset=key)
         .where(own_measure().isNotNull())
+        .groupBy(*key, "velocidad", "volume")
+        .count()
         .groupBy(*key)
         .agg(
             F.sum("count").alias("row_count"),
@@ -44,7 +45,6 @@ def conflicts(sensors: DataFrame) -> DataFrame:
             F.min(own_measure()).alias("min_value"),
             F.max(own_measure()).alias("max_value"),
         )
-        .dropna(subset=key)
         .where(F.col("distinct_values") > 1)
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from roadlens.functions.geo import is_usable_position
 from roadlens.functions.temporal import states_hour
 from roadlens.functions.text import stripped
+from roadlens.operators.projection import with_costly_columns
 from roadlens.schemas import CRASH_INJURIES, RAW_SENSORS, Table
 from roadlens.warehouse.conform import clean_cells, clean_sensor_rows
 
@@ -60,8 +61,8 @@ def faulty_sensor_rows(raw_sensors: DataFrame) -> DataFrame:
         .when(own_measure().isNull(), "no_measure")
         .when(own_measure() < 0, "negative_measure")
     )
-    checked = clean_sensor_rows(_with_raw_copy(raw_sensors))
-    return checked.select("raw.*", verdict.alias("verdict")).dropna(subset="verdict")
+    checked = with_costly_columns(clean_sensor_rows(_with_raw_copy(raw_sensors)), {"verdict": verdict})
+    return checked.select("raw.*", "verdict").dropna(subset="verdict")
 
 
 def verdict_counts(raw_sensors: DataFrame, faulty: DataFrame) -> DataFrame:
@@ -96,8 +97,8 @@ def faulty_injury_rows(raw_injuries: DataFrame) -> DataFrame:
         ),
     )
     checked = clean_cells(_with_raw_copy(raw_injuries)).withColumns(stripped(*DECLARED_VALUES))
-    listed = checked.select("raw.*", F.array_compact(problems).alias("problems"))
-    return listed.where(F.size("problems") > 0)
+    listed = with_costly_columns(checked, {"problems": F.array_compact(problems)})
+    return listed.select("raw.*", "problems").where(F.size("problems") > 0)
 
 
 def problem_counts(faulty: DataFrame) -> DataFrame:

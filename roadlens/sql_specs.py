@@ -34,5 +34,5 @@ def spec_steps(name: str) -> dict[str, str]:
 
 def spec_sql(name: str) -> str:
     """One self-contained query over the input tables."""
-    steps = (f"{step} AS MATERIALIZED (\n{text})" for step, text in spec_steps(name).items())
+    steps = (f"{step} AS (\n{text})" for step, text in spec_steps(name).items())
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"

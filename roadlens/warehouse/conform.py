@@ -1,6 +1,6 @@
 """Cleaning of the raw feeds. A bad cell becomes null; a row is never dropped for it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.file_names import period_of_file
@@ -14,24 +14,26 @@ from roadlens.functions.temporal import (
     parse_minute,
 )
 from roadlens.functions.text import without_null_tokens
+from roadlens.operators.projection import with_costly_columns
 from roadlens.schemas import STG_DETECTORES, STG_LESIONADOS, STG_SENSORES
 
+_CLEANERS = {"string": without_null_tokens, "double": finite}
+_PARSERS = {"fecha": parse_date, "hora": parse_hour, "minuto": parse_minute}
 _PROVENANCE = ("feed", "archivo")
-_CLEANERS_BY_NAME = {"fecha": parse_date, "hora": parse_hour}
-_CLEANERS_BY_TYPE = {"string": without_null_tokens, "double": finite}
 
 
 def clean_cells(raw: DataFrame) -> DataFrame:
-    """Parse `fecha` and `hora`, and turn null tokens, NaN and infinities into null.
+    """Parse dates and clock parts, and turn null tokens, NaN and infinities into null.
 
     Works on any selection of a feed's columns. Text is not trimmed.
     """
-
-    def cleaned(name: str, kind: str) -> Column | str:
-        clean = _CLEANERS_BY_NAME.get(name) or _CLEANERS_BY_TYPE.get(kind)
-        return name if clean is None or name in _PROVENANCE else clean(F.col(name)).alias(name)
-
-    return raw.select(*(cleaned(name, kind) for name, kind in raw.dtypes))
+    cleaned = {
+        name: _CLEANERS[kind](F.col(name))
+        for name, kind in raw.dtypes
+        if kind in _CLEANERS and name not in (*_PARSERS, *_PROVENANCE)
+    }
+    parsed = {name: parse(F.col(name)) for name, parse in _PARSERS.items() if name in raw.columns}
+    return (with_costly_columns(raw, parsed) if parsed else raw).withColumns(cleaned)
 
 
 def clean_tally(raw: DataFrame, *columns: str) -> DataFrame:
@@ -45,7 +47,7 @@ def clean_tally(raw: DataFrame, *columns: str) -> DataFrame:
 
 def clean_sensor_rows(raw_sensors: DataFrame) -> DataFrame:
     """`clean_cells`, plus `minuto` and the `reading_time` of rows with a valid date and time."""
-    timed = clean_cells(raw_sensors.withColumn("minuto", parse_minute(F.col("hora"))))
+    timed = clean_cells(raw_sensors.withColumn("minuto", F.col("hora")))
     hora, minuto = F.col("hora"), F.col("minuto")
     moment = F.when(is_time_of_day(hora, minuto), local_time(F.col("fecha"), hora, minuto))
     return timed.withColumn("reading_time", moment)
@@ -53,7 +55,7 @@ def clean_sensor_rows(raw_sensors: DataFrame) -> DataFrame:
 
 def with_period(rows: DataFrame) -> DataFrame:
     """Add the `periodo` that the name in `archivo` stands for."""
-    return rows.withColumn("periodo", period_of_file(F.col("archivo")))
+    return with_costly_columns(rows, {"periodo": period_of_file(F.col("archivo"))})
 
 
 def conform_sensors(raw_sensors: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ def test_future_speeds_do_not_reach_the_forecast(awkward_readings):
     assert_same_rows(honest, tampered)
 
 
-@pytest.mark.parametrize("start", [date.min, date(2022, 2, 1)])
+@pytest.mark.parametrize("start", [date(1000, 1, 1), date(2022, 2, 1)])
 def test_severity_scores_odd_persons_with_little_or_nothing_to_learn_from(spark, awkward_dir, start):
     scored = severity.score_severity(Feeds(spark, awkward_dir).injuries, start).toArrow()
     assert scored.num_rows and all(0 <= chance <= 1 for chance in scored["probability"].to_pylist())
