@@ -40,7 +40,7 @@ def unmonitored_sites(
 ) -> DataFrame:
     """The locations out of every detector's reach, most injuries first, with the nearest anyway."""
     uncovered = assign_sites(sites, detectors, radius).where(F.isnull("cod_detector"))
-    found = assign_sites(pin(uncovered.select(*sites.columns)), detectors, radius=None).select(
+    found = assign_sites(uncovered.select(*sites.columns), detectors, radius=None).select(
         "ubicacion_id",
         "injuries",
         F.col("cod_detector").alias("nearest_code"),

@@ -42,5 +42,5 @@ def non_empty(text: Column | str) -> Column:
 
 
 def printable(text: Column) -> Column:
-    """Stripped text without control characters, or null if nothing is left."""
-    return non_empty(F.regexp_replace(strip(text), r"\p{Cc}", ""))
+    """The text without white space at its ends, and then without control characters."""
+    return F.regexp_replace(text, rf"{_EDGE_SPACE}|\p{{Cc}}", "")

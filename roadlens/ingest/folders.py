@@ -66,10 +66,12 @@ def require_feed_folders(spark: SparkSession, csv_dir: str) -> None:
 
 def scan_text(reader: DataFrameReader | DataStreamReader, csv_dir: str) -> DataFrame:
     """The lines of every `.csv` file under a folder, as a table or as a stream."""
-    return reader.text(csv_dir, pathGlobFilter="*.csv", recursiveFileLookup=True).select(
+    text = reader.text(csv_dir, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
+    line = F.col("value")
+    return text.select(
         F.col("_metadata.file_path").alias("source"),
         (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
-        F.col("value").alias("line"),
+        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
     )
 
 

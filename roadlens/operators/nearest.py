@@ -32,11 +32,11 @@ def nearest(
     Ties go to the smallest key. Both columns are null if no site lies within `radius`, inclusive.
     `points` may be read more than once, so it should be cheap to compute.
     """
-    one_per_spot = pin(sites.groupBy(*space.columns).agg(F.min(key).alias(key)))
+    one_per_spot = sites.groupBy(*space.columns).agg(F.min(key).alias(key))
     if radius is None:
-        homed, copies = (side.withColumn(CELL, F.lit(0)) for side in (points, one_per_spot))
+        homed, copies = (pin(side.withColumn(CELL, F.lit(0))) for side in (points, one_per_spot))
     else:
-        homed, copies = into_cells(points, one_per_spot, space, radius)
+        homed, copies = into_cells(points, pin(one_per_spot), space, radius)
     return nearest_in_cell(homed, copies, key, space, radius).drop(CELL)
 
 

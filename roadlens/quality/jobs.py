@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadlens.plans.build import build_from_tables
 from roadlens.plans.feeds import Feeds
-from roadlens.quality import accounting, profiles, validation
+from roadlens.quality import accounting, profiles, suspects, validation
 from roadlens.schemas import INJURIES, MODEL
 from roadlens.sources.store import TableStore
 from roadlens.warehouse.conform import clean_sensor_rows, clean_tally
@@ -51,6 +51,16 @@ def feed_calendar_coverage(
     return accounting.calendar_coverage(tallies, year)
 
 
+def low_volume_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for each detector that the reports hide whether it was silent or counted too little."""
+    return suspects.diagnose_low_volumes(*Feeds(spark, data_dir).together("readings", "detectors"))
+
+
+def suspect_crash_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the positions that crashes get when their real one is unknown."""
+    return suspects.fallback_positions(Feeds(spark, data_dir).injuries)
+
+
 def warehouse_integrity_check(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

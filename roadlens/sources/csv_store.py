@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.functions.text import printable
+from roadlens.functions.text import non_empty, printable
 from roadlens.schemas import Table
 from roadlens.sources.store import TableFolder
 
@@ -44,7 +44,7 @@ class CsvStore(TableFolder):
         def cleaned(name: str, kind: str) -> Column:
             cell = F.col(name)
             if kind == "string":
-                return printable(cell)
+                return non_empty(printable(cell))
             # Nearly every number converts as it is, which saves cleaning it.
             return F.coalesce(cell.try_cast(kind), printable(cell).try_cast(kind))
 

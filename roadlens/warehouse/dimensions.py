@@ -70,14 +70,21 @@ def location_dimension(distinct_places: DataFrame) -> DataFrame:
     return number_rows(points, LOCATION_ORDER).select(*DIM_UBICACION.columns)
 
 
-def street_dimension(locations: DataFrame) -> DataFrame:
-    """The streets that each location's description names, in capitals, once per location."""
+def named_streets(described: DataFrame, description: str) -> DataFrame:
+    """Replace a description column by `nombre`, with a row for each distinct street that it names."""
+    others = [name for name in described.columns if name != description]
     corner_as_bar = F.regexp_replace(F.lower("piece"), _FIRST_CORNER, "$1|")
-    streets = (
-        locations.select("id", F.explode(F.split("descripcion", _SEPARATOR)).alias("piece"))
-        .select("id", F.explode(F.split(corner_as_bar, r"\|")).alias("fragment"))
-        .select(F.col("id").alias("ubicacion"), F.upper(strip("fragment")).alias("nombre"))
+    return (
+        described.select(*others, F.explode(F.split(description, _SEPARATOR)).alias("piece"))
+        .select(*others, F.explode(F.split(corner_as_bar, r"\|")).alias("fragment"))
+        .select(*others, F.upper(strip("fragment")).alias("nombre"))
         .where(~F.col("nombre").rlike(_NO_NAME))
         .distinct()
     )
+
+
+def street_dimension(locations: DataFrame) -> DataFrame:
+    """The streets that each location's description names, in capitals, once per location."""
+    described = locations.select(F.col("id").alias("ubicacion"), "descripcion")
+    streets = named_streets(described, "descripcion")
     return number_rows(streets, ["ubicacion", "nombre"]).select(*DIM_CALLE.columns)

@@ -92,8 +92,8 @@ def resume_monthly_load(
     """
     feeds, store = Feeds(spark, data_dir), TableStore(spark, output_dir)
     half = len(deliveries.paired_periods(feeds.files)) // 2
-    for stop_after in (half, None, None):
-        monthly.load_missing_periods(store, feeds.raw_sensors, feeds.files, stop_after)
+    for run_no, stop_after in ((1, half), (2, None), (3, None)):
+        monthly.load_missing_periods(store, feeds.raw_sensors, feeds.files, run_no, stop_after)
     return monthly.load_summary(store)
 
 

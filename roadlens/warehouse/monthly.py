@@ -30,18 +30,21 @@ _MONTHS_IN_FLIGHT = 3
 
 
 def load_missing_periods(
-    store: TableStore, raw_sensors: DataFrame, files: DataFrame, stop_after: int | None = None
+    store: TableStore,
+    raw_sensors: DataFrame,
+    files: DataFrame,
+    run_no: int,
+    stop_after: int | None = None,
 ) -> list[int]:
     """Load the paired periods that `periodos_cargados` does not list yet, oldest first.
 
-    A period is recorded only once its readings are written, so after a stop it is either complete
-    and left alone, or written again from scratch. `stop_after` ends the run after that many
-    periods, to fit a long backfill into several maintenance windows. Returns the periods loaded.
+    A period is recorded, under `run_no`, only once its readings are written. So after a stop it is
+    either complete and left alone, or written again from scratch. `stop_after` ends the run after
+    that many periods, to spread a long backfill over several nights. Returns the periods loaded.
     """
     store.create_if_missing(LECTURAS)
     store.create_if_missing(LOADED_PERIODS)
-    done = dict(store.read(LOADED_PERIODS).collect())
-    run_no = max(done.values(), default=0) + 1
+    done = {row.periodo for row in store.read(LOADED_PERIODS).collect()}
     missing = [period for period in deliveries.paired_periods(files) if period not in done]
     pending = missing[:stop_after]
     if not pending:

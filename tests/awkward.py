@@ -124,7 +124,7 @@ def _feed_lines(speeds: list[dict], counts: list[dict], injuries: list[dict]) ->
     files = {
         "velocidad_promedio/enero 2022.csv": _csv_lines(speeds[:400], sensor_columns),
         "velocidad_promedio/_año: 100%+[1].csv": [
-            *(header, header, "   ", "7", "7,", "+8, .5 ,x,extra", "9223372036854775808,1e3"),
+            *(header, header, "1,2,a\rb", "   ", "7", "7,", "+8, .5 ,x,extra", "9223372036854775808,1e3"),
             *("1.0,Infinity", '"1","N/A",""', f"\t1,{'9' * 400}"),
         ],
         "velocidad_promedio/.oculto.csv": ["", header, "1,2,3"],

@@ -85,7 +85,7 @@ def test_strip_takes_all_unicode_white_space_in_linear_time(outcomes):
 
 
 def test_printable_strips_before_it_drops_control_characters(outcomes):
-    expected = {" a\tb\n": "ab", "\x07 a": " a", " \x00 ": None}
+    expected = {" a\tb\n": "ab", "\x07 a": " a", " \x00 ": "", "a \t\x07\t ": "a "}
     assert outcomes(text.printable, expected) == expected
 
 

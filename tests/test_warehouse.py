@@ -1,5 +1,7 @@
 """Building, failing, restarting and merging. The contents of the tables are in test_specs."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,12 +78,13 @@ def test_a_build_stops_at_a_failure_and_a_rerun_completes_it(cluster, awkward_di
 
 def test_a_resumed_load_keeps_whole_months_and_redoes_a_broken_one(spark, awkward_dir, store, tmp_path):
     feeds = Feeds(spark, awkward_dir)
-    assert monthly.load_missing_periods(store, feeds.raw_sensors, feeds.files, stop_after=1) == [3]
+    load = partial(monthly.load_missing_periods, store, feeds.raw_sensors, feeds.files)
+    assert load(run_no=1, stop_after=1) == [3]
     complete = data_files(tmp_path / "lecturas")
     store.replace_partitions(schemas.LECTURAS, feeds.readings.where("periodo = 202201").limit(5))
 
-    assert monthly.load_missing_periods(store, feeds.raw_sensors, feeds.files) == [202201, 202209]
-    assert monthly.load_missing_periods(store, feeds.raw_sensors, feeds.files) == []
+    assert load(run_no=2) == [202201, 202209]
+    assert load(run_no=3) == []
     assert complete.items() <= data_files(tmp_path / "lecturas").items()
     assert_same_rows(store.read(schemas.LECTURAS), feeds.readings.select(*schemas.LECTURAS.columns))
 
