@@ -50,7 +50,7 @@ def unmonitored_sites(
 
 
 def corridors(segments: DataFrame) -> DataFrame:
-    """Chain the segments of an avenue through the cross streets they share, and total each chain."""
+    """Chain an avenue's segments through the cross streets they share, and total each chain."""
     avenue, *cross_streets = (
         non_empty(F.upper(strip(name))) for name in ("avenida", "int_anterior", "int_siguiente")
     )

@@ -44,7 +44,7 @@ def _outcome_counts(total: str) -> list[Column]:
 
 
 def street_ranking(injury_facts: DataFrame, streets: DataFrame) -> DataFrame:
-    """Injuries per street name. One at a corner counts in full for both streets; ties share a rank."""
+    """Injuries per street name. One at a corner counts for both streets; ties share a rank."""
     by_location = injury_facts.groupBy(F.col("ubicacion_id").alias("ubicacion")).agg(
         *_outcome_counts("injuries")
     )

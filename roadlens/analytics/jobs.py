@@ -33,7 +33,9 @@ def segment_analytics(
     return build_table(spark, data_dir, output_dir, schemas.TRAMOS_ANALITICA)
 
 
-def temporal_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def temporal_profile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store `perfil_temporal`: each detector's traffic by month, weekday and hour."""
     return build_table(spark, data_dir, output_dir, schemas.PERFIL_TEMPORAL)
 
@@ -63,7 +65,7 @@ def danger_cluster_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def assignment_radius_sweep(
     spark: SparkSession, data_dir: str, radii: Sequence[int] = (100, 250, 500, 1000)
 ) -> DataFrame:
-    """Show how each segment's injuries and risk depend on the radius that crashes are taken from."""
+    """Show how each segment's injuries and risk depend on the radius for assigning crashes."""
     inputs = Feeds(spark, data_dir).together("detectors", "detector_traffic", "crash_sites")
     return segments.rate_by_radius(*inputs, radii)
 
@@ -93,7 +95,9 @@ def approx_enforcement_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return cameras.enforcement_hours(cycle, segments.injuries_by_detector(sites))
 
 
-def nearest_detector(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def nearest_detector(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Assign every crash location of the warehouse to its nearest detector within 500 metres."""
     return segments.assign_sites(*_stored_sites_and_detectors(spark, data_dir, output_dir)).select(
         "ubicacion_id",

@@ -35,7 +35,7 @@ def weekly_cycle(readings: DataFrame, detector: str = "cod_detector") -> DataFra
 
 
 def temporal_profile(dates: DataFrame, detectors: DataFrame, reading_facts: DataFrame) -> DataFrame:
-    """`PERFIL_TEMPORAL`: the `weekly_cycle` of the fact, with each detector's avenue and position."""
+    """`PERFIL_TEMPORAL`: the fact's `weekly_cycle`, with each detector's avenue and position."""
     hourly = reading_facts.withColumn("hora", hour_of_clock_text(F.col("hora")))
     cycle = weekly_cycle(with_date(hourly, dates), "detector_id")
     described = cycle.join(as_segments(detectors), F.col("detector_id") == F.col("id"))

@@ -48,7 +48,7 @@ def coverage(periods: DataFrame, datasets: DataFrame) -> DataFrame:
 
 
 def resource_overlaps(periods: DataFrame, datasets: DataFrame) -> DataFrame:
-    """Every two resources of different datasets in a config that share a day, with what they share."""
+    """Every two resources of different datasets in a config that overlap, and where they do."""
     pairs = pin(_period_overlaps(periods, datasets))
     for side in ("a", "b"):
         key = f"period_{side}"
@@ -69,8 +69,8 @@ def compare_datasets(periods: DataFrame, datasets: DataFrame) -> DataFrame:
     spans = coverage(periods, datasets).dropna(subset="first_day")
 
     def side(suffix: str) -> DataFrame:
-        named = (f"{name}_{suffix}" for name in ("dataset", "first", "last"))
-        return spans.select("config_id", "dataset_key", "first_day", "last_day").toDF("config_id", *named)
+        span = spans.select("config_id", "dataset_key", "first_day", "last_day")
+        return span.toDF("config_id", f"dataset_{suffix}", f"first_{suffix}", f"last_{suffix}")
 
     shared = _period_overlaps(periods, datasets).groupBy(*_PAIR)
     counts = shared.agg(F.sum("resource_pairs").alias("overlapping_pairs"))

@@ -184,12 +184,14 @@ class CsvDelivery:
 
         files = self._files.withColumn("positions", F.transform(F.lit(columns), position))
         lines = self._data_lines(files, _FEEDS_OF_TABLE[table])
-        texts = (F.get("cells", F.col("positions")[n]).alias(name) for n, name in enumerate(columns))
+        positions = F.col("positions")
+        texts = (F.get("cells", positions[n]).alias(name) for n, name in enumerate(columns))
         split = lines.withColumn("cells", split_cells(F.col("line")))
         return split.select("file_path", "feed", "archivo", *texts)
 
     def _typed_rows(self, table: Table) -> DataFrame:
-        values = {name: cell_value(F.col(name), table.columns[name]) for name in _file_columns(table)}
+        kinds = table.columns
+        values = {name: cell_value(F.col(name), kinds[name]) for name in _file_columns(table)}
         return self._cells(table).withColumns(values).select(*table.columns)
 
     def _audit(self, table: Table) -> DataFrame:

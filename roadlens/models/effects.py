@@ -26,10 +26,13 @@ class GroupEffects:
     tables: tuple[tuple[Sequence[str], DataFrame], ...] = ()
 
     @classmethod
-    def fit(cls, rows: DataFrame, target: Column, groupings: Sequence[Sequence[str]]) -> GroupEffects:
+    def fit(
+        cls, rows: DataFrame, target: Column, groupings: Sequence[Sequence[str]]
+    ) -> GroupEffects:
         """The first grouping gets its mean of `target`; each later one explains what is left."""
         finest = dict.fromkeys(name for grouping in groupings for name in grouping)
-        cells = pin(rows.groupBy(*finest).agg(F.sum(target).alias("sum"), F.count(target).alias("n")))
+        totals = F.sum(target).alias("sum"), F.count(target).alias("n")
+        cells = pin(rows.groupBy(*finest).agg(*totals))
         unexplained = F.sum(F.col("sum") - F.col("n") * F.col("estimate"))
         model = cls()
         for grouping in groupings:
@@ -39,7 +42,7 @@ class GroupEffects:
         return model
 
     def estimate(self, rows: DataFrame) -> DataFrame:
-        """Add `estimate` to the rows whose first group is known. Other unseen groups add nothing."""
+        """Add `estimate` to the rows whose first group is known. Later unseen groups add 0."""
         estimated = rows.withColumn("estimate", F.lit(0.0))
         for position, (grouping, table) in enumerate(self.tables):
             how = "left" if position else "inner"

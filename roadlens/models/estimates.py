@@ -41,7 +41,8 @@ def impute_volumes(timed_readings: DataFrame) -> DataFrame:
     training = known & ~F.col("held_out")
     model = GroupEffects.fit(readings.where(training), F.log1p("volume"), _VOLUME_EFFECTS)
     estimate = F.greatest(F.expm1("estimate"), F.lit(0.0)).alias("estimated_volume")
-    return model.estimate(readings.where(~training)).select(*MINUTE_KEY, "held_out", "volume", estimate)
+    estimated = model.estimate(readings.where(~training))
+    return estimated.select(*MINUTE_KEY, "held_out", "volume", estimate)
 
 
 def forecast_speeds(readings: DataFrame, start: date = FORECAST_FROM) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Model jobs. Each reads the raw tables in `data_dir`, learns from them and returns its estimates."""
+"""Model jobs. Each learns from the raw tables in `data_dir` and returns its estimates."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -44,7 +44,8 @@ def score_severity(injuries: DataFrame, start: date = SCORE_FROM) -> DataFrame:
 
     hasher = FeatureHasher(inputCols=_INPUTS, outputCol="features", numFeatures=_FEATURE_SLOTS)
     # Persons who look alike become one weighted row, so an iteration costs little at any size.
-    training = described.where(earlier).groupBy(*_INPUTS, F.col("severe").cast("int").alias("label"))
+    label = F.col("severe").cast("int").alias("label")
+    training = described.where(earlier).groupBy(*_INPUTS, label)
     learner = LogisticRegression(weightCol="count", regParam=_RIDGE_PENALTY, tol=1e-4)
     model = learner.fit(hasher.transform(training.count()))
     scored = model.transform(hasher.transform(described.where(~earlier)))

@@ -66,14 +66,18 @@ def _touching_cells(core: DataFrame, radius: float) -> DataFrame:
     # No site of the far cell comes nearer, along the step between the cells, than its facing one.
     step_length = F.hypot("dx", "dy")
     may_reach = (_along_step("far.") - _along_step()) / step_length <= radius + SLACK_M
-    probes = lookup(core, pairs.where(~touch), ["_home"], "inner").where(may_reach)
+    probes = (
+        lookup(core, pairs.where(~touch), ["_home"], "inner")
+        .where(may_reach)
+        .select("x", "y", "_home", CELL)
+    )
     targets = core.select("x", "y", F.col("_home").alias(CELL), F.col("_home").alias("_reached"))
-    found = nearest_in_cell(probes.select("x", "y", "_home", CELL), targets, "_reached", PLANE, radius)
+    found = nearest_in_cell(probes, targets, "_reached", PLANE, radius)
     return proven.union(found.select("_home", "_reached").dropna())
 
 
 def _facing_sites(core: DataFrame) -> DataFrame:
-    """Each `_home` cell and later neighbour `CELL`, with the site of each that leans most to the other."""
+    """Each `_home` cell and later neighbour `CELL`, with each one's site farthest to that side."""
     steps = F.arrays_zip(F.lit(_LATER_NEIGHBOURS), cell_offsets(_LATER_NEIGHBOURS))
     leaning = (
         core.select("*", F.inline(steps).alias("step", "offset"))

@@ -54,7 +54,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
-    """The keys that fill more than one share of the rows, so at most as many as there are shares."""
+    """The keys that fill more than one share of the rows: no more than there are shares."""
     shares = _SHARES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
     total = counts.agg(F.sum("_rows")).scalar()
@@ -72,7 +72,8 @@ def _salted_join(
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(F.broadcast(hot), is_hot, "left").select(*side.columns, salt.alias("_salt"))
+        flagged = side.join(F.broadcast(hot), is_hot, "left")
+        return flagged.select(*side.columns, salt.alias("_salt"))
 
     # A hash, unlike a random number, sends the rows of a retried task to the same place again.
     spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))

@@ -60,8 +60,9 @@ def nearest_in_cell(
     distance = F.col("distance")
     in_reach = distance.isNotNull() if radius is None else distance <= radius
     best = F.min(F.when(in_reach, F.struct(distance, F.col("_site")[key].alias(key))))
+    to_site = space.distance(space.position(), space.position("_site."))
     return (
-        candidates.withColumn("distance", space.distance(space.position(), space.position("_site.")))
+        candidates.withColumn("distance", to_site)
         .groupBy(*points.columns)
         .agg(best.alias("_best"))
         .select(*points.columns, f"_best.{key}", "_best.distance")

@@ -15,7 +15,9 @@ def with_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
     return rows.withColumn("_summary", packed).select(*rows.columns, "_summary.*")
 
 
-def scale_by_max(rows: DataFrame, scaled: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
+def scale_by_max(
+    rows: DataFrame, scaled: Mapping[str, Column], by: Sequence[str] = ()
+) -> DataFrame:
     """Add each named value divided by its maximum, over the table or within non-null `by` groups.
 
     A maximum of 0 counts as 1. `rows` is read twice, so it should be stored or pinned.

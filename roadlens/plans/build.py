@@ -101,7 +101,8 @@ def build_from_csv(
         # The text is parsed once; the builders then scan only the columns they need.
         parsed = {RAW_SENSORS: delivery.sensor_rows(), CRASH_INJURIES: delivery.injury_rows()}
         pinned = run_together(spark, [partial(pin, rows) for rows in parsed.values()])
-        build(store, _with_upstream(targets) - parsed.keys(), dict(zip(parsed, pinned, strict=True)))
+        raw = dict(zip(parsed, pinned, strict=True))
+        build(store, _with_upstream(targets) - raw.keys(), raw)
     return store
 
 

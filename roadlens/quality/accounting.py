@@ -66,8 +66,12 @@ def calendar_coverage(tallies: DataFrame, year: int = STUDY_YEAR) -> DataFrame:
 
     `tallies` has a `row_count` per `feed` and `fecha`, perhaps in several parts.
     """
-    days = tallies.dropna(subset="fecha").groupBy("feed", "fecha").agg(F.sum("row_count").alias("n"))
-    days = days.withColumn("month_start", F.trunc("fecha", "month"))
+    days = (
+        tallies.dropna(subset="fecha")
+        .groupBy("feed", "fecha")
+        .agg(F.sum("row_count").alias("n"))
+        .withColumn("month_start", F.trunc("fecha", "month"))
+    )
     expected = tallies.sparkSession.range(1, 13, numPartitions=1).select(
         F.make_date(F.lit(year), F.col("id").cast("int"), F.lit(1))
     )

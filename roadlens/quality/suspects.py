@@ -20,8 +20,8 @@ def diagnose_low_volumes(
 ) -> DataFrame:
     """The detectors below `min_volume`, each with the `cause` that tells a technician what to fix.
 
-    `no_counts`: it never counted. `gaps`: it would reach the bound if it counted in as many hours as
-    the median detector. `low_flow`: even then it would not, so it misses vehicles or has few.
+    `no_counts`: it never counted. `gaps`: it would reach the bound if it counted in as many hours
+    as the median detector. `low_flow`: even then it would not, so it misses vehicles or has few.
     """
     counted_hour = F.when(F.isnotnull("volume"), F.unix_date("fecha") * 24 + F.col("hora"))
     totals = readings.groupBy("cod_detector").agg(

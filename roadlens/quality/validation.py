@@ -61,7 +61,8 @@ def faulty_sensor_rows(raw_sensors: DataFrame) -> DataFrame:
         .when(own_measure().isNull(), "no_measure")
         .when(own_measure() < 0, "negative_measure")
     )
-    checked = with_costly_columns(clean_sensor_rows(_with_raw_copy(raw_sensors)), {"verdict": verdict})
+    cleaned = clean_sensor_rows(_with_raw_copy(raw_sensors))
+    checked = with_costly_columns(cleaned, {"verdict": verdict})
     return checked.select("raw.*", "verdict").dropna(subset="verdict")
 
 

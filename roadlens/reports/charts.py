@@ -25,7 +25,7 @@ def avenue_indices(segments: DataFrame) -> DataFrame:
 
 
 def with_volume_bins(segments: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Bin all segments by volume. Do this before selecting, so that the bins stay where they are."""
+    """Bin all segments by volume. Do this before selecting, so that the bins do not move."""
     return with_equal_width_bins(segments, "volumen_total", bins)
 
 

@@ -78,7 +78,8 @@ def cross_filter(model: Model, selections: Mapping[Table, Column]) -> dict[Table
 
 def export_model(model: Model, target: CsvStore) -> None:
     """Write the tables as CSV, replacing an earlier export."""
-    run_together(target.spark, [partial(target.write, table, rows) for table, rows in model.items()])
+    writes = [partial(target.write, table, rows) for table, rows in model.items()]
+    run_together(target.spark, writes)
 
 
 def import_model(source: CsvStore) -> dict[Table, DataFrame]:

@@ -38,7 +38,7 @@ def rating_choices(classes: DataFrame, priorities: DataFrame) -> DataFrame:
 
 
 def daily_readings(readings: DataFrame, selected: Column) -> DataFrame:
-    """Traffic per date, no date being one too, of the detectors whose total volume is `selected`."""
+    """Traffic per date, null included, of the detectors whose total volume is `selected`."""
     days = (
         readings.dropna(subset="cod_detector")
         .groupBy("cod_detector", "fecha")

@@ -41,15 +41,15 @@ class CsvStore(TableFolder):
         empty, or not of its column's type, is null.
         """
 
-        def cleaned(name: str, kind: str) -> Column:
-            cell = F.col(name)
+        def cleaned(name: str) -> Column:
+            cell, kind = F.col(name), table.columns[name]
             if kind == "string":
                 return non_empty(printable(cell))
             # Nearly every number converts as it is, which saves cleaning it.
             return F.coalesce(cell.try_cast(kind), printable(cell).try_cast(kind))
 
         texts = self._scan(table, ", ".join(f"`{name}` string" for name in table.columns))
-        return texts.select(*(cleaned(name, kind).alias(name) for name, kind in table.columns.items()))
+        return texts.withColumns({name: cleaned(name) for name in table.columns})
 
     def _scan(self, table: Table, ddl: str) -> DataFrame:
         return self.spark.read.csv(str(self.require(table)), ddl, multiLine=True, **_DIALECT)

@@ -31,7 +31,8 @@ def stream_minute_readings(
 ) -> DataFrame:
     """Keep each lane minute's speed and count current from the two sensor streams."""
     store = TableStore(spark, output_dir)
-    catch_up(sensors.follow_minute_readings(stream_raw_sensors(spark, data_dir), store, Grain.MONTH))
+    raw_sensors = stream_raw_sensors(spark, data_dir)
+    catch_up(sensors.follow_minute_readings(raw_sensors, store, Grain.MONTH))
     return sensors.MINUTE_READINGS.read(store)
 
 
@@ -70,6 +71,7 @@ def stream_camera_priorities(
 ) -> DataFrame:
     """Keep the segment indices and camera priorities current while all three feeds arrive."""
     store = TableStore(spark, output_dir)
-    streams = stream_raw_sensors(spark, data_dir), stream_input(spark, data_dir, schemas.CRASH_INJURIES)
-    catch_up(safety.follow_camera_priorities(*streams, store, Grain.MONTH))
+    raw_sensors = stream_raw_sensors(spark, data_dir)
+    injuries = stream_input(spark, data_dir, schemas.CRASH_INJURIES)
+    catch_up(safety.follow_camera_priorities(raw_sensors, injuries, store, Grain.MONTH))
     return store.read(schemas.RECOMENDACION_RADARES)

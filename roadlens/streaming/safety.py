@@ -68,7 +68,7 @@ def follow_crash_counts(
 
 
 def _traffic_sums(logged: DataFrame) -> DataFrame:
-    """Sums that add up over slices. Pairing is left for later, as a period may yet become paired."""
+    """Sums that add up over slices. All periods are kept, as one may yet become paired."""
     has_speed = F.col("speed_rows") > 0
     return (
         merge_lane_minutes(logged, SLICE)

@@ -35,7 +35,9 @@ def stream_csv_text(spark: SparkSession, csv_dir: str) -> DataFrame:
     return scan_text(_file_stream(spark), csv_dir)
 
 
-def into_store(stream: DataFrame, store: TableStore, name: str, step: BatchStep) -> DataStreamWriter:
+def into_store(
+    stream: DataFrame, store: TableStore, name: str, step: BatchStep
+) -> DataStreamWriter:
     """A writer that hands each batch to `step`; set a trigger on it and start it.
 
     Progress is kept in the store under `name`, so the same call resumes after a stop. The batch

@@ -71,7 +71,7 @@ def location_dimension(distinct_places: DataFrame) -> DataFrame:
 
 
 def named_streets(described: DataFrame, description: str) -> DataFrame:
-    """Replace a description column by `nombre`, with a row for each distinct street that it names."""
+    """Replace a description column by `nombre`, with a row for each street that it names."""
     others = [name for name in described.columns if name != description]
     corner_as_bar = F.regexp_replace(F.lower("piece"), _FIRST_CORNER, "$1|")
     return (

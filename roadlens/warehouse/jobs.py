@@ -24,7 +24,9 @@ def conform_sensor_feeds(
     return store.read(schemas.STG_SENSORES)
 
 
-def conform_injuries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def conform_injuries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the injury feed cleaned, with crash positions converted to degrees."""
     return build_table(spark, data_dir, output_dir, schemas.STG_LESIONADOS)
 
@@ -52,7 +54,9 @@ def build_dim_location(
     return build_table(spark, data_dir, output_dir, schemas.DIM_UBICACION)
 
 
-def build_dim_street(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_dim_street(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store `dim_calle`: the streets named at each location."""
     return build_table(spark, data_dir, output_dir, schemas.DIM_CALLE)
 

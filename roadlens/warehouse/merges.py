@@ -37,7 +37,9 @@ def merge_locations(store: TableStore, new_places: DataFrame) -> None:
         )
 
 
-def upsert(known: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def upsert(
+    known: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
     """`known` with the rows of `batch` in place; new keys are numbered on in `order`.
 
     Both sides have one row per key, and a null in the key equals a null.

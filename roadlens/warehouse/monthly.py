@@ -107,7 +107,8 @@ def merge_reissued_counts(
         # These periods have counts now, so those with any speed row are paired.
         periods = sorted(deliveries.periods_by_feed(new_files)[COUNTS])
         still_valid = lookup(raw_sensors, new_files, ["feed", "archivo"], "left_anti")
-        minutes = delivered_minutes(still_valid.unionByName(new_rows), files.union(new_files), periods)
+        amended = still_valid.unionByName(new_rows)
+        minutes = delivered_minutes(amended, files.union(new_files), periods)
         store.replace_partitions(LECTURAS, as_readings(minutes))
     return periods
 

@@ -16,14 +16,18 @@ from tests.support import write_input
 
 BIG = 2**40
 
-DATES = ["2022-01-31", "1/2/2022", "01/02/2022", "2022-9-11", "2022-10-05", "3/12/2022", "2022-06-30"]
+DATES = ["2022-01-31", "1/2/2022", "01/02/2022", "2022-9-11", "2022-10-05", "3/12/2022"]
 ODD_DATES = [
-    *(None, "", "31/02/2022", "2022-13-01", "2022-01-31 ", "2022-01-31\n", "22-01-31", "0000-01-01"),
-    *("1500-03-01", "2024-02-29", "2022-01-31T10", "２０２２-01-31"),
+    *(None, "", "31/02/2022", "2022-13-01", "2022-01-31 ", "2022-01-31\n", "22-01-31"),
+    *("0000-01-01", "1500-03-01", "2024-02-29", "2022-06-30", "2022-01-31T10", "２０２２-01-31"),
 ]
 CLOCKS = ["23:00", "23:00:41", "0:00", "00:30:00.5", "1", "01:00", "3:01", "5:02", "+8:+5"]
-ODD_CLOCKS = [None, "N/A", "s/d", "24:00", "7:", ":5", "8:60", "-1", "1234567890", " 8", "a:b", "999999999:1"]
-AVENUES = ["Av. Ñandú", "av. ñandú ", "Camino Uno", "\u00a0Camino Uno\t", 'La "Vía", sur', "NO", None]
+ODD_CLOCKS = [
+    *(None, "N/A", "s/d", "24:00", "7:", ":5", "8:60", "-1", " 8", "a:b"),
+    *("1234567890", "999999999:1"),
+]
+ODD_SPEEDS = [0.0, -1.0, nan, -inf, None]
+AVENUES = ["Av. Ñandú", "av. ñandú ", "Camino", "\xa0Camino\t", 'La "Vía", sur', "NO", None]
 CROSS_STREETS = ["Ceibo", " ceibo", "Tala", "Molle", "Pitanga", " ", "", None]
 POSITIONS = [
     *((-34.8976, -56.1791), (-34.8976, -56.1791), (-34.9, -56.18), (-34.9035, -56.1791)),
@@ -31,7 +35,8 @@ POSITIONS = [
     *((95.0, 10.0), (89.999, 179.9), (89.999, -179.9)),
 ]
 PLACES = [
-    *("Ceibo esq. Tala", "CEIBO ESQ, Molle esq. Tala / 12.5", "Ruta 5 / -3.", "a|b||c", "Av. Ñandú"),
+    *("Ceibo esq. Tala", "CEIBO ESQ, Molle esq. Tala / 12.5", "Ruta 5 / -3."),
+    *("a|b||c", "Av. Ñandú"),
     *("dos\nlíneas esq. \r\ntres", "\t", "x" * 3000, "😀 esq. ｚ", "ｚ", "fin\\", "SIN DATOS", None),
 ]
 CRASH_POSITIONS = [
@@ -39,22 +44,27 @@ CRASH_POSITIONS = [
     *((575020.5, 6137400.0), (580000.0, 6145000.0), (590000.0, 6150000.0), (0.0, 0.0), (1e6, 1e7)),
     *((None, 6138000.0), (nan, nan), (-1.0, 6138000.0), (575000.0, inf)),
 ]
-OUTCOMES = ["HERIDO LEVE", " HERIDO GRAVE", "HERIDO GRAVE", "FALLECIDO EN EN LUGAR\u00a0", "fallecido", None]
+OUTCOMES = [
+    *("HERIDO LEVE", " HERIDO GRAVE", "HERIDO GRAVE"),
+    *("FALLECIDO EN EN LUGAR\xa0", "fallecido", None),
+]
 ANSWERS = ["SI", "No", "NO ", "\t", *NULL_TOKENS[:5]]
 RESOURCE_NAMES = [
     *("Conteo Enero 2022", "conteo enero 2022", "ene-2022 a mar-2022", "Tiene_2021", "2019 a 2021"),
-    *("ene 2020 feb 2020 mar 2023", "dic-0000 2018", "0001-9999", "Año 😀 202212", "2020", "léeme", None),
+    *("ene 2020 feb 2020 mar 2023", "dic-0000 2018", "0001-9999", "Año 😀 202212", "2020"),
+    *("léeme", None),
 ]
 
 
 def write_awkward_tables(folder: Path) -> None:
     random = Random(7)
-    speeds = _sensor_rows(random, "v", ["enero_2022", "SETIEMBRE 2022", "mayo2022", "marzo", "ajustes"])
-    counts = _sensor_rows(random, "c", ["2022_enero", "septiembre_2021_2022", "marzo", "x", "junio_2022"])
+    speeds = _sensor_rows(random, "v", "enero_2022", "SETIEMBRE 2022", "mayo2022", "marzo", "x")
+    counts = _sensor_rows(random, "c", "2022_enero", "septiembre_2021_2022", "marzo", "x", "junio")
+    reissues = _sensor_rows(random, "c", "marzo", "mayo_2022", "x")
     injuries = [_injury_row(random) for _ in range(300)]
     write_input(folder, schemas.SPEED_READINGS, speeds)
     write_input(folder, schemas.VEHICLE_COUNTS, counts)
-    write_input(folder, schemas.COUNT_REISSUES, _sensor_rows(random, "c", ["marzo", "mayo_2022", "x"]))
+    write_input(folder, schemas.COUNT_REISSUES, reissues)
     write_input(folder, schemas.CRASH_INJURIES, injuries + injuries[:40])
     write_input(folder, schemas.FEED_LINES, _feed_lines(speeds, counts, injuries))
     _write_catalog(random, folder)
@@ -64,7 +74,7 @@ def _mostly(random: Random, usual: list, odd: list) -> object:
     return random.choice(usual if random.random() < 0.85 else odd)
 
 
-def _sensor_rows(random: Random, prefix: str, files: list[str]) -> list[dict]:
+def _sensor_rows(random: Random, prefix: str, *files: str) -> list[dict]:
     rows = []
     for _ in range(2500):
         number = random.randrange(len(POSITIONS))
@@ -80,7 +90,7 @@ def _sensor_rows(random: Random, prefix: str, files: list[str]) -> list[dict]:
                 "dsc_int_siguiente": CROSS_STREETS[(number + 1) % len(CROSS_STREETS)],
                 "latitud": latitude,
                 "longitud": longitude,
-                "velocidad": _mostly(random, [5.0, 12.5, 60.0, 70.0 + number], [0.0, -1.0, nan, -inf, None]),
+                "velocidad": _mostly(random, [5.0, 12.5, 60.0, 70.0 + number], ODD_SPEEDS),
                 "volume": _mostly(random, [9_000 * number, 40_000], [0, -1, None]),
                 "volumen_hora": random.choice([0.0, 12.0, 36.5, nan, None]),
                 "archivo": f"{prefix}_{random.choice(files)}.csv",
@@ -124,8 +134,8 @@ def _feed_lines(speeds: list[dict], counts: list[dict], injuries: list[dict]) ->
     files = {
         "velocidad_promedio/enero 2022.csv": _csv_lines(speeds[:400], sensor_columns),
         "velocidad_promedio/_año: 100%+[1].csv": [
-            *(header, header, "1,2,a\rb", "   ", "7", "7,", "+8, .5 ,x,extra", "9223372036854775808,1e3"),
-            *("1.0,Infinity", '"1","N/A",""', f"\t1,{'9' * 400}"),
+            *(header, header, "1,2,a\rb", "   ", "7", "7,", "+8, .5 ,x,extra"),
+            *("9223372036854775808,1e3", "1.0,Infinity", '"1","N/A",""', f"\t1,{'9' * 400}"),
         ],
         "velocidad_promedio/.oculto.csv": ["", header, "1,2,3"],
         "velocidad_promedio/doble.csv": ["fecha, Fecha", "1,2"],
@@ -138,7 +148,7 @@ def _feed_lines(speeds: list[dict], counts: list[dict], injuries: list[dict]) ->
         "lesionados_en_siniestros/anual.csv": _csv_lines(
             injuries,
             ["fecha", "tipo_resultado", "usa_cinturon", "calle", "y", "x", "edad", "hora"],
-            '\ufeff"Fecha",Tipo de Resultado,Usa cinturi\ufffdn,"Calle",Y, X ,"Edad",Hora,"a,""b"""',
+            '\ufeff"Fecha",Tipo de Resultado,Usa cinturi\ufffdn,Calle,Y, X ,"Edad",Hora,"a,""b"""',
         ),
         "lesionados_en_siniestros/choque.csv": ["Día de la semana,dia_semana", "a,b"],
         "otra carpeta/multas.csv": [header, "1,2,3"],
@@ -152,7 +162,9 @@ def _feed_lines(speeds: list[dict], counts: list[dict], injuries: list[dict]) ->
 
 def _write_catalog(random: Random, folder: Path) -> None:
     bounds = ["2022-01", "2022", "2019-02", "2023-12", "2022-13", "22", "0000", None]
-    urls = [f"https://a.example/{end}" for end in ("x.CSV?v=1.2", "x.tar.gz#a.b", "v1.0/x", "x", "")]
+    endings = ("x.CSV?v=1.2", "x.tar.gz#a.b", "v1.0/x", "x", "")
+    urls = [f"https://a.example/{ending}" for ending in endings]
+    windows = [None] * 60 + [{"start": start, "end": end} for start in bounds for end in bounds]
     formats = ["CSV", "csv zip", "..json.", " . ", "\u00a0", "", None]
 
     def response() -> str:
@@ -171,16 +183,15 @@ def _write_catalog(random: Random, folder: Path) -> None:
             "config_id": n % 3,
             "title": "conteo",
             "dataset_id": f"d{n % 30}",
-            "date_window": _mostly(
-                random, [{"start": random.choice(bounds), "end": random.choice(bounds)}, None], [None]
-            ),
+            "date_window": random.choice(windows),
         }
         for n in range(40)
     ]
     tags = ['"a"', '"A"', '"a"\n', "", None]
+    states = [(10, '"a"'), (0, '"b"'), (None, ""), (12, None)]
     remote = [
         {"url": url, "size_bytes": size, "etag": tag}
-        for url, size, tag in zip(urls[:4], [10, 0, None, 12], ['"a"', '"b"', "", None], strict=True)
+        for url, (size, tag) in zip(urls, states, strict=False)
     ]
     local = [
         {"dataset_key": BIG + n, "file_name": name, "size_bytes": 10, "etag": random.choice(tags)}

@@ -16,18 +16,19 @@ def specs(sample_dir):
 
 
 def rate(spark, *measures):
-    columns = "cod_detector int, velocidad_media double, volumen_total long, cantidad_siniestros long"
-    rated = cameras.prioritize(segments.with_indices(spark.createDataFrame(measures, columns)))
+    measured = spark.createDataFrame(measures, ["cod_detector", *segments.MEASURES])
+    rated = cameras.prioritize(segments.with_indices(measured))
     return [row[4:] for row in as_tuples(rated.drop("prioridad_radar"))]
 
 
 def points(spark, *indices):
-    rows = [(code, float(risk), float(efficiency)) for code, (risk, efficiency) in enumerate(indices)]
-    return spark.createDataFrame(rows, "cod_detector long, indice_riesgo double, indice_eficiencia double")
+    columns = "cod_detector long, indice_riesgo double, indice_eficiencia double"
+    return spark.createDataFrame([(n, *map(float, at)) for n, at in enumerate(indices)], columns)
 
 
 def test_indices_scores_and_priorities_by_hand(spark):
-    rated = rate(spark, (1, 40.0, 1000, 2), (2, 60.0, 500, 1), (3, 20.0, 250, 3), (4, None, None, 1))
+    idle = (4, None, None, 1)
+    rated = rate(spark, (1, 40.0, 1000, 2), (2, 60.0, 500, 1), (3, 20.0, 250, 3), idle)
     assert rated == [
         pytest.approx((66.666667, 0.199800, 73.333333, "Rojo"), abs=1e-6),
         pytest.approx((50.000000, 0.199601, 63.333333, "Amarillo"), abs=1e-6),
@@ -97,12 +98,14 @@ def test_enforcement_hours_have_exact_scores_and_close_cuts(spark, sample_dir, s
         (estimate,) = table[cut].unique()
         assert_near_quantile(table.score_radar, estimate, q, 0.005)
     reached = [table.score_radar >= table.cut_p85, table.score_radar >= table.cut_p50]
-    assert (table.prioridad_radar == np.select(reached, [cameras.HIGH, cameras.MEDIUM], cameras.LOW)).all()
+    priorities = np.select(reached, [cameras.HIGH, cameras.MEDIUM], cameras.LOW)
+    assert list(table.prioridad_radar) == list(priorities)
 
 
 def test_estimated_speed_quantiles_are_within_one_percent(spark, sample_dir, specs):
     rows = specs["conform_sensor_feeds"].to_pandas().fillna({"dsc_avenida": ""})
-    groups = rows[rows.reading_time.notna() & (rows.velocidad >= 0)].groupby(["dsc_avenida", "hora"])
+    usable = rows[rows.reading_time.notna() & (rows.velocidad >= 0)]
+    groups = usable.groupby(["dsc_avenida", "hora"])
     estimates = jobs.approx_speed_quantiles(spark, sample_dir).collect()
     assert len(estimates) == groups.ngroups
     for row in estimates:

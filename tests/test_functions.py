@@ -25,8 +25,8 @@ def outcomes(spark):
 
 def test_dates_must_be_real_and_fill_the_cell(outcomes):
     march_5 = dict.fromkeys(["2022-03-05", "2022-3-5", "05/03/2022", "5/3/2022"], date(2022, 3, 5))
-    bad = ["31/02/2022", "2022/03/05", "20220305", " 2022-03-05", "2022-03-05\n", "0000-01-01", None]
-    expected = march_5 | dict.fromkeys(bad)
+    bad = ["31/02/2022", "2022/03/05", "20220305", " 2022-03-05", "2022-03-05\n", "0000-01-01"]
+    expected = march_5 | dict.fromkeys([*bad, None])
     assert outcomes(temporal.parse_date, expected) == expected
 
 
@@ -54,7 +54,8 @@ def test_wall_clock_times_ignore_daylight_saving(outcomes):
 
     def half_past_and_length(day):
         start, end = (temporal.local_time(d, F.lit(0), 30) for d in (day - 1, day + 1))
-        return F.struct(temporal.local_time(day, F.lit(0), 30), temporal.minutes_between(start, end))
+        half_past = temporal.local_time(day, F.lit(0), 30)
+        return F.struct(half_past, temporal.minutes_between(start, end))
 
     found = outcomes(half_past_and_length, [skipped_midnight], "date")
     assert tuple(found[skipped_midnight]) == (datetime(2022, 9, 11, 0, 30), 2 * 24 * 60)

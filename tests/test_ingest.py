@@ -23,7 +23,8 @@ def test_a_file_split_over_many_tasks_has_one_header(spark, tmp_path):
     small_blocks = spark.newSession()
     small_blocks.conf.set("spark.sql.files.maxPartitionBytes", "2k")
     rows = CsvDelivery.from_folder(small_blocks, str(folder.parent)).sensor_rows()
-    assert as_tuples(rows.select("cod_detector", "velocidad")) == [(n, n + 0.5) for n in range(3000)]
+    speeds = rows.select("cod_detector", "velocidad")
+    assert as_tuples(speeds) == [(n, n + 0.5) for n in range(3000)]
 
 
 def test_restored_files_hold_their_lines_in_order_and_stay_in_their_folder(spark):

@@ -48,14 +48,16 @@ def test_severity_ranks_and_is_calibrated_on_the_last_quarter(spark, sample_dir,
 
 
 def test_imputed_volumes_beat_the_detector_mean(spark, sample_dir, specs):
-    result, naive = jobs.missing_volume_imputation(spark, sample_dir).toArrow(), specs["readings_to_impute"]
+    result = jobs.missing_volume_imputation(spark, sample_dir).toArrow()
+    naive = specs["readings_to_impute"]
     assert_same_rows(result.drop("estimated_volume"), naive.drop("naive"))
     ours, theirs = (table.to_pandas().query("held_out") for table in (result, naive))
     assert error(ours, "volume", "estimated_volume") <= 0.4 * error(theirs, "volume", "naive")
 
 
 def test_forecast_speeds_beat_the_detector_mean(spark, sample_dir, specs):
-    result, naive = jobs.hourly_speed_forecast(spark, sample_dir).toArrow(), specs["hours_to_forecast"]
+    result = jobs.hourly_speed_forecast(spark, sample_dir).toArrow()
+    naive = specs["hours_to_forecast"]
     assert_same_rows(result.drop("forecast_speed"), naive.drop("naive"))
     ours = error(result.to_pandas(), "velocidad_media", "forecast_speed")
     assert ours <= 0.7 * error(naive.to_pandas(), "velocidad_media", "naive")
@@ -65,7 +67,8 @@ def test_held_out_volumes_do_not_reach_the_estimates(awkward_readings):
     readings = timed_readings(awkward_readings)
     hidden = (F.dayofmonth("fecha") % 5 == 0) & (F.col("volume") >= 0)
     altered = readings.withColumn("volume", F.when(hidden, 1).otherwise(F.col("volume")))
-    honest, tampered = (estimates.impute_volumes(rows).drop("volume") for rows in (readings, altered))
+    honest = estimates.impute_volumes(readings).drop("volume")
+    tampered = estimates.impute_volumes(altered).drop("volume")
     assert honest.agg(F.bool_and(F.col("estimated_volume").between(0, 1e6))).first()[0]
     assert_same_rows(honest, tampered)
 
@@ -73,14 +76,13 @@ def test_held_out_volumes_do_not_reach_the_estimates(awkward_readings):
 def test_future_speeds_do_not_reach_the_forecast(awkward_readings):
     factor = F.when(F.col("fecha") >= estimates.FORECAST_FROM, 3).otherwise(1)
     altered = awkward_readings.withColumn("velocidad", F.col("velocidad") * factor)
-    honest, tampered = (
-        estimates.forecast_speeds(rows).drop("velocidad_media") for rows in (awkward_readings, altered)
-    )
+    honest = estimates.forecast_speeds(awkward_readings).drop("velocidad_media")
+    tampered = estimates.forecast_speeds(altered).drop("velocidad_media")
     assert honest.agg(F.bool_and(F.col("forecast_speed").between(0, 200))).first()[0]
     assert_same_rows(honest, tampered)
 
 
 @pytest.mark.parametrize("start", [date(1000, 1, 1), date(2022, 2, 1)])
-def test_severity_scores_odd_persons_with_little_or_nothing_to_learn_from(spark, awkward_dir, start):
+def test_severity_scores_odd_persons_with_little_to_learn_from(spark, awkward_dir, start):
     scored = severity.score_severity(Feeds(spark, awkward_dir).injuries, start).toArrow()
     assert scored.num_rows and all(0 <= chance <= 1 for chance in scored["probability"].to_pylist())

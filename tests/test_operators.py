@@ -64,8 +64,9 @@ def test_quantiles_of_a_group_that_spans_partitions(cluster):
     random = Random(1)
     groups = {None: [random.random() for _ in range(3001)], 1: [0.5] * 900 + [0.1] * 101}
     rows = [(key, value) for key, values in groups.items() for value in values]
-    found = exact_quantiles(cluster.createDataFrame(rows, "key int, v double"), "v", {"q": 0.1}, ["key"])
-    expected = [(key, len(values), sorted(values)[len(values) // 10]) for key, values in groups.items()]
+    table = cluster.createDataFrame(rows, "key int, value double")
+    found = exact_quantiles(table, "value", {"p10": 0.1}, ["key"])
+    expected = [(key, len(group), sorted(group)[len(group) // 10]) for key, group in groups.items()]
     assert as_tuples(found) == expected
 
 
@@ -104,7 +105,8 @@ def test_interval_join_finds_each_overlap_once(cluster):
         length = timedelta(random.choice([0, 30, 360, 390, 4500, 60_000]))
         intervals.append((name % 2, name, start, start + length))
     rows = cluster.createDataFrame(intervals, "family int, name int, first date, last date")
-    found = overlapping_pairs(rows, "first", "last", ["family"]).select("earlier.name", "later.name")
+    pairs = overlapping_pairs(rows, "first", "last", ["family"])
+    found = pairs.select("earlier.name", "later.name")
     expected = [
         [a[1], b[1]]
         for a, b in combinations(intervals, 2)

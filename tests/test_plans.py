@@ -27,8 +27,13 @@ def test_too_many_files_to_broadcast_cost_no_further_shuffle(cluster, tiny_dir):
 
 def test_cleaning_neither_shuffles_nor_leaves_the_jvm(spark, tiny_dir):
     feeds = Feeds(spark, tiny_dir)
-    for rows in (conform.conform_sensors(feeds.raw_sensors), conform.conform_injuries(feeds.raw_injuries)):
-        assert not re.search("Exchange|Python", plan(rows))
+    assert not re.search("Exchange|Python", plan(conform.conform_sensors(feeds.raw_sensors)))
+    assert not re.search("Exchange|Python", plan(conform.conform_injuries(feeds.raw_injuries)))
+
+
+def test_a_filter_on_parsed_columns_does_not_parse_them_again(spark, tiny_dir):
+    readings = Feeds(spark, tiny_dir).readings
+    assert plan(readings.dropna()).count("RLIKE") == plan(readings).count("RLIKE") > 0
 
 
 def test_the_delivery_summary_reads_two_columns(spark, tiny_dir):

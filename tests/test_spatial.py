@@ -18,7 +18,7 @@ TOWN = (-34.9, -56.2)
 def scatter(seed, *clouds):
     """Positions drawn around some centres; each cloud is (centre, spread, count)."""
     random = np.random.default_rng(seed)
-    return np.vstack([random.normal(centre, spread, (count, 2)) for centre, spread, count in clouds])
+    return np.vstack([random.normal(centre, spread, (n, 2)) for centre, spread, n in clouds])
 
 
 def around_the_globe(seed, in_crowd):

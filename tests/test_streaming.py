@@ -75,7 +75,8 @@ def test_csv_files_are_taken_once_however_old_they_look(spark, awkward_dir, tmp_
 
     shutil.copytree(archive / "conteo_vehicular", inbox / "conteo_vehicular")
     run()
-    for late in shutil.copytree(archive / "velocidad_promedio", inbox / "velocidad_promedio").iterdir():
+    shutil.copytree(archive / "velocidad_promedio", inbox / "velocidad_promedio")
+    for late in (inbox / "velocidad_promedio").iterdir():
         os.utime(late, (10**9, 10**9))
     crash_after_first_write(monkeypatch, run)
     run()
@@ -89,10 +90,11 @@ def test_a_late_row_closes_an_outage_of_the_next_day_and_leaves_older_days_alone
     feed.mkdir(parents=True)
 
     def hear(name, *moments):
-        rows = [{"cod_detector": 1, "fecha": f"2022-01-0{d}", "hora": clock} for d, clock in moments]
+        rows = [{"cod_detector": 1, "fecha": f"2022-1-{day}", "hora": at} for day, at in moments]
         write_input(tmp_path, schemas.VEHICLE_COUNTS, rows)
         shutil.copy(tmp_path / "vehicle_counts.parquet", feed / f"{name}.parquet")
-        catch_up(outages.follow_outages(stream_input(spark, str(inbox), schemas.VEHICLE_COUNTS), store))
+        counts = stream_input(spark, str(inbox), schemas.VEHICLE_COUNTS)
+        catch_up(outages.follow_outages(counts, store))
         return as_tuples(store.read(outages.OUTAGES).select("slice", "silent_minutes"))
 
     assert hear("nothing usable", (1, "99:99")) == []

@@ -60,14 +60,15 @@ def test_missing_inputs_are_named_before_anything_is_written(spark, store, tmp_p
     assert not list(tmp_path.iterdir())
 
 
-def test_a_build_stops_at_a_failure_and_a_rerun_completes_it(cluster, awkward_dir, store, monkeypatch):
+def test_a_failed_build_stops_and_a_rerun_completes_it(cluster, awkward_dir, store, monkeypatch):
     def broken(places):
         return places.withColumn("id", F.raise_error("executor lost"))
 
     with monkeypatch.context() as patch, pytest.raises(BuildError, match="dim_ubicacion"):
         patch.setitem(RECIPES, schemas.DIM_UBICACION, Recipe(broken, (schemas.STG_LUGARES,)))
         jobs.build_warehouse(cluster, awkward_dir, str(store.root))
-    assert not any(map(store.has, (schemas.DIM_UBICACION, schemas.DIM_CALLE, schemas.FACT_SINIESTROS)))
+    affected = (schemas.DIM_UBICACION, schemas.DIM_CALLE, schemas.FACT_SINIESTROS)
+    assert not any(map(store.has, affected))
 
     specs = Specs(awkward_dir)
     sizes = jobs.build_warehouse(cluster, awkward_dir, str(store.root))
@@ -76,7 +77,7 @@ def test_a_build_stops_at_a_failure_and_a_rerun_completes_it(cluster, awkward_di
     assert_same_rows(store.read(schemas.FACT_SINIESTROS), specs["build_fact_injuries"])
 
 
-def test_a_resumed_load_keeps_whole_months_and_redoes_a_broken_one(spark, awkward_dir, store, tmp_path):
+def test_a_resumed_load_redoes_only_unfinished_months(spark, awkward_dir, store, tmp_path):
     feeds = Feeds(spark, awkward_dir)
     load = partial(monthly.load_missing_periods, store, feeds.raw_sensors, feeds.files)
     assert load(run_no=1, stop_after=1) == [3]
@@ -89,8 +90,9 @@ def test_a_resumed_load_keeps_whole_months_and_redoes_a_broken_one(spark, awkwar
     assert_same_rows(store.read(schemas.LECTURAS), feeds.readings.select(*schemas.LECTURAS.columns))
 
 
-def test_reissues_touch_only_their_months_and_can_be_merged_twice(spark, awkward_dir, store, tmp_path):
-    feeds, reissues = Feeds(spark, awkward_dir), read_input(spark, awkward_dir, schemas.COUNT_REISSUES)
+def test_reissues_touch_only_their_months_and_merge_twice(spark, awkward_dir, store, tmp_path):
+    feeds = Feeds(spark, awkward_dir)
+    reissues = read_input(spark, awkward_dir, schemas.COUNT_REISSUES)
     store.write(schemas.LECTURAS, feeds.readings)
     january = data_files(tmp_path / "lecturas" / "periodo=202201")
 
@@ -112,7 +114,8 @@ def test_merged_detectors_keep_their_ids(spark, store):
     store.create_if_missing(schemas.DIM_DETECTOR)
     assert merge((50, "A"), (70, "B")) == [(1, 50, "A"), (2, 70, "B")]
     batch = [(70, None), (60, "D"), (10, "C"), (None, "E")]
-    assert merge(*batch) == merge(*batch) == [(1, 50, "A"), (2, 70, None), (3, 10, "C"), (4, 60, "D")]
+    merged = [(1, 50, "A"), (2, 70, None), (3, 10, "C"), (4, 60, "D")]
+    assert merge(*batch) == merge(*batch) == merged
 
 
 def test_merged_locations_never_repeat_a_description(spark, store):
