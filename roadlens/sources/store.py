@@ -56,6 +56,10 @@ class TableStore(TableFolder):
     def read(self, table: Table) -> DataFrame:
         return self._scan(table, [self.require(table)])
 
+    def read_or_empty(self, table: Table) -> DataFrame:
+        """Like `read`, but a table that was never written has no rows."""
+        return self.read(table) if self.path(table).exists() else self._no_rows(table)
+
     def read_all(self, tables: Collection[Table]) -> dict[Table, DataFrame]:
         return {table: self.read(table) for table in tables}
 

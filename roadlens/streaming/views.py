@@ -65,5 +65,4 @@ class SlicedView:
 
     def read(self, store: TableStore) -> DataFrame:
         """The table as it stands, empty before the first batch."""
-        store.create_if_missing(self.table)
-        return store.read(self.table).drop(SLICE)
+        return store.read_or_empty(self.table).drop(SLICE)

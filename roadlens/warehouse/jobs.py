@@ -19,8 +19,9 @@ def conform_sensor_feeds(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store both sensor feeds as one cleaned table with parsed dates, times and periods."""
-    store = TableStore(spark, output_dir)
-    store.write(schemas.STG_SENSORES, conform.conform_sensors(Feeds(spark, data_dir).raw_sensors))
+    feeds, store = Feeds(spark, data_dir), TableStore(spark, output_dir)
+    rows = deliveries.rows_in_periods(feeds.raw_sensors, feeds.files)
+    store.write(schemas.STG_SENSORES, conform.clean_sensor_rows(rows))
     return store.read(schemas.STG_SENSORES)
 
 
