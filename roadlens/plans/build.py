@@ -119,7 +119,8 @@ def build(
     """Write exactly these tables. What they need must be among them, in `raw`, or stored already.
 
     A table starts as soon as its inputs are written, so independent ones share the cluster. After
-    the first failure no further table is started, and that failure is raised.
+    the first failure no further table is started, and that failure is raised. Stored tables that
+    were made from a replaced one count as missing from then on, so old facts never meet new ids.
     """
     raw = raw or {}
     ordered = sorted(tables, key=list(RECIPES).index)
@@ -154,11 +155,23 @@ def _write_table(store: TableStore, table: Table, raw: Mapping[Table, DataFrame]
     recipe = RECIPES[table]
     inputs = (raw[need] if need in raw else store.read(need) for need in recipe.needs)
     with scratch_scope():
-        store.write(table, recipe.make(*inputs))
+        rows = recipe.make(*inputs)
+        if table in MODEL:
+            for dependant in _downstream(table):
+                store.invalidate(dependant)
+        store.write(table, rows)
     if log.isEnabledFor(logging.INFO):
         log.info("%s: %s rows", table.name, f"{store.read(table).count():,}")
 
 
+def _downstream(table: Table) -> set[Table]:
+    reached = {table}
+    for made, recipe in RECIPES.items():
+        if reached.intersection(recipe.needs):
+            reached.add(made)
+    return reached - {table}
+
+
 def _with_upstream(tables: Iterable[Table]) -> set[Table]:
     involved = set(tables)
     for table in reversed(RECIPES):

@@ -35,10 +35,15 @@ class TableFolder:
     def require(self, table: Table) -> StoragePath:
         if not self.has(table):
             raise MissingInputError(
-                f"table {table.name} is missing or incomplete in {self.root}; build it first"
+                f"table {table.name} is missing or out of date in {self.root}; build it first"
             )
         return self.path(table)
 
+    def invalidate(self, table: Table) -> None:
+        """Make a stored table count as missing until it is written again."""
+        if self.has(table):
+            self._marker(table).touch()
+
     @contextmanager
     def _rewriting(self, table: Table) -> Iterator[str]:
         marker = self._marker(table)

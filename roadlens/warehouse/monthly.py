@@ -27,6 +27,7 @@ LOADED_PERIODS = Table("periodos_cargados", {"periodo": "bigint", "run_no": "big
 _PENDING_ROWS = Table("pending_rows", {"feed": "string"} | LECTURAS.columns, ("periodo",))
 # The next months start early, so that the cluster does not idle through each one's last tasks.
 _MONTHS_IN_FLIGHT = 3
+_MAX_NAMES_IN_FILTER = 10_000
 
 
 def load_missing_periods(
@@ -106,13 +107,22 @@ def merge_reissued_counts(
         new_files = pin(deliveries.sensor_files(new_rows))
         # These periods have counts now, so those with any speed row are paired.
         periods = sorted(deliveries.periods_by_feed(new_files)[COUNTS])
-        still_valid = lookup(raw_sensors, new_files, ["feed", "archivo"], "left_anti")
+        affected = _skip_other_files(raw_sensors, files.where(F.col("periodo").isin(periods)))
+        still_valid = lookup(affected, new_files, ["feed", "archivo"], "left_anti")
         amended = still_valid.unionByName(new_rows)
         minutes = delivered_minutes(amended, files.union(new_files), periods)
         store.replace_partitions(LECTURAS, as_readings(minutes))
     return periods
 
 
+def _skip_other_files(raw_sensors: DataFrame, files: DataFrame) -> DataFrame:
+    """Name a few `files` in a filter, which unlike a join lets the scan skip other row groups."""
+    names = [row.archivo for row in files.take(_MAX_NAMES_IN_FILTER + 1)]
+    if len(names) > _MAX_NAMES_IN_FILTER:
+        return raw_sensors
+    return raw_sensors.where(F.col("archivo").isin(names))
+
+
 def volume_by_detector(readings: DataFrame) -> DataFrame:
     return readings.groupBy("periodo", "cod_detector").agg(
         F.count("*").alias("readings"), sum_or_zero("volume").alias("volume")

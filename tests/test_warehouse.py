@@ -77,6 +77,15 @@ def test_a_failed_build_stops_and_a_rerun_completes_it(cluster, awkward_dir, sto
     assert_same_rows(store.read(schemas.FACT_SINIESTROS), specs["build_fact_injuries"])
 
 
+def test_tables_that_hold_the_ids_of_a_rebuilt_dimension_count_as_missing(spark, store):
+    place = [("Ceibo esq. Tala", 1.0, 2.0, dimensions.CRASH_PLACE)]
+    store.write(schemas.STG_LUGARES, spark.createDataFrame(place, schemas.STG_LUGARES.ddl))
+    build(store, [schemas.DIM_CALLE, schemas.DIM_UBICACION])
+    assert store.has(schemas.DIM_CALLE)
+    build(store, [schemas.DIM_UBICACION])
+    assert not store.has(schemas.DIM_CALLE)
+
+
 def test_a_resumed_load_redoes_only_unfinished_months(spark, awkward_dir, store, tmp_path):
     feeds = Feeds(spark, awkward_dir)
     load = partial(monthly.load_missing_periods, store, feeds.raw_sensors, feeds.files)
