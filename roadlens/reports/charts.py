@@ -1,9 +1,10 @@
 """The rows behind each chart. Pass tables that are already narrowed to the reader's selection."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.temporal import WEEKDAYS
+from roadlens.operators.ranking import number_rows
 from roadlens.operators.scaling import with_equal_width_bins
 from roadlens.warehouse.facts import with_date
 
@@ -52,8 +53,9 @@ def monthly_volume(profile: DataFrame) -> DataFrame:
 def danger_share(classes: DataFrame) -> DataFrame:
     """The number and the share of the detectors in each danger class."""
     slices = classes.groupBy("categoria_peligrosidad").agg(F.count("*").alias("detectors"))
-    share = F.col("detectors") / F.sum("detectors").over(Window.partitionBy())
-    return _largest_first(slices.withColumn("share", share), "detectors", "categoria_peligrosidad")
+    ranked = _largest_first(slices, "detectors", "categoria_peligrosidad")
+    share = F.col("detectors") / ranked.agg(F.sum("detectors")).scalar()
+    return ranked.select(*slices.columns, share.alias("share"), "position")
 
 
 def danger_map(classes: DataFrame) -> DataFrame:
@@ -93,6 +95,5 @@ def _volume_by(profile: DataFrame, *axis: str) -> DataFrame:
 
 
 def _largest_first(marks: DataFrame, measure: str, *ties: str) -> DataFrame:
-    """Add `position`. No chart has more marks than the week has hours, so one task ranks them."""
-    position = F.row_number().over(Window.orderBy(F.desc(measure), *ties))
-    return marks.withColumn("position", position.cast("long"))
+    """Add `position`, the place of each mark in the chart."""
+    return number_rows(marks, [F.desc(measure), *ties], "position")

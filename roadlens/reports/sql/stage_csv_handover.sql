@@ -1,7 +1,9 @@
 -- uses: build_fact_injuries
-SELECT u.id, nullif(descripcion, '') AS descripcion, latitud, longitud, tipo,
-    count(ubicacion_id) AS injuries, min(fecha) AS first_date, max(fecha) AS last_date
-FROM build_dim_location AS u
-LEFT JOIN build_fact_injuries ON ubicacion_id = u.id
-LEFT JOIN build_dim_date AS f ON f.id = fecha_id
-GROUP BY ALL
+SELECT id, nullif(descripcion, '') AS descripcion, latitud, longitud, tipo,
+    coalesce(injuries, 0) AS injuries, first_date, last_date
+FROM build_dim_location
+LEFT JOIN (
+    SELECT ubicacion_id, count(*) AS injuries, min(fecha) AS first_date, max(fecha) AS last_date
+    FROM build_fact_injuries LEFT JOIN build_dim_date ON id = fecha_id
+    GROUP BY ubicacion_id
+) ON ubicacion_id = id
