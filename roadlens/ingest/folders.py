@@ -129,14 +129,15 @@ class CsvDelivery:
         """Per file and declared column, how many cells were kept and why the others became null."""
         return reduce(DataFrame.union, map(self._audit, _FEEDS_OF_TABLE))
 
+    def _first_lines(self) -> DataFrame:
+        # Taking the text in the same aggregation would make Spark sort all the lines.
+        openings = self._lines.where("in_first_block")
+        numbers = openings.groupBy("source").agg(F.min("line_no").alias("line_no")).drop("source")
+        first = lookup(openings, numbers, ["line_no"], "left_semi")
+        return first.selectExpr("source", "line_no AS header_no", "line AS header")
+
     def _vet_files(self) -> DataFrame:
-        first = F.min(F.struct("line_no", "line"))
-        files = (
-            self._lines.where("in_first_block")
-            .groupBy("source")
-            .agg(first["line_no"].alias("header_no"), first["line"].alias("header"))
-            .withColumn("file_path", self._file_path())
-        )
+        """Each file's header as standard `names`, its feed, and the `status` that follows."""
         feeds = _literal_map({folder: feed for feed, folder in FEED_FOLDERS.items()})
         header, feed, names = F.col("header"), F.col("feed"), F.col("names")
 
@@ -150,7 +151,9 @@ class CsvDelivery:
             .otherwise("read")
         )
         return (
-            files.withColumn("feed", feeds[F.regexp_extract("file_path", "(?s)(.*)/", 1)])
+            self._first_lines()
+            .withColumn("file_path", self._file_path())
+            .withColumn("feed", feeds[F.regexp_extract("file_path", "(?s)(.*)/", 1)])
             .withColumn("names", F.transform(split_cells(header), column_name))
             .withColumn("names", F.transform(names, standard_name))
             .withColumn("archivo", F.substring_index("file_path", "/", -1))

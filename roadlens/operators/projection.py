@@ -10,8 +10,8 @@ def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataF
     """Like `withColumns`, for expressions that take real work, such as parsing.
 
     Catalyst moves a later filter below a projection by copying the expression into every mention of
-    its column; a range check on a parsed clock would parse it five more times. It leaves filters on
-    the output of a generator where they are, so these columns pass through a one-row one.
+    its column; a range check on a parsed clock would parse it five more times. It never moves one
+    below the generator of its column, so these columns pass through a generator of a single row.
     """
     computed = rows.withColumns(dict(columns))
     copies = {name: f"_copy_of_{name}" for name in columns}

@@ -35,7 +35,10 @@ def _computed_once(compute: Callable[["Feeds"], DataFrame]) -> property:
 
 
 class Feeds:
-    """What follows from the feeds in a folder. Only what is asked for is read, and only once."""
+    """What follows from the feeds in a folder, worked out when it is first asked for.
+
+    Small results that many steps use are pinned. Those as large as the feeds stay lazy.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark

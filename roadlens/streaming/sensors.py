@@ -63,16 +63,18 @@ def follow_minute_readings(
     return into_store(sensors, store, MINUTE_READINGS.table.name, absorb)
 
 
-def _slowest_per_reading(speeds: DataFrame) -> DataFrame:
-    readings = speeds.groupBy(SLICE, "cod_detector", "id_carril", "reading_time")
+def _slowest_per_reading(speeds: DataFrame, *carried: str) -> DataFrame:
+    readings = speeds.groupBy(SLICE, "cod_detector", "id_carril", "reading_time", *carried)
     return readings.agg(F.min("velocidad").alias("velocidad"))
 
 
 def _hourly_figures(logged: DataFrame) -> DataFrame:
     hour_start = local_time(F.to_date("reading_time"), F.hour("reading_time"))
+    # Each batch was deduplicated, so a detector's hour is small and one shuffle serves all steps.
+    hours = logged.withColumn("hour_start", hour_start).repartition("cod_detector", "hour_start")
     return (
-        _slowest_per_reading(logged.dropna())
-        .groupBy(SLICE, "cod_detector", hour_start.alias("hour_start"))
+        _slowest_per_reading(hours, "hour_start")
+        .groupBy(SLICE, "cod_detector", "hour_start")
         .agg(
             F.count("*").alias("readings"),
             F.count_distinct("id_carril").alias("lanes"),
@@ -110,7 +112,7 @@ def follow_hourly_speed(
     """Keep `HOURLY_SPEED` current. A resent reading counts once, at its smallest speed."""
 
     def absorb(store: TableStore, speeds: DataFrame, batch_id: int) -> None:
-        HOURLY_SPEED.absorb(store, _slowest_per_reading(speeds), batch_id)
+        HOURLY_SPEED.absorb(store, _slowest_per_reading(speeds.dropna()), batch_id)
 
     speeds = clean_sensor_rows(raw_speeds).select(
         grain.slice_of("fecha"), "cod_detector", "id_carril", "reading_time", "velocidad"
