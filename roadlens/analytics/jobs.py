@@ -160,7 +160,7 @@ def crash_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_traffic_and_injuries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put traffic and injuries side by side per date, with injuries per million vehicles."""
     feeds = Feeds(spark, data_dir)
-    dates = date_dimension(feeds.deliveries, feeds.injuries)
+    dates = date_dimension(feeds.deliveries)
     readings = paired_readings(feeds.raw_sensors, feeds.deliveries)
     return exposure.by_day(dates, readings, feeds.persons)
 

@@ -39,8 +39,12 @@ def fit_kmeans(points: DataFrame, features: Sequence[str], k: int, seed: int = S
     MLlib finds the centres. It may leave a cluster empty when many points coincide; each such
     centre restarts at the point that lies farthest from all the others.
     """
-    if points.isEmpty():
+    some = sorted(map(tuple, points.select(*features).distinct().take(k + 1)))
+    if not some:
         return Clustering(F.lit(None).cast("int"), [], [], 0.0)
+    if len(some) <= k:
+        return refine_kmeans(points, features, some)
+
     vectors = points.select(array_to_vector(F.array(*features)).alias("features"))
     model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=0.0).fit(vectors)
     centres = [tuple(map(float, centre)) for centre in model.clusterCenters()]

@@ -50,11 +50,11 @@ class Recipe:
 
 # Every table comes after the tables it needs.
 RECIPES = {
-    STG_ENTREGAS: Recipe(deliveries.daily_deliveries, (RAW_SENSORS,)),
+    STG_ENTREGAS: Recipe(deliveries.daily_deliveries, (RAW_SENSORS, CRASH_INJURIES)),
     STG_DETECTORES: Recipe(conform.detector_variants, (RAW_SENSORS,)),
     STG_LESIONADOS: Recipe(conform.conform_injuries, (CRASH_INJURIES,)),
     STG_LUGARES: Recipe(dimensions.places, (STG_DETECTORES, STG_LESIONADOS)),
-    DIM_FECHA: Recipe(dimensions.date_dimension, (STG_ENTREGAS, STG_LESIONADOS)),
+    DIM_FECHA: Recipe(dimensions.date_dimension, (STG_ENTREGAS,)),
     DIM_UBICACION: Recipe(dimensions.location_dimension, (STG_LUGARES,)),
     DIM_CALLE: Recipe(dimensions.street_dimension, (DIM_UBICACION,)),
     DIM_DETECTOR: Recipe(dimensions.detector_dimension, (STG_DETECTORES,)),

@@ -69,7 +69,7 @@ class Feeds:
 
     @_computed_once
     def deliveries(self) -> DataFrame:
-        return pin(daily_deliveries(self.raw_sensors))
+        return pin(daily_deliveries(self.raw_sensors, self.raw_injuries))
 
     @_computed_once
     def files(self) -> DataFrame:

@@ -61,18 +61,15 @@ def file_summary(raw_sensors: DataFrame) -> DataFrame:
     )
 
 
-def calendar_coverage(tallies: DataFrame, year: int = STUDY_YEAR) -> DataFrame:
-    """The days that each feed covers, in every month of `year` and any other month with data.
-
-    `tallies` has a `row_count` per `feed` and `fecha`, perhaps in several parts.
-    """
+def calendar_coverage(deliveries: DataFrame, year: int = STUDY_YEAR) -> DataFrame:
+    """The days that each feed covers, in every month of `year` and any other month with data."""
     days = (
-        tallies.dropna(subset="fecha")
+        deliveries.dropna(subset="fecha")
         .groupBy("feed", "fecha")
         .agg(F.sum("row_count").alias("n"))
         .withColumn("month_start", F.trunc("fecha", "month"))
     )
-    expected = tallies.sparkSession.range(1, 13, numPartitions=1).select(
+    expected = deliveries.sparkSession.range(1, 13, numPartitions=1).select(
         F.make_date(F.lit(year), F.col("id").cast("int"), F.lit(1))
     )
     key = ["feed", "month_start"]

@@ -1,14 +1,13 @@
 """Quality jobs. Each reads the raw tables in `data_dir`; some store theirs in `output_dir`."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadlens.plans.build import build_from_tables
 from roadlens.plans.feeds import Feeds
 from roadlens.quality import accounting, profiles, suspects, validation
-from roadlens.schemas import INJURIES, MODEL
+from roadlens.schemas import MODEL
 from roadlens.sources.store import TableStore
-from roadlens.warehouse.conform import clean_sensor_rows, clean_tally
+from roadlens.warehouse.conform import clean_sensor_rows
 from roadlens.warehouse.readings import delivered_minutes
 
 
@@ -45,10 +44,7 @@ def feed_calendar_coverage(
     spark: SparkSession, data_dir: str, year: int = accounting.STUDY_YEAR
 ) -> DataFrame:
     """Show which months and days each feed covers, before a gap distorts a report."""
-    feeds = Feeds(spark, data_dir)
-    injuries = clean_tally(feeds.raw_injuries, "fecha").withColumn("feed", F.lit(INJURIES))
-    tallies = injuries.unionByName(feeds.deliveries.select(*injuries.columns))
-    return accounting.calendar_coverage(tallies, year)
+    return accounting.calendar_coverage(Feeds(spark, data_dir).deliveries, year)
 
 
 def low_volume_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from copy import copy
 from os import PathLike
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -12,16 +14,16 @@ class StoragePath:
 
     def __init__(self, spark: SparkSession, location: str | PathLike[str]) -> None:
         self.spark = spark
-        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
-        self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._fs.makeQualified(path)
-        self._text = self._path.toString()
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._hadoop_path(str(location))
+        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._text = self._fs.makeQualified(given).toString()
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, child: str) -> StoragePath:
-        return StoragePath(self.spark, f"{self}/{child}")
+        return self._on_same_system(f"{self._text.rstrip('/')}/{child}")
 
     @property
     def name(self) -> str:
@@ -29,7 +31,7 @@ class StoragePath:
 
     @property
     def parent(self) -> StoragePath:
-        return StoragePath(self.spark, self._path.getParent().toString())
+        return self._on_same_system(self._path.getParent().toString())
 
     @property
     def depth(self) -> int:
@@ -41,7 +43,7 @@ class StoragePath:
 
     def glob(self, pattern: str) -> list[StoragePath]:
         found = self._fs.globStatus((self / pattern)._path) or ()
-        return [StoragePath(self.spark, status.getPath().toString()) for status in found]
+        return [self._on_same_system(status.getPath().toString()) for status in found]
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
@@ -61,3 +63,12 @@ class StoragePath:
     def remove_at_exit(self) -> None:
         """Like `remove`, once the application ends. The path must exist already."""
         self._fs.deleteOnExit(self._path)
+
+    @property
+    def _path(self) -> JavaObject:
+        return self._hadoop_path(self._text)
+
+    def _on_same_system(self, qualified: str) -> StoragePath:
+        other = copy(self)
+        other._text = qualified
+        return other

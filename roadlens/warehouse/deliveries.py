@@ -1,9 +1,10 @@
-"""The monthly files of the sensor feeds.
+"""The files that the feeds arrive in.
 
-A row's period comes from the name of the file that delivered it, never from its own date. Only the
-periods that both feeds delivered are paired, and only those reach the reading fact.
+A sensor row's period comes from the name of its file, never from its own date. Only the periods
+that both sensor feeds delivered are paired, and only those reach the reading fact.
 """
 
+from collections import defaultdict
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.numeric import sum_or_zero
 from roadlens.operators.lookup import fits_broadcast
-from roadlens.schemas import COUNTS, SPEED, STG_ENTREGAS
+from roadlens.schemas import COUNTS, INJURIES, SPEED, STG_ENTREGAS
 from roadlens.warehouse.conform import clean_tally, with_period
 
 
@@ -20,9 +21,11 @@ def sensor_files(raw_sensors: DataFrame) -> DataFrame:
     return with_period(raw_sensors.select("feed", "archivo").distinct())
 
 
-def daily_deliveries(raw_sensors: DataFrame) -> DataFrame:
-    """`STG_ENTREGAS`: like `sensor_files`, but by date and with a `row_count`."""
-    tally = clean_tally(raw_sensors, "feed", "archivo", "fecha")
+def daily_deliveries(raw_sensors: DataFrame, raw_injuries: DataFrame) -> DataFrame:
+    """`STG_ENTREGAS`: like `sensor_files`, but of all three feeds, by date and with a row count."""
+    key = ("feed", "archivo", "fecha")
+    injuries = raw_injuries.withColumn("feed", F.lit(INJURIES))
+    tally = clean_tally(raw_sensors.select(*key).union(injuries.select(*key)), *key)
     return with_period(tally).select(*STG_ENTREGAS.columns)
 
 
@@ -42,7 +45,7 @@ def period_pairing(raw_sensors: DataFrame) -> DataFrame:
 
 def periods_by_feed(files: DataFrame) -> dict[str, set[int]]:
     """The periods of each feed. Safe to collect: a calendar year has only twelve."""
-    periods: dict[str, set[int]] = {SPEED: set(), COUNTS: set()}
+    periods = defaultdict(set)
     for feed, period in files.select("feed", "periodo").dropna().distinct().collect():
         periods[feed].add(period)
     return periods

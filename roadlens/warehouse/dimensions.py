@@ -22,14 +22,11 @@ _FIRST_CORNER = r"(?s)\A(.*?) esq. "
 _NO_NAME = r"\A(-?\d+\.?\d*)?\z"
 
 
-def date_dimension(*dated: DataFrame) -> DataFrame:
-    """Every `fecha` that occurs in any of the tables. Days that nobody reported are not added."""
-    seen = dated[0].select("fecha")
-    for table in dated[1:]:
-        seen = seen.union(table.select("fecha"))
+def date_dimension(deliveries: DataFrame) -> DataFrame:
+    """Every `fecha` that any file has a row for. Days that nobody reported are not added."""
     parts = {"anio": F.year("fecha"), "mes": F.month("fecha"), "dia": F.dayofmonth("fecha")}
     return (
-        number_rows(seen.dropna().distinct(), ["fecha"])
+        number_rows(deliveries.select("fecha").dropna().distinct(), ["fecha"])
         .withColumns({name: part.cast("long") for name, part in parts.items()})
         .select(*DIM_FECHA.columns)
     )

@@ -126,9 +126,17 @@ def test_kmeans_ends_with_every_point_at_its_nearest_mean(cluster):
     assert found.cost == pytest.approx(gaps.min(axis=1).sum())
 
 
-@pytest.mark.parametrize(("k", "sizes"), [(3, [1, 1, 999]), (5, [1, 1, 999])])
-def test_kmeans_leaves_no_cluster_empty_among_copies(spark, k, sizes):
-    rows = spark.createDataFrame([(0.1,)] * 999 + [(0.1 + 1e-9,), (50.0,)], "a double")
+@pytest.mark.parametrize(
+    ("others", "k", "sizes"),
+    [
+        ([], 3, [999]),
+        ([0.1 + 1e-9, 50.0], 3, [1, 1, 999]),
+        ([0.1 + 1e-9, 50.0], 5, [1, 1, 999]),
+        ([20.0, 50.0, 50.001], 3, [1, 2, 999]),
+    ],
+)
+def test_kmeans_leaves_no_cluster_empty_among_copies(spark, others, k, sizes):
+    rows = spark.createDataFrame([(value,) for value in [0.1] * 999 + others], "a double")
     assert sorted(fit_kmeans(rows, ["a"], k).sizes) == sizes
 
 

@@ -37,5 +37,7 @@ def test_a_filter_on_parsed_columns_does_not_parse_them_again(spark, tiny_dir):
 
 
 def test_the_delivery_summary_reads_two_columns(spark, tiny_dir):
-    text = plan(deliveries.daily_deliveries(Feeds(spark, tiny_dir).raw_sensors))
-    assert set(re.findall(r"ReadSchema: (\S+)", text)) == {"struct<fecha:string,archivo:string>"}
+    feeds = Feeds(spark, tiny_dir)
+    text = plan(deliveries.daily_deliveries(feeds.raw_sensors, feeds.raw_injuries))
+    scans = [sorted(read.split(",")) for read in re.findall(r"ReadSchema: struct<(.*)>", text)]
+    assert scans == [["archivo:string", "fecha:string"]] * 3

@@ -46,6 +46,13 @@ def test_a_minute_keeps_its_smallest_values_and_only_its_own_count(spark, tmp_pa
     ]
 
 
+def test_empty_feeds_give_six_empty_tables(spark, tmp_path):
+    for feed in (schemas.SPEED_READINGS, schemas.VEHICLE_COUNTS, schemas.CRASH_INJURIES):
+        write_input(tmp_path, feed, [])
+    sizes = as_tuples(jobs.build_warehouse(spark, str(tmp_path)))
+    assert sizes == sorted((table.name, 0, 0) for table in schemas.WAREHOUSE)
+
+
 def test_streets_split_at_the_first_corner_only(spark):
     described = [(1, "Rivera esq. Soca / 12.5 / rivera"), (2, "a esq. b esq. c"), (3, "")]
     streets = dimensions.street_dimension(spark.createDataFrame(described, ["id", "descripcion"]))
