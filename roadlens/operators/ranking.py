@@ -27,10 +27,7 @@ def number_rows(
     part = F.shiftright("_slot", _ROW_BITS).cast("int")
     number = start + F.col("_slot").bitwiseAND(2**_ROW_BITS - 1)
     if len(ordered.inputFiles()) > 1:
-        sizes = dict(ordered.groupBy(part).count().collect())
-        parts = range(max(sizes, default=0))
-        before = accumulate((sizes.get(index, 0) for index in parts), initial=0)
-        number += F.get(F.lit(np.fromiter(before, np.int64)), part)
+        number += _earlier_ranges(part, dict(ordered.groupBy(part).count().collect()))
     return ordered.withColumn(name, number).drop("_slot")
 
 
@@ -39,23 +36,35 @@ def with_running_total(
 ) -> DataFrame:
     """Add `before`, the weight of the group's earlier rows, and `total`, that of all its rows.
 
-    `order` must leave no two rows of a group tied.
+    Weights are whole numbers, and `order` must leave no two rows of a group tied.
     """
     ordered = pin(rows.orderBy(*by, order).withColumn("_part", F.spark_partition_id()))
-    # A group has at most one of these rows per range, so the window over them is small.
     ranges = ordered.groupBy(*by, "_part").agg(F.sum(weight).alias("_weight"))
+    keyed = ordered.withColumn("_range", F.struct(*by, "_part"))
+    if by:
+        placed = keyed.join(_group_offsets(ranges, by), "_range")
+    else:
+        weights = dict(ranges.collect())
+        offset, total = _earlier_ranges(F.col("_part"), weights), sum(weights.values())
+        placed = keyed.withColumns({"_offset": offset, "total": F.lit(total).cast("long")})
+    within_range = F.sum(weight).over(Window.partitionBy("_range").orderBy(order)) - F.col(weight)
+    return placed.select(*rows.columns, (F.col("_offset") + within_range).alias("before"), "total")
+
+
+def _earlier_ranges(part: Column, sizes: Mapping[int, int]) -> Column:
+    """What the ranges before `part` add up to, from one number per shuffle partition."""
+    in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
+    return F.get(F.lit(np.fromiter(accumulate(in_order, initial=0), np.int64)), part)
+
+
+def _group_offsets(ranges: DataFrame, by: Sequence[str]) -> DataFrame:
+    # A group has at most one row per range, so the window is small however large the group is.
     group = Window.partitionBy(*by)
-    offsets = ranges.select(
+    return ranges.select(
         F.struct(*by, "_part").alias("_range"),
         (F.sum("_weight").over(group.orderBy("_part")) - F.col("_weight")).alias("_offset"),
         F.sum("_weight").over(group).alias("total"),
     )
-    within_range = F.sum(weight).over(Window.partitionBy("_range").orderBy(order)) - F.col(weight)
-    return (
-        ordered.withColumn("_range", F.struct(*by, "_part"))
-        .join(offsets, "_range")
-        .select(*rows.columns, (F.col("_offset") + within_range).alias("before"), "total")
-    )
 
 
 def exact_quantiles(

@@ -12,7 +12,7 @@ from roadlens.operators.components import with_components
 from roadlens.operators.intervals import overlapping_pairs
 from roadlens.operators.kmeans import fit_kmeans, refine_kmeans
 from roadlens.operators.lookup import lookup
-from roadlens.operators.ranking import exact_quantiles, number_rows
+from roadlens.operators.ranking import exact_quantiles, number_rows, with_running_total
 from roadlens.operators.scaling import scale_by_max, with_equal_width_bins
 from tests.support import as_tuples, assert_same_rows
 
@@ -53,6 +53,11 @@ def test_row_numbers_are_gap_free_and_in_order(cluster, size):
     assert [row.id for row in numbered] == list(range(10, 10 + size))
 
 
+def test_running_totals_carry_across_partitions(cluster):
+    found = with_running_total(cluster.range(1000), "id", "id")
+    assert as_tuples(found) == [(n, sum(range(n)), sum(range(1000))) for n in range(1000)]
+
+
 def test_quantiles_pick_the_nearest_position_with_halves_up(cluster):
     values = [(n, float(v)) for n in (1, 4, 6, 11, 20) for v in range(1, n + 1)] + [(4, None)]
     rows = cluster.createDataFrame(values, "size int, value double")
