@@ -14,36 +14,49 @@ from pyspark.sql import functions as F
 from roadlens.operators.lookup import lookup
 from roadlens.sources.scratch import pin
 
+# A task holds about this many edges at a time, whatever the size of its partition.
+_BLOCK_EDGES = 1_000_000
+
 
 def with_components(rows: DataFrame, node: str, edges: DataFrame, name: str) -> DataFrame:
     """Add to each row the smallest node that its `node` is connected to, which may be itself.
 
     `edges` has two integer columns, and direction does not matter.
     """
-    links = pin(_join_within_partitions(edges.toDF("a", "b").distinct()))
+    links = pin(_join_within_blocks(edges.toDF("a", "b").distinct()))
     while not _only_stars(links):
         links = pin(_small_star(pin(_large_star(links))))
     labelled = lookup(rows, links.toDF(node, name), [node])
     return labelled.select(*rows.columns, F.coalesce(name, node).alias(name))
 
 
-def _join_within_partitions(edges: DataFrame) -> DataFrame:
-    """Replace each partition's edges by links from a `child` to the smallest node it reaches there.
+def _join_within_blocks(edges: DataFrame) -> DataFrame:
+    """Replace each block of edges by links from a `child` to the smallest node it reaches there.
 
     Near numbers tend to be connected, so by range this settles most nodes before the first pass.
     """
+    block_edges = _BLOCK_EDGES
 
-    # Nested, so that it is sent to the executors by value and they need not import this package.
-    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ends = np.concatenate([np.empty((0, 2), np.int64), *(b.to_numpy() for b in batches)])
-        nodes, indices = np.unique(ends.ravel(), return_inverse=True)
+    # Nested, so that they are sent to the executors by value, which need not import this package.
+    def settle(block: list[np.ndarray]) -> pd.DataFrame:
+        nodes, indices = np.unique(np.concatenate(block).ravel(), return_inverse=True)
         a, b = indices.reshape(-1, 2).T
         root = np.arange(len(nodes))
         while (root[a] != root[b]).any():
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
             while (root[root] != root).any():
                 root = root[root]
-        yield pd.DataFrame({"child": nodes, "parent": nodes[root]})
+        return pd.DataFrame({"child": nodes, "parent": nodes[root]})
+
+    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        block: list[np.ndarray] = []
+        for batch in batches:
+            block.append(batch.to_numpy())
+            if sum(map(len, block)) >= block_edges:
+                yield settle(block)
+                block = []
+        if block:
+            yield settle(block)
 
     linked = edges.repartitionByRange("a", "b").mapInPandas(link, "child bigint, parent bigint")
     return linked.where(F.col("child") != F.col("parent")).distinct()

@@ -44,7 +44,7 @@ def expand(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     Spark sizes tasks by their input, so a few rows with a huge result would all go to one task.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return lookup(rows.repartition(cores, *rows.columns), table, on, "inner", skewed_like=rows)
+    return lookup(rows.repartition(cores), table, on, "inner", skewed_like=rows)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -75,7 +75,8 @@ def _salted_join(
         flagged = side.join(F.broadcast(hot), is_hot, "left")
         return flagged.select(*side.columns, salt.alias("_salt"))
 
-    # A hash, unlike a random number, sends the rows of a retried task to the same place again.
-    spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    # The partition that a row comes from tells identical rows apart and reads no column. Unlike a
+    # random number or a row's position, it is the same when a task is tried again.
+    spread = salted(rows, F.pmod(F.spark_partition_id(), salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")

@@ -1,10 +1,10 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,15 +12,16 @@ from roadlens.errors import RoadlensError
 from roadlens.sources.paths import StoragePath
 
 _made_in_scope: ContextVar[list[StoragePath] | None] = ContextVar("made_in_scope", default=None)
+_pinned: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints; only a local session may name none."""
+    """The folder that the cluster names for checkpoints; a local session may use its warehouse."""
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
     if spark.sparkContext.master.startswith("local"):
-        return tempfile.gettempdir()
+        return spark.conf.get("spark.sql.warehouse.dir")
     raise RoadlensError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
@@ -55,12 +56,16 @@ def pin(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, write them to shared storage and continue from the written copy.
 
     This cuts the lineage, freezes anything that could differ between evaluations, and gives the
-    optimizer the true size to choose joins by.
+    optimizer the true size to choose joins by. A frame that is pinned already is not copied again.
     """
+    if rows in _pinned:
+        return rows
     spark = rows.sparkSession
     path = new_location(spark, "scratch")
     try:
         rows.write.parquet(str(path))
     finally:
         release_later(path)
-    return spark.read.schema(rows.schema).parquet(str(path))
+    written = spark.read.schema(rows.schema).parquet(str(path))
+    _pinned.add(written)
+    return written

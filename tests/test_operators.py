@@ -40,6 +40,13 @@ def test_salted_lookup_spreads_hot_and_null_keys(skewed, labels):
     assert all(tasks >= 3 for _, tasks in hot.collect())
 
 
+def test_salted_lookup_spreads_identical_rows(cluster, labels):
+    rows = cluster.range(100_000, numPartitions=16).selectExpr("IF(id % 10 = 0, id, 7) AS key")
+    joined = lookup(rows, labels, ["key"], "left_semi")
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 90_500 and max(sizes) < 45_000
+
+
 def test_lookup_broadcasts_a_small_aggregate_of_a_large_input(spark):
     rows = spark.range(5_000_000).selectExpr("id % 3 AS key")
     joined = lookup(rows, rows.groupBy("key").count(), ["key"])
@@ -87,7 +94,9 @@ def test_the_maximum_falls_in_the_last_bin(spark, starts):
     assert dict(with_equal_width_bins(rows, "value", 12).drop("bin_no").collect()) == starts
 
 
-def test_components_of_long_shuffled_chains_and_a_hub(cluster):
+@pytest.mark.parametrize("block_edges", [1, 1_000_000])
+def test_components_of_long_shuffled_chains_and_a_hub(cluster, monkeypatch, block_edges):
+    monkeypatch.setattr("roadlens.operators.components._BLOCK_EDGES", block_edges)
     nodes = [2**40 * n for n in range(-300, 300)]
     Random(2).shuffle(nodes)
     chain, hub, loners = nodes[:400], nodes[400:590], nodes[590:]

@@ -86,6 +86,17 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_local_session_falls_back_on_its_warehouse():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "/stored"}, sparkContext=context)
+    assert shared_root(session) == "/stored"
+
+
+def test_a_pinned_frame_is_not_copied_again(spark):
+    pinned = pin(spark.range(3))
+    assert pin(pinned) is pinned
+
+
 def test_csv_gives_back_every_short_text_of_troublesome_characters(spark, tmp_path):
     alphabet = ',"\\\r\n\t #é😀\x00'
     texts = ["".join(cell) for length in range(4) for cell in product(alphabet, repeat=length)]
