@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from roadlens.ingest.folders import scan_text
 from roadlens.schemas import Table
 from roadlens.sources.inputs import input_path, read_raw_sensors
+from roadlens.sources.paths import StoragePath
 from roadlens.sources.scratch import scratch_scope
 from roadlens.sources.store import TableStore
 
@@ -20,9 +21,13 @@ BatchStep = Callable[[TableStore, DataFrame, int], None]
 
 def stream_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """An input table, as its Parquet files arrive."""
-    path = input_path(spark, data_dir, table)
+    return stream_parquet(spark, input_path(spark, data_dir, table), table.ddl)
+
+
+def stream_parquet(spark: SparkSession, path: StoragePath, schema: str) -> DataFrame:
+    """The rows of a Parquet file, or of a folder as files arrive in it."""
     # A stream wants a folder. As a pattern, the path may also be a single file.
-    return _file_stream(spark).schema(table.ddl).parquet(f"{path.parent}/{{{path.name}}}")
+    return _file_stream(spark).schema(schema).parquet(f"{path.parent}/{{{path.name}}}")
 
 
 def stream_raw_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
