@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.llm.corpus import join_keys, quoted
+from roadlens.operators.projection import with_costly_columns
 from roadlens.sources.scratch import pin
 
 _SEPARATOR = "-"
@@ -53,16 +54,16 @@ def fingerprints(
     anchor = F.xxhash64(F.lit(""))
     terms = terms.withColumn("term", F.explode(F.array_append("terms", "")))
     anchored = lexicon.union(docs.sparkSession.range(1).select(anchor))
-    kept = F.sort_array(F.collect_list(F.nullif(F.col("term"), anchor)))
     gathered = (
         join_keys(terms.select(*names, "whole", _hashed()), anchored)
         .groupBy("whole", *names)
-        .agg(kept.alias("terms"))
+        .agg(F.collect_list("term").alias("terms"))
     )
+    in_order = F.sort_array(F.array_except("terms", F.array(anchor)))
+    cut = int(subset_share * 2**64) - 2**63 - 1
 
     def subset(number: Column) -> Column:
-        cut = round(subset_share * 2**32)
-        return F.filter("terms", lambda term: F.shiftrightunsigned(F.xxhash64(term, number), 32) < cut)
+        return F.filter("terms", lambda term: F.xxhash64(term, number) <= cut)
 
     def signature(terms: Column, number: Column) -> Column:
         hashed = F.when(F.size(terms) >= min_terms, F.xxhash64(terms)).otherwise(F.col("whole"))
@@ -70,7 +71,8 @@ def fingerprints(
 
     signatures = F.transform(F.transform(F.lit(list(range(subsets))), subset), signature)
     fingerprint = F.array_join(signatures, _SEPARATOR)
-    return gathered.select(*names, fingerprint).toDF(*keys, "fingerprint")
+    ordered = with_costly_columns(gathered, {"terms": in_order})
+    return ordered.select(*names, fingerprint).toDF(*keys, "fingerprint")
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
