@@ -48,8 +48,10 @@ def feed_calendar_coverage(
 
 
 def low_volume_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for each detector that the reports hide whether it was silent or counted too little."""
-    return suspects.diagnose_low_volumes(*Feeds(spark, data_dir).together("readings", "detectors"))
+    """Say for each detector that the reports hide whether counts, speeds or traffic are lacking."""
+    feeds = Feeds(spark, data_dir)
+    files, detectors = feeds.together("files", "detectors")
+    return suspects.diagnose_low_volumes(delivered_minutes(feeds.raw_sensors, files), detectors)
 
 
 def suspect_crash_positions(spark: SparkSession, data_dir: str) -> DataFrame:

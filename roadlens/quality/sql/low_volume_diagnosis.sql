@@ -1,14 +1,20 @@
--- uses: segment_traffic
+-- uses: segment_traffic, kept_counts
 WITH measured AS (
-    SELECT cod_detector, volumen_total,
-        count(DISTINCT fecha + to_hours(hora)) FILTER (volume IS NOT NULL) AS hours
-    FROM segment_traffic LEFT JOIN lane_readings USING (cod_detector)
+    SELECT cod_detector, volumen_total, sum(volume)::BIGINT AS counted,
+        count(DISTINCT (fecha, hora))
+            FILTER (volume IS NOT NULL AND fecha IS NOT NULL AND hora IS NOT NULL) AS hours
+    FROM segment_traffic LEFT JOIN kept_counts USING (cod_detector)
     GROUP BY ALL
 ), usual AS (
     SELECT list(hours ORDER BY hours)[1 + count(*) // 2] AS usual_hours FROM measured
 )
-SELECT *, volumen_total / nullif(hours, 0) * usual_hours AS projected_volume,
-    CASE WHEN hours = 0 THEN 'no_counts' WHEN projected_volume >= 836344 THEN 'gaps'
+SELECT cod_detector, volumen_total, coalesce(counted, 0) AS counted_volume, hours, usual_hours,
+    counted / nullif(hours, 0) * usual_hours AS projected_volume,
+    CASE WHEN counted IS NULL THEN 'no_counts'
+        WHEN counted >= 836344 OR NOT EXISTS (
+            FROM lane_readings AS r WHERE r.cod_detector = m.cod_detector AND volume IS NOT NULL
+        ) THEN 'no_speeds'
+        WHEN projected_volume >= 836344 THEN 'gaps'
         ELSE 'low_flow' END AS cause
-FROM measured, usual
+FROM measured AS m, usual
 WHERE volumen_total < 836344

@@ -9,6 +9,7 @@ from roadlens.operators.ranking import exact_quantiles
 from roadlens.operators.scaling import with_summary
 from roadlens.sources.scratch import pin
 from roadlens.warehouse.dimensions import named_streets
+from roadlens.warehouse.readings import has_whole_key
 
 # More streets than meet at any junction, and none of them named by even half of the rows.
 _MIN_STREETS = 6
@@ -16,26 +17,42 @@ _MAX_TOP_SHARE = 0.5
 
 
 def diagnose_low_volumes(
-    readings: DataFrame, detectors: DataFrame, min_volume: int = MIN_RELIABLE_VOLUME
+    minutes: DataFrame, detectors: DataFrame, min_volume: int = MIN_RELIABLE_VOLUME
 ) -> DataFrame:
     """The detectors below `min_volume`, each with the `cause` that tells a technician what to fix.
 
-    `no_counts`: it never counted. `gaps`: it would reach the bound if it counted in as many hours
-    as the median detector. `low_flow`: even then it would not, so it misses vehicles or has few.
+    `minutes` are the lane minutes of all files. `volumen_total` is the volume that the reports
+    see, which takes only counts with a speed row; `counted_volume` and `hours` take all counts.
+
+    `no_counts`: it never counted. `no_speeds`: none of its counts has a speed row, or it would
+    reach the bound if all had. `gaps`: it would if it also counted in as many hours as the median
+    detector. `low_flow`: even then it would not, so it misses vehicles or has few.
     """
-    counted_hour = F.when(F.isnotnull("volume"), F.unix_date("fecha") * 24 + F.col("hora"))
-    totals = readings.groupBy("cod_detector").agg(
-        F.sum("volume").alias("volumen_total"), F.count_distinct(counted_hour).alias("hours")
+    counted = F.isnotnull("volume")
+    paired = (F.col("speed_rows") > 0) & has_whole_key()
+    by_hour = minutes.where(counted).groupBy("cod_detector", "fecha", "hora").agg(
+        F.sum(F.when(paired, F.col("volume"))).alias("paired"), F.sum("volume").alias("volume")
+    )
+    totals = by_hour.groupBy("cod_detector").agg(
+        F.sum("paired").alias("volumen_total"),
+        F.sum("volume").alias("counted_volume"),
+        F.count_if(F.isnotnull("fecha") & F.isnotnull("hora")).alias("hours"),
     )
     codes = detectors.select(F.col("codigo").alias("cod_detector"))
-    measured = pin(codes.join(totals, "cod_detector", "left").fillna(0))
+    measured = pin(codes.join(totals, "cod_detector", "left").fillna(0, "hours"))
     usual = exact_quantiles(measured, "hours", {"usual_hours": 0.5}).drop("n")
 
-    volume, hours = F.col("volumen_total"), F.col("hours")
-    projected = F.try_divide(volume, hours) * F.col("usual_hours")
-    cause = F.when(hours == 0, "no_counts").when(projected >= min_volume, "gaps")
-    low = with_summary(measured.where(volume < min_volume), usual)
-    return low.withColumns({"projected_volume": projected, "cause": cause.otherwise("low_flow")})
+    seen, volume = F.col("volumen_total"), F.col("counted_volume")
+    projected = F.try_divide(volume, "hours") * F.col("usual_hours")
+    cause = (
+        F.when(volume.isNull(), "no_counts")
+        .when(seen.isNull() | (volume >= min_volume), "no_speeds")
+        .when(projected >= min_volume, "gaps")
+        .otherwise("low_flow")
+    )
+    low = with_summary(measured.where(F.zeroifnull(seen) < min_volume), usual)
+    diagnosed = low.withColumns({"projected_volume": projected, "cause": cause})
+    return diagnosed.fillna(0, ["volumen_total", "counted_volume"])
 
 
 def fallback_positions(injuries: DataFrame) -> DataFrame:
