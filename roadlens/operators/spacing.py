@@ -5,18 +5,21 @@ is chosen only when every better one near it is known to have lost, so the choic
 near a chosen site drop out, and the rest wait for the next pass.
 """
 
+from functools import reduce
 from itertools import product
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadlens.functions.geo import Space
 from roadlens.operators.grid import SLACK_M, cell_number, pairs_within
 from roadlens.sources.scratch import pin
 
-_RADII_PER_TILE = 64
+# Small enough to cut a city into dozens, and wide enough that most choices need no other tile.
+_RADII_PER_TILE = 6
 # How many candidates a tile takes in one pass. Up to 1,000, Spark applies it before the shuffle.
 TILE_BATCH = 1000
 
@@ -31,41 +34,47 @@ def spaced_choice(
     """
     candidates = pin(candidates)
     undecided = candidates.select(key, score, *space.columns)
-    chosen = undecided.limit(0)
+    chosen = [undecided.limit(0)]
     while not undecided.isEmpty():
-        keys = _certain_winners(undecided, key, score, space, radius)
-        chosen = pin(chosen.union(undecided.join(keys, key, "left_semi")))
+        # Every other pass shifts the tiles by half, so that no two sites stay on either side.
+        tiles = into_tiles(undecided, key, score, space, radius, shift=len(chosen) % 2 / 2)
+        chosen.append(pin(_certain_winners(tiles, undecided.schema, space.chord(radius))))
         # Chosen sites keep their distance, so only a handful lie near any candidate.
-        covered = pairs_within(undecided, chosen, space, radius)
+        covered = pairs_within(undecided, chosen[-1], space, radius)
         undecided = pin(undecided.join(covered.select(key), key, "left_anti"))
 
     site = F.col("site")
     best_site = F.min(F.struct(-site[score], site[key].alias(key)))[key]
     return (
-        pairs_within(candidates, chosen, space, radius)
+        pairs_within(candidates, reduce(DataFrame.union, chosen), space, radius)
         .groupBy(*candidates.columns)
         .agg(best_site.alias("served_by"))
     )
 
 
-def _certain_winners(
-    undecided: DataFrame, key: str, score: str, space: Space, radius: float
+def into_tiles(
+    candidates: DataFrame, key: str, score: str, space: Space, radius: float, shift: float = 0
 ) -> DataFrame:
-    """The keys that their own tile can choose whatever happens in the other tiles."""
-    surely_near, maybe_near = space.chord(radius) - SLACK_M, space.chord(radius) + SLACK_M
-    side = _RADII_PER_TILE * max(maybe_near, 1.0)
-    axes = space.axes(space.position())
+    """The best candidates in and around each `_tile`, with their `_turn` there."""
+    reach = space.chord(radius) + SLACK_M
+    side = _RADII_PER_TILE * max(reach, 1.0)
+    axes = [axis + shift * side for axis in space.axes(space.position())]
     stored = [F.col("_axes")[n] for n in range(len(axes))]
-    corners = product(*((axis - maybe_near, axis + maybe_near) for axis in stored))
+    corners = product(*((axis - reach, axis + reach) for axis in stored))
     tiles = F.array_distinct(F.array(*(cell_number(corner, side) for corner in corners)))
     turn = F.row_number().over(Window.partitionBy("_tile").orderBy(F.desc(score), key))
-    queued = (
-        undecided.select(key, score, F.array(*axes).alias("_axes"))
+    return (
+        candidates.withColumn("_axes", F.array(*axes))
         .withColumn("_tile", F.explode(tiles))
         .withColumns({"_at_home": F.col("_tile") == cell_number(stored, side), "_turn": turn})
         .where(F.col("_turn") <= TILE_BATCH)
     )
 
+
+def _certain_winners(tiles: DataFrame, schema: StructType, chord: float) -> DataFrame:
+    """The candidates that their own tile can choose whatever happens in the other tiles."""
+    surely_near, maybe_near = chord - SLACK_M, chord + SLACK_M
+
     # Nested, so that it is sent to the executors by value and they need not import this package.
     def choose(tile: pd.DataFrame) -> pd.DataFrame:
         tile = tile.sort_values("_turn")
@@ -75,6 +84,6 @@ def _certain_winners(
             gaps = np.linalg.norm(positions[:n] - positions[n], axis=1)
             lost[n] = won[:n][gaps < surely_near].any()
             won[n] = at_home and lost[:n][gaps <= maybe_near].all()
-        return tile.loc[won, [key]]
+        return tile.loc[won, schema.names]
 
-    return queued.groupBy("_tile").applyInPandas(choose, f"`{key}` bigint")
+    return tiles.groupBy("_tile").applyInPandas(choose, schema)

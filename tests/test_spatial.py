@@ -8,7 +8,7 @@ from roadlens.functions.geo import EARTH_RADIUS_M, GLOBE, PLANE
 from roadlens.operators.density import density_clusters
 from roadlens.operators.grid import pairs_within
 from roadlens.operators.nearest import CROWD_SIZE, nearest
-from roadlens.operators.spacing import TILE_BATCH, spaced_choice
+from roadlens.operators.spacing import TILE_BATCH, into_tiles, spaced_choice
 from roadlens.sources.scratch import pin
 from tests.support import as_tuples
 
@@ -119,3 +119,11 @@ def test_spaced_choice_equals_going_one_by_one(spark):
     candidates = frame(spark, positions, GLOBE, code=range(len(positions)), score=scores)
     found = spaced_choice(candidates, "code", "score", GLOBE, 1000).select("code", "served_by")
     assert dict(found.collect()) == expected
+
+
+def test_the_candidates_of_one_city_spread_over_many_tiles(spark):
+    city = np.random.default_rng(7).uniform((-34.93, -56.3), (-34.78, -56.05), (2000, 2))
+    candidates = frame(spark, city, GLOBE, code=range(len(city)), score=1.0)
+    at_home = into_tiles(candidates, "code", "score", GLOBE, 1000).where("_at_home")
+    sizes = [size for _, size in at_home.groupBy("_tile").count().collect()]
+    assert sum(sizes) == len(city) and len(sizes) >= 20 and max(sizes) < len(city) / 7
