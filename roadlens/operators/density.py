@@ -5,6 +5,7 @@ The cells are so small that any two sites in one are within reach of each other
 holds only a few sites, and clusters are components of cells rather than of sites.
 """
 
+from functools import partial
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from roadlens.operators.components import with_components
 from roadlens.operators.grid import CELL, SLACK_M, cell_number, cell_offsets, pairs_within
 from roadlens.operators.lookup import lookup
 from roadlens.operators.nearest import nearest, nearest_in_cell
+from roadlens.session import run_together
 from roadlens.sources.scratch import pin
 
 # Just under 1 / sqrt(2): a cell's diagonal is within the radius, which ends two cells away.
@@ -34,12 +36,15 @@ def density_clusters(sites: DataFrame, weight: str, radius: float, min_weight: i
     def home(prefix: str = "") -> Column:
         return cell_number(PLANE.position(prefix), side).alias("_home")
 
-    marked = pin(_with_core_flag(pin(sites.select("*", home())), weight, radius, min_weight))
+    marked = pin(_with_core_flag(pin(sites).select("*", home()), weight, radius, min_weight))
     core = marked.where("is_core")
     anchors = core.select("x", "y", F.struct("x", "y").alias("_anchor"))
-    fringe = nearest(marked.where(~F.col("is_core")), anchors, "_anchor", PLANE, radius)
+    find_fringe = partial(nearest, marked.where(~F.col("is_core")), anchors, "_anchor", PLANE, radius)
+    fringe, touching = run_together(
+        sites.sparkSession, [find_fringe, partial(_touching_cells, core, radius)]
+    )
     members = core.unionByName(fringe.select(*sites.columns, "is_core", home("_anchor.")))
-    return with_components(members, "_home", _touching_cells(core, radius), "cluster").drop("_home")
+    return with_components(members, "_home", touching, "cluster").drop("_home")
 
 
 def _with_core_flag(sites: DataFrame, weight: str, radius: float, min_weight: int) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 SEED = 42
 MAX_ITERATIONS = 300
+# MLlib may stop once no centre moves farther than this, since its centres are refined anyway.
+_ROUGH_SHIFT = 1e-3
 
 Centre = tuple[float, ...]
 
@@ -46,7 +48,7 @@ def fit_kmeans(points: DataFrame, features: Sequence[str], k: int, seed: int = S
         return refine_kmeans(points, features, some)
 
     vectors = points.select(array_to_vector(F.array(*features)).alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=0.0).fit(vectors)
+    model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=_ROUGH_SHIFT).fit(vectors)
     centres = [tuple(map(float, centre)) for centre in model.clusterCenters()]
     while True:
         found = refine_kmeans(points, features, centres)
