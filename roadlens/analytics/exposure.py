@@ -23,6 +23,39 @@ def by_day(dates: DataFrame, readings: DataFrame, persons: DataFrame) -> DataFra
     return _with_rate(both.fillna(0, "readings"))
 
 
+def daily_traffic(counts: DataFrame) -> DataFrame:
+    """Per detector, the vehicles of an average day, from cleaned count rows of any period.
+
+    A week has 48 slots: each hour of a working day and of a weekend day. Averaging within slots
+    keeps silences and missing months out of the figure, which is null unless all were observed.
+    """
+    lane = ["cod_detector", "id_carril"]
+    usable = counts.dropna(subset=[*lane, "reading_time"]).where(F.col("volumen_hora") >= 0)
+    days_a_week = F.when(F.weekday("reading_time") < 5, 5).otherwise(2).alias("days")
+    slots = F.count("*")
+    return (
+        usable.groupBy(*lane, "reading_time")
+        .agg(F.min("volumen_hora").alias("flow"))
+        .groupBy(*lane, days_a_week, F.hour("reading_time").alias("hora"))
+        .agg(F.avg("flow").alias("flow"))
+        .groupBy("cod_detector", "days", "hora")
+        .agg((F.sum("flow") * F.col("days")).alias("a_week"))
+        .groupBy("cod_detector")
+        .agg(
+            slots.alias("slots_observed"),
+            F.when(slots == 48, F.sum("a_week") / 7).alias("daily_traffic"),
+        )
+    )
+
+
+def by_daily_traffic(segments: DataFrame, traffic: DataFrame, days: int) -> DataFrame:
+    """Each segment's injuries per million vehicles, had its `daily_traffic` run on all `days`."""
+    measures = segments.select("cod_detector", "volumen_total", "cantidad_siniestros")
+    rate = per_positive(1e6 * F.col("cantidad_siniestros"), F.col("daily_traffic") * days)
+    joined = measures.join(traffic, "cod_detector", "left").fillna(0, "slots_observed")
+    return joined.withColumn("injuries_per_million", rate)
+
+
 def by_hour_of_week(profile: DataFrame, assigned_persons: DataFrame) -> DataFrame:
     """Counted vehicles and the injuries near a detector, for all 168 hours of the week."""
     key = ["dia_semana", "hora"]

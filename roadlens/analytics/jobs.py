@@ -22,7 +22,7 @@ from roadlens.sources.inputs import read_input
 from roadlens.sources.scratch import pin
 from roadlens.warehouse.conform import clean_sensor_rows
 from roadlens.warehouse.deliveries import paired_periods
-from roadlens.warehouse.dimensions import date_dimension
+from roadlens.warehouse.dimensions import date_dimension, one_row_per_date
 from roadlens.warehouse.readings import paired_readings
 
 
@@ -165,6 +165,15 @@ def daily_traffic_and_injuries(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.by_day(dates, readings, feeds.persons)
 
 
+def average_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each segment's daily traffic and injury rate, unaffected by gaps in its counts."""
+    feeds = Feeds(spark, data_dir)
+    rated, delivered = feeds.together("segments", "deliveries")
+    counts = clean_sensor_rows(read_input(spark, data_dir, schemas.VEHICLE_COUNTS))
+    days = one_row_per_date(delivered).count()
+    return exposure.by_daily_traffic(rated, exposure.daily_traffic(counts), days)
+
+
 def hourly_injury_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the hours of the week that are most dangerous for the traffic they carry."""
     facts = Feeds(spark, data_dir).together("weekly_cycle", "assigned_persons")
