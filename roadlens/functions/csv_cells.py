@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.text import strip, without_null_tokens
 
-_CELL_AFTER_COMMA = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
+_QUOTED_CELL = r'"[^"]*+(?:""[^"]*+)*+"(?=,|\z)'
+_CELL_AFTER_COMMA = f",({_QUOTED_CELL}|[^,]*)"
 _INTEGER = r"\A *[+-]?\d+ *\z"
 _DECIMAL = r"\A *[+-]?(\d++\.?\d*|\.\d+) *\z"
 
@@ -20,6 +21,24 @@ _ACCENTED, _PLAIN = "áéíóúñ", "aeioun"
 _ENCODING_DEBRIS = "\N{BYTE ORDER MARK}\N{REPLACEMENT CHARACTER}"
 
 
+def record_text(record: Column) -> Column:
+    """A record's bytes as text without its line end. Bytes that are no UTF-8 become U+FFFD."""
+    without_end = F.length(record) - F.when(F.endswith(record, F.lit(b"\r\n")), 2).otherwise(
+        (F.endswith(record, F.lit(b"\n")) | F.endswith(record, F.lit(b"\r"))).cast("int")
+    )
+    return F.make_valid_utf8(F.substring(record, 1, without_end).cast("string"))
+
+
+def has_open_quote(text: Column) -> Column:
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    return quotes % 2 == 1
+
+
+def has_stray_quote(text: Column) -> Column:
+    """Whether a quote stands anywhere but around a whole cell, or doubled inside such a one."""
+    return F.regexp_replace(F.concat(F.lit(","), text), f",{_QUOTED_CELL}", "").contains('"')
+
+
 def split_cells(line: Column) -> Column:
     """The comma-separated cells of a line. Double quotes enclose commas and doubled quotes."""
     quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL_AFTER_COMMA))

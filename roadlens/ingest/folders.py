@@ -1,8 +1,8 @@
 """Reading folders of CSV files, each file under its own header.
 
-All files are scanned as plain text, in parallel within a long file too. The first lines become a
-table of headers, which is joined back to tell every other line where its columns are. So the plan
-is the same for ten files as for a million, however many ways their headers differ.
+The first record of each file is read by itself, and says where the file's columns are. The other
+records are then read in ranges of bytes that carry those positions along. So the plan is the same
+for ten files as for a million, however many ways their headers differ, and no record is shuffled.
 
 A delivery is a file, or a folder of that name holding `part-*.csv` files that each start with the
 header, which is how Spark writes CSV.
@@ -10,19 +10,24 @@ header, which is how Spark writes CSV.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from roadlens.errors import MissingInputError
-from roadlens.functions.csv_cells import cell_value, column_name, split_cells
-from roadlens.functions.file_names import decoded_path
+from roadlens.functions.csv_cells import (
+    cell_value,
+    column_name,
+    has_open_quote,
+    has_stray_quote,
+    record_text,
+    split_cells,
+)
 from roadlens.functions.text import without_null_tokens
-from roadlens.operators.lookup import lookup
+from roadlens.operators.projection import with_costly_columns
 from roadlens.schemas import (
     COUNTS,
     CRASH_INJURIES,
@@ -33,9 +38,13 @@ from roadlens.schemas import (
     VEHICLE_COUNTS,
     Table,
 )
-from roadlens.sources.line_archive import original_name
+from roadlens.sources.archives import original_name
+from roadlens.sources.files import MAX_RECORD_BYTES, Folder
 from roadlens.sources.paths import StoragePath
 from roadlens.sources.scratch import pin
+from roadlens.sources.store import TableStore
+
+log = logging.getLogger(__name__)
 
 # The folder that each feed is delivered in.
 FEED_FOLDERS = {
@@ -52,6 +61,11 @@ INJURY_ALIASES = {
     "dida_de_la_semana": "dia_semana",
     "usa_cinturin": "usa_cinturon",
 }
+# The records that give no row, and why.
+QUARANTINE = Table(
+    "csv_quarantine", {"file_path": "string", "fault": "string", "record": "string"}
+)
+
 _ZIP_SIGNATURE = "PK"
 _FEED_TABLES = {SPEED: SPEED_READINGS, COUNTS: VEHICLE_COUNTS, INJURIES: CRASH_INJURIES}
 _FEEDS_OF_TABLE = {RAW_SENSORS: (SPEED, COUNTS), CRASH_INJURIES: (INJURIES,)}
@@ -64,53 +78,52 @@ def require_feed_folders(spark: SparkSession, csv_dir: str) -> None:
             raise MissingInputError(f"the {feed} feed is missing: there is no folder {folder}")
 
 
-def scan_text(reader: DataFrameReader | DataStreamReader, csv_dir: str) -> DataFrame:
-    """The lines of every `.csv` file under a folder, as a table or as a stream."""
-    text = reader.text(csv_dir, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
-    line = F.col("value")
-    return text.select(
-        F.col("_metadata.file_path").alias("source"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
-        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
-    )
-
-
 class CsvDelivery:
-    """The CSV files under one folder, or those of them in one micro-batch of `scan_text`."""
+    """The CSV files under one folder, or the `listed` ones: a `file_path` and `size_bytes` each.
+
+    With `quoting`, a line break inside a quoted cell belongs to the cell. Without, every line is a
+    record, which confines a stray quote to its own line. `parent` is a pattern for what stands in
+    a path before the folder of a feed.
+    """
 
-    def __init__(self, text: DataFrame, csv_dir: str) -> None:
-        self._root = StoragePath(text.sparkSession, csv_dir)
-        # Line numbers follow how the scan was split, so they mean something only once pinned.
-        self._lines = pin(text.withColumn("line_no", F.monotonically_increasing_id()))
-        self._files = pin(self._vet_files())
+    def __init__(
+        self, folder: Folder, listed: DataFrame, quoting: bool = True, parent: str = ""
+    ) -> None:
+        self._folder, self._quoting = folder, quoting
+        self._files = pin(self._vetted(listed, parent))
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, csv_dir: str) -> CsvDelivery:
-        if not StoragePath(spark, csv_dir).exists():
-            raise MissingInputError(f"there is no folder {csv_dir}")
-        return cls(scan_text(spark.read, csv_dir), csv_dir)
+    def from_folder(
+        cls, spark: SparkSession, csv_dir: str, quoting: bool = True, parent: str = ""
+    ) -> CsvDelivery:
+        folder = Folder(spark, csv_dir)
+        return cls(folder, folder.files(), quoting, parent)
 
     def sensor_rows(self) -> DataFrame:
         """The rows of the speed and count files, as `RAW_SENSORS`."""
-        return self._typed_rows(RAW_SENSORS)
+        return rows_of(self.records(RAW_SENSORS), RAW_SENSORS)
 
     def injury_rows(self) -> DataFrame:
         """The rows of the injury files, as `CRASH_INJURIES`."""
-        return self._typed_rows(CRASH_INJURIES)
+        return rows_of(self.records(CRASH_INJURIES), CRASH_INJURIES)
+
+    def records(self, *tables: Table) -> DataFrame:
+        """The typed records for these tables, or for all, from one pass over their files.
+
+        Besides the tables' columns they have those of `QUARANTINE`. A record with a `fault` is no
+        row: it is `too_long`, its last quote is `unclosed`, or a `stray_quote` has joined lines.
+        """
+        tables = tables or tuple(_FEEDS_OF_TABLE)
+        kinds = {name: table.columns[name] for table in tables for name in _file_columns(table)}
+        values = {name: cell_value(F.col(name), kind) for name, kind in kinds.items()}
+        return self._cells(*tables).withColumns(values)
 
     def inventory(self) -> DataFrame:
         """Every file under the folder, whether it is read or why not, and its number of rows."""
-        listing = self._root.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        # Only names are selected, so files that are not CSV are never opened.
-        listed = listing.load(str(self._root)).select(F.col("_metadata.file_path").alias("source"))
-        sizes = self._data_lines(self._files).groupBy("source").agg(F.count("*").alias("rows"))
-        return (
-            listed.join(self._files.select("source", "status"), "source", "left")
-            .join(sizes, "source", "left")
-            .fillna({"status": "not_csv", "rows": 0})
-            .groupBy(self._file_path().alias("file_path"))
-            .agg(F.min("status").alias("status"), F.sum("rows").alias("data_rows"))
-        )
+        sound = self._data_records(self._files, "file_path").where(F.isnull("fault"))
+        sizes = sound.groupBy("file_path").agg(F.count("*").alias("data_rows"))
+        files = self._files.groupBy("file_path").agg(F.min("status").alias("status"))
+        return files.join(sizes, "file_path", "left").fillna(0)
 
     def headers(self) -> DataFrame:
         """Each header cell's standard name, and whether the folder's feed has such a column."""
@@ -129,73 +142,69 @@ class CsvDelivery:
         """Per file and declared column, how many cells were kept and why the others became null."""
         return reduce(DataFrame.union, map(self._audit, _FEEDS_OF_TABLE))
 
-    def _first_lines(self) -> DataFrame:
-        # Taking the text in the same aggregation would make Spark sort all the lines.
-        openings = self._lines.where("in_first_block")
-        numbers = openings.groupBy("source").agg(F.min("line_no").alias("line_no")).drop("source")
-        first = lookup(openings, numbers, ["line_no"], "left_semi")
-        return first.selectExpr("source", "line_no AS header_no", "line AS header")
-
-    def _vet_files(self) -> DataFrame:
+    def _vetted(self, listed: DataFrame, parent: str) -> DataFrame:
         """Each file's header as standard `names`, its feed, and the `status` that follows."""
         feeds = _literal_map({folder: feed for feed, folder in FEED_FOLDERS.items()})
         header, feed, names = F.col("header"), F.col("feed"), F.col("names")
+        is_csv = F.col("file_path").endswith(".csv")
 
         def standard_name(name: Column) -> Column:
             return F.coalesce(F.when(feed == INJURIES, _literal_map(INJURY_ALIASES)[name]), name)
 
+        unusable = (header == "") | (F.length("first") > MAX_RECORD_BYTES)
         status = (
-            F.when(~F.col("file_path").endswith(".csv"), "not_csv")
+            F.when(~is_csv, "not_csv")
             .when(header.startswith(_ZIP_SIGNATURE), "zip")
-            .when((header == "") | (F.array_distinct(names) != names), "bad_header")
+            .when(unusable | (F.array_distinct(names) != names), "bad_header")
+            .when(has_open_quote(header) & self._quoting, "bad_header")
             .otherwise("read")
         )
+        whole = F.regexp_replace("source", r"(/[^/]+)/part-[^/]*\.csv\z", "$1")
+        first = self._folder.first_record(F.when(is_csv, F.col("source")), self._quoting)
+        cells = split_cells(F.ltrim(header, F.lit("\N{BYTE ORDER MARK}")))
         return (
-            self._first_lines()
-            .withColumn("file_path", self._file_path())
-            .withColumn("feed", feeds[F.regexp_extract("file_path", "(?s)(.*)/", 1)])
-            .withColumn("names", F.transform(split_cells(header), column_name))
-            .withColumn("names", F.transform(names, standard_name))
+            listed.withColumnRenamed("file_path", "source")
+            .withColumn("file_path", original_name(whole))
+            .withColumn("first", first)
+            .withColumn("header", record_text(F.col("first")))
+            .withColumn("feed", feeds[F.regexp_extract("file_path", rf"(?s)\A{parent}(.*)/", 1)])
+            .withColumn("names", F.transform(F.transform(cells, column_name), standard_name))
             .withColumn("archivo", F.substring_index("file_path", "/", -1))
             .withColumns({"declared": _declared_columns(), "status": status})
+            .drop("first")
         )
 
-    def _file_path(self) -> Column:
-        """The path of a delivery within the folder, from the URI in `source`."""
-        root = rf"\A[^:/]+:(//[^/]*)?(/[^/]+){{{self._root.depth}}}/"
-        relative = F.regexp_replace("source", root, "")
-        whole = F.regexp_replace(relative, r"(/[^/]+)/part-[^/]*\.csv\z", "$1")
-        return original_name(decoded_path(whole))
-
-    def _data_lines(self, files: DataFrame, feeds: tuple[str, ...] = ()) -> DataFrame:
-        lines = self._lines.where(F.col("line") != "")
-        if feeds:
-            # Saying it of the lines as well lets the scan skip the other feeds' row groups.
-            in_folder = (F.col("source").contains(FEED_FOLDERS[feed]) for feed in feeds)
-            lines = lines.where(reduce(or_, in_folder))
-            files = files.where(F.col("feed").isin(*feeds))
-        joined = lookup(lines, files.where(F.col("status") == "read"), ["source"], "inner")
-        return joined.where(F.col("line_no") != F.col("header_no"))
-
-    def _cells(self, table: Table) -> DataFrame:
-        """The text under each column of `table`; null where the file or the line has none."""
-        columns = _file_columns(table)
+    def _data_records(self, files: DataFrame, *carried: Column | str) -> DataFrame:
+        """The `text` and `fault` of the non-empty records, with `carried` columns of their file."""
+        readable = files.where(F.col("status") == "read").select(
+            F.struct(*carried).alias("file"), F.col("source").alias("file_path"), "size_bytes"
+        )
+        records = self._folder.later_records(readable, self._quoting)
+        text = F.col("text")
+        fault = F.when(F.length("record") > MAX_RECORD_BYTES, "too_long")
+        if self._quoting:
+            fault = fault.when(has_open_quote(text), "unclosed")
+            fault = fault.when(text.contains("\n") & has_stray_quote(text), "stray_quote")
+        decoded = with_costly_columns(records, {"text": record_text(F.col("record"))})
+        return decoded.where(text != "").select("file.*", text, fault.alias("fault"))
+
+    def _cells(self, *tables: Table) -> DataFrame:
+        """The text under each column of the tables; null where the file or the record has none."""
+        columns = list(dict.fromkeys(name for table in tables for name in _file_columns(table)))
+        feeds = [feed for table in tables for feed in _FEEDS_OF_TABLE[table]]
 
         def position(name: Column) -> Column:
             found = (F.array_position("names", name) - 1).cast("int")
             return F.when(F.array_contains("declared", name), found)
 
-        files = self._files.withColumn("positions", F.transform(F.lit(columns), position))
-        lines = self._data_lines(files, _FEEDS_OF_TABLE[table])
-        positions = F.col("positions")
-        texts = (F.get("cells", positions[n]).alias(name) for n, name in enumerate(columns))
-        split = lines.withColumn("cells", split_cells(F.col("line")))
-        return split.select("file_path", "feed", "archivo", *texts)
-
-    def _typed_rows(self, table: Table) -> DataFrame:
-        kinds = table.columns
-        values = {name: cell_value(F.col(name), kinds[name]) for name in _file_columns(table)}
-        return self._cells(table).withColumns(values).select(*table.columns)
+        of_file = ["file_path", "feed", "archivo"]
+        positions = F.transform(F.lit(columns), position).alias("positions")
+        files = self._files.where(F.col("feed").isin(feeds))
+        records = self._data_records(files, *of_file, positions)
+        texts = (f"get(cells, positions[{n}]) AS `{name}`" for n, name in enumerate(columns))
+        return records.withColumn("cells", split_cells(F.col("text"))).selectExpr(
+            *of_file, *texts, "fault", "IF(fault IS NULL, NULL, text) AS record"
+        )
 
     def _audit(self, table: Table) -> DataFrame:
         def fates(name: str) -> Column:
@@ -210,7 +219,7 @@ class CsvDelivery:
                 kept.alias("kept"),
             )
 
-        counted = self._cells(table).groupBy("file_path", "feed")
+        counted = self._cells(table).where(F.isnull("fault")).groupBy("file_path", "feed")
         return (
             counted.agg(F.array(*map(fates, _file_columns(table))).alias("fates"))
             .select("file_path", "feed", F.inline("fates"))
@@ -219,6 +228,18 @@ class CsvDelivery:
         )
 
 
+def rows_of(records: DataFrame, table: Table) -> DataFrame:
+    """The sound `CsvDelivery.records` that belong to `RAW_SENSORS` or to `CRASH_INJURIES`."""
+    belongs = F.col("feed").isin(*_FEEDS_OF_TABLE[table])
+    return records.where(belongs & F.isnull("fault")).select(*table.columns)
+
+
+def set_aside(store: TableStore, records: DataFrame) -> None:
+    """Store the faulty ones among `CsvDelivery.records` as `QUARANTINE`, and warn of them."""
+    if faulty := store.write(QUARANTINE, records.dropna(subset="fault")):
+        log.warning("%d CSV records could not be read; see %s", faulty, store.path(QUARANTINE))
+
+
 def _file_columns(table: Table) -> list[str]:
     """The columns that come from a file's cells, as opposed to its name and folder."""
     return [name for name in table.columns if name not in ("feed", "archivo")]

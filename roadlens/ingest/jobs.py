@@ -1,16 +1,19 @@
 """CSV jobs on an archived delivery.
 
-Each restores the `feed_lines` table in `data_dir` to files and then reads those. For folders that
-exist already, use `CsvDelivery.from_folder` and `build_from_csv` directly.
+Each restores a table in `data_dir` to files and then reads those. In `feed_lines` a line is a
+record. For folders that exist already, use `CsvDelivery.from_folder` and `build_from_csv` directly.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roadlens.ingest.folders import CsvDelivery
+from roadlens.ingest.folders import QUARANTINE, CsvDelivery, set_aside
 from roadlens.plans.build import build_from_csv
-from roadlens.schemas import FEED_LINES, RECOMENDACION_RADARES
+from roadlens.schemas import CATALOG_FOLDERS, FEED_LINES, RECOMENDACION_RADARES
+from roadlens.sources.archives import restore_files, restore_folders
 from roadlens.sources.inputs import read_input
-from roadlens.sources.line_archive import restore_files
+from roadlens.sources.scratch import pin
+from roadlens.sources.store import TableStore
 
 
 def feed_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +46,22 @@ def csv_folders_to_analytics(
 ) -> DataFrame:
     """Build all ten tables from the CSV folders, and return the camera recommendations."""
     csv_dir = restore_files(read_input(spark, data_dir, FEED_LINES))
-    return build_from_csv(spark, csv_dir, output_dir).read(RECOMENDACION_RADARES)
+    return build_from_csv(spark, csv_dir, output_dir, quoting=False).read(RECOMENDACION_RADARES)
+
+
+def ingest_mirror_feeds(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Read the feed files of all download mirrors as whole records, and set cut-off ones aside."""
+    mirrors = restore_folders(read_input(spark, data_dir, CATALOG_FOLDERS))
+    records = pin(CsvDelivery.from_folder(spark, mirrors, parent="[^/]+/data/").records())
+    set_aside(TableStore(spark, output_dir), records)
+    config_id = F.substring_index("file_path", "/", 1).cast("long").alias("config_id")
+    leading = ["feed", "archivo", "fecha", "hora"]
+    others = records.drop(*leading, *QUARANTINE.columns).columns
+    return records.where(F.isnull("fault")).select(config_id, *leading, *others)
 
 
 def _delivery(spark: SparkSession, data_dir: str) -> CsvDelivery:
-    return CsvDelivery.from_folder(spark, restore_files(read_input(spark, data_dir, FEED_LINES)))
+    csv_dir = restore_files(read_input(spark, data_dir, FEED_LINES))
+    return CsvDelivery.from_folder(spark, csv_dir, quoting=False)

@@ -1,7 +1,7 @@
 """Building the stored tables, each from the stored tables before it."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from functools import partial
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.analytics import cameras, danger, segments, traffic
 from roadlens.errors import BuildError, RoadlensError
-from roadlens.ingest.folders import CsvDelivery, require_feed_folders
+from roadlens.ingest.folders import CsvDelivery, require_feed_folders, rows_of, set_aside
 from roadlens.schemas import (
     CRASH_INJURIES,
     DIM_CALLE,
@@ -26,26 +26,31 @@ from roadlens.schemas import (
     RECOMENDACION_RADARES,
     STG_DETECTORES,
     STG_ENTREGAS,
+    STG_FILAS,
     STG_LESIONADOS,
     STG_LUGARES,
     TRAMOS_ANALITICA,
     Table,
 )
-from roadlens.session import run_together, submit
+from roadlens.session import submit
 from roadlens.sources.inputs import read_input, read_raw_sensors
 from roadlens.sources.scratch import pin, scratch_scope
 from roadlens.sources.store import TableStore
-from roadlens.warehouse import conform, deliveries, dimensions, facts
+from roadlens.warehouse import conform, deliveries, dimensions, facts, merges, staging
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """A function from the DataFrames of `needs`, in this order, to a table's rows."""
+    """A function from the DataFrames of `needs`, in this order, to a table's rows.
+
+    A dimension whose ids the facts hold can also `extend` its stored rows, which come first.
+    """
 
     make: Callable[..., DataFrame]
     needs: tuple[Table, ...]
+    extend: Callable[..., DataFrame] | None = None
 
 
 # Every table comes after the tables it needs.
@@ -54,11 +59,12 @@ RECIPES = {
     STG_DETECTORES: Recipe(conform.detector_variants, (RAW_SENSORS,)),
     STG_LESIONADOS: Recipe(conform.conform_injuries, (CRASH_INJURIES,)),
     STG_LUGARES: Recipe(dimensions.places, (STG_DETECTORES, STG_LESIONADOS)),
-    DIM_FECHA: Recipe(dimensions.date_dimension, (STG_ENTREGAS,)),
-    DIM_UBICACION: Recipe(dimensions.location_dimension, (STG_LUGARES,)),
+    STG_FILAS: Recipe(staging.staged_rows, (RAW_SENSORS,)),
+    DIM_FECHA: Recipe(dimensions.date_dimension, (STG_ENTREGAS,), merges.extend_dates),
+    DIM_UBICACION: Recipe(dimensions.location_dimension, (STG_LUGARES,), merges.extend_locations),
     DIM_CALLE: Recipe(dimensions.street_dimension, (DIM_UBICACION,)),
-    DIM_DETECTOR: Recipe(dimensions.detector_dimension, (STG_DETECTORES,)),
-    FACT_MEDICION: Recipe(facts.reading_fact, (RAW_SENSORS, STG_ENTREGAS, DIM_FECHA, DIM_DETECTOR)),
+    DIM_DETECTOR: Recipe(dimensions.detector_dimension, (STG_DETECTORES,), merges.extend_detectors),
+    FACT_MEDICION: Recipe(facts.reading_fact, (STG_FILAS, DIM_FECHA, DIM_DETECTOR)),
     FACT_SINIESTROS: Recipe(facts.injury_fact, (STG_LESIONADOS, DIM_FECHA, DIM_UBICACION)),
     TRAMOS_ANALITICA: Recipe(
         segments.rate_warehouse, (DIM_DETECTOR, DIM_UBICACION, FACT_MEDICION, FACT_SINIESTROS)
@@ -67,6 +73,7 @@ RECIPES = {
     PUNTOS_CRITICOS: Recipe(danger.classify, (TRAMOS_ANALITICA,)),
     RECOMENDACION_RADARES: Recipe(cameras.prioritize, (TRAMOS_ANALITICA,)),
 }
+_FACTS = {FACT_MEDICION, FACT_SINIESTROS}
 
 
 def build_from_tables(
@@ -75,15 +82,9 @@ def build_from_tables(
     output_dir: str | None = None,
     targets: Iterable[Table] = MODEL,
 ) -> TableStore:
-    """Build `targets`, and all they depend on, from the raw Parquet feeds in `data_dir`."""
-    involved = _with_upstream(targets)
-    raw = {}
-    if RAW_SENSORS in involved:
-        raw[RAW_SENSORS] = read_raw_sensors(spark, data_dir)
-    if CRASH_INJURIES in involved:
-        raw[CRASH_INJURIES] = read_input(spark, data_dir, CRASH_INJURIES)
+    """Build `targets`, and all they depend on, afresh from the raw Parquet feeds in `data_dir`."""
     store = TableStore(spark, output_dir)
-    build(store, involved - raw.keys(), raw)
+    _build_with_feeds(store, _with_upstream(targets), data_dir)
     return store
 
 
@@ -92,16 +93,19 @@ def build_from_csv(
     csv_dir: str,
     output_dir: str | None = None,
     targets: Iterable[Table] = MODEL,
+    quoting: bool = True,
 ) -> TableStore:
-    """Build `targets`, and all they depend on, from the three feed folders in `csv_dir`."""
+    """Build `targets`, and all they depend on, from the three feed folders in `csv_dir`.
+
+    `quoting` is that of `CsvDelivery`. Records that cannot be read go to `csv_quarantine`.
+    """
     require_feed_folders(spark, csv_dir)
     store = TableStore(spark, output_dir)
     with scratch_scope():
-        delivery = CsvDelivery.from_folder(spark, csv_dir)
         # The text is parsed once; the builders then scan only the columns they need.
-        parsed = {RAW_SENSORS: delivery.sensor_rows(), CRASH_INJURIES: delivery.injury_rows()}
-        pinned = run_together(spark, [partial(pin, rows) for rows in parsed.values()])
-        raw = dict(zip(parsed, pinned, strict=True))
+        records = pin(CsvDelivery.from_folder(spark, csv_dir, quoting).records())
+        set_aside(store, records)
+        raw = {table: rows_of(records, table) for table in (RAW_SENSORS, CRASH_INJURIES)}
         build(store, _with_upstream(targets) - raw.keys(), raw)
     return store
 
@@ -109,8 +113,15 @@ def build_from_csv(
 def build_table(
     spark: SparkSession, data_dir: str, output_dir: str | None, table: Table
 ) -> DataFrame:
-    """`build_from_tables` for one table, returning it as stored."""
-    return build_from_tables(spark, data_dir, output_dir, [table]).read(table)
+    """Write one table and return it as stored. What it needs is built only if the store lacks it."""
+    store = TableStore(spark, output_dir)
+    _build_with_feeds(store, _with_upstream([table], _usable(store) - {table}), data_dir)
+    return store.read(table)
+
+
+def build_missing(store: TableStore, tables: Iterable[Table], raw: Mapping[Table, DataFrame]) -> None:
+    """Build from the `raw` feeds those of the tables, and of what they need, that are not stored."""
+    build(store, _with_upstream(tables, _usable(store)) - raw.keys(), raw)
 
 
 def build(
@@ -119,8 +130,11 @@ def build(
     """Write exactly these tables. What they need must be among them, in `raw`, or stored already.
 
     A table starts as soon as its inputs are written, so independent ones share the cluster. After
-    the first failure no further table is started, and that failure is raised. Stored tables that
-    were made from a replaced one count as missing from then on, so old facts never meet new ids.
+    the first failure no further table is started, and that failure is raised.
+
+    Stored tables that were made from a replaced one count as missing from then on, so old facts
+    never meet new ids. Without `raw` feeds a stored dimension keeps its members and their ids, and
+    the facts stay valid.
     """
     raw = raw or {}
     ordered = sorted(tables, key=list(RECIPES).index)
@@ -151,30 +165,55 @@ def build(
         raise BuildError(f"building {table.name} failed: {error}") from error
 
 
+def outdate_dependants(store: TableStore, table: Table, ids_change: bool = True) -> None:
+    """Make the tables that follow from `table` count as missing. The facts hold only its ids."""
+    reached = {table}
+    for made, recipe in RECIPES.items():
+        if reached.intersection(recipe.needs) and (ids_change or made not in _FACTS):
+            reached.add(made)
+    for dependant in reached - {table}:
+        store.invalidate(dependant)
+
+
 def _write_table(store: TableStore, table: Table, raw: Mapping[Table, DataFrame]) -> None:
     recipe = RECIPES[table]
-    inputs = (raw[need] if need in raw else store.read(need) for need in recipe.needs)
+    inputs = [raw[need] if need in raw else store.read(need) for need in recipe.needs]
+    store.finish_revision(table)
     with scratch_scope():
-        rows = recipe.make(*inputs)
-        if table in MODEL:
-            for dependant in _downstream(table):
-                store.invalidate(dependant)
-        store.write(table, rows)
-    if log.isEnabledFor(logging.INFO):
-        log.info("%s: %s rows", table.name, f"{store.read(table).count():,}")
+        if recipe.extend and not raw and store.has(table):
+            outdate_dependants(store, table, ids_change=False)
+            written = store.revise(table, lambda known: recipe.extend(known, *inputs))
+        else:
+            rows = recipe.make(*inputs)
+            if table in MODEL or store.has(table):
+                outdate_dependants(store, table)
+            written = store.write(table, rows)
+    log.info("%s: %s rows", table.name, f"{written:,}")
+
+
+def _build_with_feeds(store: TableStore, involved: set[Table], data_dir: str) -> None:
+    raw = {}
+    if RAW_SENSORS in involved:
+        raw[RAW_SENSORS] = read_raw_sensors(store.spark, data_dir)
+    if CRASH_INJURIES in involved:
+        raw[CRASH_INJURIES] = read_input(store.spark, data_dir, CRASH_INJURIES)
+    build(store, involved - raw.keys(), raw)
 
 
-def _downstream(table: Table) -> set[Table]:
-    reached = {table}
-    for made, recipe in RECIPES.items():
-        if reached.intersection(recipe.needs):
-            reached.add(made)
-    return reached - {table}
+def _usable(store: TableStore) -> set[Table]:
+    """The stored tables, less those that building a missing one would put out of date."""
+    usable: set[Table] = set()
+    for table, recipe in RECIPES.items():
+        store.finish_revision(table)
+        if store.has(table) and usable.issuperset(set(MODEL).intersection(recipe.needs)):
+            usable.add(table)
+    return usable
 
 
-def _with_upstream(tables: Iterable[Table]) -> set[Table]:
-    involved = set(tables)
+def _with_upstream(tables: Iterable[Table], at_hand: Collection[Table] = ()) -> set[Table]:
+    """The tables and all that they need, as far back as those `at_hand`."""
+    involved = set(tables).difference(at_hand)
     for table in reversed(RECIPES):
         if table in involved:
-            involved.update(RECIPES[table].needs)
+            involved.update(set(RECIPES[table].needs).difference(at_hand))
     return involved

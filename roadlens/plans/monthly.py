@@ -1,9 +1,11 @@
-"""Loading and reloading the readings one delivery month at a time.
+"""Loading and reloading `fact_medicion` one delivery month at a time.
 
-`files` are the `sensor_files` of `raw_sensors`.
+A month is made from its own partitions of `stg_filas` and nothing else, so loading it costs the
+same however long the history is, and always takes the latest issue of each file.
 """
 
 import logging
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
@@ -11,31 +13,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.numeric import mean_or_zero, sum_or_zero
-from roadlens.operators.lookup import lookup
-from roadlens.schemas import COUNTS, LECTURAS, Table
+from roadlens.plans.build import RECIPES, outdate_dependants
+from roadlens.schemas import DIM_DETECTOR, DIM_FECHA, FACT_MEDICION, STG_FILAS, Table
 from roadlens.session import submit
-from roadlens.sources.inputs import as_raw_sensors
-from roadlens.sources.scratch import new_location, pin, release_later, scratch_scope
+from roadlens.sources.scratch import scratch_scope
 from roadlens.sources.store import TableStore
-from roadlens.warehouse import deliveries
-from roadlens.warehouse.conform import clean_sensor_rows
-from roadlens.warehouse.readings import as_readings, delivered_minutes, lane_minutes
+from roadlens.warehouse import facts, staging
+from roadlens.warehouse.deliveries import periods_by_feed
 
 log = logging.getLogger(__name__)
 
+# What must be stored before any month can be loaded.
+NEEDS = RECIPES[FACT_MEDICION].needs
 LOADED_PERIODS = Table("periodos_cargados", {"periodo": "bigint", "run_no": "bigint"})
-_PENDING_ROWS = Table("pending_rows", {"feed": "string"} | LECTURAS.columns, ("periodo",))
+# The `run_no` of a period that a build or a later delivery wrote.
+OUTSIDE_RUNS = 0
+
 # The next months start early, so that the cluster does not idle through each one's last tasks.
 _MONTHS_IN_FLIGHT = 3
-_MAX_NAMES_IN_FILTER = 10_000
+
+
+def staged_periods(store: TableStore) -> list[int]:
+    """The periods that belong in the fact."""
+    return staging.paired_periods(periods_by_feed(store.read(STG_FILAS)))
 
 
 def load_missing_periods(
-    store: TableStore,
-    raw_sensors: DataFrame,
-    files: DataFrame,
-    run_no: int,
-    stop_after: int | None = None,
+    store: TableStore, run_no: int, stop_after: int | None = None
 ) -> list[int]:
     """Load the paired periods that `periodos_cargados` does not list yet, oldest first.
 
@@ -43,49 +47,40 @@ def load_missing_periods(
     either complete and left alone, or written again from scratch. `stop_after` ends the run after
     that many periods, to spread a long backfill over several nights. Returns the periods loaded.
     """
-    store.create_if_missing(LECTURAS)
-    store.create_if_missing(LOADED_PERIODS)
-    done = {row.periodo for row in store.read(LOADED_PERIODS).collect()}
-    missing = [period for period in deliveries.paired_periods(files) if period not in done]
-    pending = missing[:stop_after]
-    if not pending:
-        return []
-
-    with scratch_scope(), ThreadPoolExecutor(_MONTHS_IN_FLIGHT) as pool:
-        # One scan sorts the rows out by period, instead of one scan of the feeds for each period.
-        staging = TableStore(store.spark, str(new_location(store.spark, "scratch")))
-        release_later(staging.root)
-        rows = deliveries.rows_in_periods(raw_sensors, files, pending)
-        staging.write(_PENDING_ROWS, clean_sensor_rows(rows))
-
-        def load(period: int) -> None:
-            minutes = lane_minutes(staging.read_partitions(_PENDING_ROWS, [period]))
-            store.replace_partitions(LECTURAS, as_readings(minutes))
-
-        loads = {period: submit(pool, store.spark, partial(load, period)) for period in pending}
+    done = _recorded_periods(store)
+    pending = [period for period in staged_periods(store) if period not in done][:stop_after]
+    if pending:
+        outdate_dependants(store, FACT_MEDICION)
+    with ThreadPoolExecutor(_MONTHS_IN_FLIGHT) as pool:
+        loads = {n: submit(pool, store.spark, partial(_write, store, [n])) for n in pending}
         try:
             for period, loading in loads.items():
                 loading.result()
-                _record(store, period, run_no)
+                _record(store, [period], run_no)
         finally:
             pool.shutdown(cancel_futures=True)
     return pending
 
 
-def _record(store: TableStore, period: int, run_no: int) -> None:
-    entry = store.spark.sql("SELECT ? AS periodo, ? AS run_no", args=[period, run_no])
-    store.append(LOADED_PERIODS, entry)
-    log.info("period %d loaded", period)
+def reload_periods(store: TableStore, periods: Sequence[int]) -> None:
+    """Write those of the periods that are paired again, and record them. No other is touched."""
+    done = _recorded_periods(store)
+    paired = staging.paired_periods(periods_by_feed(store.read_partitions(STG_FILAS, periods)))
+    if paired:
+        outdate_dependants(store, FACT_MEDICION)
+        _write(store, paired)
+    if entering := [period for period in paired if period not in done]:
+        _record(store, entering, OUTSIDE_RUNS)
 
 
 def load_summary(store: TableStore) -> DataFrame:
     """Per loaded period, the run that loaded it and what the stored readings hold."""
     figures = (
-        store.read(LECTURAS)
+        store.read(FACT_MEDICION)
         .groupBy("periodo")
         .agg(
             F.count("*").alias("readings"),
-            F.count_distinct("cod_detector").alias("detectors"),
+            F.count_distinct("detector_id").alias("detectors"),
             mean_or_zero("velocidad").alias("velocidad_media"),
             sum_or_zero("volume").alias("volumen_total"),
         )
@@ -93,40 +88,14 @@ def load_summary(store: TableStore) -> DataFrame:
     return store.read(LOADED_PERIODS).join(figures, "periodo")
 
 
-def merge_reissued_counts(
-    store: TableStore, raw_sensors: DataFrame, files: DataFrame, reissues: DataFrame
-) -> list[int]:
-    """Rebuild the periods of count files that were published again, or late, and no others.
-
-    `reissues` holds whole files: the latest version of every file reissued so far. Each takes the
-    place of the delivered file of the same name. Returns the periods that they belong to.
-    """
-    store.require(LECTURAS)
-    with scratch_scope():
-        new_rows = as_raw_sensors(reissues, COUNTS)
-        new_files = pin(deliveries.sensor_files(new_rows))
-        # These periods have counts now, so those with any speed row are paired.
-        periods = sorted(deliveries.periods_by_feed(new_files)[COUNTS])
-        affected = _skip_other_files(raw_sensors, files.where(F.col("periodo").isin(periods)))
-        still_valid = lookup(affected, new_files, ["feed", "archivo"], "left_anti")
-        amended = still_valid.unionByName(new_rows)
-        minutes = delivered_minutes(amended, files.union(new_files), periods)
-        store.replace_partitions(LECTURAS, as_readings(minutes))
-    return periods
-
-
-def _skip_other_files(raw_sensors: DataFrame, files: DataFrame) -> DataFrame:
-    """Name a few `files` in a filter, which unlike a join lets the scan skip other row groups."""
-    names = [row.archivo for row in files.take(_MAX_NAMES_IN_FILTER + 1)]
-    if len(names) > _MAX_NAMES_IN_FILTER:
-        return raw_sensors
-    return raw_sensors.where(F.col("archivo").isin(names))
-
-
-def volume_by_detector(readings: DataFrame) -> DataFrame:
-    return readings.groupBy("periodo", "cod_detector").agg(
-        F.count("*").alias("readings"), sum_or_zero("volume").alias("volume")
+def volume_by_detector(store: TableStore) -> DataFrame:
+    """The readings and their volume for each period and code in the stored fact."""
+    totals = (
+        store.read(FACT_MEDICION)
+        .groupBy("periodo", "detector_id")
+        .agg(F.count("*").alias("readings"), sum_or_zero("volume").alias("volume"))
     )
+    return totals.join(facts.detector_keys(store.read(DIM_DETECTOR)), "detector_id", "left")
 
 
 def reload_summary(before: DataFrame, after: DataFrame, reloaded: list[int]) -> DataFrame:
@@ -145,3 +114,26 @@ def reload_summary(before: DataFrame, after: DataFrame, reloaded: list[int]) ->
             F.col("volume").alias("volume_after"),
         )
     )
+
+
+def _write(store: TableStore, periods: Sequence[int]) -> None:
+    staged = store.read_partitions(STG_FILAS, periods)
+    with scratch_scope():
+        rows = facts.reading_fact(staged, store.read(DIM_FECHA), store.read(DIM_DETECTOR))
+        store.replace_partitions(FACT_MEDICION, rows)
+
+
+def _recorded_periods(store: TableStore) -> set[int]:
+    """The record starts over with a missing fact, and starts with the periods of a built one."""
+    if not store.has(FACT_MEDICION):
+        store.invalidate(LOADED_PERIODS)
+        store.create_if_missing(FACT_MEDICION)
+    built = store.read(FACT_MEDICION).select("periodo", F.lit(OUTSIDE_RUNS).alias("run_no"))
+    store.create_if_missing(LOADED_PERIODS, built.distinct())
+    return {row.periodo for row in store.read(LOADED_PERIODS).collect()}
+
+
+def _record(store: TableStore, periods: list[int], run_no: int) -> None:
+    entries = store.spark.range(1).select(F.explode(F.lit(periods)), F.lit(run_no))
+    store.append(LOADED_PERIODS, entries.toDF(*LOADED_PERIODS.columns))
+    log.info("periods loaded: %s", ", ".join(map(str, periods)))

@@ -25,6 +25,8 @@ class Table:
 SPEED = "speed"
 COUNTS = "counts"
 INJURIES = "injuries"
+# In `STG_FILAS` only: count files that replace the earlier ones of the same name.
+REISSUES = "reissues"
 
 # Raw feeds. Dates and clock times are still text, because their spelling varies.
 
@@ -85,6 +87,20 @@ STG_SENSORES = Table(
     | _SPEED
     | _VOLUME,
 )
+# A reading with its date and code still in place of ids.
+READING_COLUMNS = (
+    {"fecha": "date", "hora": "bigint", "minuto": "bigint"}
+    | _LANE
+    | _SPEED
+    | _VOLUME
+    | {"periodo": "bigint"}
+)
+# The sensor rows of every delivery (`entrega`) so far, stored so that a month can be read alone.
+STG_FILAS = Table(
+    "stg_filas",
+    _FILE | READING_COLUMNS | {"feed": "string", "entrega": "bigint"},
+    partition_by=("periodo", "feed", "entrega"),
+)
 STG_LESIONADOS = Table(
     "stg_lesionados", _FILE | _PERSON | {"fecha": "date", "hora": "bigint"} | _POSITION
 )
@@ -126,17 +142,6 @@ FACT_SINIESTROS = Table(
     },
 )
 
-# The reading fact with dates and codes in place of ids, so that a month can be loaded on its own.
-LECTURAS = Table(
-    "lecturas",
-    {"fecha": "date", "hora": "bigint", "minuto": "bigint"}
-    | _LANE
-    | _SPEED
-    | _VOLUME
-    | {"periodo": "bigint"},
-    partition_by=("periodo",),
-)
-
 # The analytic tables.
 
 _TRAFFIC = {"velocidad_media": "double", "volumen_total": "bigint"}
@@ -187,3 +192,6 @@ CATALOG_RESPONSES = Table("catalog_responses", {"dataset_id": "string", "respons
 _FILE_STATE = {"size_bytes": "bigint", "etag": "string"}
 REMOTE_FILES = Table("remote_files", {"url": "string"} | _FILE_STATE)
 LOCAL_FILES = Table("local_files", {"dataset_key": "bigint", "file_name": "string"} | _FILE_STATE)
+CATALOG_FOLDERS = Table(
+    "catalog_folders", {"config_id": "bigint", "file_path": "string", "content": "string"}
+)

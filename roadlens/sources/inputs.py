@@ -1,4 +1,7 @@
-"""The raw input tables: `<data_dir>/<table>.parquet`, each a file or a folder of files."""
+"""The raw input tables: `<data_dir>/<table>.parquet`, each a file or a folder of files.
+
+A table that another job has stored in `data_dir` serves as well.
+"""
 
 from collections.abc import Callable
 
@@ -8,15 +11,18 @@ from pyspark.sql import functions as F
 from roadlens.errors import MissingInputError
 from roadlens.schemas import COUNTS, RAW_SENSORS, SPEED, SPEED_READINGS, VEHICLE_COUNTS, Table
 from roadlens.sources.paths import StoragePath
+from roadlens.sources.store import TableStore
 
 Reader = Callable[[SparkSession, str, Table], DataFrame]
 
 
 def input_path(spark: SparkSession, data_dir: str, table: Table) -> StoragePath:
     path = StoragePath(spark, f"{data_dir}/{table.name}.parquet")
-    if not path.exists():
-        raise MissingInputError(f"input {table.name} is missing: there is no {path}")
-    return path
+    if path.exists():
+        return path
+    if (store := TableStore(spark, data_dir)).has(table):
+        return store.path(table)
+    raise MissingInputError(f"input {table.name} is missing: there is no {path}")
 
 
 def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from os import PathLike
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from roadlens.errors import MissingInputError
 from roadlens.schemas import Table
 from roadlens.sources.paths import StoragePath
 from roadlens.sources.scratch import new_location
 
+# The value of a table's first partition column, or those of its first few.
+Partition = int | tuple[int, ...]
+
 
 class TableFolder:
     """Tables at `<root>/<name>`, with one writer at a time.
@@ -22,9 +26,12 @@ class TableFolder:
     """
 
     def __init__(self, spark: SparkSession, root: str | PathLike[str] | None = None) -> None:
-        """Without a `root` the tables go to a new folder under `spark.checkpoint.dir`."""
+        """Without a `root` the tables lie under `spark.checkpoint.dir` until the application ends."""
         self.spark = spark
         self.root = StoragePath(spark, root) if root else new_location(spark, "tables")
+        if not root:
+            self.root.make_folder()
+            self.root.remove_at_exit()
 
     def path(self, table: Table) -> StoragePath:
         return self.root / table.name
@@ -46,10 +53,8 @@ class TableFolder:
 
     @contextmanager
     def _rewriting(self, table: Table) -> Iterator[str]:
-        marker = self._marker(table)
-        marker.touch()
-        yield str(self.path(table))
-        marker.remove()
+        with _flagged(self._marker(table)):
+            yield str(self.path(table))
 
     def _marker(self, table: Table) -> StoragePath:
         return self.root / f"_{table.name}.incomplete"
@@ -59,74 +64,113 @@ class TableStore(TableFolder):
     """Plain Parquet tables that any other Spark job can read."""
 
     def read(self, table: Table) -> DataFrame:
-        return self._scan(table, [self.require(table)])
+        holder = self._stand_ins() if self._diversion(table).exists() else self
+        return holder._scan(table, [holder.require(table)])
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """Like `read`, but a table that was never written has no rows."""
-        return self.read(table) if self.path(table).exists() else self._no_rows(table)
+        return self.read(table) if self.path(table).exists() else self.no_rows(table)
 
     def read_all(self, tables: Collection[Table]) -> dict[Table, DataFrame]:
         return {table: self.read(table) for table in tables}
 
-    def write(self, table: Table, rows: DataFrame) -> None:
-        """Replace the whole table. `rows` must not read from it; `revise` is for that."""
-        writer = _writer(table, rows, "static")
-        with self._rewriting(table) as path:
-            writer.parquet(path)
+    def write(self, table: Table, rows: DataFrame) -> int:
+        """Replace the whole table, and return its number of rows, counted while writing.
+
+        `rows` must not read from the table; `revise` is for that.
+        """
+        seen = Observation()
+        writer = _writer(table, rows.observe(seen, F.count("*").alias("rows")), "static")
+        diversion = self._diversion(table)
+        with _flagged(diversion) if diversion.exists() else nullcontext():
+            with self._rewriting(table) as path:
+                writer.parquet(path)
+        return seen.get["rows"]
+
+    def serve_copy(self, table: Table) -> None:
+        """Let `read` give a copy of the table until it has been written again.
+
+        Call it well before that `write`, so that the readers under way have time to finish.
+        """
+        if not self._diversion(table).exists():
+            self._stand_ins().write(table, self.read(table))
+            self._diversion(table).touch()
 
     def create_if_missing(self, table: Table, rows: DataFrame | None = None) -> None:
         """Start the table off with `rows`, or empty, unless it is stored already."""
-        self._finish_revision(table)
-        if not self.has(table):
-            self.write(table, self._no_rows(table) if rows is None else rows)
+        self.finish_revision(table)
+        if not self.has(table) and not self._diversion(table).exists():
+            self.write(table, self.no_rows(table) if rows is None else rows)
 
-    def revise(self, table: Table, change: Callable[[DataFrame], DataFrame]) -> None:
+    def revise(self, table: Table, change: Callable[[DataFrame], DataFrame]) -> int:
         """Replace the table by `change(table)` without ever holding the only copy in flight."""
-        self._finish_revision(table)
+        self.finish_revision(table)
         drafts = self._drafts()
         drafts.write(table, change(self.read(table)))
-        self.write(table, drafts.read(table))
+        written = self.write(table, drafts.read(table))
         with drafts._rewriting(table):
             drafts.path(table).remove()
+        return written
+
+    def finish_revision(self, table: Table) -> None:
+        """Complete a `revise` that was stopped while it copied its draft over the table."""
+        if self._marker(table).exists() and self._drafts().has(table):
+            self.write(table, self._drafts().read(table))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add a few rows as one file, which appears whole or not at all."""
         _writer(table, rows.coalesce(1), "static").parquet(str(self.require(table)), mode="append")
 
+    def add_missing(self, table: Table, rows: DataFrame) -> None:
+        """Add the distinct rows that the table lacks. After a stop, the same call adds the rest."""
+        missing = rows.select(*table.columns).subtract(self.read(table))
+        _writer(table, missing, "static").parquet(str(self.path(table)), mode="append")
+
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that `rows` has rows for; all others stay untouched."""
         _writer(table, rows, "dynamic").parquet(str(self.path(table)))
         self.path(table).make_folder()
 
-    def clear_partition(self, table: Table, value: int) -> None:
+    def clear_partition(self, table: Table, partition: Partition) -> None:
         """Empty one partition, which `replace_partitions` has no way to express."""
-        (column,) = table.partition_by
-        target = self.path(table) / f"{column}={value}"
-        self._no_rows(table).drop(column).write.parquet(str(target), mode="overwrite")
-
-    def read_partitions(self, table: Table, values: Collection[int]) -> DataFrame:
-        """The rows with these values in the first partition column; no other folder is listed."""
-        folder = self.require(table)
-        paths = [folder / f"{table.partition_by[0]}={value}" for value in values]
+        target = self._partition_path(table, partition)
+        self.no_rows(table).drop(*table.partition_by).write.parquet(str(target), mode="overwrite")
+
+    def read_partitions(self, table: Table, partitions: Collection[Partition]) -> DataFrame:
+        """The rows of these partitions; no other folder is listed."""
+        self.require(table)
+        paths = [self._partition_path(table, partition) for partition in partitions]
         present = [path for path in paths if path.exists()]
-        return self._scan(table, present) if present else self._no_rows(table)
+        return self._scan(table, present) if present else self.no_rows(table)
+
+    def _partition_path(self, table: Table, partition: Partition) -> StoragePath:
+        values = partition if isinstance(partition, tuple) else (partition,)
+        return self.path(table) / "/".join(map("{}={}".format, table.partition_by, values))
 
     def _scan(self, table: Table, paths: list[StoragePath]) -> DataFrame:
         reader = self.spark.read.schema(table.ddl).option("basePath", str(self.path(table)))
         return reader.parquet(*map(str, paths))
 
-    def _no_rows(self, table: Table) -> DataFrame:
+    def no_rows(self, table: Table) -> DataFrame:
         nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items())
         return self.spark.range(0).selectExpr(*nulls)
 
     def _drafts(self) -> TableStore:
         return TableStore(self.spark, str(self.root / "drafts"))
 
-    def _finish_revision(self, table: Table) -> None:
-        """Complete a `revise` that was stopped while it copied its draft over the table."""
-        drafts = self._drafts()
-        if self._marker(table).exists() and drafts.has(table):
-            self.write(table, drafts.read(table))
+    def _stand_ins(self) -> TableStore:
+        return TableStore(self.spark, str(self.root / "stand_ins"))
+
+    def _diversion(self, table: Table) -> StoragePath:
+        return self.root / f"_{table.name}.diverted"
+
+
+@contextmanager
+def _flagged(flag: StoragePath) -> Iterator[None]:
+    """A file that stands while the block runs, and stays if the block fails."""
+    flag.touch()
+    yield
+    flag.remove()
 
 
 def _writer(table: Table, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:

@@ -6,23 +6,34 @@ writers of the other modules in this package with a trigger of your own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadlens import schemas
 from roadlens.plans.feeds import Feeds
 from roadlens.quality.accounting import file_summary
+from roadlens.sources.archives import restore_files
 from roadlens.sources.inputs import read_input
-from roadlens.sources.line_archive import restore_files
 from roadlens.sources.store import TableStore
 from roadlens.streaming import outages, safety, sensors
 from roadlens.streaming.sources import catch_up, stream_input, stream_raw_sensors
-from roadlens.streaming.views import SLICE, Grain
+from roadlens.streaming.views import CELL, Layout
 
+_MONTHLY = Layout("month")
 
-def stream_csv_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore an archived delivery, ingest its sensor files as a stream, and sum up each file."""
-    store = TableStore(spark)
-    csv_dir = restore_files(read_input(spark, data_dir, schemas.FEED_LINES))
-    catch_up(sensors.follow_csv_arrivals(csv_dir, store))
+
+def stream_csv_arrivals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 3
+) -> DataFrame:
+    """Restore an archived delivery, ingest its sensor files as a stream, and sum up each file.
+
+    The files reach an inbox in the store in instalments, and the stream catches up after each.
+    """
+    store = TableStore(spark, output_dir)
+    lines, inbox = read_input(spark, data_dir, schemas.FEED_LINES), str(store.root / "inbox")
+    for instalment in range(instalments):
+        due = F.pmod(F.xxhash64("file_path"), instalments) == instalment
+        restore_files(lines.where(due), inbox=inbox)
+        catch_up(sensors.follow_csv_arrivals(inbox, store, quoting=False))
     return file_summary(store.read(sensors.SENSOR_ARRIVALS))
 
 
@@ -32,7 +43,7 @@ def stream_minute_readings(
     """Keep each lane minute's speed and count current from the two sensor streams."""
     store = TableStore(spark, output_dir)
     raw_sensors = stream_raw_sensors(spark, data_dir)
-    catch_up(sensors.follow_minute_readings(raw_sensors, store, Grain.MONTH))
+    catch_up(sensors.follow_minute_readings(raw_sensors, store, _MONTHLY))
     return sensors.MINUTE_READINGS.read(store)
 
 
@@ -42,7 +53,7 @@ def stream_hourly_speed(
     """Keep hourly speed figures per detector current, counting resent readings once."""
     store = TableStore(spark, output_dir)
     speeds = stream_input(spark, data_dir, schemas.SPEED_READINGS)
-    catch_up(sensors.follow_hourly_speed(speeds, store, Grain.MONTH))
+    catch_up(sensors.follow_hourly_speed(speeds, store, _MONTHLY))
     return sensors.HOURLY_SPEED.read(store)
 
 
@@ -52,8 +63,8 @@ def stream_detector_outages(
     """Track from the count stream when each detector fell silent for over two hours."""
     store = TableStore(spark, output_dir)
     counts = stream_input(spark, data_dir, schemas.VEHICLE_COUNTS)
-    catch_up(outages.follow_outages(counts, store, Grain.MONTH))
-    return store.read(outages.OUTAGES).drop(SLICE)
+    catch_up(outages.follow_outages(counts, store, _MONTHLY))
+    return store.read(outages.OUTAGES).drop(*CELL)
 
 
 def stream_crash_counts(
@@ -73,5 +84,5 @@ def stream_camera_priorities(
     store = TableStore(spark, output_dir)
     raw_sensors = stream_raw_sensors(spark, data_dir)
     injuries = stream_input(spark, data_dir, schemas.CRASH_INJURIES)
-    catch_up(safety.follow_camera_priorities(raw_sensors, injuries, store, Grain.MONTH))
+    catch_up(safety.follow_camera_priorities(raw_sensors, injuries, store, _MONTHLY))
     return store.read(schemas.RECOMENDACION_RADARES)

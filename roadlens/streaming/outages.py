@@ -2,7 +2,8 @@
 
 Cut a day into blocks as long as the longest harmless silence, and no outage can lie inside one. So
 the first and last time heard in each block is all that needs keeping, and a detector has a dozen
-rows a day however many it sends.
+rows a day however many it sends. In the same way, the outages between slices follow from the first
+and last time heard in each slice.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -14,7 +15,15 @@ from roadlens.schemas import Table
 from roadlens.sources.scratch import pin
 from roadlens.sources.store import TableStore
 from roadlens.streaming.sources import into_store
-from roadlens.streaming.views import SLICE, Grain, SlicedView
+from roadlens.streaming.views import (
+    BUCKET,
+    CELL,
+    CELL_COLUMNS,
+    SLICE,
+    Layout,
+    SlicedView,
+    replace_cells,
+)
 from roadlens.warehouse.conform import clean_sensor_rows
 
 MAX_SILENCE_MINUTES = 120
@@ -26,43 +35,47 @@ OUTAGES = Table(
         "last_heard": "timestamp_ntz",
         "heard_again": "timestamp_ntz",
         "silent_minutes": "bigint",
-        SLICE: "bigint",
+        **CELL_COLUMNS,
     },
-    partition_by=(SLICE,),
+    partition_by=CELL,
 )
+# The slice that holds the outages which begin in one slice and end in another.
+ACROSS_SLICES = -1
+
+_SPAN = {"cod_detector": "bigint", "first": "timestamp_ntz", "last": "timestamp_ntz"}
 
 
-def _merge_blocks(blocks: DataFrame) -> DataFrame:
-    return blocks.groupBy(SLICE, "cod_detector", "block").agg(
+def _spans(heard: DataFrame, *by: str) -> DataFrame:
+    return heard.groupBy(*CELL, "cod_detector", *by).agg(
         F.min("first").alias("first"), F.max("last").alias("last")
     )
 
 
-_BLOCK = {
-    "cod_detector": "bigint",
-    "block": "bigint",
-    "first": "timestamp_ntz",
-    "last": "timestamp_ntz",
-}
-_HEARD = SlicedView("detectors_heard", logged=_BLOCK, derived=_BLOCK, derive=_merge_blocks)
+_HEARD = SlicedView(
+    "detectors_heard",
+    kept=_SPAN | {"block": "bigint"},
+    merge=lambda blocks: _spans(blocks, "block"),
+    derived=_SPAN,
+    derive=_spans,
+)
 
 
 def follow_outages(
     raw_counts: DataFrame,
     store: TableStore,
-    grain: Grain = Grain.DAY,
+    layout: Layout = Layout(),
     max_silence: int = MAX_SILENCE_MINUTES,
 ) -> DataStreamWriter:
     """Keep `OUTAGES` current. A late row splits or removes the outage that it falls into."""
 
     def absorb(store: TableStore, heard: DataFrame, batch_id: int) -> None:
-        touched = _HEARD.absorb(store, _merge_blocks(heard.dropna()), batch_id)
+        touched = _HEARD.absorb(store, _spans(heard.dropna(), "block"), batch_id)
         if touched:
-            _refresh_outages(store, touched[0], max_silence)
+            _refresh_outages(store, touched, max_silence)
 
     minute_no = minute_number(F.col("fecha"), F.col("hora"), F.col("minuto"))
     heard = clean_sensor_rows(raw_counts).select(
-        grain.slice_of("fecha"),
+        *layout.cell_of("fecha", "cod_detector"),
         "cod_detector",
         F.floor(minute_no / max_silence).alias("block"),
         F.col("reading_time").alias("first"),
@@ -72,20 +85,23 @@ def follow_outages(
     return into_store(heard, store, OUTAGES.name, absorb)
 
 
-def _refresh_outages(store: TableStore, since: int, max_silence: int) -> None:
-    """An outage is stored in the slice where it ends, so none before `since` can have changed."""
-    blocks, recent = store.read(_HEARD.table), F.col(SLICE) >= since
-    earlier = blocks.where(~recent).groupBy("cod_detector").agg(F.max("last").alias("last"))
-    previous = F.lag("last").over(Window.partitionBy("cod_detector").orderBy("last"))
-    outages = pin(
-        blocks.where(recent)
-        .unionByName(earlier, allowMissingColumns=True)
-        .withColumns({"last_heard": previous, "heard_again": F.col("first")})
-        .withColumn("silent_minutes", minutes_between(F.col("last_heard"), F.col("heard_again")))
-        .where(F.col("silent_minutes") > max_silence)
-        .select(*OUTAGES.columns)
-    )
-    emptied = store.read(OUTAGES).where(recent).select(SLICE).subtract(outages.select(SLICE))
-    for row in emptied.collect():
-        store.clear_partition(OUTAGES, row[SLICE])
-    store.replace_partitions(OUTAGES, outages)
+def _refresh_outages(store: TableStore, touched: list[tuple[int, int]], max_silence: int) -> None:
+    def silences(spans: DataFrame) -> DataFrame:
+        previous = F.lag("last").over(Window.partitionBy(SLICE, "cod_detector").orderBy("last"))
+        return (
+            spans.withColumns({"last_heard": previous, "heard_again": F.col("first")})
+            .withColumn("silent_minutes", minutes_between(F.col("last_heard"), F.col("first")))
+            .where(F.col("silent_minutes") > max_silence)
+            .select(*OUTAGES.columns)
+        )
+
+    buckets = {bucket for _, bucket in touched}
+    slices = store.read(_HEARD.table).where(F.col(BUCKET).isin(buckets))
+    across = silences(slices.withColumn(SLICE, F.lit(ACROSS_SLICES)))
+    outages = pin(silences(store.read_partitions(_HEARD.state, touched)).union(across))
+
+    redone = [*touched, *((ACROSS_SLICES, bucket) for bucket in buckets)]
+    emptied = store.read_partitions(OUTAGES, redone).select(*CELL).subtract(outages.select(*CELL))
+    for cell in emptied.collect():
+        store.clear_partition(OUTAGES, tuple(cell))
+    replace_cells(store, OUTAGES, outages)

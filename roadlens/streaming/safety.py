@@ -20,28 +20,28 @@ from roadlens.schemas import (
 from roadlens.session import run_together
 from roadlens.sources.scratch import pin
 from roadlens.sources.store import TableStore
-from roadlens.streaming.sensors import LANE_MINUTE_COLUMNS
+from roadlens.streaming.sensors import LANE_MINUTE_COLUMNS, merge_minutes
 from roadlens.streaming.sources import into_store
-from roadlens.streaming.views import SLICE, Grain, SlicedView
+from roadlens.streaming.views import CELL, Layout, SlicedView
 from roadlens.warehouse import conform, dimensions
 from roadlens.warehouse.facts import PERSON_KEY, distinct_persons
-from roadlens.warehouse.readings import has_whole_key, lane_minutes, merge_lane_minutes
+from roadlens.warehouse.readings import has_whole_key, with_row_counts
 
 _PERSON_COLUMNS = {name: STG_LESIONADOS.columns[name] for name in PERSON_KEY}
 
 
-def _monthly_counts(logged: DataFrame) -> DataFrame:
+def _monthly_counts(persons: DataFrame) -> DataFrame:
     return (
-        distinct_persons(logged, SLICE, "cod_detector")
-        .withColumns(stripped("tipo_resultado"))
-        .groupBy(SLICE, "cod_detector", F.trunc("fecha", "month").alias("month_start"))
+        persons.withColumns(stripped("tipo_resultado"))
+        .groupBy(*CELL, "cod_detector", F.trunc("fecha", "month").alias("month_start"))
         .agg(F.count("*").alias("cantidad_siniestros"), F.count_if(is_fatal()).alias("fatal"))
     )
 
 
 CRASH_COUNTS = SlicedView(
     "crash_counts",
-    logged=_PERSON_COLUMNS | {"cod_detector": "bigint"},
+    kept=_PERSON_COLUMNS | {"cod_detector": "bigint"},
+    merge=lambda persons: persons.distinct(),
     derived={
         "cod_detector": "bigint",
         "month_start": "date",
@@ -53,7 +53,7 @@ CRASH_COUNTS = SlicedView(
 
 
 def follow_crash_counts(
-    raw_injuries: DataFrame, detectors: DataFrame, store: TableStore
+    raw_injuries: DataFrame, detectors: DataFrame, store: TableStore, buckets: int = Layout.buckets
 ) -> DataStreamWriter:
     """Keep `CRASH_COUNTS` current for a fixed network of `detectors`."""
 
@@ -61,36 +61,33 @@ def follow_crash_counts(
         persons = pin(distinct_persons(injuries))
         sites = segments.assign_sites(pin(segments.sites_of_persons(persons)), detectors)
         assigned = segments.persons_at_sites(persons, sites)
-        CRASH_COUNTS.absorb(store, assigned.select("*", Grain.MONTH.slice_of("fecha")), batch_id)
+        cell = Layout("month", buckets).cell_of("fecha", "cod_detector")
+        CRASH_COUNTS.absorb(store, assigned.select("*", *cell), batch_id)
 
     injuries = conform.clean_cells(raw_injuries.select(*PERSON_KEY))
     return into_store(injuries, store, CRASH_COUNTS.table.name, absorb)
 
 
-def _traffic_sums(logged: DataFrame) -> DataFrame:
-    """Sums that add up over slices. All periods are kept, as one may yet become paired."""
+def _traffic_sums(minutes: DataFrame) -> DataFrame:
+    """Sums that add up over cells. All periods are kept, as one may yet become paired."""
     has_speed = F.col("speed_rows") > 0
-    return (
-        merge_lane_minutes(logged, SLICE)
-        .groupBy(SLICE, "periodo", "cod_detector")
-        .agg(
-            F.sum("speed_rows").alias("speed_rows"),
-            F.sum("count_rows").alias("count_rows"),
-            F.sum("velocidad").alias("speed_sum"),
-            F.count("velocidad").alias("speeds"),
-            F.sum(F.when(has_speed & has_whole_key(), F.col("volume"))).alias("volume"),
-        )
+    return minutes.groupBy(*CELL, "periodo", "cod_detector").agg(
+        F.sum("speed_rows").alias("speed_rows"),
+        F.sum("count_rows").alias("count_rows"),
+        F.sum("velocidad").alias("speed_sum"),
+        F.count("velocidad").alias("speeds"),
+        F.sum(F.when(has_speed & has_whole_key(), F.col("volume"))).alias("volume"),
     )
 
 
-def _site_counts(logged: DataFrame) -> DataFrame:
-    sites = distinct_persons(logged, SLICE).groupBy(SLICE, "x", "y")
-    return sites.agg(F.count("*").alias("injuries"))
+def _site_counts(persons: DataFrame) -> DataFrame:
+    return persons.groupBy(*CELL, "x", "y").agg(F.count("*").alias("injuries"))
 
 
 _TRAFFIC = SlicedView(
     "detector_traffic",
-    logged=LANE_MINUTE_COLUMNS,
+    kept=LANE_MINUTE_COLUMNS,
+    merge=merge_minutes,
     derived={
         "periodo": "bigint",
         "cod_detector": "bigint",
@@ -104,19 +101,21 @@ _TRAFFIC = SlicedView(
 )
 _SITES = SlicedView(
     "crash_sites",
-    logged=_PERSON_COLUMNS,
+    kept=_PERSON_COLUMNS,
+    merge=lambda persons: persons.distinct(),
     derived={"x": "double", "y": "double", "injuries": "bigint"},
     derive=_site_counts,
 )
 
 
 def follow_camera_priorities(
-    raw_sensors: DataFrame, raw_injuries: DataFrame, store: TableStore, grain: Grain = Grain.DAY
+    raw_sensors: DataFrame, raw_injuries: DataFrame, store: TableStore, layout: Layout = Layout()
 ) -> DataStreamWriter:
     """Keep `RECOMENDACION_RADARES` equal to a full build from all the rows taken in so far.
 
     One new row can move a maximum, a quantile or the nearest detector of old crashes. So the rating
     is redone after every batch, but from totals per detector and crash site, never from readings.
+    Meanwhile `store.read` gives the rating as it was before the batch.
     """
 
     def take_detectors(sensors: DataFrame) -> None:
@@ -126,11 +125,14 @@ def follow_camera_priorities(
     def absorb(store: TableStore, batch: DataFrame, batch_id: int) -> None:
         sensors = batch.where(F.col("feed") != INJURIES).select(*RAW_SENSORS.columns)
         injuries = batch.where(F.col("feed") == INJURIES).select(*PERSON_KEY)
-        minutes = lane_minutes(conform.conform_sensors(sensors))
+        minutes = with_row_counts(conform.conform_sensors(sensors))
+        minutes = minutes.select("*", *layout.cell_of("fecha", "cod_detector"))
         persons = distinct_persons(conform.clean_cells(injuries))
+        persons = persons.select("*", *layout.cell_of("fecha", "x", "y"))
         steps = [
-            partial(_TRAFFIC.absorb, store, minutes.select("*", grain.slice_of("fecha")), batch_id),
-            partial(_SITES.absorb, store, persons.select("*", grain.slice_of("fecha")), batch_id),
+            partial(store.serve_copy, RECOMENDACION_RADARES),
+            partial(_TRAFFIC.absorb, store, minutes, batch_id),
+            partial(_SITES.absorb, store, persons, batch_id),
             partial(take_detectors, sensors),
         ]
         run_together(batch.sparkSession, steps)

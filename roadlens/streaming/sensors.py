@@ -5,94 +5,103 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from roadlens.functions.temporal import local_time
-from roadlens.ingest.folders import CsvDelivery
-from roadlens.schemas import LECTURAS, RAW_SENSORS, STG_SENSORES, Table
+from roadlens.ingest.folders import QUARANTINE, CsvDelivery, rows_of
+from roadlens.schemas import RAW_SENSORS, READING_COLUMNS, STG_SENSORES, Table
+from roadlens.sources.files import Folder
+from roadlens.sources.scratch import pin
 from roadlens.sources.store import TableStore
-from roadlens.streaming.sources import into_store, stream_csv_text
-from roadlens.streaming.views import SLICE, Grain, SlicedView
+from roadlens.streaming.sources import into_store, stream_csv_files
+from roadlens.streaming.views import CELL, Layout, SlicedView
 from roadlens.warehouse.conform import clean_sensor_rows, conform_sensors
 from roadlens.warehouse.readings import (
     MEASURES,
     MINUTE_KEY,
     READING_KEY,
     as_readings,
-    lane_minutes,
     merge_lane_minutes,
     timed_readings,
+    with_row_counts,
 )
 
-LANE_MINUTE_COLUMNS = LECTURAS.columns | {"speed_rows": "bigint", "count_rows": "bigint"}
-SENSOR_ARRIVALS = Table(
-    "sensor_arrivals", RAW_SENSORS.columns | {"batch_id": "bigint"}, ("batch_id",)
-)
+LANE_MINUTE_COLUMNS = READING_COLUMNS | {"speed_rows": "bigint", "count_rows": "bigint"}
+_BATCH = {"batch_id": "bigint"}
+SENSOR_ARRIVALS = Table("sensor_arrivals", RAW_SENSORS.columns | _BATCH, tuple(_BATCH))
+FAULTY_ARRIVALS = Table("faulty_arrivals", QUARANTINE.columns | _BATCH, tuple(_BATCH))
+
 
+def follow_csv_arrivals(csv_dir: str, store: TableStore, quoting: bool = True) -> DataStreamWriter:
+    """Append the typed rows of sensor files to `SENSOR_ARRIVALS` as they land, each file once.
 
-def follow_csv_arrivals(csv_dir: str, store: TableStore) -> DataStreamWriter:
-    """Append the typed rows of sensor files to `SENSOR_ARRIVALS` as they land, each file once."""
+    Records that cannot be read go to `FAULTY_ARRIVALS`. `quoting` is that of `CsvDelivery`.
+    """
 
-    def append(store: TableStore, text: DataFrame, batch_id: int) -> None:
-        rows = CsvDelivery(text, csv_dir).sensor_rows()
-        store.replace_partitions(SENSOR_ARRIVALS, rows.withColumn("batch_id", F.lit(batch_id)))
+    def append(store: TableStore, files: DataFrame, batch_id: int) -> None:
+        delivery = CsvDelivery(Folder(files.sparkSession, csv_dir), files, quoting)
+        records = pin(delivery.records(RAW_SENSORS))
+        parts = {
+            SENSOR_ARRIVALS: rows_of(records, RAW_SENSORS),
+            FAULTY_ARRIVALS: records.dropna(subset="fault"),
+        }
+        for table, rows in parts.items():
+            store.replace_partitions(table, rows.withColumn("batch_id", F.lit(batch_id)))
 
     store.create_if_missing(SENSOR_ARRIVALS)
-    return into_store(stream_csv_text(store.spark, csv_dir), store, SENSOR_ARRIVALS.name, append)
+    return into_store(stream_csv_files(store.spark, csv_dir), store, SENSOR_ARRIVALS.name, append)
 
 
-def _current_readings(logged: DataFrame) -> DataFrame:
-    return timed_readings(as_readings(merge_lane_minutes(logged, SLICE)))
+def merge_minutes(minutes: DataFrame) -> DataFrame:
+    return merge_lane_minutes(minutes, *CELL)
 
 
 MINUTE_READINGS = SlicedView(
     "minute_readings",
-    logged=LANE_MINUTE_COLUMNS,
+    kept=LANE_MINUTE_COLUMNS,
+    merge=merge_minutes,
     derived={name: STG_SENSORES.columns[name] for name in MINUTE_KEY + MEASURES},
-    derive=_current_readings,
+    derive=lambda minutes: timed_readings(as_readings(minutes)),
 )
 
 
 def follow_minute_readings(
-    raw_sensors: DataFrame, store: TableStore, grain: Grain = Grain.DAY
+    raw_sensors: DataFrame, store: TableStore, layout: Layout = Layout()
 ) -> DataStreamWriter:
     """Keep `MINUTE_READINGS` current, whichever feed delivers its half of a minute first."""
 
     def absorb(store: TableStore, sensors: DataFrame, batch_id: int) -> None:
-        minutes = lane_minutes(sensors).select("*", grain.slice_of("fecha"))
+        minutes = with_row_counts(sensors).select("*", *layout.cell_of("fecha", "cod_detector"))
         MINUTE_READINGS.absorb(store, minutes, batch_id)
 
     sensors = conform_sensors(raw_sensors).select("feed", *READING_KEY, *MEASURES)
     return into_store(sensors, store, MINUTE_READINGS.table.name, absorb)
 
 
-def _slowest_per_reading(speeds: DataFrame, *carried: str) -> DataFrame:
-    readings = speeds.groupBy(SLICE, "cod_detector", "id_carril", "reading_time", *carried)
+def _slowest_per_reading(speeds: DataFrame) -> DataFrame:
+    readings = speeds.groupBy(*CELL, "cod_detector", "id_carril", "reading_time")
     return readings.agg(F.min("velocidad").alias("velocidad"))
 
 
-def _hourly_figures(logged: DataFrame) -> DataFrame:
+def _hourly_figures(readings: DataFrame) -> DataFrame:
     hour_start = local_time(F.to_date("reading_time"), F.hour("reading_time"))
-    # Each batch was deduplicated, so a detector's hour is small and one shuffle serves all steps.
-    hours = logged.withColumn("hour_start", hour_start).repartition("cod_detector", "hour_start")
-    return (
-        _slowest_per_reading(hours, "hour_start")
-        .groupBy(SLICE, "cod_detector", "hour_start")
-        .agg(
-            F.count("*").alias("readings"),
-            F.count_distinct("id_carril").alias("lanes"),
-            F.avg("velocidad").alias("velocidad_media"),
-            F.min("velocidad").alias("min_speed"),
-            F.max("velocidad").alias("max_speed"),
-        )
+    # The readings are distinct, so a detector's hour is small and one shuffle serves all figures.
+    hours = readings.withColumn("hour_start", hour_start).repartition("cod_detector", "hour_start")
+    return hours.groupBy(*CELL, "cod_detector", "hour_start").agg(
+        F.count("*").alias("readings"),
+        F.count_distinct("id_carril").alias("lanes"),
+        F.avg("velocidad").alias("velocidad_media"),
+        F.min("velocidad").alias("min_speed"),
+        F.max("velocidad").alias("max_speed"),
     )
 
 
 HOURLY_SPEED = SlicedView(
     "hourly_speed",
-    logged={
+    kept={
         "cod_detector": "bigint",
         "id_carril": "bigint",
         "reading_time": "timestamp_ntz",
         "velocidad": "double",
     },
+    merge=_slowest_per_reading,
     derived={
         "cod_detector": "bigint",
         "hour_start": "timestamp_ntz",
@@ -107,14 +116,13 @@ HOURLY_SPEED = SlicedView(
 
 
 def follow_hourly_speed(
-    raw_speeds: DataFrame, store: TableStore, grain: Grain = Grain.DAY
+    raw_speeds: DataFrame, store: TableStore, layout: Layout = Layout()
 ) -> DataStreamWriter:
     """Keep `HOURLY_SPEED` current. A resent reading counts once, at its smallest speed."""
 
     def absorb(store: TableStore, speeds: DataFrame, batch_id: int) -> None:
-        HOURLY_SPEED.absorb(store, _slowest_per_reading(speeds.dropna()), batch_id)
+        HOURLY_SPEED.absorb(store, speeds.dropna(), batch_id)
 
-    speeds = clean_sensor_rows(raw_speeds).select(
-        grain.slice_of("fecha"), "cod_detector", "id_carril", "reading_time", "velocidad"
-    )
+    cell = layout.cell_of("fecha", "cod_detector")
+    speeds = clean_sensor_rows(raw_speeds).select("*", *cell).select(*HOURLY_SPEED.state.columns)
     return into_store(speeds, store, HOURLY_SPEED.table.name, absorb)

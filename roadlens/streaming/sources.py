@@ -3,9 +3,10 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from roadlens.ingest.folders import scan_text
+from roadlens.functions.file_names import decoded_path
 from roadlens.schemas import Table
 from roadlens.sources.inputs import input_path, read_raw_sensors
 from roadlens.sources.paths import StoragePath
@@ -35,9 +36,17 @@ def stream_raw_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_sensors(spark, data_dir, stream_input)
 
 
-def stream_csv_text(spark: SparkSession, csv_dir: str) -> DataFrame:
-    """The lines of CSV files as they arrive. A file is never split between two batches."""
-    return scan_text(_file_stream(spark), csv_dir)
+def stream_csv_files(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """`file_path` and `size_bytes` of the CSV files under a folder, as they arrive.
+
+    As in any Spark stream, a name that starts with "_" or "." marks a file that is still on its way.
+    """
+    options = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
+    columns = "path string, modificationTime timestamp, length long, content binary"
+    arrived = _file_stream(spark).load(csv_dir, "binaryFile", columns, **options)
+    root = rf"\A[^:/]+:(//[^/]*)?(/[^/]+){{{StoragePath(spark, csv_dir).depth}}}/"
+    within = decoded_path(F.regexp_replace("_metadata.file_path", root, ""))
+    return arrived.select(within.alias("file_path"), F.col("length").alias("size_bytes"))
 
 
 def into_store(

@@ -1,68 +1,88 @@
 """Tables that follow a stream exactly, however late its rows are.
 
 A watermark would drop late rows, and without one Spark's state store would keep every key for
-ever. So the state lives in a table instead: each batch is reduced and added to a log that is split
-into slices of time, and only the slices that the batch touched are derived again.
+ever. So the state lives in a table instead, one row per key, in cells: slices of time, each cut
+into buckets of detectors. A batch reads and writes only the cells that it has rows for.
 """
 
 from collections.abc import Callable, Mapping
-from enum import Enum
+from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.temporal import period_of_date
 from roadlens.schemas import Table
+from roadlens.sources.scratch import pin
 from roadlens.sources.store import TableStore
 
-SLICE = "slice"
+SLICE, BUCKET = CELL = ("slice", "bucket")
+CELL_COLUMNS = dict.fromkeys(CELL, "bigint")
 
+Step = Callable[[DataFrame], DataFrame]
 
-class Grain(Enum):
-    """How long a slice is. A store must keep the grain that it was started with.
+
+@dataclass(frozen=True)
+class Layout:
+    """How rows fall into cells. A store must keep the layout that it was started with.
 
     Days suit a live feed, whose batches touch only the last of them. Months suit deliveries that
-    come a month at a time, and make a thirtieth of the files.
+    come a month at a time, and make a thirtieth of the files. Choose `buckets` so that a cell is
+    as much as one late row may cost to write again.
     """
 
-    DAY = "day"
-    MONTH = "month"
+    grain: Literal["day", "month"] = "day"
+    buckets: int = 4
 
-    def slice_of(self, date: Column | str) -> Column:
-        """`yyyymmdd` or `yyyymm`, and 0 for no date."""
+    def cell_of(self, date: Column | str, *key: str) -> list[Column]:
+        """The slice, `yyyymmdd` or `yyyymm` and 0 for no date, and the bucket of the key."""
         number = period_of_date(date)
-        if self is Grain.DAY:
+        if self.grain == "day":
             number = number * 100 + F.dayofmonth(date)
-        return F.coalesce(number, F.lit(0)).alias(SLICE)
+        bucket = F.pmod(F.xxhash64(*key), self.buckets)
+        return [F.coalesce(number, F.lit(0)).cast("long").alias(SLICE), bucket.alias(BUCKET)]
 
 
 class SlicedView:
-    """A `table` whose every slice is `derive` of the same slice of a `log`.
+    """A `table` whose every cell is `derive` of the same cell of a compacted `state`.
 
-    Both are only ever overwritten, a batch or a slice at a time, and the table is made from the log
-    alone. So a batch can be absorbed again after a stop at any point.
+    `merge` reduces rows of the state's shape to one per key. The cells that a batch is about to
+    overwrite are saved first, so it can be absorbed again after a stop at any point.
     """
 
     def __init__(
         self,
         name: str,
-        logged: Mapping[str, str],
+        kept: Mapping[str, str],
+        merge: Step,
         derived: Mapping[str, str],
-        derive: Callable[[DataFrame], DataFrame],
+        derive: Step,
     ) -> None:
-        keys = {SLICE: "bigint", "batch_id": "bigint"}
-        self.log = Table(f"{name}_log", {**logged, **keys}, tuple(keys))
-        self.table = Table(name, {**derived, SLICE: "bigint"}, (SLICE,))
-        self._derive = derive
-
-    def absorb(self, store: TableStore, rows: DataFrame, batch_id: int) -> list[int]:
-        """Log one batch's rows, which carry their `SLICE`, and return the slices refreshed."""
-        store.replace_partitions(self.log, rows.withColumn("batch_id", F.lit(batch_id)))
-        written = store.path(self.log).glob(f"{SLICE}=*/batch_id={batch_id}")
-        touched = sorted(int(folder.parent.name.partition("=")[2]) for folder in written)
-        store.replace_partitions(self.table, self._derive(store.read_partitions(self.log, touched)))
+        self.state = Table(f"{name}_state", {**kept, **CELL_COLUMNS}, CELL)
+        self.table = Table(name, {**derived, **CELL_COLUMNS}, CELL)
+        self._saved = Table(f"{name}_saved", self.state.columns)
+        self._merge, self._derive = merge, derive
+
+    def absorb(self, store: TableStore, rows: DataFrame, batch_id: int) -> list[tuple[int, int]]:
+        """Take in one batch's rows, which carry their `CELL`, and return the cells refreshed."""
+        rows = pin(rows.select(*self.state.columns))
+        touched = sorted(map(tuple, rows.select(*CELL).distinct().collect()))
+        store.path(self.state).make_folder()
+
+        saved_for_batch = store.path(self._saved) / f"_batch-{batch_id}"
+        if not saved_for_batch.exists():
+            store.write(self._saved, store.read_partitions(self.state, touched))
+            saved_for_batch.touch()
+        replace_cells(store, self.state, self._merge(store.read(self._saved).union(rows)))
+        replace_cells(store, self.table, self._derive(store.read_partitions(self.state, touched)))
         return touched
 
     def read(self, store: TableStore) -> DataFrame:
         """The table as it stands, empty before the first batch."""
-        return store.read_or_empty(self.table).drop(SLICE)
+        return store.read_or_empty(self.table).drop(*CELL)
+
+
+def replace_cells(store: TableStore, table: Table, rows: DataFrame) -> None:
+    """Write a small cell as one file, and a large one by as many tasks as it takes."""
+    store.replace_partitions(table, rows.hint("rebalance", *CELL))

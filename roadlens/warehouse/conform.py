@@ -53,6 +53,11 @@ def clean_sensor_rows(raw_sensors: DataFrame) -> DataFrame:
     return timed.withColumn("reading_time", moment)
 
 
+def clean_file_names(rows: DataFrame) -> DataFrame:
+    """Null an `archivo` that is a null token. `clean_cells` leaves it, to tell files apart."""
+    return rows.withColumn("archivo", without_null_tokens(F.col("archivo")))
+
+
 def with_period(rows: DataFrame) -> DataFrame:
     """Add the `periodo` that the name in `archivo` stands for."""
     return with_costly_columns(rows, {"periodo": period_of_file(F.col("archivo"))})
@@ -65,7 +70,8 @@ def conform_sensors(raw_sensors: DataFrame) -> DataFrame:
 
 def conform_injuries(raw_injuries: DataFrame) -> DataFrame:
     """Every injured-person row, cleaned, with its position in degrees as well as in metres."""
-    return with_degrees(clean_cells(raw_injuries)).select(*STG_LESIONADOS.columns)
+    cleaned = clean_file_names(clean_cells(raw_injuries))
+    return with_degrees(cleaned).select(*STG_LESIONADOS.columns)
 
 
 def detector_variants(raw_sensors: DataFrame, *by: str) -> DataFrame:

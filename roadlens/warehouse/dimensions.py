@@ -22,14 +22,15 @@ _FIRST_CORNER = r"(?s)\A(.*?) esq. "
 _NO_NAME = r"\A(-?\d+\.?\d*)?\z"
 
 
-def date_dimension(deliveries: DataFrame) -> DataFrame:
+def one_row_per_date(deliveries: DataFrame) -> DataFrame:
     """Every `fecha` that any file has a row for. Days that nobody reported are not added."""
     parts = {"anio": F.year("fecha"), "mes": F.month("fecha"), "dia": F.dayofmonth("fecha")}
-    return (
-        number_rows(deliveries.select("fecha").dropna().distinct(), ["fecha"])
-        .withColumns({name: part.cast("long") for name, part in parts.items()})
-        .select(*DIM_FECHA.columns)
-    )
+    dates = deliveries.select("fecha").dropna().distinct()
+    return dates.withColumns({name: part.cast("long") for name, part in parts.items()})
+
+
+def date_dimension(deliveries: DataFrame) -> DataFrame:
+    return number_rows(one_row_per_date(deliveries), ["fecha"]).select(*DIM_FECHA.columns)
 
 
 def one_row_per_detector(variants: DataFrame) -> DataFrame:

@@ -8,19 +8,21 @@ from roadlens.functions.temporal import clock_text
 from roadlens.functions.text import stripped
 from roadlens.operators.lookup import lookup
 from roadlens.schemas import FACT_MEDICION, FACT_SINIESTROS
-from roadlens.warehouse.readings import paired_readings
+from roadlens.warehouse.readings import as_readings, lane_minutes
+from roadlens.warehouse.staging import current_paired_rows
 
 _PERSON_TEXT = ("tipo_resultado", "tipo_siniestro", "usa_cinturon", "usa_casco", "sexo")
 # Persons have no id. Rows of one file that agree in all of this, untrimmed, are the same person.
 PERSON_KEY = ("archivo", "fecha", "hora", *_PERSON_TEXT, "edad", "x", "y")
 
 
-def reading_fact(
-    raw_sensors: DataFrame, deliveries: DataFrame, dates: DataFrame, detectors: DataFrame
-) -> DataFrame:
-    """A row per lane and minute with a speed. A null date or code gives a null id."""
-    readings = paired_readings(raw_sensors, deliveries)
-    keyed = lookup(readings, detector_keys(detectors), ["cod_detector"], skewed_like=raw_sensors)
+def reading_fact(staged: DataFrame, dates: DataFrame, detectors: DataFrame) -> DataFrame:
+    """A row per lane and minute with a speed, from all or some periods of `STG_FILAS`.
+
+    A date or code that is null, or that its dimension lacks, gives a null id.
+    """
+    readings = as_readings(lane_minutes(current_paired_rows(staged)))
+    keyed = lookup(readings, detector_keys(detectors), ["cod_detector"], skewed_like=staged)
     timed = keyed.withColumn("hora", clock_text(F.col("hora"), F.col("minuto")))
     return timed.join(_date_keys(dates), "fecha", "left").select(*FACT_MEDICION.columns)
 

@@ -1,4 +1,8 @@
-"""Warehouse jobs. Each reads the raw tables in `data_dir` and stores its own in `output_dir`."""
+"""Warehouse jobs. Each reads the raw tables in `data_dir` and stores its own in `output_dir`.
+
+A job for a table that follows from other tables takes those from `output_dir` if they are there.
+The whole warehouse, and the three dimensions that come straight from the feeds, are made afresh.
+"""
 
 from datetime import date
 
@@ -6,13 +10,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens import schemas
-from roadlens.plans.build import build_from_tables, build_table
+from roadlens.functions.temporal import parse_date
+from roadlens.plans import monthly, updates
+from roadlens.plans.build import build, build_from_tables, build_missing, build_table
 from roadlens.plans.feeds import Feeds
 from roadlens.quality.profiles import table_sizes
 from roadlens.sources.inputs import read_input
 from roadlens.sources.scratch import pin
 from roadlens.sources.store import TableStore
-from roadlens.warehouse import conform, deliveries, dimensions, history, merges, monthly
+from roadlens.warehouse import conform, deliveries, dimensions, history, merges
+
+# Where the jobs that take the feeds in two deliveries divide them.
+FIRST_LOAD_UNTIL = 202206
+FIRST_LOAD_BEFORE = date(2022, 7, 1)
+
+_FIRST_PRIORITIES = schemas.Table(
+    "prioridad_inicial", {"cod_detector": "bigint", "first_priority": "string"}
+)
 
 
 def conform_sensor_feeds(
@@ -21,7 +35,7 @@ def conform_sensor_feeds(
     """Store both sensor feeds as one cleaned table with parsed dates, times and periods."""
     feeds, store = Feeds(spark, data_dir), TableStore(spark, output_dir)
     rows = deliveries.rows_in_periods(feeds.raw_sensors, feeds.files)
-    store.write(schemas.STG_SENSORES, conform.clean_sensor_rows(rows))
+    store.write(schemas.STG_SENSORES, conform.clean_file_names(conform.clean_sensor_rows(rows)))
     return store.read(schemas.STG_SENSORES)
 
 
@@ -29,7 +43,7 @@ def conform_injuries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the injury feed cleaned, with crash positions converted to degrees."""
-    return build_table(spark, data_dir, output_dir, schemas.STG_LESIONADOS)
+    return _afresh(spark, data_dir, output_dir, schemas.STG_LESIONADOS)
 
 
 def feed_period_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,14 +59,14 @@ def build_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def build_dim_date(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store `dim_fecha`: every date that any feed reports."""
-    return build_table(spark, data_dir, output_dir, schemas.DIM_FECHA)
+    return _afresh(spark, data_dir, output_dir, schemas.DIM_FECHA)
 
 
 def build_dim_location(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store `dim_ubicacion`: every sensor and crash position with all its descriptions."""
-    return build_table(spark, data_dir, output_dir, schemas.DIM_UBICACION)
+    return _afresh(spark, data_dir, output_dir, schemas.DIM_UBICACION)
 
 
 def build_dim_street(
@@ -66,7 +80,7 @@ def build_dim_detector(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store `dim_detector`: one row for each detector code in either sensor feed."""
-    return build_table(spark, data_dir, output_dir, schemas.DIM_DETECTOR)
+    return _afresh(spark, data_dir, output_dir, schemas.DIM_DETECTOR)
 
 
 def build_fact_readings(
@@ -95,60 +109,116 @@ def resume_monthly_load(
 
     The first stops halfway, the second loads what is missing, and the third finds nothing to do.
     """
-    feeds, store = Feeds(spark, data_dir), TableStore(spark, output_dir)
-    half = len(deliveries.paired_periods(feeds.files)) // 2
+    store = TableStore(spark, output_dir)
+    build_missing(store, monthly.NEEDS, _raw(Feeds(spark, data_dir)))
+    half = len(monthly.staged_periods(store)) // 2
     for run_no, stop_after in ((1, half), (2, None), (3, None)):
-        monthly.load_missing_periods(store, feeds.raw_sensors, feeds.files, run_no, stop_after)
+        monthly.load_missing_periods(store, run_no, stop_after)
     return monthly.load_summary(store)
 
 
 def reload_reissued_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: int = 2
 ) -> DataFrame:
     """Replace the months of count files published again, and show each detector's change."""
-    feeds, store = Feeds(spark, data_dir), TableStore(spark, output_dir)
+    store = TableStore(spark, output_dir)
     reissues = read_input(spark, data_dir, schemas.COUNT_REISSUES)
-    store.create_if_missing(schemas.LECTURAS, feeds.readings)
-    before = pin(monthly.volume_by_detector(store.read(schemas.LECTURAS)))
-    reloaded = monthly.merge_reissued_counts(store, feeds.raw_sensors, feeds.files, reissues)
-    after = monthly.volume_by_detector(store.read(schemas.LECTURAS))
-    return monthly.reload_summary(before, after, reloaded)
+    build_missing(store, [*monthly.NEEDS, schemas.FACT_MEDICION], _raw(Feeds(spark, data_dir)))
+    before = pin(monthly.volume_by_detector(store))
+    reloaded = updates.apply_delivery(store, delivery, reissues=reissues)
+    return monthly.reload_summary(before, monthly.volume_by_detector(store), reloaded)
+
+
+def rebuild_fact_readings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write `fact_medicion` alone, with the ids that the stored dimensions have, or else null.
+
+    An empty store first gets `dim_fecha`, and the `dim_detector` of the first load.
+    """
+    feeds, store = Feeds(spark, data_dir), TableStore(spark, output_dir)
+    early, _ = _split_sensors(feeds, FIRST_LOAD_UNTIL)
+    build_missing(store, [schemas.DIM_DETECTOR], {schemas.RAW_SENSORS: early})
+    build_missing(store, monthly.NEEDS, _raw(feeds))
+    build(store, [schemas.FACT_MEDICION])
+    return store.read(schemas.FACT_MEDICION)
 
 
 def upsert_dim_detector(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    first_load_until: int = 202206,
+    first_load_until: int = FIRST_LOAD_UNTIL,
 ) -> DataFrame:
-    """Store `dim_detector` from the files up to a period, then merge in all the others."""
+    """Merge the files after a period into `dim_detector`, made from the others if not stored."""
     store = TableStore(spark, output_dir)
-    variants = conform.detector_variants(Feeds(spark, data_dir).raw_sensors, "archivo")
-    early, late = _split(pin(conform.with_period(variants)), F.col("periodo") <= first_load_until)
-    first = dimensions.detector_dimension(early)
-    store.write(schemas.DIM_DETECTOR, first)
-    merges.merge_detectors(store, late)
-    return merges.with_action(first, store.read(schemas.DIM_DETECTOR))
+    early, late = _split_sensors(Feeds(spark, data_dir), first_load_until)
+    build_missing(store, [schemas.DIM_DETECTOR], {schemas.RAW_SENSORS: early})
+    before = pin(store.read(schemas.DIM_DETECTOR))
+    updates.merge_detectors(store, conform.detector_variants(late))
+    return merges.with_action(before, store.read(schemas.DIM_DETECTOR))
 
 
 def upsert_dim_location(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    first_load_before: date = date(2022, 7, 1),
+    first_load_before: date = FIRST_LOAD_BEFORE,
 ) -> DataFrame:
-    """Store `dim_ubicacion` from the rows before a date, then merge in all the others."""
+    """Merge the rows from a date on into `dim_ubicacion`, made from the others if not stored."""
     feeds, store = Feeds(spark, data_dir), TableStore(spark, output_dir)
     variants = pin(conform.detector_variants(feeds.raw_sensors, "fecha"))
     injuries = conform.conform_injuries(feeds.raw_injuries)
     crashes = pin(injuries.select("fecha", "calle", "latitud", "longitud"))
     is_early = F.col("fecha") < first_load_before
     early, late = map(dimensions.places, _split(variants, is_early), _split(crashes, is_early))
-    store.write(schemas.STG_LUGARES, early)
-    first = dimensions.location_dimension(store.read(schemas.STG_LUGARES))
-    store.write(schemas.DIM_UBICACION, first)
-    merges.merge_locations(store, late)
-    return merges.with_action(first, store.read(schemas.DIM_UBICACION))
+    store.create_if_missing(schemas.STG_LUGARES, early)
+    build_missing(store, [schemas.DIM_UBICACION], {})
+    before = pin(store.read(schemas.DIM_UBICACION))
+    updates.merge_locations(store, late)
+    return merges.with_action(before, store.read(schemas.DIM_UBICACION))
+
+
+def apply_later_deliveries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Carry a second delivery and then reissued counts through a warehouse built from a first.
+
+    Returns the camera recommendations, each with the priority it had after the first delivery.
+    """
+    feeds, store = Feeds(spark, data_dir), TableStore(spark, output_dir)
+    reissues = read_input(spark, data_dir, schemas.COUNT_REISSUES)
+    sensors, later_sensors = _split_sensors(feeds, FIRST_LOAD_UNTIL)
+    is_early = parse_date(F.col("fecha")) < FIRST_LOAD_BEFORE
+    injuries, later_injuries = _split(feeds.raw_injuries, is_early)
+
+    first = {schemas.RAW_SENSORS: sensors, schemas.CRASH_INJURIES: injuries}
+    build_missing(store, schemas.MODEL, first)
+    priorities = store.read(schemas.RECOMENDACION_RADARES)
+    store.create_if_missing(
+        _FIRST_PRIORITIES, priorities.withColumnRenamed("prioridad_radar", "first_priority")
+    )
+    updates.apply_delivery(store, 1, sensors=later_sensors, injuries=later_injuries)
+    updates.apply_delivery(store, 2, reissues=reissues)
+    final = store.read(schemas.RECOMENDACION_RADARES)
+    compared = final.join(store.read(_FIRST_PRIORITIES), "cod_detector", "left")
+    return compared.select(*final.columns, "first_priority")
+
+
+def _afresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None, table: schemas.Table
+) -> DataFrame:
+    return build_from_tables(spark, data_dir, output_dir, [table]).read(table)
+
+
+def _raw(feeds: Feeds) -> dict[schemas.Table, DataFrame]:
+    return {schemas.RAW_SENSORS: feeds.raw_sensors, schemas.CRASH_INJURIES: feeds.raw_injuries}
+
+
+def _split_sensors(feeds: Feeds, last_early_period: int) -> tuple[DataFrame, DataFrame]:
+    rows = deliveries.rows_in_periods(feeds.raw_sensors, feeds.files)
+    early, late = _split(rows, F.col("periodo") <= last_early_period)
+    return early.drop("periodo"), late.drop("periodo")
 
 
 def _split(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:

@@ -1,4 +1,4 @@
-"""Merging later deliveries into stored dimensions without changing the ids that facts use.
+"""Bringing a dimension up to date without changing the ids that facts use.
 
 Nothing is ever deleted, and merging the same batch again changes nothing.
 """
@@ -9,32 +9,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.operators.ranking import number_rows
-from roadlens.schemas import DIM_DETECTOR, DIM_UBICACION, STG_LUGARES
-from roadlens.sources.scratch import pin, scratch_scope
-from roadlens.sources.store import TableStore
-from roadlens.warehouse.dimensions import LOCATION_ORDER, one_row_per_detector, one_row_per_point
+from roadlens.sources.scratch import pin
+from roadlens.warehouse import dimensions
 
 
-def merge_detectors(store: TableStore, variants: DataFrame) -> None:
-    """Give known codes the attributes of the batch, nulls included, and append new codes."""
-    batch = one_row_per_detector(variants)
-    with scratch_scope():
-        store.revise(DIM_DETECTOR, lambda known: upsert(known, batch, ["codigo"], ["codigo"]))
+def extend_dates(known: DataFrame, deliveries: DataFrame) -> DataFrame:
+    return upsert(known, dimensions.one_row_per_date(deliveries), ["fecha"], ["fecha"])
 
 
-def merge_locations(store: TableStore, new_places: DataFrame) -> None:
-    """Extend the descriptions of known points and append new points.
+def extend_detectors(known: DataFrame, variants: DataFrame) -> DataFrame:
+    return upsert(known, dimensions.one_row_per_detector(variants), ["codigo"], ["codigo"])
 
-    A joined description cannot be taken apart again, since its parts may hold the separator. So
-    the parts are kept in `stg_lugares`, and the text is always made afresh from there.
-    """
-    with scratch_scope():
-        store.revise(STG_LUGARES, lambda known: known.unionByName(new_places).distinct())
-        points = one_row_per_point(store.read(STG_LUGARES))
-        store.revise(
-            DIM_UBICACION,
-            lambda known: upsert(known, points, ["latitud", "longitud"], LOCATION_ORDER),
-        )
+
+def extend_locations(known: DataFrame, places: DataFrame) -> DataFrame:
+    """`places` must be all so far: a joined description cannot be taken apart again."""
+    points = dimensions.one_row_per_point(places)
+    return upsert(known, points, ["latitud", "longitud"], dimensions.LOCATION_ORDER)
 
 
 def upsert(

@@ -24,10 +24,13 @@ MEASURES = ("velocidad", "volume", "volumen_hora")
 
 def lane_minutes(sensors: DataFrame) -> DataFrame:
     """One row per reading key, with how many rows each feed sent and the values that are kept."""
+    return merge_lane_minutes(with_row_counts(sensors))
+
+
+def with_row_counts(sensors: DataFrame) -> DataFrame:
+    """Each row as a lane minute of its own."""
     sent = {"speed_rows": F.col("feed") == SPEED, "count_rows": F.col("feed") == COUNTS}
-    return merge_lane_minutes(
-        sensors.withColumns({name: flag.cast("long") for name, flag in sent.items()})
-    )
+    return sensors.withColumns({name: flag.cast("long") for name, flag in sent.items()})
 
 
 def merge_lane_minutes(minutes: DataFrame, *carried: str) -> DataFrame:
@@ -55,7 +58,7 @@ def has_whole_key() -> Column:
 
 
 def as_readings(minutes: DataFrame) -> DataFrame:
-    """The lane minutes that have a speed row, as `LECTURAS`. An impossible time becomes null."""
+    """The lane minutes that have a speed row, with `READING_COLUMNS`. An impossible time is null."""
     matchable, valid_time = has_whole_key(), is_time_of_day(F.col("hora"), F.col("minuto"))
     counted = {name: F.when(matchable, F.col(name)) for name in ("volume", "volumen_hora")}
     timed = {name: F.when(valid_time, F.col(name)) for name in ("hora", "minuto")}

@@ -24,6 +24,12 @@ def write_input(folder: Path, table: Table, rows: Iterable[Mapping]) -> None:
     pq.write_table(content, folder / f"{table.name}.parquet")
 
 
+def write_files(folder: Path, contents: Mapping[str, str]) -> None:
+    for name, text in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+
+
 def as_tuples(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in a fixed order that small floating-point differences do not disturb."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

@@ -1,4 +1,8 @@
+import csv
+import io
+from collections import Counter
 from pathlib import Path
+from random import Random
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -6,13 +10,14 @@ import pytest
 
 from roadlens import schemas
 from roadlens.errors import MissingInputError
-from roadlens.ingest.folders import CsvDelivery
-from roadlens.ingest.jobs import csv_folders_to_analytics
+from roadlens.functions.text import NULL_TOKENS
+from roadlens.ingest.folders import FEED_FOLDERS, QUARANTINE, CsvDelivery
+from roadlens.ingest.jobs import csv_folders_to_analytics, ingest_mirror_feeds
 from roadlens.plans.build import build_from_csv
 from roadlens.sources.inputs import read_input
-from roadlens.sources.line_archive import restore_files
+from roadlens.sources.archives import restore_files
 from roadlens.sources.store import TableStore
-from tests.support import Specs, as_tuples, assert_same_rows, write_input
+from tests.support import Specs, as_tuples, assert_same_rows, write_files, write_input
 
 
 def test_a_file_split_over_many_tasks_has_one_header(spark, tmp_path):
@@ -27,6 +32,59 @@ def test_a_file_split_over_many_tasks_has_one_header(spark, tmp_path):
     assert as_tuples(speeds) == [(n, n + 0.5) for n in range(3000)]
 
 
+def test_quoted_line_breaks_survive_any_cut_between_tasks(spark, tmp_path):
+    random, text = Random(1), io.StringIO()
+    rows = [(n, "".join(random.choices('añ,"\n\r', k=random.randint(1, 90)))) for n in range(400)]
+    csv.writer(text).writerows([("edad", "calle"), *rows])
+    # Made-up files: one is cut off in a cell, and one has a quote where none belongs.
+    files = {"cut.csv": text.getvalue() + '400,"no\nend', "stray.csv": 'calle,edad\n5",1\n6",2\nx,401'}
+    write_files(tmp_path / "lesionados_en_siniestros", files)
+    small_blocks = spark.newSession()
+    small_blocks.conf.set("spark.sql.files.maxPartitionBytes", "61")
+    delivery = CsvDelivery.from_folder(small_blocks, str(tmp_path))
+    assert as_tuples(delivery.injury_rows().select("edad", "calle")) == [*rows, (401, "x")]
+    faults = as_tuples(delivery.records().select("fault", "record").dropna())
+    assert faults == [("stray_quote", '5",1\n6",2'), ("unclosed", '400,"no\nend')]
+
+
+def test_hidden_empty_and_marked_files_are_all_accounted_for(spark, tmp_path):
+    expected = {
+        ".enero.csv": ("velocidad\n1\n\n2", "read", 2),
+        "_febrero.csv": ("velocidad\r\n1\r\n", "read", 1),
+        "empty.csv": ("", "bad_header", 0),
+        "empty.txt": ("", "not_csv", 0),
+        "mark only.csv": ("\ufeff\n1\n", "read", 1),
+        "mark+%41.csv": ("\ufeffPK_id,velocidad\n1,2\n", "read", 1),
+        "zipped.csv": ("PK\x03\x04\n1\n", "zip", 0),
+    }
+    write_files(tmp_path / "_in", {name: content for name, (content, *_) in expected.items()})
+    found = as_tuples(CsvDelivery.from_folder(spark, str(tmp_path)).inventory())
+    assert found == [(f"_in/{name}", *verdict) for name, (_, *verdict) in expected.items()]
+
+
+def test_mirror_feeds_have_the_records_that_the_csv_module_finds(spark, sample_dir, tmp_path):
+    places, unclosed = Counter(), 0
+    for file in pq.read_table(f"{sample_dir}/catalog_folders.parquet").to_pylist():
+        folder, _, name = file["file_path"].removeprefix("data/").rpartition("/")
+        text = file["content"]
+        if folder in FEED_FOLDERS.values() and name.endswith(".csv") and text[:2] not in ("PK", ""):
+            header, *records = csv.reader(io.StringIO(text.lstrip("\ufeff"), newline=""))
+            header = [cell.strip().lower().replace(" ", "_") for cell in header]
+            if not header or len(set(header)) < len(header):
+                continue
+            if text.count('"') % 2 and records:
+                records, unclosed = records[:-1], unclosed + 1
+            for row in (dict(zip(header, cells, strict=False)) for cells in records if cells):
+                place = row.get("calle", row.get("dsc_avenida"))
+                places[file["config_id"], name, None if place in NULL_TOKENS else place] += 1
+
+    found = ingest_mirror_feeds(spark, sample_dir, str(tmp_path))
+    described = found.selectExpr("config_id", "archivo", "coalesce(calle, dsc_avenida)")
+    assert Counter(as_tuples(described)) == places
+    assert any("\n" in (place or "") for *_, place in places)
+    assert TableStore(spark, tmp_path).read(QUARANTINE).count() == unclosed
+
+
 def test_restored_files_hold_their_lines_in_order_and_stay_in_their_folder(spark):
     lines = [("a/b.csv", 9, "last"), ("a/b.csv", -2, "first"), ("a/b.csv", 0, ""), ("../c", 1, "x")]
     root = Path(urlparse(restore_files(spark.createDataFrame(lines, schemas.FEED_LINES.ddl))).path)

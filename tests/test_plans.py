@@ -3,8 +3,12 @@
 import re
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from roadlens import schemas
 from roadlens.plans.feeds import Feeds
+from roadlens.reports.model import cross_filter
+from roadlens.sources.store import TableStore
 from roadlens.warehouse import conform, deliveries
 
 
@@ -41,3 +45,13 @@ def test_the_delivery_summary_reads_two_columns(spark, tiny_dir):
     text = plan(deliveries.daily_deliveries(feeds.raw_sensors, feeds.raw_injuries))
     scans = [sorted(read.split(",")) for read in re.findall(r"ReadSchema: struct<(.*)>", text)]
     assert scans == [["archivo:string", "fecha:string"]] * 3
+
+
+def test_counting_a_cross_filtered_fact_reads_only_its_key_column(cluster):
+    store, tables = TableStore(cluster), (schemas.DIM_DETECTOR, schemas.FACT_MEDICION)
+    for table in tables:
+        store.write(table, cluster.range(9).select(*(F.col("id").alias(n) for n in table.columns)))
+    shown = cross_filter(store.read_all(tables), {schemas.DIM_DETECTOR: F.col("codigo") > 3})
+    text = plan(shown[schemas.FACT_MEDICION].groupBy().count())
+    assert "_salt" in text and "ReadSchema: struct<detector_id:bigint>" in text
+    assert "velocidad" not in text

@@ -59,6 +59,19 @@ def test_a_revision_stopped_at_either_write_loses_nothing(spark, store, monkeypa
     assert as_tuples(store.read(NUMBERS)) == [(0,), (1,), (7,)]
 
 
+def test_a_served_table_stays_readable_while_and_after_a_write_fails(spark, store):
+    store.write(NUMBERS, spark.range(1))
+    store.serve_copy(NUMBERS)
+    under_way = store.read(NUMBERS)
+    with pytest.raises(PySparkException):
+        store.write(NUMBERS, failing(spark.range(3)))
+    store.create_if_missing(NUMBERS)
+    store.serve_copy(NUMBERS)
+    assert as_tuples(store.read(NUMBERS)) == [(0,)]
+    assert store.write(NUMBERS, spark.range(5, 7)) == 2
+    assert as_tuples(under_way) == [(0,)] and as_tuples(store.read(NUMBERS)) == [(5,), (6,)]
+
+
 def test_partitions_are_replaced_cleared_and_read_one_by_one(spark, store):
     store.write(SPLIT, spark.range(6).withColumn("part", F.col("id") % 3))
     store.replace_partitions(SPLIT, spark.range(9, 10).withColumn("part", F.lit(1)))

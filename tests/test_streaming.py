@@ -4,7 +4,6 @@ import os
 import shutil
 from functools import partial
 from pathlib import Path
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -13,10 +12,11 @@ from pyspark.errors import StreamingQueryException
 
 from roadlens import schemas
 from roadlens.sources.inputs import read_input
-from roadlens.sources.line_archive import restore_files
+from roadlens.sources.archives import restore_files
 from roadlens.sources.store import TableStore
 from roadlens.streaming import jobs, outages, sensors
 from roadlens.streaming.sources import catch_up, stream_input
+from roadlens.streaming.views import Layout
 from tests.support import Specs, as_tuples, assert_same_rows, data_files, write_input
 
 FEEDS = (schemas.SPEED_READINGS, schemas.VEHICLE_COUNTS, schemas.CRASH_INJURIES)
@@ -66,12 +66,12 @@ def test_batches_and_restarts_do_not_show(spark, awkward_dir, tmp_path, monkeypa
 
 
 def test_csv_files_are_taken_once_however_old_they_look(spark, awkward_dir, tmp_path, monkeypatch):
-    restored = restore_files(read_input(spark, awkward_dir, schemas.FEED_LINES))
-    archive, inbox = Path(urlparse(restored).path), tmp_path / "inbox"
+    archive, inbox = tmp_path / "archive", tmp_path / "inbox"
+    restore_files(read_input(spark, awkward_dir, schemas.FEED_LINES), inbox=str(archive))
     store = TableStore(spark, tmp_path / "store")
 
     def run():
-        catch_up(sensors.follow_csv_arrivals(str(inbox), store))
+        catch_up(sensors.follow_csv_arrivals(str(inbox), store, quoting=False))
 
     shutil.copytree(archive / "conteo_vehicular", inbox / "conteo_vehicular")
     run()
@@ -99,8 +99,48 @@ def test_a_late_row_closes_an_outage_of_the_next_day_and_leaves_older_days_alone
 
     assert hear("nothing usable", (1, "99:99")) == []
     first = hear("first", (1, "1:00"), (1, "9:00"), (2, "21:30"), (3, "1:30"))
-    assert first == [(20220101, 480), (20220102, 2190), (20220103, 240)]
+    assert first == [(outages.ACROSS_SLICES, 240), (outages.ACROSS_SLICES, 2190), (20220101, 480)]
     oldest_day = tmp_path / "store" / "detector_outages" / "slice=20220101"
     untouched = data_files(oldest_day)
-    assert hear("late", (2, "23:30")) == first[:2]
+    assert hear("late", (2, "23:30")) == first[1:]
     assert data_files(oldest_day) == untouched
+
+
+def test_the_csv_job_takes_several_batches_and_resumes(spark, sample_dir, tmp_path, monkeypatch):
+    run = partial(jobs.stream_csv_arrivals, spark, sample_dir, str(tmp_path))
+    crash_after_first_write(monkeypatch, run)
+    assert_same_rows(run(), Specs(sample_dir)["stream_csv_arrivals"])
+    assert len(list(tmp_path.glob("sensor_arrivals/batch_id=*"))) == 3
+
+
+def test_a_late_row_rewrites_one_cell_even_after_a_stop_that_emptied_it(spark, tmp_path, monkeypatch):
+    inbox, store = tmp_path / "inbox", TableStore(spark, tmp_path / "store")
+    (inbox / "speed_readings.parquet").mkdir(parents=True)
+
+    def deliver(name, rows):
+        write_input(tmp_path, schemas.SPEED_READINGS, rows)
+        shutil.copy(tmp_path / "speed_readings.parquet", inbox / "speed_readings.parquet" / name)
+
+    def run():
+        speeds = stream_input(spark, str(inbox), schemas.SPEED_READINGS)
+        catch_up(sensors.follow_hourly_speed(speeds, store, Layout("month", buckets=8)))
+
+    def empty_then_crash(store, table, rows):
+        store.clear_partition(table, tuple(rows.select(*table.partition_by).first()))
+        raise OSError("made-up power cut")
+
+    lane = {"id_carril": 1, "fecha": "2022-1-1", "hora": "8", "velocidad": 50.0}
+    deliver("first.parquet", [lane | {"cod_detector": code} for code in range(100)])
+    run()
+    before = data_files(tmp_path / "store" / "hourly_speed")
+    deliver("late.parquet", [lane | {"cod_detector": 7, "velocidad": 20.0}])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(TableStore, "replace_partitions", empty_then_crash)
+        run()
+    run()
+
+    after = data_files(tmp_path / "store" / "hourly_speed")
+    assert len(before) == len(after) == 8 and len(before.items() & after.items()) == 7
+    speeds = sensors.HOURLY_SPEED.read(store).select("cod_detector", "max_speed")
+    assert as_tuples(speeds) == [(code, 20 if code == 7 else 50) for code in range(100)]
+    assert store.read(sensors.HOURLY_SPEED.state).count() == 100

@@ -1,6 +1,4 @@
-"""Building, failing, restarting and merging. The contents of the tables are in test_specs."""
-
-from functools import partial
+"""Building, failing and restarting. The contents of the tables are in test_specs."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,11 +6,9 @@ from pyspark.sql import functions as F
 from roadlens import schemas
 from roadlens.errors import BuildError, MissingInputError
 from roadlens.plans.build import RECIPES, Recipe, build, build_from_tables
-from roadlens.plans.feeds import Feeds
-from roadlens.sources.inputs import read_input
 from roadlens.sources.store import TableStore
-from roadlens.warehouse import dimensions, jobs, merges, monthly
-from tests.support import Specs, as_tuples, assert_same_rows, data_files, write_input
+from roadlens.warehouse import dimensions, jobs
+from tests.support import Specs, as_tuples, assert_same_rows, write_input
 
 
 @pytest.fixture
@@ -91,57 +87,3 @@ def test_tables_that_hold_the_ids_of_a_rebuilt_dimension_count_as_missing(spark,
     assert store.has(schemas.DIM_CALLE)
     build(store, [schemas.DIM_UBICACION])
     assert not store.has(schemas.DIM_CALLE)
-
-
-def test_a_resumed_load_redoes_only_unfinished_months(spark, awkward_dir, store, tmp_path):
-    feeds = Feeds(spark, awkward_dir)
-    load = partial(monthly.load_missing_periods, store, feeds.raw_sensors, feeds.files)
-    assert load(run_no=1, stop_after=1) == [3]
-    complete = data_files(tmp_path / "lecturas")
-    store.replace_partitions(schemas.LECTURAS, feeds.readings.where("periodo = 202201").limit(5))
-
-    assert load(run_no=2) == [202201, 202209]
-    assert load(run_no=3) == []
-    assert complete.items() <= data_files(tmp_path / "lecturas").items()
-    assert_same_rows(store.read(schemas.LECTURAS), feeds.readings.select(*schemas.LECTURAS.columns))
-
-
-def test_reissues_touch_only_their_months_and_merge_twice(spark, awkward_dir, store, tmp_path):
-    feeds = Feeds(spark, awkward_dir)
-    reissues = read_input(spark, awkward_dir, schemas.COUNT_REISSUES)
-    store.write(schemas.LECTURAS, feeds.readings)
-    january = data_files(tmp_path / "lecturas" / "periodo=202201")
-
-    states = []
-    for _ in range(2):
-        reloaded = monthly.merge_reissued_counts(store, feeds.raw_sensors, feeds.files, reissues)
-        assert reloaded == [3, 202205]
-        states.append(store.read(schemas.LECTURAS).toArrow())
-    assert_same_rows(*states)
-    assert data_files(tmp_path / "lecturas" / "periodo=202201") == january
-
-
-def test_merged_detectors_keep_their_ids(spark, store):
-    def merge(*detectors):
-        rows = [(code, avenue, None, None, None, None) for code, avenue in detectors]
-        merges.merge_detectors(store, spark.createDataFrame(rows, schemas.STG_DETECTORES.ddl))
-        return as_tuples(store.read(schemas.DIM_DETECTOR).select("id", "codigo", "avenida"))
-
-    store.create_if_missing(schemas.DIM_DETECTOR)
-    assert merge((50, "A"), (70, "B")) == [(1, 50, "A"), (2, 70, "B")]
-    batch = [(70, None), (60, "D"), (10, "C"), (None, "E")]
-    merged = [(1, 50, "A"), (2, 70, None), (3, 10, "C"), (4, 60, "D")]
-    assert merge(*batch) == merge(*batch) == merged
-
-
-def test_merged_locations_never_repeat_a_description(spark, store):
-    def merge(*described):
-        rows = [(text, latitude, None, dimensions.CRASH_PLACE) for text, latitude in described]
-        merges.merge_locations(store, spark.createDataFrame(rows, schemas.STG_LUGARES.ddl))
-        return as_tuples(store.read(schemas.DIM_UBICACION).select("id", "descripcion"))
-
-    store.create_if_missing(schemas.STG_LUGARES)
-    store.create_if_missing(schemas.DIM_UBICACION)
-    merge(("b / d", None))
-    batch = [("b / d", None), ("c", None), ("a", 1.0)]
-    assert merge(*batch) == merge(*batch) == [(1, "b / d / c"), (2, "a")]
