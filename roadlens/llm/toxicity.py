@@ -32,9 +32,9 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    orders: Sequence[int] = (3, 4, 5),
+    orders: Sequence[int] = (4, 5, 6),
     max_features: int = 20_000,
-    min_evidence: float = 20.0,
+    min_evidence: float = 15.0,
     learner: Ftrl = _LEARNER,
 ) -> TextClassifier:
     """Learn `labels` (`doc_id`, `label`) from the texts of at most `max_examples` documents.
