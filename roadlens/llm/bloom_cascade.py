@@ -3,12 +3,13 @@
 The first filter holds the listed keys, the second the other keys of the universe that the first
 lets through, the third the listed keys that the second lets through, and so on until a filter
 makes no mistake (Larisch et al., "CRLite", 2017). The answer is exact for every key of the
-universe, at about ten bits per listed key however long the keys are, and asking needs no join.
+universe, at a few bytes per listed key however long the keys are, and asking needs no join.
 """
 
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -33,7 +34,7 @@ class BloomFilter:
         size = count * bits_per_key // 64 + 1
         if size * 64 > MAX_FILTER_BITS:
             raise RoadlensError(f"{count} keys are too many for one cascade; split the list")
-        hashes = max(1, round(0.69 * bits_per_key))
+        hashes = max(1, round(math.log(2) * bits_per_key))
         bit = F.explode(F.array(*_bits(F.col("key"), seed, hashes, size))).alias("bit")
         word = F.bit_or(F.expr("shiftleft(1L, int(bit % 64))"))
         filled = keys.select(bit).groupBy(F.shiftright("bit", 6)).agg(word).toArrow()
@@ -55,16 +56,25 @@ class BloomCascade:
 
     @classmethod
     def build(cls, listed: DataFrame, universe: DataFrame, bits_per_key: int = 10) -> BloomCascade:
-        """Both frames have one column of keys, which may repeat. Nulls are ignored."""
+        """Both frames have one column of keys, which may repeat. Nulls are ignored.
+
+        The first filter gets more than `bits_per_key` if that is needed to let through no more
+        strangers than it holds keys. So the cascade grows with the list, hardly with the universe.
+        """
         listed = pin(listed.toDF("key").dropna().distinct())
-        inside, outside = listed, universe.toDF("key").dropna()
+        universe = universe.toDF("key").dropna()
         levels: list[BloomFilter] = []
-        while count := inside.count():
-            levels.append(BloomFilter.of(inside, count, len(levels), bits_per_key))
-            mistaken = outside.where(levels[-1].may_contain(F.col("key")))
-            if len(levels) == 1:
-                mistaken = mistaken.distinct().join(listed, "key", "left_anti")
-            inside, outside = pin(mistaken), inside
+
+        def add_level(inside: DataFrame, count: int, outside: DataFrame, bits: int) -> DataFrame:
+            levels.append(BloomFilter.of(inside, count, len(levels), bits))
+            return outside.where(levels[-1].may_contain(F.col("key")))
+
+        if count := listed.count():
+            needed = math.ceil(math.log2(universe.count() / count + 1) / math.log(2))
+            passing = add_level(listed, count, universe, max(bits_per_key, needed))
+            inside, outside = pin(passing.distinct().join(listed, "key", "left_anti")), listed
+            while count := inside.count():
+                inside, outside = pin(add_level(inside, count, outside, bits_per_key)), inside
         return cls(tuple(levels))
 
     def contains(self, key: Column) -> Column:
