@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import url_filter
+from roadlens.llm import imatch, url_filter
 from roadlens.llm.corpus import DOCUMENTS, LABELS, PAGES, in_fold
 from roadlens.llm.exact_dedup import DigestIndex
 from roadlens.llm.jaccard import JaccardJoin
@@ -61,6 +61,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.judge_urls(pages, rules, url_filter.suspect_hosts(pages))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document a fingerprint that small edits leave partly unchanged."""
+    docs = read_input(spark, data_dir, DOCUMENTS)
+    return imatch.fingerprints(docs, imatch.build_lexicon(docs))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut from each document the passages that stand earlier in the corpus, and say where."""
     return remove_repeats(read_input(spark, data_dir, DOCUMENTS))

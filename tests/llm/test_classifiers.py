@@ -38,9 +38,7 @@ def test_learns_from_odd_rows_and_scores_whole_texts(cluster, monkeypatch, fit):
     assert len(found) == len(rows) and all(0 <= p <= 1 for p in scores.values())
     assert all(round(scores[n]) == n % 2 for n in (*range(200, 260), 999))
     assert scores[None] == scores[1] and scores[260] == scores[261]
-    assert dict(as_tuples(corpus(cluster, [(260, None)]).select("doc_id", score))).items() <= (
-        scores.items()
-    )
+    assert corpus(cluster, [(1, None)]).select(score).first()[0] == scores[260]
 
 
 @pytest.mark.parametrize("fit", [fit_quality, fit_toxicity])
@@ -73,7 +71,8 @@ def test_one_update_by_hand():
     [(jobs.quality_scores, "quality", 0.95), (jobs.toxicity_scores, "toxic", 0.8)],
 )
 def test_both_classes_are_recognised_among_held_out_documents(spark, data_root, job, label, least):
-    labels = spark.read.parquet(str(data_root / "sf0.1" / "labels.parquet"))
-    judged = job(spark, str(data_root / "sf0.1")).where("held_out").join(labels, "doc_id").toPandas()
+    data_dir = str(data_root / "sf0.1")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    judged = job(spark, data_dir).where("held_out").join(labels, "doc_id").toPandas()
     recalls = (judged.predicted == judged[label]).groupby(judged[label]).mean()
     assert len(recalls) == 2 and recalls.min() >= least

@@ -30,7 +30,7 @@ def verdicts(index):
     return as_tuples(index.verdicts().select("doc_id", "keep_id", "group_size", "kept"))
 
 
-def test_state_outlives_a_crash_and_old_files_are_not_digested_again(cluster, tmp_path, monkeypatch):
+def test_state_outlives_a_crash_and_no_file_is_digested_twice(cluster, tmp_path, monkeypatch):
     inbox, state = tmp_path / "in box", tmp_path / "state"
     early = [*enumerate(ODD_TEXTS), (500, "Late"), *((n, "hot") for n in range(100, 200))]
     late = [*enumerate(ODD_TEXTS, start=50), (60, "ONE"), (61, "lATE"), (62, "one ")]
@@ -67,7 +67,8 @@ def test_a_hit_whose_text_is_gone_is_an_error(spark, tmp_path):
 
 
 def test_one_row_of_equal_texts_stays_with_all_its_columns(spark):
-    docs = corpus(spark, [(1, "a"), (2, "A"), (2, "A"), (None, "a"), (None, "b"), (3, ""), (4, None)])
+    rows = [(1, "a"), (2, "A"), (2, "A"), (None, "a"), (None, "b"), (3, ""), (4, None)]
+    docs = corpus(spark, rows)
     kept = drop_exact_copies(docs)
     assert kept.columns == docs.columns
     assert [row[:3] for row in as_tuples(kept)] == [

@@ -24,7 +24,8 @@ def test_fingerprints_ignore_order_and_terms_outside_the_band(cluster, monkeypat
     random = Random(4)
     texts = [f"the {prose(random, 150, 1500)}" for _ in range(100)]
     words = texts[0].split()[1:]
-    texts += [", ".join(reversed(words)).upper() + f" unique {words[0]}", edited(random, texts[0], 4)]
+    reordered = ", ".join(reversed(words)).upper() + f" unique {words[0]}"
+    texts += [reordered, edited(random, texts[0], 4)]
     rows = [*enumerate(texts + ODD_TEXTS), (0, texts[0]), (None, texts[1])]
     docs = corpus(cluster, rows)
     lexicon = imatch.build_lexicon(docs)

@@ -21,11 +21,12 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, sample_dir):
         spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("documents", "labels")
     )
     good = documents.join(labels, "doc_id").where("quality = 1 AND n_chars BETWEEN 2000 AND 2400")
-    a, b, c = (row.text for row in good.select("text").distinct().orderBy("text").collect()[::5][:3])
+    a, b, c = sorted({row.text for row in good.collect()})[::5][:3]
     # Made-up junk, copies and near copies of three good texts.
     planted = [a, a, b, edited(Random(9), b, 2), c, c.replace(" ", "$$$ ")]
     rows = [(n, text, "s") for n, text in enumerate(planted)] + [(2, b, "s"), (None, a, None)]
-    docs = corpus(spark, rows + [(100 + n, t, "s") for n, t in enumerate(ODD_TEXTS)], ", source string")
+    rows += [(n, text, "s") for n, text in enumerate(ODD_TEXTS, start=100)]
+    docs = corpus(spark, rows, ", source string")
 
     kept = {}
     for name, stage in corpus_pipeline.STAGES:

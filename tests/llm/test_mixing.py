@@ -51,7 +51,8 @@ def test_each_source_meets_its_target_in_any_partitioning(cluster):
         taken[source] += words
         copies[doc_id] += (2 * words + size) // (2 * size) if size else 0
     assert taken == pytest.approx(targets, rel=0.002)
-    assert sum(words % size > 0 for _, size, _, _, words in plan if size) <= 2 * sum(n // 5000 + 1 for n in sizes.values())
+    shards = sum(size // 5000 + 1 for size in sizes.values())
+    assert sum(words % size > 0 for _, size, _, _, words in plan if size) <= 2 * shards
 
     sample = mixture.sample(docs)
     assert sample.columns == docs.columns

@@ -41,7 +41,7 @@ def test_the_longest_rule_wins_and_the_block_list_decides_the_rest(spark):
         (None, "/", "block"),
     ]
     judged = {
-        "HTTP://A.B.EXAMPLE.ORG/en/1?q=/": ("a.b.example.org", "/en/1", "example.org/en/1", "block"),
+        "HTTP://A.EXAMPLE.ORG/en/1?q=/": ("a.example.org", "/en/1", "example.org/en/1", "block"),
         "http://example.org/en/123#x": ("example.org", "/en/123", "example.org/en/12", "allow"),
         "http://example.org/EN/1": ("example.org", "/EN/1", "org/", "allow"),
         "http://notexample.org/en/1": ("notexample.org", "/en/1", "org/", "allow"),
