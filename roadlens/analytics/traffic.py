@@ -1,6 +1,6 @@
 """How traffic moves through the day, the week and the year.
 
-`readings` here are rows like those of `READING_COLUMNS`. Every window runs over totals per hour or less,
+`readings` here are rows with `READING_COLUMNS`. Every window runs over totals per hour or less,
 so the calendar bounds its groups, however many rows one detector sends.
 """
 

@@ -39,10 +39,11 @@ def density_clusters(sites: DataFrame, weight: str, radius: float, min_weight: i
     marked = pin(_with_core_flag(pin(sites).select("*", home()), weight, radius, min_weight))
     core = marked.where("is_core")
     anchors = core.select("x", "y", F.struct("x", "y").alias("_anchor"))
-    find_fringe = partial(nearest, marked.where(~F.col("is_core")), anchors, "_anchor", PLANE, radius)
-    fringe, touching = run_together(
-        sites.sparkSession, [find_fringe, partial(_touching_cells, core, radius)]
+    searches = (
+        partial(nearest, marked.where(~F.col("is_core")), anchors, "_anchor", PLANE, radius),
+        partial(_touching_cells, core, radius),
     )
+    fringe, touching = run_together(sites.sparkSession, searches)
     members = core.unionByName(fringe.select(*sites.columns, "is_core", home("_anchor.")))
     return with_components(members, "_home", touching, "cluster").drop("_home")
 

@@ -113,14 +113,16 @@ def build_from_csv(
 def build_table(
     spark: SparkSession, data_dir: str, output_dir: str | None, table: Table
 ) -> DataFrame:
-    """Write one table and return it as stored. What it needs is built only if the store lacks it."""
+    """Write one table and return it as stored. What it needs is built only if it is missing."""
     store = TableStore(spark, output_dir)
     _build_with_feeds(store, _with_upstream([table], _usable(store) - {table}), data_dir)
     return store.read(table)
 
 
-def build_missing(store: TableStore, tables: Iterable[Table], raw: Mapping[Table, DataFrame]) -> None:
-    """Build from the `raw` feeds those of the tables, and of what they need, that are not stored."""
+def build_missing(
+    store: TableStore, tables: Iterable[Table], raw: Mapping[Table, DataFrame]
+) -> None:
+    """Build from the `raw` feeds whatever the store lacks to have these tables."""
     build(store, _with_upstream(tables, _usable(store)) - raw.keys(), raw)
 
 

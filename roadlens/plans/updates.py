@@ -3,7 +3,7 @@
 Every step can be repeated, so after a stop the same call is all that is needed.
 """
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,12 +56,16 @@ def apply_delivery(
     if number < 1:
         raise RoadlensError("later deliveries are numbered from 1; 0 is the first build")
     store.require(STG_FILAS)
-    parts = [store.no_rows(RAW_SENSORS), sensors, reissues and as_raw_sensors(reissues, REISSUES)]
-    rows = reduce(DataFrame.unionByName, filter(None, parts))
-    held = {table for table in RECIPES if store.path(table).exists()}
-    periods = _stage(store, held, number, rows, injuries or store.no_rows(CRASH_INJURIES))
+    rows = store.no_rows(RAW_SENSORS) if sensors is None else sensors
+    if reissues is not None:
+        rows = rows.unionByName(as_raw_sensors(reissues, REISSUES))
+    still_good = {FACT_MEDICION}
+    if injuries is None:
+        injuries = store.no_rows(CRASH_INJURIES)
+        still_good.add(FACT_SINIESTROS)
 
-    still_good = {FACT_MEDICION} if injuries else {FACT_MEDICION, FACT_SINIESTROS}
+    held = {table for table in RECIPES if store.path(table).exists()}
+    periods = _stage(store, held, number, rows, injuries)
     rewritten = held.intersection(WAREHOUSE).difference(filter(store.has, still_good))
     build(store, rewritten)
     if FACT_MEDICION in held - rewritten:

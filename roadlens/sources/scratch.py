@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from roadlens.errors import RoadlensError
 from roadlens.sources.paths import StoragePath
 
+_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 _made_in_scope: ContextVar[list[StoragePath] | None] = ContextVar("made_in_scope", default=None)
 _pinned: WeakSet[DataFrame] = WeakSet()
 
@@ -63,7 +65,7 @@ def pin(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_location(spark, "scratch")
     try:
-        rows.write.parquet(str(path))
+        rows.write.option(_SUCCESS_MARKER, False).parquet(str(path))
     finally:
         release_later(path)
     written = spark.read.schema(rows.schema).parquet(str(path))

@@ -26,7 +26,7 @@ class TableFolder:
     """
 
     def __init__(self, spark: SparkSession, root: str | PathLike[str] | None = None) -> None:
-        """Without a `root` the tables lie under `spark.checkpoint.dir` until the application ends."""
+        """Without a `root` the tables are scratch data, which goes when the application ends."""
         self.spark = spark
         self.root = StoragePath(spark, root) if root else new_location(spark, "tables")
         if not root:

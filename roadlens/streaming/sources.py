@@ -39,7 +39,7 @@ def stream_raw_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_csv_files(spark: SparkSession, csv_dir: str) -> DataFrame:
     """`file_path` and `size_bytes` of the CSV files under a folder, as they arrive.
 
-    As in any Spark stream, a name that starts with "_" or "." marks a file that is still on its way.
+    As in any Spark stream, a name that starts with "_" or "." marks an unfinished file.
     """
     options = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
     columns = "path string, modificationTime timestamp, length long, content binary"

@@ -120,7 +120,10 @@ def resume_monthly_load(
 def reload_reissued_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: int = 2
 ) -> DataFrame:
-    """Replace the months of count files published again, and show each detector's change."""
+    """Replace the months of count files published again, and show each detector's change.
+
+    A later set of reissues needs a higher `delivery` number than the one before it.
+    """
     store = TableStore(spark, output_dir)
     reissues = read_input(spark, data_dir, schemas.COUNT_REISSUES)
     build_missing(store, [*monthly.NEEDS, schemas.FACT_MEDICION], _raw(Feeds(spark, data_dir)))

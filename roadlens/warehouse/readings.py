@@ -58,7 +58,7 @@ def has_whole_key() -> Column:
 
 
 def as_readings(minutes: DataFrame) -> DataFrame:
-    """The lane minutes that have a speed row, with `READING_COLUMNS`. An impossible time is null."""
+    """The lane minutes that have a speed row, as readings. An impossible time becomes null."""
     matchable, valid_time = has_whole_key(), is_time_of_day(F.col("hora"), F.col("minuto"))
     counted = {name: F.when(matchable, F.col(name)) for name in ("volume", "volumen_hora")}
     timed = {name: F.when(valid_time, F.col(name)) for name in ("hora", "minuto")}

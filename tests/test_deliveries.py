@@ -2,7 +2,9 @@
 
 import logging
 import shutil
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from roadlens import schemas
@@ -160,6 +162,21 @@ def test_deliveries_keep_ids_and_survive_a_stop_and_a_repeat(spark, feeds_dir, s
     assert all(map(store.has, schemas.MODEL))
 
 
+def test_three_deliveries_end_like_one_build_of_the_current_rows(spark, sample_dir, tmp_path):
+    for source in Path(sample_dir).glob("*.parquet"):
+        shutil.copyfile(source, tmp_path / source.name)
+    counts, reissues = (
+        pq.read_table(tmp_path / f"{table.name}.parquet").to_pylist()
+        for table in (schemas.VEHICLE_COUNTS, schemas.COUNT_REISSUES)
+    )
+    # Under a name without a month, a replaced row reaches the dimensions but not the fact.
+    replaced = {row["archivo"]: {"archivo": "replaced.csv"} for row in reissues}
+    current = [row | replaced.get(row["archivo"], {}) for row in counts] + reissues
+    write_input(tmp_path, schemas.VEHICLE_COUNTS, current)
+    result = jobs.apply_later_deliveries(spark, sample_dir).drop("id", "first_priority")
+    assert_same_rows(result, Specs(tmp_path)["camera_priorities"].drop_columns("id"))
+
+
 def test_the_latest_issue_of_a_csv_file_counts_in_any_order(spark, feeds_dir, tmp_path_factory):
     built = build_from_tables(spark, feeds_dir, targets=[schemas.FACT_MEDICION])
     for number in (7, 6):

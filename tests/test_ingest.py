@@ -37,8 +37,8 @@ def test_quoted_line_breaks_survive_any_cut_between_tasks(spark, tmp_path):
     rows = [(n, "".join(random.choices('añ,"\n\r', k=random.randint(1, 90)))) for n in range(400)]
     csv.writer(text).writerows([("edad", "calle"), *rows])
     # Made-up files: one is cut off in a cell, and one has a quote where none belongs.
-    files = {"cut.csv": text.getvalue() + '400,"no\nend', "stray.csv": 'calle,edad\n5",1\n6",2\nx,401'}
-    write_files(tmp_path / "lesionados_en_siniestros", files)
+    cut, stray = text.getvalue() + '400,"no\nend', 'calle,edad\n5",1\n6",2\nx,401'
+    write_files(tmp_path / "lesionados_en_siniestros", {"cut.csv": cut, "stray.csv": stray})
     small_blocks = spark.newSession()
     small_blocks.conf.set("spark.sql.files.maxPartitionBytes", "61")
     delivery = CsvDelivery.from_folder(small_blocks, str(tmp_path))

@@ -113,7 +113,7 @@ def test_the_csv_job_takes_several_batches_and_resumes(spark, sample_dir, tmp_pa
     assert len(list(tmp_path.glob("sensor_arrivals/batch_id=*"))) == 3
 
 
-def test_a_late_row_rewrites_one_cell_even_after_a_stop_that_emptied_it(spark, tmp_path, monkeypatch):
+def test_a_late_row_rewrites_one_cell_even_if_a_stop_emptied_it(spark, tmp_path, monkeypatch):
     inbox, store = tmp_path / "inbox", TableStore(spark, tmp_path / "store")
     (inbox / "speed_readings.parquet").mkdir(parents=True)
 
