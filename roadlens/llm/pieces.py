@@ -11,29 +11,34 @@ import math
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from roadlens.llm import words
 from roadlens.llm.viterbi import Memo, StreamingViterbi, Transition
+from roadlens.schemas import Table
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
+TOKENS = Table(
+    "tokens",
+    {"doc_id": "bigint", "ids": "array<int>", "n_tokens": "bigint", "round_trip": "boolean"},
+)
 
 # The format's sign for a space, and what it charges for an unknown character in a unigram model.
 _SPACE = "\u2581"
 _UNKNOWN_PENALTY = 10
 
-_WORD = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
-_REMEMBERED_WORDS = 2**19
-_REMEMBERED_CHARS = 2**25
+# About how many bytes an encoder may spend on the words that it has seen, and on each at least.
+_MEMORY, _MEMORY_PER_WORD = 2**27, 150
 
 
 class PieceTokenizer:
@@ -44,7 +49,7 @@ class PieceTokenizer:
 
     def __init__(self, spark: SparkSession, model_file: str | os.PathLike | None = None) -> None:
         path = Path(model_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
-        self._model = spark.sparkContext.broadcast(path.read_bytes())
+        self._shipped = spark.sparkContext.broadcast({"model": path.read_bytes()})
 
     def encode(self, text: Column | str) -> Column:
         """The ids of the whole text, without start or end marks: none if empty, null if null."""
@@ -63,21 +68,22 @@ class PieceTokenizer:
 
         Every row is encoded by itself, with or without an id, however often it is repeated.
         """
-        encoded = docs.select("doc_id", "text", self.encode("text").alias("ids"))
-        return encoded.select(
-            "doc_id",
-            "ids",
-            F.zeroifnull(F.array_size("ids")).cast("long").alias("n_tokens"),
-            self.decode("ids").eqNullSafe(F.col("text")).alias("round_trip"),
-        )
+        shipped, names = self._shipped, list(TOKENS.columns)
 
-    def _applied(self, coder: type, returns: str) -> Callable[..., Column]:
-        model = self._model
+        def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            encode, decode = _coder(shipped, _Encoder), _coder(shipped, _Decoder)
+            for batch in words.small_batches(batches):
+                ids = encode(batch["text"])
+                n_tokens = ids.value_lengths().fill_null(0).cast(pa.int64())
+                same = pc.equal(decode(ids), batch["text"]).fill_null(True)
+                yield pa.record_batch([batch["doc_id"], ids, n_tokens, same], names)
 
-        def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return map(coder(SentencePieceProcessor(model_proto=model.value)), batches)
+        texts = docs.select(F.col("doc_id").cast("long"), "text")
+        return texts.mapInArrow(there_and_back, TOKENS.ddl)
 
-        return F.arrow_udf(over_batches, returns)
+    def _applied(self, kind: type, returns: str) -> Callable[..., Column]:
+        shipped = self._shipped
+        return F.arrow_udf(lambda batch: _coder(shipped, kind)(batch), returns)
 
 
 def unigram_transition(scores: Mapping[str, float]) -> Transition:
@@ -102,6 +108,25 @@ def merge_transition(scores: Mapping[str, float]) -> Transition:
     return transition
 
 
+def _coder(shipped: Broadcast[dict], kind: type) -> Callable[[pa.Array], pa.Array]:
+    """A worker's coder lives in its copy of the broadcast, so its next task finds it warm."""
+    held = shipped.value
+    if kind.__name__ not in held:
+        held[kind.__name__] = kind(SentencePieceProcessor(model_proto=held["model"]))
+    return held[kind.__name__]
+
+
+def _word_pattern(pieces: Collection[str]) -> re.Pattern:
+    """Cuts a text only where no piece reaches across, so that all paths meet at each cut."""
+    letters, joined = set(), {"a"}
+    while joined != letters:
+        letters = joined
+        joined = letters.union(*(p for p in pieces if not letters.isdisjoint(p))) - {_SPACE}
+    latin = re.escape("".join(letters))
+    fine = re.compile(f"{_SPACE}*(?:[{latin}]+|[^{_SPACE}{latin}]+)|{_SPACE}+")
+    return fine if all(map(fine.fullmatch, pieces)) else re.compile("(?s).+")
+
+
 class _Encoder:
     def __init__(self, model: SentencePieceProcessor) -> None:
         special = model.is_control, model.is_unknown, model.is_byte, model.is_unused
@@ -109,16 +134,12 @@ class _Encoder:
         scores = {model.id_to_piece(n): model.get_score(n) for n in ordinary}
         ranked = all(score.is_integer() for score in scores.values())
         transition = (merge_transition if ranked else unigram_transition)(scores)
-        search = StreamingViterbi(scores, transition)
 
         self._model = model
         self._ids = {model.id_to_piece(n): n for n in ordinary}
-        packed = Memo(self._packed_ids, 2**17).__getitem__
-        # If no piece reaches from one word into the next, all paths meet between words. Each
-        # distinct word is then searched once.
-        self._parts = _WORD.findall if all(map(_WORD.fullmatch, scores)) else lambda text: [text]
-        self._known = Memo(lambda part: b"".join(map(packed, search.split(part))), _REMEMBERED_WORDS)
-        self._chars_seen = 0
+        self._split = StreamingViterbi(scores, transition).split
+        self._words = _word_pattern(scores).findall
+        self._of_piece, self._of_word, self._memory = Memo(self._packed_ids), Memo(self._search), 0
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         encoded = [self._encode(text.as_py() or "") for text in texts]
@@ -127,11 +148,14 @@ class _Encoder:
         return pa.ListArray.from_arrays(bounds, ids, mask=texts.is_null())
 
     def _encode(self, text: str) -> bytes:
-        self._chars_seen += len(text)
-        if self._chars_seen > _REMEMBERED_CHARS:
-            self._known.clear()
-            self._chars_seen = len(text)
-        return b"".join(map(self._known.__getitem__, self._parts(self._model.normalize(text))))
+        return b"".join(map(self._of_word.__getitem__, self._words(self._model.normalize(text))))
+
+    def _search(self, word: str) -> bytes:
+        self._memory += _MEMORY_PER_WORD + 6 * len(word)
+        if self._memory > _MEMORY:
+            self._of_word.clear()
+            self._memory = 0
+        return b"".join(map(self._of_piece.__getitem__, self._split(word)))
 
     def _packed_ids(self, piece: str) -> bytes:
         if piece in self._ids:

@@ -1,20 +1,23 @@
 """The best split of a stream of characters into pieces, found while the stream goes by."""
 
 from collections.abc import Callable, Collection, Hashable, Iterable, Iterator
+from sys import intern
 
-# The score of a piece, given the piece before it or "" at the start.
+# The score of a piece, at most 0, given the piece before it or "" at the start.
 Transition = Callable[[str, str], float]
 
+_REMEMBERED_STEPS = 2**20
+
 
 class Memo(dict):
-    """The values of a function by argument. It starts afresh whenever it holds `capacity`."""
+    """The values of a function by argument, each computed when it is first asked for."""
+
+    __slots__ = ("_compute",)
 
-    def __init__(self, compute: Callable, capacity: int) -> None:
-        self._compute, self._capacity = compute, capacity
+    def __init__(self, compute: Callable) -> None:
+        self._compute = compute
 
     def __missing__(self, key: Hashable):
-        if len(self) >= self._capacity:
-            self.clear()
         value = self[key] = self._compute(key)
         return value
 
@@ -28,25 +31,28 @@ class StreamingViterbi:
     """
 
     def __init__(self, pieces: Collection[str], transition: Transition) -> None:
-        self._pieces = pieces
+        self._pieces, self._transition = pieces, transition
         self._longest = max(map(len, pieces), default=1)
         self._prefixes = {piece[:n] for piece in pieces for n in range(1, len(piece) + 1)}
-        self._moves = Memo(self._move, 2**18)
-        self._scores = Memo(lambda pair: transition(*pair), 2**19)
+        self._forget()
 
     def split(self, characters: Iterable[str]) -> Iterator[str]:
-        moves, scores, longest = self._moves, self._scores, self._longest
+        if self._steps > _REMEMBERED_STEPS:
+            self._forget()
+        longest = self._longest
         # For each boundary since the last final one: its best score and the piece that ends there.
         window = [(0.0, "")]
-        tail, check_at = "", 2 * longest
+        state, check_at = self._states[""], 2 * longest
         for character in characters:
-            tail, endings = moves[tail + character]
+            state, endings = state[character]
             best = None
-            for back, piece in endings:
+            for back, piece, scores in endings:
                 score, before = window[back]
-                score += scores[before, piece]
+                score += scores[before]
                 if best is None or score > best[0]:
                     best = score, piece
+                    if score == 0:
+                        break
             window.append(best)
             if len(window) > check_at:
                 final = _meeting_point(window, longest)
@@ -55,11 +61,30 @@ class StreamingViterbi:
                 check_at = len(window) + max(longest, len(window) // 2)
         yield from _path_to(window, len(window) - 1)
 
-    def _move(self, text: str) -> tuple[str, list[tuple[int, str]]]:
-        """The end of `text` that may grow into a piece, and the pieces that `text` ends in."""
-        ends = [text[n:] for n in range(len(text))]
-        tail = next((end for end in ends if end in self._prefixes), "")
-        return tail, [(-len(end), end) for end in ends if end in self._pieces or len(end) == 1]
+    def _forget(self) -> None:
+        self._states, self._scores, self._steps = Memo(self._state), Memo(self._scores_of), 0
+
+    def _scores_of(self, piece: str) -> Memo:
+        def score(before: str) -> float:
+            self._steps += 1
+            return self._transition(before, piece)
+
+        return Memo(score)
+
+    def _state(self, tail: str) -> Memo:
+        """For each next character: the next state, and the pieces that the text then ends in.
+
+        A state stands for the longest `tail` of the text that may yet grow into a piece.
+        """
+
+        def move(character: str) -> tuple[Memo, list[tuple[int, str, Memo]]]:
+            self._steps += 1
+            ends = [(tail + character)[n:] for n in range(len(tail) + 1)]
+            pieces = [intern(end) for end in ends if end in self._pieces or len(end) == 1]
+            following = self._states[next((end for end in ends if end in self._prefixes), "")]
+            return following, [(-len(piece), piece, self._scores[piece]) for piece in pieces]
+
+        return Memo(move)
 
 
 def _meeting_point(window: list[tuple[float, str]], longest: int) -> int:
