@@ -1,7 +1,9 @@
-"""What a task of the Jaccard join does: turn sets into points, and search one block of a cell."""
+"""What a task of the Jaccard join does: turn sets into points, and search blocks of cells."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,76 +19,98 @@ PAIRS = "a long, b long"
 
 _SEED_CELLS = 2
 
+# The points of one block, by column. `counts` is a matrix.
+Block = dict[str, np.ndarray]
+
 
 @dataclass(frozen=True)
 class CellSearch:
     threshold: Fraction
     groups: int
 
-    def as_points(self, sets: pa.RecordBatch) -> pa.RecordBatch:
-        """`POINTS`, from each set's `shared` shingles and the number of sets that hold them.
+    def as_points(self, sets: pa.Table, shingles: np.ndarray, holders: np.ndarray) -> pa.Table:
+        """`POINTS`, from the sets' sorted shingles. Only those that several sets hold count.
 
         A set's `prefix` is its rarest shingles, so many that every linked set has one of them in
         its own. The first `asking` of them are enough to meet the sets that are no smaller. Its
         `seeds` are its least hashes, and it is the more `typical` the commoner its shingles are.
         """
         size = sets["size"].to_numpy()
-        shared = sets["shared"].value_lengths().to_numpy()
-        holders, shingles = (part.to_numpy() for part in sets["shared"].flatten().flatten())
-        bounds = words.bounds_of(shared)
-        row, position = words.row_of(bounds), words.position_of(bounds)
+        bounds = words.narrowed(words.bounds_of(size), holders > 1)
+        shingles, holders = shingles[holders > 1], holders[holders > 1]
+        shared, row, position = np.diff(bounds), words.row_of(bounds), words.position_of(bounds)
 
-        def first(taken: np.ndarray | int, order: np.ndarray) -> pa.ListArray:
+        def first(taken: np.ndarray | int, ordered: np.ndarray) -> pa.ListArray:
             taken = np.clip(taken, 0, shared)
-            return words.as_lists(shingles[order][position < taken[row]], words.bounds_of(taken))
+            return words.as_lists(ordered[position < taken[row]], words.bounds_of(taken))
 
         def prefix_length(overlap: Fraction) -> np.ndarray:
             # The shingles that a set has to itself are its rarest, and use up part of the prefix.
             return shared + 1 + (-overlap.numerator * size) // overlap.denominator
 
-        by_hash, by_rarity = np.lexsort((shingles, row)), np.lexsort((shingles, holders, row))
+        rarest_first = shingles[np.lexsort((holders, row))]
         slots = row * self.groups + shingles % self.groups
         counts = np.bincount(slots, minlength=len(size) * self.groups).astype(np.uint32)
-        return pa.record_batch(
+        return pa.table(
             {
                 "set_id": sets["set_id"],
                 "size": size,
                 "counts": pa.array(map(bytes, counts.reshape(-1, self.groups)), pa.binary()),
-                "typical": words.row_sums(np.log(holders[by_rarity]), bounds) / size,
-                "seeds": first(_SEED_CELLS, by_hash),
-                "prefix": first(prefix_length(self.threshold), by_rarity),
+                "typical": words.row_sums(np.log(holders), bounds) / size,
+                "seeds": first(_SEED_CELLS, shingles),
+                "prefix": first(prefix_length(self.threshold), rarest_first),
                 "asking": prefix_length(2 * self.threshold / (1 + self.threshold)),
             }
         )
 
-    def best_partners(self, block: pa.Table) -> pa.Table:
-        """For each point, the one with the best bound among those that are more typical."""
-        block = block.sort_by([("typical", "descending"), ("set_id", "descending")])
-        query, point, bound = self._search(block, block)
-        usable = np.flatnonzero(point < query)
-        usable = usable[np.lexsort((point[usable], -bound[usable]))]
-        best = usable[np.unique(query[usable], return_index=True)[1]]
-        return _pairs(block["set_id"].take(query[best]), block["set_id"].take(point[best]))
-
-    def pairs_apart(self, block: pa.Table) -> pa.Table:
-        """Every query with every point of another `part` that its bound does not rule out."""
-        is_query = block["is_query"].to_numpy()
-        queries, indexed = block.filter(is_query), block.filter(~is_query)
-        query, point, _ = self._search(queries, indexed)
-        apart = queries["part"].to_numpy()[query] != indexed["part"].to_numpy()[point]
-        return _pairs(queries["set_id"].take(query[apart]), indexed["set_id"].take(point[apart]))
-
-    def _search(self, queries: pa.Table, indexed: pa.Table) -> list[np.ndarray]:
-        def as_arrays(points: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-            counts = np.frombuffer(b"".join(points["counts"].to_pylist()), np.uint32)
-            counts = counts.astype(np.min_scalar_type(counts.max())).reshape(-1, self.groups)
-            return counts, points["size"].to_numpy()
+    def best_partners(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each point, the one with the best bound among the more typical of its block."""
+
+        def search(block: Block) -> np.ndarray:
+            order = np.lexsort((block["set_id"], block["typical"]))[::-1]
+            query, point, bound = self._search(block, order, order)
+            usable = np.flatnonzero(point < query)
+            usable = usable[np.lexsort((point[usable], -bound[usable]))]
+            best = usable[np.unique(query[usable], return_index=True)[1]]
+            return block["set_id"][order][np.stack([query[best], point[best]])]
+
+        return _as_pairs(map(search, self._blocks(batches)))
+
+    def pairs_apart(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each query with every point of its block, in another `part`, that it may link with."""
+
+        def search(block: Block) -> np.ndarray:
+            queries, indexed = np.flatnonzero(block["is_query"]), np.flatnonzero(~block["is_query"])
+            query, point, _ = self._search(block, queries, indexed)
+            pairs = np.stack([queries[query], indexed[point]])
+            return block["set_id"][pairs[:, np.not_equal(*block["part"][pairs])]]
 
+        return _as_pairs(map(search, self._blocks(batches)))
+
+    def _search(self, block: Block, queries: np.ndarray, indexed: np.ndarray) -> list[np.ndarray]:
+        counts, size = block["counts"], block["size"]
+        counts = counts.astype(np.min_scalar_type(counts.max()))
         found = [(np.empty(0, int),) * 3]
         if len(queries) and len(indexed):
-            found += CountTree(*as_arrays(indexed)).search(*as_arrays(queries), self.threshold)
+            tree = CountTree(counts[indexed], size[indexed])
+            found += tree.search(counts[queries], size[queries], self.threshold)
         return [np.concatenate(column) for column in zip(*found, strict=True)]
 
+    def _blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+        """The runs of rows with one `block` number. Most are too small to be worth a UDF call."""
+
+        def runs(batch: pa.RecordBatch) -> Iterator[Block]:
+            columns = {n: batch[n].to_numpy(zero_copy_only=False) for n in batch.column_names}
+            counts = np.frombuffer(b"".join(columns["counts"]), np.uint32)
+            columns["counts"] = counts.reshape(-1, self.groups)
+            for start, end in pairwise([0, *np.flatnonzero(np.diff(columns["block"])) + 1, None]):
+                yield {name: column[start:end] for name, column in columns.items()}
+
+        all_runs = (run for batch in batches for run in runs(batch))
+        for _, (first, *others) in groupby(all_runs, lambda run: run["block"][0]):
+            yield {n: np.concatenate([first[n], *(run[n] for run in others)]) for n in first}
+
 
-def _pairs(one: pa.ChunkedArray, other: pa.ChunkedArray) -> pa.Table:
-    return pa.table({"a": np.minimum(one, other), "b": np.maximum(one, other)})
+def _as_pairs(found: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for pairs in words.gathered(found):
+        yield pa.record_batch({"a": pairs.min(axis=0), "b": pairs.max(axis=0)})

@@ -7,27 +7,24 @@ principle of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detecti
 
 A document's set holds its distinct runs of `width` words, with A to Z in lower case. A text with
 fewer words has them all as its one shingle; one without words, or null, has none and links with
-nothing. Shingles and sets are told apart by 64-bit hashes.
+nothing. Shingles and sets are told apart by hashes of 62 and 64 bits.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.llm.cells import PAIRS, POINTS, CellSearch
 from roadlens.llm.corpus import join_keys
 from roadlens.llm.count_tree import reaches
-from roadlens.llm.shingles import linkable_sets, shingle_sets
+from roadlens.llm.shingles import linkable_sets, map_with_holders, shingle_sets
 from roadlens.operators.components import with_components
 from roadlens.operators.lookup import lookup
+from roadlens.operators.projection import with_costly_columns
 from roadlens.sources.scratch import pin
 
-_SEED_CELLS = 2
 _POINT = ("set_id", "size", "counts")
 
 
@@ -54,7 +51,8 @@ class JaccardJoin:
         A first search links each set to one likely partner, which collapses groups of near copies
         of any size. The exhaustive search then compares only sets that are still apart.
 
-        Repeated rows each get their row. A row without an id takes no part, and has no component.
+        Rows that share an id each get their row. One without an id takes no part, and has no
+        component.
         """
         members = pin(shingle_sets(docs, self.width))
         classes = _classes(members)
@@ -105,20 +103,16 @@ class JaccardJoin:
     def _open_sets(self, docs: DataFrame, classes: DataFrame) -> DataFrame:
         sets = pin(linkable_sets(docs, classes, self.width, self._ratio))
         rows, distinct = sets.agg(F.count("*"), F.count_distinct("set_id")).first()
-        return sets if rows == distinct else pin(sets.dropDuplicates(["set_id"]))
+        if rows == distinct:
+            return sets
+        # Only rows that share an id can bring a set twice.
+        chosen = F.min("doc_id").alias("doc_id"), F.any_value("shingles").alias("shingles")
+        return pin(sets.groupBy("set_id", "size").agg(*chosen))
 
     def _points(self, sets: DataFrame) -> DataFrame:
         """Each set's count vector and cells, from the shingles that it shares with any other."""
-        held = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
-        shared = held.groupBy("shingle").count().where(F.col("count") > 1)
-        gathered = (
-            lookup(held, shared, ["shingle"], "inner", skewed_like=held.sample(0.01, seed=0))
-            .repartition("set_id")
-            .groupBy("set_id", "size")
-            .agg(F.collect_list(F.struct("count", "shingle")).alias("shared"))
-        )
-        as_points = partial(map, self._cells.as_points)
-        return gathered.mapInArrow(as_points, POINTS).where(F.size("prefix") > 0)
+        points = map_with_holders(sets, self._cells.as_points, POINTS)
+        return points.where(F.size("prefix") > 0)
 
     def _likely_pairs(self, points: DataFrame) -> DataFrame:
         """For each set, the best bound among the more typical sets with the same least hash.
@@ -134,8 +128,8 @@ class JaccardJoin:
         is_hub = F.col("set_id") == F.col("hub.set_id")
         block = F.explode(F.when(is_hub, _every(blocks)).otherwise(F.array(_own(blocks))))
         placed = lookup(entries, cells.where(F.col("members") > 1), ["cell"], "inner")
-        tasks = placed.select("cell", block.alias("block"), *_POINT, "typical")
-        return _pairs_by_block(tasks.groupBy("cell", "block"), self._cells.best_partners)
+        tasks = placed.select("cell", block.alias("number"), *_POINT, "typical")
+        return _in_blocks(tasks, "cell", "number").mapInArrow(self._cells.best_partners, PAIRS)
 
     def _pairs_across_parts(self, points: DataFrame) -> DataFrame:
         """Every pair of sets, in different `part`s, whose bound reaches the threshold."""
@@ -149,8 +143,8 @@ class JaccardJoin:
         others_ask = self._tasks(0, "other_askers", F.col("asks") & ~main, "members", F.lit(True))
         main_asks = self._tasks(1, "main_askers", F.col("asks") & main, "others", ~main)
         tasks = placed.select("cell", F.inline(F.concat(others_ask, main_asks)), *_POINT, "part")
-        blocks = tasks.groupBy("cell", "grid", "query_block", "tree_block")
-        return _pairs_by_block(blocks, self._cells.pairs_apart)
+        blocks = _in_blocks(tasks, "cell", "grid", "query_block", "tree_block")
+        return blocks.mapInArrow(self._cells.pairs_apart, PAIRS)
 
     def _tasks(self, grid: int, queries: str, asks: Column, points: str, indexed: Column) -> Column:
         """An entry's places in a grid of tasks where each block of queries meets each tree."""
@@ -174,15 +168,17 @@ class JaccardJoin:
         """Those of the pairs of sets that do link, by the smallest id of each."""
         both = pairs = pin(pairs.distinct())
         ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-        needed = join_keys(sets, ends)
+        needed = pin(join_keys(sets, ends).select("set_id", F.struct("*").alias("set")))
         for end in "ab":
-            side = needed.select(F.col("set_id").alias(end), F.struct("*").alias(f"set_{end}"))
-            both = lookup(both, side, [end], "inner", skewed_like=pairs)
-        overlap = F.size(F.array_intersect("set_a.shingles", "set_b.shingles")).cast("long")
-        union = F.col("set_a.size") + F.col("set_b.size") - overlap
-        return both.where(reaches(overlap, union, self._ratio)).select(
-            F.least("set_a.doc_id", "set_b.doc_id").alias("class_a"),
-            F.greatest("set_a.doc_id", "set_b.doc_id").alias("class_b"),
+            keyed, keys = (rows.withColumnRenamed(end, "set_id") for rows in (both, pairs))
+            found = lookup(keyed, needed, ["set_id"], "inner", skewed_like=keys)
+            both = found.drop("set_id").withColumnRenamed("set", end)
+        shared = F.size(F.array_intersect("a.shingles", "b.shingles")).cast("long")
+        measured, overlap = with_costly_columns(both, {"overlap": shared}), F.col("overlap")
+        union = F.col("a.size") + F.col("b.size") - overlap
+        return measured.where(reaches(overlap, union, self._ratio)).select(
+            F.least("a.doc_id", "b.doc_id").alias("class_a"),
+            F.greatest("a.doc_id", "b.doc_id").alias("class_b"),
             (overlap / union).alias("similarity"),
         )
 
@@ -218,11 +214,10 @@ def _mixed_cells(entries: DataFrame) -> DataFrame:
     return described.groupBy(described.columns[1:]).agg(F.min("cell").alias("cell")).drop("roster")
 
 
-def _pairs_by_block(blocks: GroupedData, search: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    def pairs(block: pa.Table) -> pa.Table:
-        return search(block)
-
-    return blocks.applyInArrow(pairs, PAIRS)
+def _in_blocks(entries: DataFrame, *key: str) -> DataFrame:
+    """With one `block` number in place of the `key` columns, and each block's rows in one run."""
+    numbered = entries.withColumn("block", F.xxhash64(*key)).drop(*key)
+    return numbered.repartition("block").sortWithinPartitions("block")
 
 
 def _own(blocks: Column) -> Column:

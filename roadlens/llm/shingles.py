@@ -1,4 +1,9 @@
-"""Documents as sets of word shingles, and which of these sets can resemble another at all."""
+"""Documents as sets of word shingles, and how many sets hold each shingle.
+
+A corpus has about as many distinct shingles as words. They are therefore shuffled as arrays, one
+for each range of hashes, and there are so many ranges that each fits in memory. A sender combines
+its copies of a shingle first, so one that is in every document weighs no more than any other.
+"""
 
 from collections.abc import Callable, Iterator
 from fractions import Fraction
@@ -6,7 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from roadlens.llm import words
@@ -15,22 +20,26 @@ from roadlens.llm.count_tree import reaches
 
 # The census looks at this many times the share of a set that may differ from a linked set.
 _CENSUS_MARGIN = Fraction(5, 3)
-# It keeps only so much of a hash that one lone shingle in 2^this seems to be shared.
-_SPARE_BITS = 6
+_SHINGLES_PER_GROUP = 2**19
+_HASHES = 2**62
+# In place of a set id: more than one set holds the shingle.
+_SHARED = 0
 
 
 def shingle_sets(docs: DataFrame, width: int, with_shingles: bool = False) -> DataFrame:
     """Per row: `doc_id`, the `size` of its set, and a `set_id` that equal sets have in common."""
 
-    def describe(batch: pa.RecordBatch, shingles: np.ndarray, bounds: np.ndarray) -> dict:
-        set_id = _set_ids(shingles, bounds)
-        described = {"doc_id": batch["doc_id"], "set_id": set_id, "size": np.diff(bounds)}
-        if with_shingles:
-            described["shingles"] = words.as_lists(shingles.view(np.int64), bounds)
-        return described
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in words.small_batches(batches):
+            shingles, bounds = _distinct_shingles(batch["text"], width)
+            set_id = words.row_sums(shingles, bounds)
+            described = {"doc_id": batch["doc_id"], "set_id": set_id, "size": np.diff(bounds)}
+            if with_shingles:
+                described["shingles"] = words.as_lists(shingles, bounds)
+            yield pa.record_batch(described)
 
     schema = "doc_id long, set_id long, size long" + ", shingles array<long>" * with_shingles
-    return _map_sets(docs, width, describe, schema)
+    return id_and_text(docs).mapInArrow(describe, schema)
 
 
 def linkable_sets(
@@ -39,54 +48,95 @@ def linkable_sets(
     """With their `shingles`, the `classes` (distinct sets) that a census cannot rule out.
 
     A set with more than `1 - threshold` of its shingles to itself resembles no other. The census
-    finds such shingles within one range of hashes, over all documents. That settles most of a
-    corpus on a third of its shingles, and a set that it leaves in doubt goes on to the search.
+    finds such shingles among the lowest hashes, over all documents. That settles most of a corpus
+    on a third of its shingles, and a set that it leaves in doubt goes on to the search.
     """
     share = min(1, (1 - threshold) * _CENSUS_MARGIN)
-    shingles_in_all = classes.agg(F.sum("size")).first()[0] or 0
-    dropped_bits = max(0, 64 - shingles_in_all.bit_length() - _SPARE_BITS)
-    highest = np.uint64(int(share * (2**64 - 1)))
+    highest = int(share * _HASHES)
+    range_width = highest // _groups(classes, share) + 1
 
-    def sightings(_: pa.RecordBatch, shingles: np.ndarray, bounds: np.ndarray) -> dict:
+    def sightings(batch: pa.RecordBatch) -> np.ndarray:
+        shingles, bounds = _distinct_shingles(batch["text"], width)
         counted = shingles <= highest
         sizes = np.diff(words.narrowed(bounds, counted))
-        return {
-            "shingle": (shingles[counted] >> dropped_bits).view(np.int64),
-            "set_id": np.repeat(_set_ids(shingles, bounds), sizes),
-        }
+        return np.stack([shingles[counted], np.repeat(words.row_sums(shingles, bounds), sizes)])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shingles, owners in words.gathered(map(sightings, words.small_batches(batches))):
+            one_each, owners = _sole_owners(shingles, owners)
+            # In the order of the documents, owners repeat and compress.
+            order = np.argsort(shingles[one_each] // range_width * len(shingles) + one_each)
+            yield _by_range(shingles[one_each[order]], owners[order], range_width)
+
+    def count_lone(received: pa.Table) -> pa.Table:
+        _, owners = _sole_owners(_flat(received["shingles"]), _flat(received["values"]))
+        set_id, lone = np.unique(owners[owners != _SHARED], return_counts=True)
+        return pa.table({"set_id": set_id, "lone": lone})
 
     lone = (
-        _map_sets(docs, width, sightings, "shingle long, set_id long")
-        .groupBy("shingle")
-        .agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last"))
-        .where(F.col("set_id") == F.col("last"))
+        id_and_text(docs)
+        .mapInArrow(send, "range long, shingles array<long>, values array<long>")
+        .groupBy("range")
+        .applyInArrow(count_lone, "set_id long, lone long")
         .groupBy("set_id")
-        .agg(F.count("*").alias("lone"))
-    )
-    shareable = F.col("size") - F.zeroifnull("lone")
-    open_classes = classes.join(lone, "set_id", "left").where(
-        reaches(shareable, F.col("size"), threshold)
+        .agg(F.sum("lone").alias("lone"))
     )
+    may_link = reaches(F.col("size") - F.zeroifnull("lone"), F.col("size"), threshold)
+    open_classes = classes.join(lone, "set_id", "left").where(may_link)
     texts = join_keys(id_and_text(docs), open_classes.select("doc_id"))
     return shingle_sets(texts, width, with_shingles=True)
 
 
-def _map_sets(
-    docs: DataFrame,
-    width: int,
-    columns: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], dict],
-    schema: str,
+def map_with_holders(
+    sets: DataFrame, function: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table], schema: str
 ) -> DataFrame:
-    def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in words.small_batches(batches):
-            yield pa.record_batch(columns(batch, *_distinct_shingles(batch["text"], width)))
+    """Apply `function` to groups of sets, their shingles in a row, and how many sets hold each.
+
+    A group sends its own counts to the ranges, and gets the totals back in the same order.
+    """
+    groups = _groups(sets, 1)
+    range_width = _HASHES // groups + 1
+
+    def ask(group: pa.Table) -> pa.Table:
+        asked = _by_range(*np.unique(_flat(group["shingles"]), return_counts=True), range_width)
+        return pa.table(asked).append_column("sender", pa.repeat(group["group"][0], len(asked)))
+
+    def answer(asked: pa.Table) -> pa.Table:
+        _, shingle = np.unique(_flat(asked["shingles"]), return_inverse=True)
+        totals = np.bincount(shingle, _flat(asked["values"])).astype(np.int64)[shingle]
+        bounds = words.bounds_of(asked["values"].combine_chunks().value_lengths().to_numpy())
+        return asked.select(["sender", "range"]).append_column("n", words.as_lists(totals, bounds))
+
+    def apply(group: pa.Table, answers: pa.Table) -> pa.Table:
+        shingles = _flat(group["shingles"])
+        holders = _flat(answers.sort_by("range")["n"])[np.unique(shingles, return_inverse=True)[1]]
+        return function(group, shingles, holders)
+
+    def in_groups() -> GroupedData:
+        # Renaming makes each use a relation of its own, as the two sides of a cogroup must be.
+        own = sets.toDF(*sets.columns)
+        return own.withColumn("group", F.pmod("set_id", groups)).groupBy("group")
+
+    answers = (
+        in_groups()
+        .applyInArrow(ask, "range long, shingles array<long>, values array<long>, sender long")
+        .groupBy("range")
+        .applyInArrow(answer, "sender long, range long, n array<long>")
+    )
+    return in_groups().cogroup(answers.groupBy("sender")).applyInArrow(apply, schema)
 
-    return id_and_text(docs).mapInArrow(over_batches, schema)
+
+def _groups(sets: DataFrame, share: Fraction | int) -> int:
+    """Into how many groups a share of the shingles of these sets must be cut."""
+    shingles = sets.agg(F.sum("size")).first()[0] or 0
+    partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, int(share * shingles) // _SHINGLES_PER_GROUP)
 
 
 def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     found = words.Words.of(texts)
-    shingles, bounds = words.ngrams(found.hashes(), found.bounds, width)
+    hashes, bounds = words.ngrams(found.hashes(), found.bounds, width)
+    shingles = hashes.view(np.int64) & _HASHES - 1
     for start, end in pairwise(bounds.tolist()):
         shingles[start:end].sort()
     first = np.append(shingles != np.roll(shingles, 1), True)
@@ -94,5 +144,21 @@ def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndar
     return shingles[first[:-1]], words.narrowed(bounds, first[:-1])
 
 
-def _set_ids(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    return words.row_sums(shingles, bounds).view(np.int64)
+def _sole_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct shingle, the index of one sighting, and its only owner or `_SHARED`."""
+    order = np.argsort(shingles)
+    first, owners = np.diff(shingles[order], prepend=-1) != 0, owners[order]
+    sole = owners[first]
+    sole[(np.cumsum(first) - 1)[~first & (owners != np.roll(owners, 1))]] = _SHARED
+    return order[first], sole
+
+
+def _by_range(shingles: np.ndarray, values: np.ndarray, range_width: int) -> pa.RecordBatch:
+    """One row for each range of hashes, from shingles that are in the order of their ranges."""
+    ranges, sizes = np.unique(shingles // range_width, return_counts=True)
+    lists = (words.as_lists(column, words.bounds_of(sizes)) for column in (shingles, values))
+    return pa.record_batch([ranges, *lists], ["range", "shingles", "values"])
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy()

@@ -16,7 +16,9 @@ import pyarrow.compute as pc
 # Arrays over this much text stay in the processor's cache. A longer text is a slice of its own.
 _SLICE_BYTES = 2**19
 _SLICE_ROWS = 1000
-_TALLY_KEYS = 2**22
+_GATHERED_VALUES = 2**21
+# An array takes the memory of this many values even if it is empty.
+_SMALLEST_PART = 16
 
 # The increment and the two multipliers of SplitMix64.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -133,18 +135,21 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     return (batch[rows] for batch in batches for rows in slices(pc.binary_length(batch["text"])))
 
 
-def tally(parts: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Rows of `key` and `count` over arrays of 64-bit keys, combined a few million at a time."""
-
-    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(held), return_counts=True)
-        return pa.record_batch({"key": keys.view(np.int64), "count": counts})
-
-    held: list[np.ndarray] = []
-    for keys in parts:
-        held.append(keys)
-        if sum(map(len, held)) >= _TALLY_KEYS:
-            yield counted(held)
-            held = []
+def gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The same arrays, joined along their last axis into ones of a few million values."""
+    held, values = [], 0
+    for part in parts:
+        held.append(part)
+        values += max(part.size, _SMALLEST_PART)
+        if values >= _GATHERED_VALUES:
+            yield np.concatenate(held, axis=-1)
+            held, values = [], 0
     if held:
-        yield counted(held)
+        yield np.concatenate(held, axis=-1)
+
+
+def tally(parts: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Rows of `key` and `count` over arrays of 64-bit keys. A key may still have several rows."""
+    for keys in gathered(parts):
+        keys, counts = np.unique(keys, return_counts=True)
+        yield pa.record_batch({"key": keys.view(np.int64), "count": counts})
