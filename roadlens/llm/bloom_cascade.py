@@ -8,7 +8,6 @@ universe, at a few bytes per listed key however long the keys are, and asking ne
 
 from __future__ import annotations
 
-import json
 import math
 from dataclasses import dataclass
 
@@ -24,9 +23,12 @@ MAX_FILTER_BITS = 2**28
 
 @dataclass(frozen=True)
 class BloomFilter:
+    """`words` is a JSON list of `size` 64-bit words, which Spark folds into one constant."""
+
     seed: int
     hashes: int
-    words: tuple[int, ...]
+    size: int
+    words: str
 
     @classmethod
     def of(cls, keys: DataFrame, count: int, seed: int, bits_per_key: int) -> BloomFilter:
@@ -36,15 +38,15 @@ class BloomFilter:
             raise RoadlensError(f"{count} keys are too many for one cascade; split the list")
         hashes = max(1, round(math.log(2) * bits_per_key))
         bit = F.explode(F.array(*_bits(F.col("key"), seed, hashes, size))).alias("bit")
-        word = F.bit_or(F.expr("shiftleft(1L, int(bit % 64))"))
-        filled = keys.select(bit).groupBy(F.shiftright("bit", 6)).agg(word).toArrow()
-        found = dict(zip(*filled.to_pydict().values(), strict=True))
-        return cls(seed, hashes, tuple(found.get(index, 0) for index in range(size)))
+        ones = keys.select(bit).selectExpr("bit DIV 64 AS id", "shiftleft(1L, bit % 64) AS word")
+        zeros = keys.sparkSession.range(size).withColumn("word", F.lit(0))
+        filled = ones.union(zeros).groupBy("id").agg(F.bit_or("word").alias("word"))
+        in_order = F.sort_array(F.collect_list(F.struct("id", "word")))["word"]
+        return cls(seed, hashes, size, filled.agg(F.to_json(in_order)).first()[0])
 
     def may_contain(self, key: Column) -> Column:
-        # Spark folds this into one constant; `lit` would send the words over one by one.
-        words = F.from_json(F.lit(json.dumps(self.words)), "array<long>")
-        bits = F.array(*_bits(key, self.seed, self.hashes, len(self.words)))
+        words = F.from_json(F.lit(self.words), "array<long>")
+        bits = F.array(*_bits(key, self.seed, self.hashes, self.size))
         return F.forall(
             bits, lambda bit: F.bit_get(F.get(words, F.shiftright(bit, 6)), bit % 64) == 1
         )

@@ -84,7 +84,7 @@ class DigestIndex:
         smallest, and among repeated rows the last in file order.
         """
         sightings = self._spark.read.schema(_SIGHTINGS).parquet(str(self._folder / "sightings"))
-        judged = lookup(sightings, self._repeated_digests(), ["digest"])
+        judged = lookup(sightings, self._repeated_digests(sightings), ["digest"])
         strangers = self._false_hits(judged.where(F.col("keeper").isNotNull()))
         if not strangers.isEmpty():
             judged = _regrouped(judged, strangers)
@@ -98,10 +98,9 @@ class DigestIndex:
             "entry.locator",
         )
 
-    def _repeated_digests(self) -> DataFrame:
+    def _repeated_digests(self, sightings: DataFrame) -> DataFrame:
         if not (self._folder / "state" / "commits").glob("[0-9]*"):
-            nothing = self._spark.createDataFrame([], f"{_SIGHTINGS}, rows long")
-            return nothing.withColumnRenamed("entry", "keeper")
+            return sightings.limit(0).selectExpr("digest", "entry AS keeper", "0L AS rows")
         stored = self._spark.read.format("statestore").load(str(self._folder / "state"))
         state = stored.select("key.*", "value.*").toDF("digest", "keeper", "rows")
         return pin(state.where(F.col("rows") > 1))
