@@ -73,6 +73,12 @@ RECIPES = {
     PUNTOS_CRITICOS: Recipe(danger.classify, (TRAMOS_ANALITICA,)),
     RECOMENDACION_RADARES: Recipe(cameras.prioritize, (TRAMOS_ANALITICA,)),
 }
+# A scratch store will see no later delivery, so it need not keep a copy of every sensor row.
+_ONE_OFF_RECIPES = RECIPES | {
+    FACT_MEDICION: Recipe(
+        facts.reading_fact_of_feeds, (RAW_SENSORS, STG_ENTREGAS, DIM_FECHA, DIM_DETECTOR)
+    )
+}
 _FACTS = {FACT_MEDICION, FACT_SINIESTROS}
 
 
@@ -127,7 +133,10 @@ def build_missing(
 
 
 def build(
-    store: TableStore, tables: Iterable[Table], raw: Mapping[Table, DataFrame] | None = None
+    store: TableStore,
+    tables: Iterable[Table],
+    raw: Mapping[Table, DataFrame] | None = None,
+    recipes: Mapping[Table, Recipe] = RECIPES,
 ) -> None:
     """Write exactly these tables. What they need must be among them, in `raw`, or stored already.
 
@@ -141,7 +150,7 @@ def build(
     raw = raw or {}
     ordered = sorted(tables, key=list(RECIPES).index)
     for table in ordered:
-        for need in RECIPES[table].needs:
+        for need in recipes[table].needs:
             if need not in ordered and need not in raw:
                 store.require(need)
 
@@ -149,11 +158,11 @@ def build(
     failures: list[tuple[Table, Exception]] = []
 
     def write_when_ready(table: Table) -> None:
-        wait([running[need] for need in RECIPES[table].needs if need in running])
+        wait([running[need] for need in recipes[table].needs if need in running])
         if failures:
             return
         try:
-            _write_table(store, table, raw)
+            _write_table(store, table, recipes[table], raw)
         except Exception as error:
             failures.append((table, error))
 
@@ -177,8 +186,9 @@ def outdate_dependants(store: TableStore, table: Table, ids_change: bool = True)
         store.invalidate(dependant)
 
 
-def _write_table(store: TableStore, table: Table, raw: Mapping[Table, DataFrame]) -> None:
-    recipe = RECIPES[table]
+def _write_table(
+    store: TableStore, table: Table, recipe: Recipe, raw: Mapping[Table, DataFrame]
+) -> None:
     inputs = [raw[need] if need in raw else store.read(need) for need in recipe.needs]
     store.finish_revision(table)
     with scratch_scope():
@@ -199,7 +209,10 @@ def _build_with_feeds(store: TableStore, involved: set[Table], data_dir: str) ->
         raw[RAW_SENSORS] = read_raw_sensors(store.spark, data_dir)
     if CRASH_INJURIES in involved:
         raw[CRASH_INJURIES] = read_input(store.spark, data_dir, CRASH_INJURIES)
-    build(store, involved - raw.keys(), raw)
+    if store.is_scratch:
+        build(store, involved - raw.keys() - {STG_FILAS}, raw, _ONE_OFF_RECIPES)
+    else:
+        build(store, involved - raw.keys(), raw)
 
 
 def _usable(store: TableStore) -> set[Table]:

@@ -8,7 +8,7 @@ from roadlens.functions.temporal import clock_text
 from roadlens.functions.text import stripped
 from roadlens.operators.lookup import lookup
 from roadlens.schemas import FACT_MEDICION, FACT_SINIESTROS
-from roadlens.warehouse.readings import as_readings, lane_minutes
+from roadlens.warehouse.readings import as_readings, lane_minutes, paired_readings
 from roadlens.warehouse.staging import current_paired_rows
 
 _PERSON_TEXT = ("tipo_resultado", "tipo_siniestro", "usa_cinturon", "usa_casco", "sexo")
@@ -22,7 +22,20 @@ def reading_fact(staged: DataFrame, dates: DataFrame, detectors: DataFrame) -> D
     A date or code that is null, or that its dimension lacks, gives a null id.
     """
     readings = as_readings(lane_minutes(current_paired_rows(staged)))
-    keyed = lookup(readings, detector_keys(detectors), ["cod_detector"], skewed_like=staged)
+    return _with_ids(readings, staged, dates, detectors)
+
+
+def reading_fact_of_feeds(
+    raw_sensors: DataFrame, deliveries: DataFrame, dates: DataFrame, detectors: DataFrame
+) -> DataFrame:
+    """`reading_fact` without storing the cleaned rows on the way."""
+    return _with_ids(paired_readings(raw_sensors, deliveries), raw_sensors, dates, detectors)
+
+
+def _with_ids(
+    readings: DataFrame, source_rows: DataFrame, dates: DataFrame, detectors: DataFrame
+) -> DataFrame:
+    keyed = lookup(readings, detector_keys(detectors), ["cod_detector"], skewed_like=source_rows)
     timed = keyed.withColumn("hora", clock_text(F.col("hora"), F.col("minuto")))
     return timed.join(_date_keys(dates), "fecha", "left").select(*FACT_MEDICION.columns)
 

@@ -178,7 +178,8 @@ def test_three_deliveries_end_like_one_build_of_the_current_rows(spark, sample_d
 
 
 def test_the_latest_issue_of_a_csv_file_counts_in_any_order(spark, feeds_dir, tmp_path_factory):
-    built = build_from_tables(spark, feeds_dir, targets=[schemas.FACT_MEDICION])
+    store_dir = str(tmp_path_factory.mktemp("store"))
+    built = build_from_tables(spark, feeds_dir, store_dir, [schemas.FACT_MEDICION])
     for number in (7, 6):
         folder = tmp_path_factory.mktemp("delivery") / "conteo_vehicular"
         folder.mkdir()
