@@ -24,6 +24,7 @@ _SHINGLES_PER_GROUP = 2**19
 _HASHES = 2**62
 # In place of a set id: more than one set holds the shingle.
 _SHARED = 0
+_RANGES = "range long, keys array<long>, values array<long>"
 
 
 def shingle_sets(docs: DataFrame, width: int, with_shingles: bool = False) -> DataFrame:
@@ -53,7 +54,8 @@ def linkable_sets(
     """
     share = min(1, (1 - threshold) * _CENSUS_MARGIN)
     highest = int(share * _HASHES)
-    range_width = highest // _groups(classes, share) + 1
+    groups = _groups(classes, share)
+    range_width, set_range_width = highest // groups + 1, min(2**64 // groups, _HASHES)
 
     def sightings(batch: pa.RecordBatch) -> np.ndarray:
         shingles, bounds = _distinct_shingles(batch["text"], width)
@@ -69,17 +71,21 @@ def linkable_sets(
             yield _by_range(shingles[one_each[order]], owners[order], range_width)
 
     def count_lone(received: pa.Table) -> pa.Table:
-        _, owners = _sole_owners(_flat(received["shingles"]), _flat(received["values"]))
-        set_id, lone = np.unique(owners[owners != _SHARED], return_counts=True)
+        _, owners = _sole_owners(_flat(received["keys"]), _flat(received["values"]))
+        counted = np.unique(owners[owners != _SHARED], return_counts=True)
+        return pa.table(_by_range(*counted, set_range_width))
+
+    def add_up(received: pa.Table) -> pa.Table:
+        set_id, _, lone = _totals(received)
         return pa.table({"set_id": set_id, "lone": lone})
 
     lone = (
         id_and_text(docs)
-        .mapInArrow(send, "range long, shingles array<long>, values array<long>")
+        .mapInArrow(send, _RANGES)
+        .groupBy("range")
+        .applyInArrow(count_lone, _RANGES)
         .groupBy("range")
-        .applyInArrow(count_lone, "set_id long, lone long")
-        .groupBy("set_id")
-        .agg(F.sum("lone").alias("lone"))
+        .applyInArrow(add_up, "set_id long, lone long")
     )
     may_link = reaches(F.col("size") - F.zeroifnull("lone"), F.col("size"), threshold)
     open_classes = classes.join(lone, "set_id", "left").where(may_link)
@@ -102,10 +108,10 @@ def map_with_holders(
         return pa.table(asked).append_column("sender", pa.repeat(group["group"][0], len(asked)))
 
     def answer(asked: pa.Table) -> pa.Table:
-        _, shingle = np.unique(_flat(asked["shingles"]), return_inverse=True)
-        totals = np.bincount(shingle, _flat(asked["values"])).astype(np.int64)[shingle]
+        _, shingle, totals = _totals(asked)
         bounds = words.bounds_of(asked["values"].combine_chunks().value_lengths().to_numpy())
-        return asked.select(["sender", "range"]).append_column("n", words.as_lists(totals, bounds))
+        replies = words.as_lists(totals[shingle], bounds)
+        return asked.select(["sender", "range"]).append_column("n", replies)
 
     def apply(group: pa.Table, answers: pa.Table) -> pa.Table:
         shingles = _flat(group["shingles"])
@@ -119,7 +125,7 @@ def map_with_holders(
 
     answers = (
         in_groups()
-        .applyInArrow(ask, "range long, shingles array<long>, values array<long>, sender long")
+        .applyInArrow(ask, f"{_RANGES}, sender long")
         .groupBy("range")
         .applyInArrow(answer, "sender long, range long, n array<long>")
     )
@@ -153,11 +159,17 @@ def _sole_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray,
     return order[first], sole
 
 
-def _by_range(shingles: np.ndarray, values: np.ndarray, range_width: int) -> pa.RecordBatch:
-    """One row for each range of hashes, from shingles that are in the order of their ranges."""
-    ranges, sizes = np.unique(shingles // range_width, return_counts=True)
-    lists = (words.as_lists(column, words.bounds_of(sizes)) for column in (shingles, values))
-    return pa.record_batch([ranges, *lists], ["range", "shingles", "values"])
+def _by_range(keys: np.ndarray, values: np.ndarray, range_width: int) -> pa.RecordBatch:
+    """`_RANGES`: one row for each range of keys, which must come in the order of their ranges."""
+    ranges, sizes = np.unique(keys // range_width, return_counts=True)
+    lists = (words.as_lists(column, words.bounds_of(sizes)) for column in (keys, values))
+    return pa.record_batch([ranges, *lists], ["range", "keys", "values"])
+
+
+def _totals(ranges: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, the place among them of each key received, and their summed values."""
+    keys, places = np.unique(_flat(ranges["keys"]), return_inverse=True)
+    return keys, places, np.bincount(places, _flat(ranges["values"])).astype(np.int64)
 
 
 def _flat(lists: pa.ChunkedArray) -> np.ndarray:
