@@ -14,7 +14,8 @@ from roadlens.llm.jaccard import JaccardJoin
 from roadlens.llm.pieces import PieceTokenizer
 from roadlens.llm.quality import keep_good
 from roadlens.sources.inputs import read_input
-from roadlens.sources.scratch import pin
+from roadlens.sources.scratch import scratch_scope
+from roadlens.sources.store import TableStore
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +54,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written as Parquet and read by the next."""
-    docs = read_input(spark, sf_dir, DOCUMENTS)
-    for _, stage in STAGES:
-        docs = pin(stage(spark, docs, sf_dir))
+    docs, results = read_input(spark, sf_dir, DOCUMENTS), TableStore(spark).root
+    for name, stage in STAGES:
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(str(results / name))
+        docs = spark.read.parquet(str(results / name))
     return docs
