@@ -159,7 +159,7 @@ class CsvDelivery:
             .when(has_open_quote(header) & self._quoting, "bad_header")
             .otherwise("read")
         )
-        whole = F.regexp_replace("source", r"(/[^/]+)/part-[^/]*\.csv\z", "$1")
+        whole = F.regexp_replace("source", rf"(?s)\A({parent}.+/[^/]+)/part-[^/]*\.csv\z", "$1")
         first = self._folder.first_record(F.when(is_csv, F.col("source")), self._quoting)
         cells = split_cells(F.ltrim(header, F.lit("\N{BYTE ORDER MARK}")))
         return (
