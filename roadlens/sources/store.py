@@ -29,8 +29,7 @@ class TableFolder:
         """Without a `root` the tables are scratch data, which goes when the application ends."""
         self.spark = spark
         self.root = StoragePath(spark, root) if root else new_location(spark, "tables")
-        self.is_scratch = not root
-        if self.is_scratch:
+        if not root:
             self.root.make_folder()
             self.root.remove_at_exit()
 
