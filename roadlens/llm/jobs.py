@@ -18,6 +18,8 @@ from roadlens.sources.inputs import input_path, read_input
 
 MIN_QUALITY = 0.7
 MIN_TOXICITY = 0.5
+# With lines wrapped at this many words, every repeat of over 50 holds a run long enough to go.
+WRAP_WORDS = 13
 MIXTURE = Mixture(repeating_weights(5, 2, 1))
 URL_RULES = (
     ("org", "/", url_filter.ALLOW),
@@ -69,7 +71,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut from each document the passages that stand earlier in the corpus, and say where."""
-    return remove_repeats(read_input(spark, data_dir, DOCUMENTS))
+    return remove_repeats(read_input(spark, data_dir, DOCUMENTS), max_words=WRAP_WORDS)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

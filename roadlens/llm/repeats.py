@@ -6,6 +6,7 @@ Units are normalised (A to Z in lower case, any white space as one space) and to
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 from typing import Literal
 
 import numpy as np
@@ -36,12 +37,17 @@ def remove_repeats(
     by_sentence: bool = True,
     min_words: int = 25,
     rank: Column | None = None,
+    max_words: int | None = None,
 ) -> DataFrame:
     """Per row: `doc_id`, the `text` that is left, the spans `removed`, and `removed_chars`.
 
     A unit is a line, or a paragraph between blank lines. `by_sentence` cuts units further at the
     ends of sentences, which finds a passage that was pasted into the middle of a line.
 
+    With `max_words`, longer units are wrapped at places that their own words decide, so all copies
+    of a passage are wrapped alike but for `max_words` words at either end. Then no repeat of
+    `min_words + 2 * max_words` words escapes, wherever it starts, if its line breaks are the same.
+
     Earliest means: in the document of the lowest numeric `rank` (nulls last), then of the lowest
     id, then nearest the start. Later occurrences go where they form a run of `min_words` words or
     more, so a stock phrase does not make a clean document a repeat; with 1, they all go.
@@ -51,12 +57,15 @@ def remove_repeats(
     it on its line. A null text stays null. Repeated rows are one document, not repeats of each
     other. A row without an id takes no part and is left as it is.
     """
+    if max_words is not None and max_words < 1:
+        raise ValueError("max_words must be at least 1")
     version = F.hash("text").alias("version")
     ranking = F.nanvl(F.lit(rank).cast("double"), F.lit(None))
     ranked = id_and_text(docs, version, F.coalesce(ranking, F.lit(np.inf)).alias("rank"))
 
     def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_units(batch, unit, by_sentence) for batch in words.small_batches(batches))
+        for batch in words.small_batches(batches):
+            yield _units(batch, unit, by_sentence, max_words)
 
     found = ranked.where(F.col("doc_id").isNotNull()).mapInArrow(units, _UNITS)
     spans = _long_runs(_later_units(found), min_words)
@@ -99,14 +108,19 @@ def _long_runs(units: DataFrame, min_words: int) -> DataFrame:
     )
 
 
-def _units(batch: pa.RecordBatch, unit: Unit, by_sentence: bool) -> pa.RecordBatch:
+def _units(
+    batch: pa.RecordBatch, unit: Unit, by_sentence: bool, max_words: int | None
+) -> pa.RecordBatch:
     found = words.Words.of(batch["text"])
+    spelt = found.hashes()
     word_before_feed = np.searchsorted(found.start, np.flatnonzero(found.data == ord("\n")))
     feeds_after = np.bincount(word_before_feed, minlength=len(found.start) + 1)
     closes = feeds_after >= _LINE_FEEDS_AFTER[unit]
     if by_sentence:
         closes[1:] |= np.isin(found.data[found.end - 1], _SENTENCE_ENDS)
     closes[found.bounds] = True
+    if max_words:
+        closes |= _wraps(spelt, closes, max_words)
     bounds = np.flatnonzero(closes)
     of_document = np.searchsorted(bounds, found.bounds)
     row = words.row_of(of_document)
@@ -117,7 +131,7 @@ def _units(batch: pa.RecordBatch, unit: Unit, by_sentence: bool) -> pa.RecordBat
         return byte - np.searchsorted(continuations, byte)
 
     origin = code_point(found.text_start)[row]
-    placed = words.mix(found.hashes() + words.position_of(bounds).view(np.uint64) * words.GOLDEN)
+    placed = words.mix(spelt + words.position_of(bounds).view(np.uint64) * words.GOLDEN)
     units = {name: batch[name].to_numpy()[row] for name in ("rank", *_DOCUMENT)} | {
         "number": words.position_of(of_document).astype(np.int32),
         "start": (code_point(found.start[bounds[:-1]]) - origin).astype(np.int32),
@@ -128,6 +142,22 @@ def _units(batch: pa.RecordBatch, unit: Unit, by_sentence: bool) -> pa.RecordBat
     return _mark_known(units)
 
 
+def _wraps(spelt: np.ndarray, closes: np.ndarray, width: int) -> np.ndarray:
+    """Of every `width` open gaps in a row, those where the two words beside them hash lowest.
+
+    This is winnowing (Schleimer, Wilkerson and Aiken, 2003), with all tied gaps chosen.
+    """
+    keys = np.zeros(len(closes), np.uint32)
+    keys[1:-1] = words.mix(spelt[:-1] * words.GOLDEN + spelt[1:]) >> 32 | 1
+    keys[closes] = 0
+
+    def of_windows(choose: np.ufunc, values: np.ndarray) -> np.ndarray:
+        count = len(values) - width + 1
+        return reduce(choose, (values[step : step + count] for step in range(width)))
+
+    return keys == of_windows(np.maximum, of_windows(np.minimum, np.pad(keys, width - 1)))
+
+
 def _mark_known(units: dict[str, np.ndarray]) -> pa.RecordBatch:
     """Flag the units with an earlier copy in this batch, and drop those of a repeated row."""
     content = ["digest", "n_words"]

@@ -4,6 +4,7 @@ from random import Random
 
 from pyspark.sql import functions as F
 
+from roadlens.llm.jobs import WRAP_WORDS
 from roadlens.llm.repeats import remove_repeats
 from tests.llm.texts import ODD_TEXTS, corpus, prose, words_of
 
@@ -58,3 +59,27 @@ def test_odd_and_repeated_rows_and_rows_without_an_id_stay_whole(spark):
     found = cleaned(corpus(spark, rows), min_words=1)
     assert [tuple(row) for row in found] == [(*row, [], 0) for row in rows]
     assert not cleaned(corpus(spark, []))
+
+
+def test_wrapping_finds_every_repeat_of_over_fifty_words_wherever_it_starts(cluster):
+    random = Random(8)
+    passages = [prose(random, 51) for _ in range(150)]
+
+    def pasted(passage):
+        return f"{prose(random, random.randrange(40))} {passage} {prose(random, 20)}"
+
+    texts = [*map(pasted, passages * 2), "tick tock " * 60]
+    found = cleaned(corpus(cluster, enumerate(texts)).repartition(5), max_words=WRAP_WORDS)
+    assert [row.text for row in found[:150]] == texts[:150]
+    for row, passage in zip(found[150:300], passages, strict=True):
+        ((start, end),) = row.removed
+        gone = texts[row.doc_id][start:end].split()
+        assert len(gone) >= 25 and " ".join(gone[2:-2]) in passage
+    assert len(found[-1].text.split()) <= 2 * WRAP_WORDS
+
+
+def test_wrapping_leaves_odd_rows_whole(spark):
+    rows = [(None, "same"), *[(1, "same")] * 7, *enumerate(ODD_TEXTS, start=2)]
+    found = cleaned(corpus(spark, rows), max_words=WRAP_WORDS)
+    assert [tuple(row) for row in found] == [(*row, [], 0) for row in rows]
+    assert not cleaned(corpus(spark, []), max_words=WRAP_WORDS)
