@@ -19,6 +19,10 @@ _SETTINGS = {
     "spark.sql.files.openCostInBytes": "128k",
     # A build generates over 200 classes; with the default of 100 each is compiled again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # One session needs no class loader of its own, through which compiling code is much slower.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A task holds rows of a few months. With a file open for each, it need not sort them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Recording the Python call site of every expression doubles the time to assemble a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
