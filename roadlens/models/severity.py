@@ -2,15 +2,15 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.analytics.injuries import SLIGHT, age_group, is_fatal, is_serious
 from roadlens.functions.text import stripped
-from roadlens.sources.scratch import pin
+from roadlens.sources.scratch import new_location, pin, release_later
 
 SCORE_FROM = date(2022, 10, 1)
 
@@ -47,6 +47,17 @@ def score_severity(injuries: DataFrame, start: date = SCORE_FROM) -> DataFrame:
     label = F.col("severe").cast("int").alias("label")
     training = described.where(earlier).groupBy(*_INPUTS, label)
     learner = LogisticRegression(weightCol="count", regParam=_RIDGE_PENALTY, tol=1e-4)
-    model = learner.fit(hasher.transform(training.count()))
+    model = _reloaded(persons.sparkSession, learner.fit(hasher.transform(training.count())))
     scored = model.transform(hasher.transform(described.where(~earlier)))
     return scored.select(*persons.columns, vector_to_array("probability")[1].alias("probability"))
+
+
+def _reloaded(spark: SparkSession, model: LogisticRegressionModel) -> LogisticRegressionModel:
+    """The model without its training summary, which saving leaves out.
+
+    The summary holds the session, and a session that has observed a write cannot be sent to tasks.
+    """
+    path = new_location(spark, "model")
+    model.save(str(path))
+    release_later(path)
+    return LogisticRegressionModel.load(str(path))

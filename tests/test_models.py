@@ -9,6 +9,7 @@ from roadlens.models import estimates, jobs, severity
 from roadlens.plans.feeds import Feeds
 from roadlens.sources.scratch import pin
 from roadlens.warehouse.readings import timed_readings
+from roadlens.warehouse.jobs import conform_injuries
 from tests.support import Specs, assert_same_rows, assert_settled_clusters
 
 
@@ -47,6 +48,11 @@ def test_severity_ranks_and_is_calibrated_on_the_last_quarter(spark, sample_dir,
     assert table.probability.mean() == pytest.approx(table.severe.mean(), abs=0.04)
 
 
+def test_severity_is_scored_in_a_session_that_has_stored_a_table(spark, tiny_dir):
+    conform_injuries(spark, tiny_dir)
+    assert 0 < jobs.injury_severity_model(spark, tiny_dir).first().probability < 1
+
+
 def test_imputed_volumes_beat_the_detector_mean(spark, sample_dir, specs):
     result = jobs.missing_volume_imputation(spark, sample_dir).toArrow()
     naive = specs["readings_to_impute"]
