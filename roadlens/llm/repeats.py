@@ -18,15 +18,16 @@ from roadlens.llm import words
 from roadlens.llm.corpus import id_and_text
 
 Unit = Literal["line", "paragraph"]
+_Columns = dict[str, np.ndarray]
 
 _LINE_FEEDS_AFTER = {"line": 1, "paragraph": 2}
 _SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)
 _GAP, _GAP_ON_LINE = re.compile(r"[ \t-\r]*"), re.compile(r"[ \t]*")
 # Rows that share an id but not their text are different documents.
 _DOCUMENT = ["doc_id", "version"]
-_ORDER = ["rank", *_DOCUMENT, "number"]
+_ORDER = ["rank", *_DOCUMENT, "first_word"]
 _UNITS = (
-    "rank double, doc_id long, version int, number int, start int, end int, n_words int,"
+    "rank double, doc_id long, version int, first_word int, start int, end int, n_words int,"
     " digest long, known boolean"
 )
 
@@ -91,18 +92,21 @@ def _later_units(units: DataFrame) -> DataFrame:
     copies = Window.partitionBy("digest", "n_words").orderBy(*_ORDER)
     ordered = units.withColumn("digest", spread).withColumn("place", F.rank().over(copies))
     later = ordered.where(F.col("known") | (F.col("place") > 1))
-    return later.select(*_DOCUMENT, "number", "start", "end", "n_words")
+    return later.select(*_DOCUMENT, "first_word", "start", "end", "n_words")
 
 
 def _long_runs(units: DataFrame, min_words: int) -> DataFrame:
-    in_text_order = Window.partitionBy(*_DOCUMENT).orderBy("number")
+    """Join units that touch, or that overlap as those of a repeated row do."""
+    in_text_order = Window.partitionBy(*_DOCUMENT).orderBy("first_word")
+    first, beyond = F.col("first_word"), F.col("first_word") + F.col("n_words")
+    reached = F.max(beyond).over(in_text_order.rowsBetween(Window.unboundedPreceding, -1))
+    span, length = F.array(F.min("start"), F.max("end")), F.max(beyond) - F.min(first)
     return (
-        units.repartition(*_DOCUMENT)
-        .distinct()
-        .withColumn("run", F.col("number") - F.row_number().over(in_text_order))
+        units.withColumn("opens", first > reached)
+        .withColumn("run", F.count_if("opens").over(in_text_order))
         .groupBy(*_DOCUMENT, "run")
-        .agg(F.array(F.min("start"), F.max("end")).alias("span"), F.sum("n_words").alias("n"))
-        .where(F.col("n") >= min_words)
+        .agg(span.alias("span"), length.alias("length"))
+        .where(F.col("length") >= min_words)
         .groupBy(*_DOCUMENT)
         .agg(F.sort_array(F.collect_list("span")).alias("runs"))
     )
@@ -122,8 +126,7 @@ def _units(
     if max_words:
         closes |= _wraps(spelt, closes, max_words)
     bounds = np.flatnonzero(closes)
-    of_document = np.searchsorted(bounds, found.bounds)
-    row = words.row_of(of_document)
+    row = words.row_of(np.searchsorted(bounds, found.bounds))
 
     continuations = np.flatnonzero(found.data >> 6 == 0b10)
 
@@ -133,13 +136,13 @@ def _units(
     origin = code_point(found.text_start)[row]
     placed = words.mix(spelt + words.position_of(bounds).view(np.uint64) * words.GOLDEN)
     units = {name: batch[name].to_numpy()[row] for name in ("rank", *_DOCUMENT)} | {
-        "number": words.position_of(of_document).astype(np.int32),
+        "first_word": (bounds[:-1] - found.bounds[row]).astype(np.int32),
         "start": (code_point(found.start[bounds[:-1]]) - origin).astype(np.int32),
         "end": (code_point(found.end[bounds[1:] - 1]) - origin).astype(np.int32),
         "n_words": np.diff(bounds).astype(np.int32),
         "digest": words.row_sums(placed, bounds).view(np.int64),
     }
-    return _mark_known(units)
+    return pa.record_batch(_fuse_known(_mark_known(units)))
 
 
 def _wraps(spelt: np.ndarray, closes: np.ndarray, width: int) -> np.ndarray:
@@ -158,7 +161,7 @@ def _wraps(spelt: np.ndarray, closes: np.ndarray, width: int) -> np.ndarray:
     return keys == of_windows(np.maximum, of_windows(np.minimum, np.pad(keys, width - 1)))
 
 
-def _mark_known(units: dict[str, np.ndarray]) -> pa.RecordBatch:
+def _mark_known(units: _Columns) -> _Columns:
     """Flag the units with an earlier copy in this batch, and drop those of a repeated row."""
     content = ["digest", "n_words"]
     order = np.lexsort([units[name] for name in reversed(content + _ORDER)])
@@ -168,7 +171,19 @@ def _mark_known(units: dict[str, np.ndarray]) -> pa.RecordBatch:
         same[order[1:]] = np.all([units[n][order[1:]] == units[n][order[:-1]] for n in names], 0)
         return same
 
-    return pa.record_batch(units | {"known": as_before(content)}).filter(~as_before(_ORDER))
+    marked, kept = units | {"known": as_before(content)}, ~as_before(_ORDER)
+    return {name: values[kept] for name, values in marked.items()}
+
+
+def _fuse_known(units: _Columns) -> _Columns:
+    """Make one unit of neighbours that are known repeats; their digests are needed no more."""
+    known = units["known"]
+    continues = known & np.roll(known, 1) & (units["first_word"] > 0)
+    bounds = np.append(np.flatnonzero(~continues), len(known))
+    return {name: values[bounds[:-1]] for name, values in units.items()} | {
+        "end": units["end"][bounds[1:] - 1],
+        "n_words": words.row_sums(units["n_words"], bounds),
+    }
 
 
 def _cut(texts: pa.Array, runs: pa.Array) -> pa.Array:

@@ -83,3 +83,10 @@ def test_wrapping_leaves_odd_rows_whole(spark):
     found = cleaned(corpus(spark, rows), max_words=WRAP_WORDS)
     assert [tuple(row) for row in found] == [(*row, [], 0) for row in rows]
     assert not cleaned(corpus(spark, []), max_words=WRAP_WORDS)
+
+
+def test_a_repeated_row_loses_the_same_words_whatever_shares_its_batch(spark):
+    first, second = (1, "a b\nc d\ne f"), (2, "a b\nc d\nnew\ne f")
+    docs = corpus(spark, [first, second]).coalesce(1).union(corpus(spark, [second]))
+    found = cleaned(docs, min_words=3)
+    assert [row.text for row in found] == [first[1], "new\ne f", "new\ne f"]
