@@ -5,11 +5,12 @@ it is frequent and what follows it diverges from what follows its suffix, or if
 in it. Each token is predicted from the longest suffix of its history that is a state.
 
 The tokens of a text are its words, with A to Z in lower case, and then an end mark; the same mark
-is the history of the first word. Tokens are told apart by 64-bit hashes.
+is the history of the first word. Tokens and n-grams are told apart by 64-bit hashes.
 
-The root gives each token its add-one probability. That vocabulary grows with the corpus and stays a
-table. A deeper state lists only the tokens that follow it in `min_share` of all positions and
-backs off for the rest, so no level has over `1 / min_share` entries and the levels are broadcast.
+The root gives each token its add-one probability. A deeper state lists the tokens that follow it
+`min_count` times and backs off for the rest. Every suffix of a state is a state, so a text's score
+is the root's plus a gain for each of its n-grams. These grow with the corpus and stay a table: its
+frequent head is broadcast, and its tail is joined.
 """
 
 from __future__ import annotations
@@ -17,15 +18,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
-from types import SimpleNamespace
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.llm import words
@@ -33,44 +31,33 @@ from roadlens.llm.corpus import id_and_text
 from roadlens.sources.scratch import pin
 
 _END = np.uint64(0)
-_NONE = -1
-_ID_BITS = 32
+# These three decide where work is done, and never a score.
+_HEAD_SHARE = 1e-6
+_BUCKET_POSITIONS = 2**19
+_FILTER_CELLS = 2**21
+# Where a key holds the numbers of the bits that it sets in its cell of the filter.
+_FILTER_SHIFTS = (40, 46, 52)
+
 _TALLY = "key long, count long"
+_PACKED = "length long, bucket long, n long, packed binary"
+_LISTED = "length long, key long, context long, suffix long, count long"
 _PARTLY_SCORED = (
     "doc_id long, n_tokens long, n_known long, log_counts double, gain double, rare array<long>"
 )
 
 
-@dataclass
-class Level:
-    """The frequent n-grams of one length, in the order of their `keys`.
-
-    A token's key is its hash. A longer n-gram's key joins the place of its context, one level up,
-    and that of its last token, in the first level. Gains are log10 of a probability over the
-    root's, and a `backoff` is log10 of the factor that a state applies to unlisted tokens.
-    """
-
-    keys: pd.Index
-    counts: np.ndarray
-    gain: np.ndarray
-    backoff: np.ndarray
-    is_state: np.ndarray
-
-    @classmethod
-    def of(cls, counted: DataFrame) -> Level:
-        table = counted.toArrow().sort_by("key")
-        keys, n = pd.Index(table["key"].to_numpy()), len(table)
-        return cls(keys, table["count"].to_numpy(), np.zeros(n), np.zeros(n), np.zeros(n, bool))
-
-
 @dataclass(frozen=True)
 class SuffixTree:
-    """A trained model: the root's `vocabulary` of `key` and `count`, and the levels below it."""
+    """A trained model, whose `entries` are all tokens and the longer n-grams that move a score.
 
-    vocabulary: DataFrame
+    An entry has a `key`, a `count`, whether it `is_token`, and the `gain` in log10 probability
+    that each occurrence brings over the root alone.
+    """
+
+    entries: DataFrame
     train_tokens: int
     distinct_tokens: int
-    levels: list[Level]
+    max_context: int
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: the log10 probability of its text under the tree and under the root alone.
@@ -79,19 +66,26 @@ class SuffixTree:
         `score`. A null or empty text is its end mark alone. Every row is scored by itself, with or
         without an id, however often it is repeated.
         """
-        shipped = _broadcast(docs.sparkSession, self.levels)
+        known = F.col("is_token").cast("long")
+        terms = {"n": known, "logs": known * F.log10(F.col("count") + 1), "gains": F.col("gain")}
+        entries, in_head = self.entries.withColumns(terms), _in_head(self.train_tokens)
+        head, tail = (entries.where(part).select("key", *terms) for part in (in_head, ~in_head))
+        keys, *values = (column.to_numpy() for column in head.toArrow().columns)
+        shipped = docs.sparkSession.sparkContext.broadcast(
+            (pd.Index(keys), values, _bloom_filter(tail), self.max_context)
+        )
 
-        def with_frequent_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_score_batch(shipped.value, batch) for batch in words.small_batches(batches))
+        def with_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_score_batch(batch, *shipped.value) for batch in words.small_batches(batches))
 
-        partly = id_and_text(docs).mapInArrow(with_frequent_tokens, _PARTLY_SCORED)
+        partly = id_and_text(docs).mapInArrow(with_head, _PARTLY_SCORED)
         partly = pin(partly.withColumn("row", F.monotonically_increasing_id()))
-        # The frequent tokens are done, so none of the keys that remain is hot.
+        # The frequent entries are done, so none of the keys that remain is hot.
         rare = (
             partly.select("row", F.explode("rare").alias("key"))
-            .join(self.vocabulary, "key")
+            .join(tail, "key")
             .groupBy("row")
-            .agg(F.count("*").alias("n"), F.sum(F.log10(F.col("count") + 1)).alias("logs"))
+            .agg(*(F.sum(name).alias(name) for name in terms))
         )
         slots = math.log10(self.train_tokens + self.distinct_tokens + 1)
         base = F.col("log_counts") + F.zeroifnull("logs") - F.col("n_tokens") * slots
@@ -100,138 +94,236 @@ class SuffixTree:
             "n_tokens",
             (F.col("n_known") + F.zeroifnull("n")).alias("n_known"),
             base.alias("base_score"),
-            (base + F.col("gain")).alias("score"),
+            (base + F.col("gain") + F.zeroifnull("gains")).alias("score"),
         )
 
 
 def fit_suffix_tree(
     docs: DataFrame,
     max_context: int = 3,
-    min_share: float = 1e-6,
     min_count: int = 3,
     discount: float = 0.9,
     min_divergence: float = 1.0,
 ) -> SuffixTree:
     """Learn from exact counts over all texts; from none, every token gets probability 1.
 
-    An n-gram is listed if it occurs `min_count` times and in `min_share` of the positions. Its
-    count is lowered by `discount` in favour of the shorter context. A context passes the
-    divergence test if it saves `min_divergence` nats on the corpus for each token that it lists,
-    and the nats that it takes to name it.
+    An n-gram is listed if it occurs `min_count` times, however large the corpus. Its count is
+    lowered by `discount` in favour of the shorter context. A context passes the divergence test if
+    it saves `min_divergence` nats on the corpus for each token that it lists, and the nats that it
+    takes to name it.
     """
     texts = id_and_text(docs).select("text")
-    vocabulary = pin(_count_ngrams(texts, None))
+    vocabulary = pin(_count_tokens(texts))
     total, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    frequent = F.col("count") >= max(min_count, math.ceil(min_share * total))
+    slots = total + distinct + 1
+    listed = pin(_count_ngrams(texts, vocabulary, total, max_context + 1, min_count))
 
-    levels = [Level.of(vocabulary.where(frequent))]
-    while len(levels) <= max_context and len(levels[-1].keys):
-        shipped = _broadcast(docs.sparkSession, levels)
-        levels.append(Level.of(_count_ngrams(texts, shipped).where(frequent)))
-        shipped.destroy()
-    _estimate(levels, total + distinct + 1, discount, min_divergence)
-    return SuffixTree(vocabulary, total, distinct, levels)
+    root = {"probability": (F.col("count") + 1) / slots, "suffix": F.lit(None).cast("long")}
+    levels = [vocabulary.withColumns(root)]
+    for length in range(2, max_context + 2):
+        grams = listed.where(F.col("length") == length)
+        levels.append(pin(_estimate(grams, levels[-1], slots, discount, min_divergence)))
+    return SuffixTree(pin(_entries(vocabulary, levels[1:])), total, distinct, max_context)
 
 
-def _broadcast(spark: SparkSession, levels: list[Level]) -> Broadcast[list[Level]]:
-    """As plain records, which an executor can load without this package."""
-    return spark.sparkContext.broadcast([SimpleNamespace(**vars(level)) for level in levels])
+def _in_head(total: int) -> Column:
+    """True for at most `1 / _HEAD_SHARE` n-grams of each length."""
+    return F.col("count") >= math.ceil(_HEAD_SHARE * total)
 
 
-def _count_ngrams(texts: DataFrame, shorter: Broadcast[list[Level]] | None) -> DataFrame:
-    """Count the tokens, or the next longer n-grams that begin and end with a listed one."""
-
-    def keys(batch: pa.RecordBatch) -> np.ndarray:
-        tokens, bounds = _tokens(batch["text"])
-        if shorter is None:
-            return tokens
-        places = _places(shorter.value, tokens, bounds)
-        return _longer_keys(places, bounds)[1]
-
+def _count_tokens(texts: DataFrame) -> DataFrame:
     def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return words.tally(map(keys, words.small_batches(batches)))
+        return words.tally(_tokens(batch["text"])[0] for batch in words.small_batches(batches))
 
     return texts.mapInArrow(tallies, _TALLY).groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def _estimate(levels: list[Level], slots: int, discount: float, min_divergence: float) -> None:
-    """Fill in the smoothed distributions from the root down, then the states from the leaves up."""
-    root = probability = (levels[0].counts + 1) / slots
-    suffixes: list[np.ndarray] = []
-    for contexts, grams in pairwise(levels):
-        context, token = np.divmod(grams.keys.to_numpy(), 2**_ID_BITS)
-        suffix = token
-        if suffixes:
-            suffix = contexts.keys.get_indexer(suffixes[-1][context] << _ID_BITS | token)
-        suffixes.append(suffix)
-        per_context = partial(np.bincount, context, minlength=len(contexts.keys))
-
-        listed, shorter = per_context(), probability[suffix]
-        smoothed = grams.counts - discount + discount * listed[context] * shorter
-        probability = smoothed / contexts.counts[context]
-        unlisted = 1 - per_context(probability)
-        factor = unlisted / (1 - per_context(shorter))
-        grams.gain, contexts.backoff = np.log10(probability / root[token]), np.log10(factor)
-
-        divergence = per_context(probability * np.log(probability / shorter))
-        saved = contexts.counts * (divergence + unlisted * np.log(factor))
-        contexts.is_state = saved > min_divergence * (listed + math.log(slots))
-    for depth in reversed(range(1, len(levels))):
-        levels[depth - 1].is_state[suffixes[depth - 1][levels[depth].is_state]] = True
+def _count_ngrams(
+    texts: DataFrame, vocabulary: DataFrame, total: int, longest: int, min_count: int
+) -> DataFrame:
+    """The n-grams of two tokens or more that occur `min_count` times, with the keys of their parts.
 
+    Most n-grams occur once, and all must be shuffled to learn which. So they travel in compressed
+    blocks, dealt by their own hash, with each frequent token replaced by its rank.
+    """
+    head = vocabulary.where(_in_head(total) & (F.col("key") != int(_END))).toArrow()
+    ranked = head.sort_by([("count", "descending")])["key"].to_numpy().view(np.uint64)
+    shipped = texts.sparkSession.sparkContext.broadcast(pd.Index(np.insert(ranked, 0, _END)))
+    buckets = total // _BUCKET_POSITIONS + 1
+
+    def coded(batch: pa.RecordBatch) -> np.ndarray:
+        tokens, _ = _tokens(batch["text"])
+        rank = shipped.value.get_indexer(tokens)
+        return np.where(rank < 0, tokens, rank.astype(np.uint64))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for codes in words.gathered(map(coded, words.small_batches(batches))):
+            for length, at, keys in _ngrams(codes, longest):
+                if len(at):
+                    yield _packed(codes, length, at, keys, buckets)
+
+    def add_up(blocks: pa.Table) -> pa.Table:
+        block = np.concatenate([_unpacked(row) for row in blocks.to_pylist()], axis=1)
+        order, starts = _runs(reduce(_extended, block[:-1]))
+        counts = np.add.reduceat(block[-1, order], starts)
+        grams = block[:-1, order[starts[counts >= min_count]]]
+        is_rank = grams < len(shipped.value)
+        grams[is_rank] = shipped.value.to_numpy()[grams[is_rank]]
+        columns = {
+            "length": np.full(grams.shape[1], len(grams), np.int64),
+            "key": reduce(_extended, grams),
+            "context": reduce(_extended, grams[:-1]),
+            "suffix": reduce(_extended, grams[1:]),
+            "count": counts[counts >= min_count],
+        }
+        return pa.table({name: values.view(np.int64) for name, values in columns.items()})
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    found = words.Words.of(texts)
-    tokens = np.insert(found.hashes(), found.bounds[1:], _END).view(np.int64)
-    return tokens, found.bounds + np.arange(len(found.bounds))
+    return texts.mapInArrow(deal, _PACKED).groupBy("length", "bucket").applyInArrow(add_up, _LISTED)
 
 
-def _places(levels: list[Level], tokens: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
-    """For each level, the place in it of the n-gram that ends at each position, if it is listed."""
-    places = [levels[0].keys.get_indexer(tokens)]
-    for level in levels[1:]:
-        positions, keys = _longer_keys(places, bounds)
-        places.append(np.full(len(tokens), _NONE))
-        places[-1][positions] = level.keys.get_indexer(keys)
-    return places
+def _packed(
+    codes: np.ndarray, length: int, at: np.ndarray, keys: np.ndarray, buckets: int
+) -> pa.RecordBatch:
+    """Per bucket, the tokens and counts of the distinct n-grams that end `at` these positions."""
+    order, starts = _runs(keys)
+    first, counts = order[starts], np.diff(starts, append=len(keys)).astype(np.uint64)
+    used, cuts = np.unique((keys[first] >> 32) * np.uint64(buckets) >> 32, return_index=True)
+    rows = []
+    for bucket, low, high in zip(used.tolist(), cuts, [*cuts[1:], len(first)], strict=True):
+        spans = at[first[low:high]] + np.arange(1 - length, 1)[:, None]
+        block = np.vstack([codes[spans], counts[low:high]])
+        # With the bytes of equal weight side by side, small numbers take almost no room.
+        packed = pa.compress(block.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+        rows.append({"length": length, "bucket": bucket, "n": block.shape[1], "packed": packed})
+    return pa.RecordBatch.from_pylist(rows)
 
 
-def _longer_keys(places: list[np.ndarray], bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    contexts = _contexts(places, len(places), bounds)
-    positions = np.flatnonzero((contexts != _NONE) & (places[-1] != _NONE))
-    return positions, contexts[positions] << _ID_BITS | places[0][positions]
+def _unpacked(row: dict) -> np.ndarray:
+    planes = pa.decompress(row["packed"], 8 * (row["length"] + 1) * row["n"], "zstd")
+    values = np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy()
+    return values.view(np.uint64).reshape(-1, row["n"])
 
 
-def _contexts(places: list[np.ndarray], length: int, bounds: np.ndarray) -> np.ndarray:
-    """The place of the `length` tokens before each position. Before a text stands one end mark."""
-    contexts = np.roll(places[length - 1], 1)
-    if length > 1:
-        contexts[bounds[:-1]] = _NONE
-    return contexts
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts `keys`, and where in it each distinct key starts."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    return order, np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
 
 
-def _score_batch(levels: list[Level], batch: pa.RecordBatch) -> pa.RecordBatch:
+def _estimate(
+    grams: DataFrame, above: DataFrame, slots: int, discount: float, min_divergence: float
+) -> DataFrame:
+    """The smoothed `probability` of each listed n-gram of one length, from the level `above`.
+
+    Each row also says of its context whether it `diverges`, which suffix is its `parent`, and its
+    `backoff`: log10 of the factor that it applies to unlisted tokens. The row's own token gets
+    `gain` on top of that.
+    """
+    suffixes = above.selectExpr("key AS suffix", "probability AS shorter")
+    contexts = above.selectExpr("key AS context", "count AS seen", "suffix AS parent")
+    count, seen, shorter = F.col("count"), F.col("seen"), F.col("shorter")
+    # A context has one row per token that it lists, however often it occurs.
+    siblings = Window.partitionBy("context")
+    sums = {
+        "listed": F.count("*").over(siblings),
+        "others": seen - F.sum(count).over(siblings),
+        "room": F.greatest(1 - F.sum(shorter).over(siblings), F.lit(math.ulp(0.5))),
+    }
+    listed, others, room = map(F.col, sums)
+    probability = (count - discount + discount * listed * shorter) / seen
+    factor = (others / room + discount * listed) / seen
+    divergence = F.sum(probability * F.log(probability / shorter)).over(siblings)
+    saved = seen * (divergence + room * factor * F.log(factor))
+    summed = grams.join(suffixes, "suffix").join(contexts, "context").withColumns(sums)
+    return summed.select(
+        *("key", "context", "suffix", "parent", "count", "seen"),
+        probability.alias("probability"),
+        F.log10(probability / shorter / factor).alias("gain"),
+        F.log10(factor).alias("backoff"),
+        (saved > min_divergence * (listed + math.log(slots))).alias("diverges"),
+    )
+
+
+def _entries(vocabulary: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """Find the states from the leaves up, and add up what each n-gram gains as state and listed."""
+    parts = [vocabulary.selectExpr("key", "count", "true AS is_token", "0D AS gain")]
+    needed = vocabulary.selectExpr("key AS context").limit(0)
+    for level in reversed(levels):
+        marked = level.join(needed.withColumn("needed", F.lit(True)), "context", "left")
+        kept = pin(marked.where("diverges OR needed").drop("suffix", "probability"))
+        states = kept.groupBy("context", "parent", "seen").agg(F.max("backoff").alias("backoff"))
+        parts.append(kept.select("key", "count", F.lit(False), "gain"))
+        parts.append(states.select("context", "seen", F.lit(False), "backoff"))
+        needed = kept.selectExpr("parent AS context").distinct()
+    merged = (F.max(name).alias(name) for name in ("count", "is_token"))
+    return reduce(DataFrame.union, parts).groupBy("key").agg(*merged, F.sum("gain").alias("gain"))
+
+
+def _bloom_filter(entries: DataFrame) -> np.ndarray:
+    """A fixed number of cells that let every key of `entries` through, and spare others a join."""
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {n}) & 63))" for n in _FILTER_SHIFTS)
+    by_cell = entries.groupBy(F.col("key").bitwiseAND(_FILTER_CELLS - 1).cast("int"))
+    filled, masks = by_cell.agg(F.bit_or(F.expr(bits))).toArrow().columns
+    cells = np.zeros(_FILTER_CELLS, np.int64)
+    cells[filled.to_numpy()] = masks.to_numpy()
+    return cells
+
+
+def _passes(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    bits = reduce(np.bitwise_or, (1 << (keys >> n & 63) for n in _FILTER_SHIFTS))
+    return cells[keys & len(cells) - 1] & bits == bits
+
+
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    found = words.Words.of(texts)
+    tokens = np.insert(found.hashes(), found.bounds[1:], _END)
+    return tokens, found.bounds + np.arange(len(found.bounds))
+
+
+def _extended(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The keys of n-grams, from those of their contexts. A single token is its own key."""
+    return words.mix(~keys * words.GOLDEN + tokens)
+
+
+def _ngrams(tokens: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each length from two on, with the positions where such n-grams end and with their keys.
+
+    The end mark of a text serves as the history of the next, and that of the last for the first.
+    """
+    keys, fits = tokens, np.ones(len(tokens), bool)
+    for length in range(2, longest + 1):
+        keys = _extended(np.roll(keys, 1), tokens)
+        yield length, np.flatnonzero(fits), keys[fits]
+        fits = np.roll(fits & (tokens != _END), 1)
+
+
+def _score_batch(
+    batch: pa.RecordBatch,
+    head: pd.Index,
+    terms: list[np.ndarray],
+    tail_filter: np.ndarray,
+    max_context: int,
+) -> pa.RecordBatch:
     tokens, bounds = _tokens(batch["text"])
-    places = _places(levels, tokens, bounds)
-    gain = np.zeros(len(tokens))
-    for length, (states, grams) in enumerate(pairwise(levels), start=1):
-        contexts = _contexts(places, length, bounds)
-        at = np.flatnonzero(contexts != _NONE)
-        at = at[states.is_state[contexts[at]]]
-        gain[at] += states.backoff[contexts[at]]
-        at = at[places[length][at] != _NONE]
-        gain[at] = grams.gain[places[length][at]]
-
-    frequent = places[0] != _NONE
-    frequent_bounds = words.narrowed(bounds, frequent)
-    log_counts = np.log10(levels[0].counts[places[0][frequent]] + 1)
+    grid = np.zeros((len(tokens), max_context + 1), np.uint64)
+    filled = np.zeros(grid.shape, bool)
+    for length, at, keys in [(1, slice(None), tokens), *_ngrams(tokens, max_context + 1)]:
+        grid[at, length - 1], filled[at, length - 1] = keys, True
+    keys, key_bounds = grid[filled].view(np.int64), words.narrowed(bounds * grid.shape[1], filled)
+
+    places = head.get_indexer(keys)
+    frequent = places >= 0
+    places, frequent_bounds = places[frequent], words.narrowed(key_bounds, frequent)
+    known, log_counts, gain = (words.row_sums(term[places], frequent_bounds) for term in terms)
+    rare = ~frequent & _passes(tail_filter, keys)
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"],
             "n_tokens": np.diff(bounds),
-            "n_known": np.diff(frequent_bounds),
-            "log_counts": words.row_sums(log_counts, frequent_bounds),
-            "gain": words.row_sums(gain, bounds),
-            "rare": words.as_lists(tokens[~frequent], bounds - frequent_bounds),
+            "n_known": known,
+            "log_counts": log_counts,
+            "gain": gain,
+            "rare": words.as_lists(keys[rare], words.narrowed(key_bounds, rare)),
         }
     )

@@ -17,10 +17,11 @@ class PlainTree:
 
     def __init__(self, texts, depth=3, min_count=3, discount=0.9):
         self.depth, self.discount, self.counts = depth, discount, Counter()
-        for text in texts:
+        for text, copies in Counter(texts).items():
             tokens = (END, *words_of(text), END)
             for end in range(2, len(tokens) + 1):
-                self.counts.update(tokens[n:end] for n in range(max(0, end - depth - 1), end))
+                for start in range(max(0, end - depth - 1), end):
+                    self.counts[tokens[start:end]] += copies
         unigrams = [n for gram, n in self.counts.items() if len(gram) == 1]
         self.slots = sum(unigrams) + len(unigrams) + 1
         self.listed = {}
@@ -85,6 +86,34 @@ def test_scores_equal_those_of_a_plain_tree(cluster):
         assert figures == pytest.approx(plain.row(dict(scored)[doc_id]))
 
 
+def test_a_rare_phrase_is_learnt_however_large_the_corpus(spark):
+    training = ["filler " * 1000] * 3100 + ["filler " * 3 + "once"] + ["seldom seen phrase"] * 3
+    plain = PlainTree(training)
+    assert ("seldom",) in plain.states
+
+    model = fit_suffix_tree(corpus(spark, enumerate(training)))
+    [(_, *figures)] = as_tuples(model.score(corpus(spark, [(1, training[-1])])))
+    assert figures == pytest.approx(plain.row(training[-1]))
+
+
+@pytest.mark.parametrize(("head_share", "filter_cells"), [(0.01, 2**10), (2, 1)])
+def test_joined_entries_score_like_broadcast_ones(cluster, monkeypatch, head_share, filter_cells):
+    monkeypatch.setattr("roadlens.llm.suffix_tree._HEAD_SHARE", head_share)
+    monkeypatch.setattr("roadlens.llm.suffix_tree._FILTER_CELLS", filter_cells)
+    monkeypatch.setattr("roadlens.llm.suffix_tree._BUCKET_POSITIONS", 500)
+    random = Random(4)
+    phrases = ["a x y B", "c x y d", *(prose(random, 4, 30) for _ in range(40))]
+    texts = ODD_TEXTS + [" ".join(random.choices(phrases, k=5)) for _ in range(400)]
+    plain = PlainTree(texts[:300])
+    assert ("a", "x", "y") in plain.states
+
+    model = fit_suffix_tree(corpus(cluster, enumerate(texts[:300])))
+    found = as_tuples(model.score(corpus(cluster, enumerate(texts))))
+    assert len(found) == len(texts)
+    for doc_id, *figures in found:
+        assert figures == pytest.approx(plain.row(texts[doc_id]))
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     model = fit_suffix_tree(corpus(spark, []))
     assert as_tuples(model.score(corpus(spark, [(1, "two words")]))) == [(1, 3, 0, 0, 0)]
