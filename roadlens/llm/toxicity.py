@@ -33,23 +33,22 @@ def fit_toxicity(
     labels: DataFrame,
     max_examples: int = 20_000,
     orders: Sequence[int] = (4, 5, 6),
-    max_features: int = 20_000,
     min_evidence: float = 15.0,
     learner: Ftrl = _LEARNER,
 ) -> TextClassifier:
     """Learn `labels` (`doc_id`, `label`) from the texts of at most `max_examples` documents.
 
-    N-grams of the given `orders` are taken from the text in lower case. Of those whose G statistic
-    against the label reaches `min_evidence`, the strongest `max_features` are used. A null or
-    empty text has no features and is scored by the intercept. Null labels and ids are ignored, and
-    a repeated row is one example.
+    N-grams of the given `orders` are taken from the text in lower case. All whose G statistic
+    against the label reaches `min_evidence` are used. Copies are no further evidence, so equal
+    texts with the same label count once in that statistic and in the ratios. A null or empty text
+    has no features and is scored by the intercept. Null labels and ids are ignored, and a repeated
+    row is one example.
     """
     examples = labelled_examples(docs, labels, max_examples)
     telling = (
-        _log_count_ratios(examples, orders)
+        _log_count_ratios(examples.select("text", "label").distinct(), orders)
         .where(F.col("evidence") >= min_evidence)
-        .orderBy(F.desc("evidence"), "slot")
-        .limit(max_features)
+        .select("slot", "ratio")
         .toArrow()
     )
     ratios = np.zeros(2**_BITS, np.float16)

@@ -1,4 +1,5 @@
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,28 @@ def test_without_examples_every_text_scores_one_half(spark, fit):
     assert corpus(spark, []).select(score).collect() == []
 
 
+def toxicity_ratios(spark, examples):
+    docs = corpus(spark, [(n, text) for n, (text, _) in enumerate(examples)])
+    labels = spark.createDataFrame([(n, label) for n, (_, label) in enumerate(examples)], LABELS)
+    return fit_toxicity(docs, labels).features.ratios.value
+
+
+def test_every_ngram_with_enough_evidence_is_used(spark):
+    # Made up for the test: random letters stand for a long rant that many toxic texts quote.
+    random = Random(7)
+    rant = "".join(random.choices(ascii_lowercase, k=8000))
+    examples = [(f"{rant * (n % 2)} {prose(random, 5)}", n % 2) for n in range(24)]
+    assert np.count_nonzero(toxicity_ratios(spark, examples)) > 23_000
+
+
+def test_copies_of_a_text_do_not_move_the_ratios(spark):
+    random = Random(8)
+    examples = [(marked_text(random, fit_toxicity, n % 2), n % 2) for n in range(40)]
+    once = toxicity_ratios(spark, examples)
+    assert once.any()
+    assert np.array_equal(once, toxicity_ratios(spark, examples + [examples[1]] * 200))
+
+
 def test_the_sample_is_bounded_and_does_not_depend_on_partitioning(spark):
     docs = corpus(spark, [(n, "text") for n in range(100)])
     labels = spark.range(-500, 100).selectExpr("id AS doc_id", "1 AS label")
