@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# No result depends on these settings, and the library never changes a session it is given.
+# No result depends on these settings, and a session that the library is given keeps its own.
 _SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a skewed join partition even when that costs one more shuffle further on.

@@ -4,7 +4,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from weakref import WeakSet
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,9 +13,13 @@ from roadlens.errors import RoadlensError
 from roadlens.sources.paths import StoragePath
 
 _SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _made_in_scope: ContextVar[list[StoragePath] | None] = ContextVar("made_in_scope", default=None)
-_pinned: WeakSet[DataFrame] = WeakSet()
+_pinned: WeakKeyDictionary[DataFrame, StoragePath] = WeakKeyDictionary()
+# Per session, the value that each `dropping_shuffles` block under way found in the setting.
+_cleanups: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_cleanups_lock = Lock()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -69,5 +74,29 @@ def pin(rows: DataFrame) -> DataFrame:
     finally:
         release_later(path)
     written = spark.read.schema(rows.schema).parquet(str(path))
-    _pinned.add(written)
+    _pinned[written] = path
     return written
+
+
+def release(*pinned: DataFrame) -> None:
+    """Remove what `pin` wrote for these frames, ahead of their scope. Nothing may read them again."""
+    for rows in pinned:
+        _pinned.pop(rows).remove()
+
+
+@contextmanager
+def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete the shuffle files of each query in the block as soon as it has ended.
+
+    Otherwise they stay until the driver happens to collect garbage, and a job of many steps needs
+    disk for all of them at once. The session has its own setting back afterwards.
+    """
+    with _cleanups_lock:
+        blocks = _cleanups.setdefault(spark, [])
+        blocks.append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _cleanups_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP, blocks.pop())
