@@ -14,6 +14,9 @@ _JOBS = (
     jobs.near_duplicate_groups,
     jobs.document_fingerprints,
     jobs.repeated_passages,
+    jobs.repeated_bytes,
+    jobs.phrase_collocations,
+    jobs.conversation_prefixes,
     jobs.source_mix,
     jobs.piece_ids,
 )
@@ -23,7 +26,7 @@ def main() -> None:
     by_name = {job.__name__: job for job in _JOBS}
     parser = argparse.ArgumentParser(prog="roadlens.llm", description="Run one corpus job.")
     parser.add_argument("job", choices=by_name)
-    parser.add_argument("input", help="folder with the documents, labels and pages tables")
+    parser.add_argument("input", help="folder with the input tables")
     parser.add_argument("output", help="new Parquet folder for the result")
     args = parser.parse_args()
     by_name[args.job](start_session(), args.input).write.parquet(args.output)

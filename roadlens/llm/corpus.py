@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadlens.operators.lookup import lookup
 from roadlens.schemas import Table
-from roadlens.sources.scratch import pin
+from roadlens.sources.scratch import dropping_shuffles, pin
 
 DOCUMENTS = Table(
     "documents",
@@ -22,6 +22,9 @@ DOCUMENTS = Table(
 )
 LABELS = Table("labels", {"doc_id": "bigint", "quality": "int", "toxic": "int"})
 PAGES = Table("pages", {"page_id": "bigint", "url": "string", "html": "string"})
+CONVERSATIONS = Table(
+    "conversations", {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"}
+)
 
 # As a hash table, this many 64-bit keys take about 100 MB.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -33,6 +36,21 @@ def id_and_text(docs: DataFrame, *more: Column | str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text, *more)
 
 
+def text_bytes(docs: DataFrame) -> int:
+    return docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+
+
+def parts_for(rows: DataFrame, amount: int, per_part: int) -> int:
+    """Into how many parts to cut an amount: small enough ones, and one for each shuffle partition."""
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), amount // per_part)
+
+
+def settle(rows: DataFrame) -> DataFrame:
+    """`pin` a step that shuffles about as much as the corpus holds, and free that room at once."""
+    with dropping_shuffles(rows.sparkSession):
+        return pin(rows)
+
+
 def lower_ascii(text: Column) -> Column:
     """`text` with A to Z in lower case, and every other character as it is."""
     # `translate` is the slower by far, and `lower` gives the same where all is ASCII.

@@ -4,12 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm import imatch, url_filter
-from roadlens.llm.corpus import DOCUMENTS, LABELS, PAGES, in_fold
+from roadlens.llm.collocations import score_collocations, top_collocations
+from roadlens.llm.corpus import CONVERSATIONS, DOCUMENTS, LABELS, PAGES, in_fold
 from roadlens.llm.exact_dedup import DigestIndex
 from roadlens.llm.jaccard import JaccardJoin
 from roadlens.llm.linear import TextClassifier
+from roadlens.llm.maximal_repeats import RepeatFinder
 from roadlens.llm.mixing import Mixture, repeating_weights
+from roadlens.llm.phrases import PhraseCounter
 from roadlens.llm.pieces import PieceTokenizer
+from roadlens.llm.prefix_trie import PrefixTrie
 from roadlens.llm.quality import fit_quality
 from roadlens.llm.repeats import remove_repeats
 from roadlens.llm.suffix_tree import fit_suffix_tree
@@ -20,6 +24,7 @@ MIN_QUALITY = 0.7
 MIN_TOXICITY = 0.5
 # With lines wrapped at this many words, every repeat of over 50 holds a run long enough to go.
 WRAP_WORDS = 13
+COLLOCATIONS_PER_LANGUAGE = 2000
 MIXTURE = Mixture(repeating_weights(5, 2, 1))
 URL_RULES = (
     ("org", "/", url_filter.ALLOW),
@@ -104,6 +109,44 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _classified(docs, quality_classifier(spark, data_dir), held_out, MIN_QUALITY)
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every 50-byte string that an earlier document has, and say what is left of each text."""
+    return (
+        RepeatFinder()
+        .remove(read_input(spark, data_dir, DOCUMENTS))
+        .select(
+            "doc_id",
+            "n_bytes",
+            (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+            F.size("spans").cast("long").alias("n_spans"),
+            F.sha2("kept", 256).alias("kept_sha256"),
+        )
+    )
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the openings of the conversations as a trie, with what caching each would save."""
+    return PrefixTrie.of(read_input(spark, data_dir, CONVERSATIONS)).nodes
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's strongest collocations.
+
+    `a` counts the phrase, `l` and `r` its two parts at the weakest cut, and `n` all words.
+    """
+    phrases = PhraseCounter().count(read_input(spark, data_dir, DOCUMENTS))
+    return top_collocations(score_collocations(phrases), COLLOCATIONS_PER_LANGUAGE).selectExpr(
+        "lang",
+        "rank",
+        "phrase",
+        "count AS a",
+        "left_count AS l",
+        "right_count AS r",
+        "words AS n",
+        "score",
+    )
+
+
 def quality_classifier(spark: SparkSession, data_dir: str) -> TextClassifier:
     labels = _labels(spark, data_dir, "quality").where(~in_fold(*_QUALITY_FOLD))
     return fit_quality(read_input(spark, data_dir, DOCUMENTS), labels)

@@ -36,20 +36,18 @@ class Words:
     bounds: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> Words:
-        closed = pc.binary_join_element_wise(texts.fill_null("").cast(pa.binary()), b"", b"\n")
-        text_start = bounds_of(pc.binary_length(closed).to_numpy())
-        data = np.frombuffer(closed.buffers()[2], np.uint8, text_start[-1])
-        solid = (data != ord(" ")) & (data - np.uint8(9) > 4)
+    def of(cls, texts: pa.Array, in_word: np.ndarray | None = None) -> Words:
+        """`in_word` says of each byte value whether words may hold it; by default, all but blanks."""
+        data, text_start = joined(texts)
+        solid = (data != ord(" ")) & (data - np.uint8(9) > 4) if in_word is None else in_word[data]
         edges = np.flatnonzero(np.diff(solid, prepend=False))
         start, end = edges[::2].copy(), edges[1::2].copy()
         return cls(data, text_start, start, end, np.searchsorted(start, text_start))
 
     def hashes(self) -> np.ndarray:
         """One hash per word, of its bytes with A to Z in lower case."""
-        lowered = np.zeros(len(self.data) + 8, np.uint8)
-        lowered[:-8] = self.data | (self.data - np.uint8(ord("A")) < 26) * np.uint8(32)
-        eight_bytes = np.ndarray(len(self.data), "<u8", lowered, strides=(1,))
+        padded = np.pad(lowered(self.data), (0, 8))
+        eight_bytes = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
 
         def lanes(at: np.ndarray, left: np.ndarray) -> np.ndarray:
             beyond_word = (64 - 8 * np.minimum(left, 8)).view(np.uint64)
@@ -64,6 +62,20 @@ class Words:
         return hashes
 
 
+def joined(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the texts with a line feed after each, and their bounds."""
+    closed = pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), b"", b"\n")
+    if isinstance(closed, pa.ChunkedArray):
+        closed = closed.combine_chunks()
+    bounds = bounds_of(pc.binary_length(closed).to_numpy())
+    return np.frombuffer(closed.buffers()[2], np.uint8, bounds[-1]), bounds
+
+
+def lowered(data: np.ndarray) -> np.ndarray:
+    """Bytes with A to Z in lower case."""
+    return data | (data - np.uint8(ord("A")) < 26) * np.uint8(32)
+
+
 def count_words(texts: pa.Array) -> pa.Array:
     counts = [np.diff(Words.of(part).bounds) for part in text_slices(texts)]
     return pa.array(np.concatenate([np.empty(0, np.int64), *counts]))
@@ -135,13 +147,13 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     return (batch[rows] for batch in batches for rows in slices(pc.binary_length(batch["text"])))
 
 
-def gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+def gathered(parts: Iterable[np.ndarray], enough: int = _GATHERED_VALUES) -> Iterator[np.ndarray]:
     """The same arrays, joined along their last axis into ones of a few million values."""
     held, values = [], 0
     for part in parts:
         held.append(part)
         values += max(part.size, _SMALLEST_PART)
-        if values >= _GATHERED_VALUES:
+        if values >= enough:
             yield np.concatenate(held, axis=-1)
             held, values = [], 0
     if held:
