@@ -2,15 +2,21 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_
+from operator import add, and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from roadlens.sources.scratch import pin
 
 # A hot key is cut into shares of at most a quarter of an average shuffle partition.
 _SHARES_PER_PARTITION = 4
+# In memory, a broadcast table may take this many times the threshold for its compressed size.
+_UNPACKED = 8
+# Even the most regular keys take a bit each in a Parquet file.
+_ROWS_PER_STORED_BYTE = 8
+_FIELD_BYTES = 8
 
 
 def lookup(
@@ -48,9 +54,41 @@ def expand(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
+    """Whether the table is within `spark.sql.autoBroadcastJoinThreshold`, and small unpacked too.
+
+    Spark's estimate goes by compressed bytes, in which a long text that many rows share counts
+    once. So the rows are measured, unless they are plain numbers and certainly few.
+    """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    stored = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if stored > limit:
+        return False
+    fixed, varying = _size_in_memory(F.struct("*"), table.schema)
+    if not varying and stored * _ROWS_PER_STORED_BYTE * fixed <= _UNPACKED * limit:
+        return True
+    measured = table.agg(F.sum(reduce(add, varying, F.lit(fixed)))).first()[0]
+    return (measured or 0) <= _UNPACKED * limit
+
+
+def _size_in_memory(value: Column, kind: DataType) -> tuple[int, list[Column]]:
+    """The bytes that every value of this type takes, and those that depend on the value."""
+    if isinstance(kind, StructType):
+        fields = [_size_in_memory(value[field.name], field.dataType) for field in kind]
+        return sum(fixed for fixed, _ in fields), [size for _, sizes in fields for size in sizes]
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _size_in_memory(F.map_entries(value), ArrayType(entry))
+    if isinstance(kind, StringType | BinaryType):
+        return _FIELD_BYTES, [F.zeroifnull(F.octet_length(value)).cast("long")]
+    if not isinstance(kind, ArrayType):
+        return _FIELD_BYTES, []
+
+    def with_element(total: Column, element: Column) -> Column:
+        return reduce(add, _size_in_memory(element, kind.elementType)[1], total)
+
+    each, varying = _size_in_memory(value[0], kind.elementType)
+    size = F.array_size(value).cast("long") * each
+    return _FIELD_BYTES, [F.zeroifnull(F.aggregate(value, size, with_element) if varying else size)]
 
 
 def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
