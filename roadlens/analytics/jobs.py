@@ -8,23 +8,30 @@ from pyspark.sql import functions as F
 from roadlens import schemas
 from roadlens.analytics import (
     cameras,
+    capacity,
     coverage,
     danger,
     exposure,
     injuries,
+    screening,
     segments,
     sketches,
     traffic,
 )
-from roadlens.plans.build import build_from_tables, build_table
+from roadlens.plans.assignments import ASSIGNMENTS, assignment_changes, update_assignments
+from roadlens.plans.build import build_table, stored_tables
 from roadlens.plans.feeds import Feeds
+from roadlens.plans.halves import FIRST_LOAD_BEFORE, split_sensors
 from roadlens.sources.inputs import read_input
 from roadlens.sources.scratch import pin
-from roadlens.warehouse.conform import clean_sensor_rows
+from roadlens.sources.store import TableStore
+from roadlens.warehouse.conform import clean_sensor_rows, detector_variants
 from roadlens.warehouse.deliveries import paired_periods
-from roadlens.warehouse.dimensions import date_dimension, one_row_per_date
+from roadlens.warehouse.dimensions import date_dimension, one_row_per_date, one_row_per_detector
 from roadlens.warehouse.readings import paired_readings
 
+_FIRST_ASSIGNMENTS = schemas.Table("asignacion_inicial", ASSIGNMENTS.columns)
+
 
 def segment_analytics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -118,11 +125,43 @@ def _stored_sites_and_detectors(
     spark: SparkSession, data_dir: str, output_dir: str | None
 ) -> tuple[DataFrame, DataFrame]:
     tables = (schemas.FACT_SINIESTROS, schemas.DIM_UBICACION, schemas.DIM_DETECTOR)
-    store = build_from_tables(spark, data_dir, output_dir, tables)
+    store = stored_tables(spark, data_dir, output_dir, tables)
     injury_facts, locations, detectors = map(store.read, tables)
     return pin(segments.sites_of_fact(injury_facts, locations)), detectors
 
 
+def update_crash_assignments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Update the stored detector of each crash site after new crashes and moved detectors.
+
+    An empty store first gets the assignment of the first load. Each site is shown against that.
+    """
+    feeds, store = Feeds(spark, data_dir), TableStore(spark, output_dir)
+    early, late = (one_row_per_detector(detector_variants(rows)) for rows in split_sensors(feeds))
+    store.finish_revision(ASSIGNMENTS)
+    if not store.has(ASSIGNMENTS):
+        first_persons = feeds.persons.where(F.col("fecha") < FIRST_LOAD_BEFORE)
+        update_assignments(store, segments.sites_of_persons(first_persons), early)
+    store.create_if_missing(_FIRST_ASSIGNMENTS, store.read(ASSIGNMENTS))
+
+    detectors = late.union(early.join(late, "codigo", "left_anti"))
+    update_assignments(store, segments.sites_of_persons(feeds.persons), detectors)
+    return assignment_changes(store.read(_FIRST_ASSIGNMENTS), store.read(ASSIGNMENTS))
+
+
+def excess_injury_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the segments with more injuries than their traffic predicts, allowing for chance."""
+    feeds = Feeds(spark, data_dir)
+    rated, placed = feeds.segments, coverage.with_usable_position(feeds.detectors)
+    return screening.excess_injuries(rated.join(placed, "cod_detector", "left_semi"))
+
+
+def segment_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each segment's lane capacity, its use, and how speed falls as the lanes fill."""
+    return capacity.lane_capacities(Feeds(spark, data_dir).readings)
+
+
 def detector_pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the detectors that are close enough to compete for the same crashes."""
     return coverage.competing_detectors(Feeds(spark, data_dir).detectors)
@@ -138,7 +177,7 @@ def street_injury_ranking(
 ) -> DataFrame:
     """Rank street names by the people injured at their locations."""
     tables = (schemas.FACT_SINIESTROS, schemas.DIM_CALLE)
-    store = build_from_tables(spark, data_dir, output_dir, tables)
+    store = stored_tables(spark, data_dir, output_dir, tables)
     return injuries.street_ranking(*map(store.read, tables))
 
 

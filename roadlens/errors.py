@@ -9,6 +9,14 @@ class MissingInputError(RoadlensError, FileNotFoundError):
     """A feed, folder or stored table that a job needs is absent or was left half-written."""
 
 
+class MissingColumnError(RoadlensError):
+    """The files of an input or a stored table lack a column that the table is declared with."""
+
+
+class RefusedDeliveryError(RoadlensError):
+    """A delivery claims a number that stands for other content."""
+
+
 class BuildError(RoadlensError):
     """A table could not be built; the cause is chained."""
 

@@ -1,8 +1,4 @@
-"""The cells of a CSV line, and what they hold.
-
-Spark's CSV reader is of no use for the feeds: it applies one header to all files by position, and
-it cannot tell an empty cell from a line that ended early.
-"""
+"""The cells of a CSV record, and what they hold."""
 
 import math
 
@@ -11,8 +7,18 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.text import strip, without_null_tokens
 
-_QUOTED_CELL = r'"[^"]*+(?:""[^"]*+)*+"(?=,|\z)'
-_CELL_AFTER_COMMA = f",({_QUOTED_CELL}|[^,]*)"
+# RFC 4180. Left to itself Spark escapes with a backslash, trims the cells that it writes and loses
+# a NUL character next to a quote.
+QUOTING = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+# A code point that Unicode keeps out of texts.
+_END_MARK = "\ufffe"
+
+_OPENED_CELL = r'"[^"]*+(?:""[^"]*+)*+'
 _INTEGER = r"\A *[+-]?\d+ *\z"
 _DECIMAL = r"\A *[+-]?(\d++\.?\d*|\.\d+) *\z"
 
@@ -21,33 +27,35 @@ _ACCENTED, _PLAIN = "áéíóúñ", "aeioun"
 _ENCODING_DEBRIS = "\N{BYTE ORDER MARK}\N{REPLACEMENT CHARACTER}"
 
 
-def record_text(record: Column) -> Column:
-    """A record's bytes as text without its line end. Bytes that are no UTF-8 become U+FFFD."""
-    without_end = F.length(record) - F.when(F.endswith(record, F.lit(b"\r\n")), 2).otherwise(
-        (F.endswith(record, F.lit(b"\n")) | F.endswith(record, F.lit(b"\r"))).cast("int")
-    )
-    return F.make_valid_utf8(F.substring(record, 1, without_end).cast("string"))
-
-
 def has_open_quote(text: Column) -> Column:
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-    return quotes % 2 == 1
+    """Whether the text ends inside a quoted cell. Only a quote that starts a cell opens one."""
+    whole_cells = f'(?:(?:{_OPENED_CELL}"|(?!"))[^,]*+,)*+'
+    return text.contains('"') & text.rlike(rf"\A{whole_cells}{_OPENED_CELL}\z")
 
 
 def has_stray_quote(text: Column) -> Column:
     """Whether a quote stands anywhere but around a whole cell, or doubled inside such a one."""
-    return F.regexp_replace(F.concat(F.lit(","), text), f",{_QUOTED_CELL}", "").contains('"')
+    quoted_cell = rf',{_OPENED_CELL}"(?=,|\z)'
+    return F.regexp_replace(F.concat(F.lit(","), text), quoted_cell, "").contains('"')
+
 
+def split_cells(record: Column, width: int) -> Column:
+    """At least the first `width` cells of a record, or all that it has. An empty one is ''."""
+    # `from_csv` gives null for an empty cell and for one after the last, so the end is marked.
+    names = [f"cell_{n}" for n in range(width)]
+    schema = ", ".join(f"{name} string" for name in names)
+    parsed = F.from_csv(F.concat(record, F.lit(f",{_END_MARK}")), schema, QUOTING)
 
-def split_cells(line: Column) -> Column:
-    """The comma-separated cells of a line. Double quotes enclose commas and doubled quotes."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL_AFTER_COMMA))
-    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
+    def listed(cells: Column) -> Column:
+        return F.array(*(F.coalesce(cells[name], F.lit("")) for name in names), F.lit(_END_MARK))
 
+    def up_to_end(cells: Column) -> Column:
+        real = F.slice(cells, 1, F.array_position(cells, _END_MARK).cast("int") - 1)
+        # A quote that never closes takes the mark into its cell.
+        return F.transform(real, lambda cell: F.replace(cell, F.lit(f",{_END_MARK}")))
 
-def _unquote(cell: Column) -> Column:
-    inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"') & cell.endswith('"'), inner).otherwise(cell)
+    quoted = F.transform(F.transform(F.array(parsed), listed), up_to_end)[0]
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
 def column_name(header_cell: Column) -> Column:

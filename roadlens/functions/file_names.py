@@ -23,9 +23,11 @@ MONTH_NUMBERS = {
 SHORT_MONTHS = ("ene", "feb", "mar", "abr", "may", "jun", "jul", "ago", "sep", "oct", "nov", "dic")
 
 
-def decoded_path(uri: Column) -> Column:
-    """A path as Spark reports it, without its percent-encoding. A plus sign is not a space here."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+def path_below(uri: Column, depth: int) -> Column:
+    """A path as Spark reports it, without its first `depth` folders and its percent-encoding."""
+    within = F.regexp_replace(uri, rf"\A[^:/]+:(//[^/]*)?(/[^/]+){{{depth}}}/", "")
+    # A plus sign is not a space here.
+    return F.url_decode(F.replace(within, F.lit("+"), F.lit("%2B")))
 
 
 def named_month(name: Column) -> Column:

@@ -1,5 +1,6 @@
 """Arithmetic and aggregates that stay defined on dirty or empty input."""
 
+from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
@@ -12,6 +13,12 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
+def is_among(expression: str, numbers: Iterable[int]) -> Column:
+    """`isin` for very many whole numbers, which would otherwise cross to the JVM one by one."""
+    listed = ", ".join(f"{number}L" for number in numbers)
+    return F.expr(f"{expression} IN ({listed})") if listed else F.lit(False)
+
+
 def divide_or_keep(number: Column, divisor: Column) -> Column:
     """Division in which a divisor of 0 counts as 1."""
     return F.coalesce(F.try_divide(number, divisor), number)

@@ -1,8 +1,8 @@
 """Reading folders of CSV files, each file under its own header.
 
 The first record of each file is read by itself, and says where the file's columns are. The other
-records are then read in ranges of bytes that carry those positions along. So the plan is the same
-for ten files as for a million, however many ways their headers differ, and no record is shuffled.
+records come from Spark's scans and look those positions up by their file. So the plan is the same
+however many ways the headers differ, and no record passes through Python.
 
 A delivery is a file, or a folder of that name holding `part-*.csv` files that each start with the
 header, which is how Spark writes CSV.
@@ -11,27 +11,21 @@ header, which is how Spark writes CSV.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.errors import MissingInputError
-from roadlens.functions.csv_cells import (
-    cell_value,
-    column_name,
-    has_open_quote,
-    has_stray_quote,
-    record_text,
-    split_cells,
-)
+from roadlens.functions.csv_cells import cell_value, column_name, has_open_quote, split_cells
+from roadlens.functions.numeric import is_among
 from roadlens.functions.text import without_null_tokens
-from roadlens.operators.projection import with_costly_columns
 from roadlens.schemas import (
     COUNTS,
     CRASH_INJURIES,
     INJURIES,
+    ORIGIN,
     RAW_SENSORS,
     SPEED,
     SPEED_READINGS,
@@ -39,7 +33,8 @@ from roadlens.schemas import (
     Table,
 )
 from roadlens.sources.archives import original_name
-from roadlens.sources.files import MAX_RECORD_BYTES, Folder
+from roadlens.sources.csv_records import CsvRecords, scannable_files
+from roadlens.sources.files import Folder
 from roadlens.sources.paths import StoragePath
 from roadlens.sources.scratch import pin
 from roadlens.sources.store import TableStore
@@ -63,7 +58,8 @@ INJURY_ALIASES = {
 }
 # The records that give no row, and why.
 QUARANTINE = Table(
-    "csv_quarantine", {"file_path": "string", "fault": "string", "record": "string"}
+    "csv_quarantine",
+    {"file_path": "string", "fault": "string", "record": "string", ORIGIN: "bigint"},
 )
 
 _ZIP_SIGNATURE = "PK"
@@ -82,8 +78,10 @@ class CsvDelivery:
     """The CSV files under one folder, or the `listed` ones: a `file_path` and `size_bytes` each.
 
     With `quoting`, a line break inside a quoted cell belongs to the cell. Without, every line is a
-    record, which confines a stray quote to its own line. `parent` is a pattern for what stands in
-    a path before the folder of a feed.
+    record. Either way, a quote in the middle of a cell is plain text. `parent` is a pattern for
+    what stands in a path before the folder of a feed.
+
+    A delivery from a folder also serves as the `FeedFiles` of a store.
     """
 
     def __init__(
@@ -91,6 +89,7 @@ class CsvDelivery:
     ) -> None:
         self._folder, self._quoting = folder, quoting
         self._files = pin(self._vetted(listed, parent))
+        self._stock: tuple[Collection[int] | None, CsvRecords] | None = None
 
     @classmethod
     def from_folder(
@@ -107,20 +106,39 @@ class CsvDelivery:
         """The rows of the injury files, as `CRASH_INJURIES`."""
         return rows_of(self.records(CRASH_INJURIES), CRASH_INJURIES)
 
-    def records(self, *tables: Table) -> DataFrame:
-        """The typed records for these tables, or for all, from one pass over their files.
+    def records(self, *tables: Table, origins: Collection[int] | None = None) -> DataFrame:
+        """The typed records for these tables, or for all, from all their files or from some.
 
         Besides the tables' columns they have those of `QUARANTINE`. A record with a `fault` is no
-        row: it is `too_long`, its last quote is `unclosed`, or a `stray_quote` has joined lines.
+        row: its last quote is `unclosed`, or a `stray_quote` has joined lines.
         """
         tables = tables or tuple(_FEEDS_OF_TABLE)
         kinds = {name: table.columns[name] for table in tables for name in _file_columns(table)}
         values = {name: cell_value(F.col(name), kind) for name, kind in kinds.items()}
-        return self._cells(*tables).withColumns(values)
+        return self._cells(*tables, origins=origins).withColumns(values)
+
+    def listing(self) -> DataFrame:
+        """The files that are read into a feed. One that comes in parts has the sum of their sizes."""
+        parts = self._files.where((F.col("status") == "read") & F.isnotnull("feed"))
+        return parts.groupBy(ORIGIN, "file_path").agg(
+            F.sum("size_bytes").alias("size_bytes"), F.max("modified").alias("modified")
+        )
+
+    def digests(self, origins: Collection[int] | None = None) -> DataFrame:
+        """Of each file's header and lines, in any order; null if its cells hold line breaks."""
+        combined = F.bit_xor(F.xxhash64("source", "header", "digest")).cast("string")
+        digest = F.when(F.every(F.isnotnull("digest")), combined).alias("digest")
+        return self._readable(origins).files.groupBy(ORIGIN).agg(digest)
+
+    def rows(self, origins: Collection[int] | None = None) -> dict[Table, DataFrame]:
+        """The two raw tables and the `QUARANTINE`. The text is parsed once, and pinned."""
+        records = pin(self.records(origins=origins))
+        raw = {table: rows_of(records, table, ORIGIN) for table in _FEEDS_OF_TABLE}
+        return raw | {QUARANTINE: records.dropna(subset="fault").select(*QUARANTINE.columns)}
 
     def inventory(self) -> DataFrame:
         """Every file under the folder, whether it is read or why not, and its number of rows."""
-        sound = self._data_records(self._files, "file_path").where(F.isnull("fault"))
+        sound = self._readable().read("file_path").where(F.isnull("fault"))
         sizes = sound.groupBy("file_path").agg(F.count("*").alias("data_rows"))
         files = self._files.groupBy("file_path").agg(F.min("status").alias("status"))
         return files.join(sizes, "file_path", "left").fillna(0)
@@ -151,7 +169,7 @@ class CsvDelivery:
         def standard_name(name: Column) -> Column:
             return F.coalesce(F.when(feed == INJURIES, _literal_map(INJURY_ALIASES)[name]), name)
 
-        unusable = (header == "") | (F.length("first") > MAX_RECORD_BYTES)
+        unusable = (header == "") | F.isnull(names)
         status = (
             F.when(~is_csv, "not_csv")
             .when(header.startswith(_ZIP_SIGNATURE), "zip")
@@ -160,35 +178,35 @@ class CsvDelivery:
             .otherwise("read")
         )
         whole = F.regexp_replace("source", rf"(?s)\A({parent}.+/[^/]+)/part-[^/]*\.csv\z", "$1")
-        first = self._folder.first_record(F.when(is_csv, F.col("source")), self._quoting)
-        cells = split_cells(F.ltrim(header, F.lit("\N{BYTE ORDER MARK}")))
+        first = self._folder.header(F.when(is_csv, F.col("source")), self._quoting)
+        cells = F.col("first.cells")
         return (
             listed.withColumnRenamed("file_path", "source")
             .withColumn("file_path", original_name(whole))
             .withColumn("first", first)
-            .withColumn("header", record_text(F.col("first")))
+            .withColumns({"header": F.col("first.text"), ORIGIN: F.xxhash64("file_path")})
             .withColumn("feed", feeds[F.regexp_extract("file_path", rf"(?s)\A{parent}(.*)/", 1)])
             .withColumn("names", F.transform(F.transform(cells, column_name), standard_name))
             .withColumn("archivo", F.substring_index("file_path", "/", -1))
             .withColumns({"declared": _declared_columns(), "status": status})
             .drop("first")
+            .join(scannable_files(listed.sparkSession, self._folder.path), "source", "left")
         )
 
-    def _data_records(self, files: DataFrame, *carried: Column | str) -> DataFrame:
-        """The `text` and `fault` of the non-empty records, with `carried` columns of their file."""
-        readable = files.where(F.col("status") == "read").select(
-            F.struct(*carried).alias("file"), F.col("source").alias("file_path"), "size_bytes"
-        )
-        records = self._folder.later_records(readable, self._quoting)
-        text = F.col("text")
-        fault = F.when(F.length("record") > MAX_RECORD_BYTES, "too_long")
-        if self._quoting:
-            fault = fault.when(has_open_quote(text), "unclosed")
-            fault = fault.when(text.contains("\n") & has_stray_quote(text), "stray_quote")
-        decoded = with_costly_columns(records, {"text": record_text(F.col("record"))})
-        return decoded.where(text != "").select("file.*", text, fault.alias("fault"))
-
-    def _cells(self, *tables: Table) -> DataFrame:
+    def _readable(self, origins: Collection[int] | None = None) -> CsvRecords:
+        """All or some of the files that pass vetting. Stock is not taken twice of the same ones."""
+
+        def covers(known: Collection[int] | None) -> bool:
+            return known is None or origins is not None and set(known).issuperset(origins)
+
+        chosen = F.lit(True) if origins is None else is_among(ORIGIN, origins)
+        if self._stock is None or not covers(self._stock[0]):
+            files = self._files.where(chosen & (F.col("status") == "read"))
+            sized = files.withColumn("width", F.size("names"))
+            self._stock = origins, CsvRecords.of(self._folder, sized, self._quoting)
+        return self._stock[1].where(chosen)
+
+    def _cells(self, *tables: Table, origins: Collection[int] | None = None) -> DataFrame:
         """The text under each column of the tables; null where the file or the record has none."""
         columns = list(dict.fromkeys(name for table in tables for name in _file_columns(table)))
         feeds = [feed for table in tables for feed in _FEEDS_OF_TABLE[table]]
@@ -197,12 +215,13 @@ class CsvDelivery:
             found = (F.array_position("names", name) - 1).cast("int")
             return F.when(F.array_contains("declared", name), found)
 
-        of_file = ["file_path", "feed", "archivo"]
+        of_file = ["file_path", "feed", "archivo", ORIGIN]
         positions = F.transform(F.lit(columns), position).alias("positions")
-        files = self._files.where(F.col("feed").isin(feeds))
-        records = self._data_records(files, *of_file, positions)
+        readable = self._readable(origins).where(F.col("feed").isin(feeds))
+        last = readable.files.agg(F.max(F.array_max(positions))).first()[0] or 0
+        records = readable.read(*of_file, positions)
         texts = (f"get(cells, positions[{n}]) AS `{name}`" for n, name in enumerate(columns))
-        return records.withColumn("cells", split_cells(F.col("text"))).selectExpr(
+        return records.withColumn("cells", split_cells(F.col("text"), max(last, 0) + 1)).selectExpr(
             *of_file, *texts, "fault", "IF(fault IS NULL, NULL, text) AS record"
         )
 
@@ -228,15 +247,19 @@ class CsvDelivery:
         )
 
 
-def rows_of(records: DataFrame, table: Table) -> DataFrame:
+def rows_of(records: DataFrame, table: Table, *carried: str) -> DataFrame:
     """The sound `CsvDelivery.records` that belong to `RAW_SENSORS` or to `CRASH_INJURIES`."""
     belongs = F.col("feed").isin(*_FEEDS_OF_TABLE[table])
-    return records.where(belongs & F.isnull("fault")).select(*table.columns)
+    return records.where(belongs & F.isnull("fault")).select(*table.columns, *carried)
 
 
 def set_aside(store: TableStore, records: DataFrame) -> None:
     """Store the faulty ones among `CsvDelivery.records` as `QUARANTINE`, and warn of them."""
-    if faulty := store.write(QUARANTINE, records.dropna(subset="fault")):
+    warn_of_faults(store, store.write(QUARANTINE, records.dropna(subset="fault")))
+
+
+def warn_of_faults(store: TableStore, faulty: int) -> None:
+    if faulty:
         log.warning("%d CSV records could not be read; see %s", faulty, store.path(QUARANTINE))
 
 

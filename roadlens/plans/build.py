@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.analytics import cameras, danger, segments, traffic
 from roadlens.errors import BuildError, RoadlensError
-from roadlens.ingest.folders import CsvDelivery, require_feed_folders, rows_of, set_aside
+from roadlens.functions.geo import GLOBE
+from roadlens.ingest.folders import QUARANTINE, CsvDelivery, require_feed_folders, set_aside
 from roadlens.schemas import (
     CRASH_INJURIES,
     DIM_CALLE,
@@ -19,6 +20,8 @@ from roadlens.schemas import (
     DIM_UBICACION,
     FACT_MEDICION,
     FACT_SINIESTROS,
+    LEDGER,
+    MANIFEST,
     MODEL,
     PERFIL_TEMPORAL,
     PUNTOS_CRITICOS,
@@ -33,7 +36,8 @@ from roadlens.schemas import (
     Table,
 )
 from roadlens.session import submit
-from roadlens.sources.inputs import read_input, read_raw_sensors
+from roadlens.sources.inputs import ParquetFeeds
+from roadlens.sources.manifest import FeedFiles, record_all
 from roadlens.sources.scratch import pin, scratch_scope
 from roadlens.sources.store import TableStore
 from roadlens.warehouse import conform, deliveries, dimensions, facts, merges, staging
@@ -45,12 +49,14 @@ log = logging.getLogger(__name__)
 class Recipe:
     """A function from the DataFrames of `needs`, in this order, to a table's rows.
 
-    A dimension whose ids the facts hold can also `extend` its stored rows, which come first.
+    A dimension whose ids the facts hold can also `extend` its stored rows, which come first. Its
+    members are told apart by `key`.
     """
 
     make: Callable[..., DataFrame]
     needs: tuple[Table, ...]
     extend: Callable[..., DataFrame] | None = None
+    key: tuple[str, ...] = ()
 
 
 # Every table comes after the tables it needs.
@@ -60,10 +66,14 @@ RECIPES = {
     STG_LESIONADOS: Recipe(conform.conform_injuries, (CRASH_INJURIES,)),
     STG_LUGARES: Recipe(dimensions.places, (STG_DETECTORES, STG_LESIONADOS)),
     STG_FILAS: Recipe(staging.staged_rows, (RAW_SENSORS,)),
-    DIM_FECHA: Recipe(dimensions.date_dimension, (STG_ENTREGAS,), merges.extend_dates),
-    DIM_UBICACION: Recipe(dimensions.location_dimension, (STG_LUGARES,), merges.extend_locations),
+    DIM_FECHA: Recipe(dimensions.date_dimension, (STG_ENTREGAS,), merges.extend_dates, ("fecha",)),
+    DIM_UBICACION: Recipe(
+        dimensions.location_dimension, (STG_LUGARES,), merges.extend_locations, GLOBE.columns
+    ),
     DIM_CALLE: Recipe(dimensions.street_dimension, (DIM_UBICACION,)),
-    DIM_DETECTOR: Recipe(dimensions.detector_dimension, (STG_DETECTORES,), merges.extend_detectors),
+    DIM_DETECTOR: Recipe(
+        dimensions.detector_dimension, (STG_DETECTORES,), merges.extend_detectors, ("codigo",)
+    ),
     FACT_MEDICION: Recipe(facts.reading_fact, (STG_FILAS, DIM_FECHA, DIM_DETECTOR)),
     FACT_SINIESTROS: Recipe(facts.injury_fact, (STG_LESIONADOS, DIM_FECHA, DIM_UBICACION)),
     TRAMOS_ANALITICA: Recipe(
@@ -74,6 +84,9 @@ RECIPES = {
     RECOMENDACION_RADARES: Recipe(cameras.prioritize, (TRAMOS_ANALITICA,)),
 }
 _FACTS = {FACT_MEDICION, FACT_SINIESTROS}
+_RAW = {RAW_SENSORS, CRASH_INJURIES}
+# The tables that are made from the feeds themselves, and whose rows name their input file.
+STAGED = frozenset(table for table, recipe in RECIPES.items() if _RAW.intersection(recipe.needs))
 
 
 def build_from_tables(
@@ -84,7 +97,7 @@ def build_from_tables(
 ) -> TableStore:
     """Build `targets`, and all they depend on, afresh from the raw Parquet feeds in `data_dir`."""
     store = TableStore(spark, output_dir)
-    _build_with_feeds(store, _with_upstream(targets), data_dir)
+    _build_with_feeds(store, with_upstream(targets), data_dir)
     return store
 
 
@@ -102,32 +115,48 @@ def build_from_csv(
     require_feed_folders(spark, csv_dir)
     store = TableStore(spark, output_dir)
     with scratch_scope():
-        # The text is parsed once; the builders then scan only the columns they need.
-        records = pin(CsvDelivery.from_folder(spark, csv_dir, quoting).records())
-        set_aside(store, records)
-        raw = {table: rows_of(records, table) for table in (RAW_SENSORS, CRASH_INJURIES)}
-        build(store, _with_upstream(targets) - raw.keys(), raw)
+        feeds = CsvDelivery.from_folder(spark, csv_dir, quoting)
+        raw = feeds.rows()
+        set_aside(store, raw[QUARANTINE])
+        build(store, with_upstream(targets) - _RAW, raw, feeds=feeds)
     return store
 
 
 def build_table(
     spark: SparkSession, data_dir: str, output_dir: str | None, table: Table
 ) -> DataFrame:
-    """Write one table and return it as stored. What it needs is built only if it is missing."""
+    """Write one table and return it as stored. What it needs is built only if missing or behind."""
     store = TableStore(spark, output_dir)
-    _build_with_feeds(store, _with_upstream([table], _usable(store) - {table}), data_dir)
+    involved = with_upstream([table], _usable(store) - {table})
+    _build_with_feeds(store, involved, data_dir, catch_up=involved - {table})
     return store.read(table)
 
 
+def stored_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None, tables: Iterable[Table] = MODEL
+) -> TableStore:
+    """A store to read these tables from. If it has them up to date, nothing in it is written."""
+    store = TableStore(spark, output_dir)
+    involved = with_upstream(tables, _usable(store))
+    _build_with_feeds(store, involved, data_dir, catch_up=involved)
+    return store
+
+
 def build_missing(
     store: TableStore, tables: Iterable[Table], raw: Mapping[Table, DataFrame]
 ) -> None:
-    """Build from the `raw` feeds whatever the store lacks to have these tables."""
-    build(store, _with_upstream(tables, _usable(store)) - raw.keys(), raw)
+    """Build from the `raw` feeds whatever the store lacks to have these tables up to date."""
+    involved = with_upstream(tables, _usable(store)) - _RAW
+    build(store, involved, raw, catch_up=involved)
 
 
 def build(
-    store: TableStore, tables: Iterable[Table], raw: Mapping[Table, DataFrame] | None = None
+    store: TableStore,
+    tables: Iterable[Table],
+    raw: Mapping[Table, DataFrame] | None = None,
+    *,
+    feeds: FeedFiles | None = None,
+    catch_up: Collection[Table] = (),
 ) -> None:
     """Write exactly these tables. What they need must be among them, in `raw`, or stored already.
 
@@ -137,6 +166,10 @@ def build(
     Stored tables that were made from a replaced one count as missing from then on, so old facts
     never meet new ids. Without `raw` feeds a stored dimension keeps its members and their ids, and
     the facts stay valid.
+
+    `feeds` are the files behind `raw`, for the manifest. Tables that are to `catch_up` end like
+    fresh ones, but for less: the facts stay valid unless an id moves, and of `fact_medicion` only
+    the periods that are behind are then written.
     """
     raw = raw or {}
     ordered = sorted(tables, key=list(RECIPES).index)
@@ -145,20 +178,33 @@ def build(
             if need not in ordered and need not in raw:
                 store.require(need)
 
+    steps = {
+        table: (RECIPES[table].needs, partial(_write_table, store, table, raw, table in catch_up))
+        for table in ordered
+    }
+    if staged := STAGED.intersection(ordered):
+        store.invalidate(MANIFEST)
+        # The manifest speaks for all staged tables, so it cannot be written while older ones stand.
+        if feeds and not any(map(store.has, STAGED - staged)):
+            steps[MANIFEST] = staged, partial(record_all, store, feeds)
+    if STG_FILAS in staged:
+        store.invalidate(LEDGER)
+
     running: dict[Table, Future] = {}
     failures: list[tuple[Table, Exception]] = []
 
     def write_when_ready(table: Table) -> None:
-        wait([running[need] for need in RECIPES[table].needs if need in running])
+        needs, write = steps[table]
+        wait([running[need] for need in needs if need in running])
         if failures:
             return
         try:
-            _write_table(store, table, raw)
+            write()
         except Exception as error:
             failures.append((table, error))
 
-    with ThreadPoolExecutor(len(RECIPES)) as pool:
-        for table in ordered:
+    with ThreadPoolExecutor(len(RECIPES) + 1) as pool:
+        for table in steps:
             running[table] = submit(pool, store.spark, partial(write_when_ready, table))
     if failures:
         table, error = failures[0]
@@ -167,55 +213,94 @@ def build(
         raise BuildError(f"building {table.name} failed: {error}") from error
 
 
-def outdate_dependants(store: TableStore, table: Table, ids_change: bool = True) -> None:
-    """Make the tables that follow from `table` count as missing. The facts hold only its ids."""
-    reached = {table}
+def write_periods(store: TableStore, periods: Collection[int]) -> list[int]:
+    """Write these periods of `fact_medicion` again, and return those that are paired.
+
+    The others are emptied. A period is made from its own partitions of `stg_filas` alone.
+    """
+    staged = store.read_partitions(STG_FILAS, periods)
+    with scratch_scope(), store.catching_up(FACT_MEDICION, periods):
+        paired = staging.paired_periods(deliveries.periods_by_feed(staged))
+        if paired:
+            rows = facts.reading_fact(staged, store.read(DIM_FECHA), store.read(DIM_DETECTOR))
+            store.replace_partitions(FACT_MEDICION, rows)
+        for period in set(periods).difference(paired):
+            store.clear_partition(FACT_MEDICION, period)
+    return paired
+
+
+def dependants(tables: Iterable[Table], through_facts: bool = True) -> set[Table]:
+    """The other tables that follow from these, directly or not."""
+    reached = set(given := list(tables))
     for made, recipe in RECIPES.items():
-        if reached.intersection(recipe.needs) and (ids_change or made not in _FACTS):
+        if reached.intersection(recipe.needs) and (through_facts or made not in _FACTS):
             reached.add(made)
-    for dependant in reached - {table}:
+    return reached.difference(given)
+
+
+def outdate_dependants(store: TableStore, table: Table, ids_change: bool = True) -> None:
+    """Make the tables that follow from `table` count as missing. The facts hold only its ids."""
+    for dependant in dependants([table], ids_change):
         store.invalidate(dependant)
 
 
-def _write_table(store: TableStore, table: Table, raw: Mapping[Table, DataFrame]) -> None:
+def with_upstream(tables: Iterable[Table], at_hand: Collection[Table] = ()) -> set[Table]:
+    """The tables and all that they need, as far back as those `at_hand`."""
+    involved = set(tables).difference(at_hand)
+    for table in reversed(RECIPES):
+        if table in involved:
+            involved.update(set(RECIPES[table].needs).difference(at_hand))
+    return involved
+
+
+def warn_if_behind(store: TableStore, tables: Iterable[Table], reader: str) -> bool:
+    if behind := ", ".join(table.name for table in tables if store.is_behind(table)):
+        log.warning("%s is made from %s, which may lack part of the feeds", reader, behind)
+    return bool(behind)
+
+
+def _write_table(
+    store: TableStore, table: Table, raw: Mapping[Table, DataFrame], catch_up: bool
+) -> None:
     recipe = RECIPES[table]
-    inputs = [raw[need] if need in raw else store.read(need) for need in recipe.needs]
     store.finish_revision(table)
+    is_stored = store.has(table)
+    if catch_up and is_stored and table is FACT_MEDICION and not store.is_behind(table, wholly=True):
+        outdate_dependants(store, table)
+        log.info("%s: periods %s", table.name, write_periods(store, store.partitions_behind(table)))
+        return
+
+    inputs = [raw[need] if need in raw else store.read(need) for need in recipe.needs]
     with scratch_scope():
-        if recipe.extend and not raw and store.has(table):
+        if recipe.extend and is_stored and not raw and not catch_up:
             outdate_dependants(store, table, ids_change=False)
             written = store.revise(table, lambda known: recipe.extend(known, *inputs))
         else:
             rows = recipe.make(*inputs)
-            if table in MODEL or store.has(table):
+            if recipe.key and is_stored and catch_up:
+                moved = merges.moves_ids(store.read(table), rows, recipe.key)
+                outdate_dependants(store, table, ids_change=moved)
+            elif table in MODEL or is_stored and not catch_up:
                 outdate_dependants(store, table)
             written = store.write(table, rows)
     log.info("%s: %s rows", table.name, f"{written:,}")
+    if warn_if_behind(store, recipe.needs, table.name):
+        store.mark_behind(table)
 
 
-def _build_with_feeds(store: TableStore, involved: set[Table], data_dir: str) -> None:
-    raw = {}
-    if RAW_SENSORS in involved:
-        raw[RAW_SENSORS] = read_raw_sensors(store.spark, data_dir)
-    if CRASH_INJURIES in involved:
-        raw[CRASH_INJURIES] = read_input(store.spark, data_dir, CRASH_INJURIES)
-    build(store, involved - raw.keys(), raw)
+def _build_with_feeds(
+    store: TableStore, involved: set[Table], data_dir: str, catch_up: Collection[Table] = ()
+) -> None:
+    feeds = ParquetFeeds(store.spark, data_dir, involved)
+    build(store, involved - _RAW, feeds.rows(), feeds=feeds, catch_up=catch_up)
 
 
 def _usable(store: TableStore) -> set[Table]:
-    """The stored tables, less those that building a missing one would put out of date."""
+    """The tables that are up to date, less those that building another would put out of date."""
     usable: set[Table] = set()
     for table, recipe in RECIPES.items():
         store.finish_revision(table)
         if store.has(table) and usable.issuperset(set(MODEL).intersection(recipe.needs)):
-            usable.add(table)
+            if not store.is_behind(table):
+                usable.add(table)
     return usable
-
-
-def _with_upstream(tables: Iterable[Table], at_hand: Collection[Table] = ()) -> set[Table]:
-    """The tables and all that they need, as far back as those `at_hand`."""
-    involved = set(tables).difference(at_hand)
-    for table in reversed(RECIPES):
-        if table in involved:
-            involved.update(set(RECIPES[table].needs).difference(at_hand))
-    return involved

@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.numeric import mean_or_zero, sum_or_zero
-from roadlens.plans.build import RECIPES, outdate_dependants
-from roadlens.schemas import DIM_DETECTOR, DIM_FECHA, FACT_MEDICION, STG_FILAS, Table
+from roadlens.plans.build import RECIPES, outdate_dependants, write_periods
+from roadlens.schemas import DIM_DETECTOR, FACT_MEDICION, STG_FILAS, Table
 from roadlens.session import submit
-from roadlens.sources.scratch import scratch_scope
 from roadlens.sources.store import TableStore
 from roadlens.warehouse import facts, staging
 from roadlens.warehouse.deliveries import periods_by_feed
@@ -41,22 +40,30 @@ def staged_periods(store: TableStore) -> list[int]:
 def load_missing_periods(
     store: TableStore, run_no: int, stop_after: int | None = None
 ) -> list[int]:
-    """Load the paired periods that `periodos_cargados` does not list yet, oldest first.
+    """Load the paired periods that `periodos_cargados` lacks or that are behind, oldest first.
 
     A period is recorded, under `run_no`, only once its readings are written. So after a stop it is
     either complete and left alone, or written again from scratch. `stop_after` ends the run after
     that many periods, to spread a long backfill over several nights. Returns the periods loaded.
     """
-    done = _recorded_periods(store)
-    pending = [period for period in staged_periods(store) if period not in done][:stop_after]
-    if pending:
+    if store.is_behind(FACT_MEDICION, wholly=True):
+        store.invalidate(FACT_MEDICION)
+    done, paired = _recorded_periods(store), staged_periods(store)
+    # Other jobs so see that a load which stopped early has left the fact incomplete.
+    for period in set(paired) - done:
+        store.mark_behind(FACT_MEDICION, period)
+    if behind := set(store.partitions_behind(FACT_MEDICION)):
         outdate_dependants(store, FACT_MEDICION)
+    if unpaired := behind.difference(paired):
+        write_periods(store, unpaired)
+    pending = sorted(behind - unpaired)[:stop_after]
     with ThreadPoolExecutor(_MONTHS_IN_FLIGHT) as pool:
-        loads = {n: submit(pool, store.spark, partial(_write, store, [n])) for n in pending}
+        loads = {n: submit(pool, store.spark, partial(write_periods, store, [n])) for n in pending}
         try:
             for period, loading in loads.items():
                 loading.result()
-                _record(store, [period], run_no)
+                if period not in done:
+                    _record(store, [period], run_no)
         finally:
             pool.shutdown(cancel_futures=True)
     return pending
@@ -65,10 +72,8 @@ def load_missing_periods(
 def reload_periods(store: TableStore, periods: Sequence[int]) -> None:
     """Write those of the periods that are paired again, and record them. No other is touched."""
     done = _recorded_periods(store)
-    paired = staging.paired_periods(periods_by_feed(store.read_partitions(STG_FILAS, periods)))
-    if paired:
-        outdate_dependants(store, FACT_MEDICION)
-        _write(store, paired)
+    outdate_dependants(store, FACT_MEDICION)
+    paired = write_periods(store, periods)
     if entering := [period for period in paired if period not in done]:
         _record(store, entering, OUTSIDE_RUNS)
 
@@ -116,13 +121,6 @@ def reload_summary(before: DataFrame, after: DataFrame, reloaded: list[int]) ->
     )
 
 
-def _write(store: TableStore, periods: Sequence[int]) -> None:
-    staged = store.read_partitions(STG_FILAS, periods)
-    with scratch_scope():
-        rows = facts.reading_fact(staged, store.read(DIM_FECHA), store.read(DIM_DETECTOR))
-        store.replace_partitions(FACT_MEDICION, rows)
-
-
 def _recorded_periods(store: TableStore) -> set[int]:
     """The record starts over with a missing fact, and starts with the periods of a built one."""
     if not store.has(FACT_MEDICION):

@@ -3,14 +3,16 @@
 Every step can be repeated, so after a stop the same call is all that is needed.
 """
 
+import logging
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.errors import RoadlensError
 from roadlens.ingest.folders import CsvDelivery, rows_of, set_aside
 from roadlens.plans.build import RECIPES, build
+from roadlens.plans.ledger import APPLIED, REFUSED, Ledger, Receipt, content_digest
 from roadlens.plans.monthly import reload_periods
 from roadlens.schemas import (
     ANALYTICS,
@@ -37,54 +39,67 @@ from roadlens.sources.scratch import pin, scratch_scope
 from roadlens.sources.store import TableStore
 from roadlens.warehouse import conform, deliveries, dimensions, staging
 
+log = logging.getLogger(__name__)
+
 
 def apply_delivery(
     store: TableStore,
-    number: int,
+    number: int | None = None,
     sensors: DataFrame | None = None,
     injuries: DataFrame | None = None,
     reissues: DataFrame | None = None,
-) -> list[int]:
-    """Add raw rows to the store and bring every table that it holds up to date.
+) -> Receipt:
+    """Submit raw rows to the store's `Ledger` and, if it admits them, update every stored table.
 
-    `reissues` are whole count files that take the place of those of the same name; where a file is
-    reissued more than once, the delivery with the highest `number` counts. Each delivery needs a
-    number of its own, from 1. Rows that an earlier one brought already count as in one build.
+    Content that was applied before is a repeat, and other content under a used `number` is refused;
+    neither changes anything. Without a `number`, a delivery gets the next one.
 
-    Of `fact_medicion`, only the periods of the delivered files are written. They are returned.
+    `reissues` are whole count files that take the place of those of the same name; where a file is
+    reissued more than once, the highest number counts. Rows that an earlier delivery brought
+    already count as in one build. Of `fact_medicion`, only the delivered periods are written.
     """
-    if number < 1:
-        raise RoadlensError("later deliveries are numbered from 1; 0 is the first build")
-    store.require(STG_FILAS)
-    rows = store.no_rows(RAW_SENSORS) if sensors is None else sensors
+    ledger = Ledger(store)
+    rows = store.no_rows(RAW_SENSORS) if sensors is None else sensors.select(*RAW_SENSORS.columns)
     if reissues is not None:
-        rows = rows.unionByName(as_raw_sensors(reissues, REISSUES))
-    still_good = {FACT_MEDICION}
-    if injuries is None:
-        injuries = store.no_rows(CRASH_INJURIES)
-        still_good.add(FACT_SINIESTROS)
-
+        rows = rows.union(as_raw_sensors(reissues, REISSUES).select(*RAW_SENSORS.columns))
+    persons = store.no_rows(CRASH_INJURIES) if injuries is None else injuries
+    persons = persons.select(*CRASH_INJURIES.columns)
+
+    digest = content_digest({RAW_SENSORS: rows, CRASH_INJURIES: persons})
+    receipt = ledger.decide(digest, number)
+    if receipt.outcome != APPLIED:
+        level = logging.WARNING if receipt.outcome == REFUSED else logging.INFO
+        log.log(level, "%s: %s", receipt.outcome, receipt.reason)
+        return receipt
+
+    ledger.record_start(receipt.number, digest)
     held = {table for table in RECIPES if store.path(table).exists()}
-    periods = _stage(store, held, number, rows, injuries)
+    periods = _stage(store, held, receipt.number, rows, persons)
+    still_good = {FACT_MEDICION, FACT_SINIESTROS} if injuries is None else {FACT_MEDICION}
     rewritten = held.intersection(WAREHOUSE).difference(filter(store.has, still_good))
     build(store, rewritten)
     if FACT_MEDICION in held - rewritten:
         reload_periods(store, periods)
     build(store, held.intersection(ANALYTICS))
-    return periods
+    ledger.record_end(receipt.number, digest, periods)
+    log.info("applied as delivery %d", receipt.number)
+    return replace(receipt, periods=tuple(periods))
 
 
 def apply_csv_delivery(
-    store: TableStore, number: int, csv_dir: str, reissue: bool = False
-) -> list[int]:
+    store: TableStore, number: int | None, csv_dir: str, reissue: bool = False
+) -> Receipt:
     """`apply_delivery` for feed folders. With `reissue`, their count files are reissues."""
     with scratch_scope():
         records = pin(CsvDelivery.from_folder(store.spark, csv_dir).records())
-        set_aside(TableStore(store.spark, str(store.root / f"delivery_{number}")), records)
         sensors, injuries = rows_of(records, RAW_SENSORS), rows_of(records, CRASH_INJURIES)
         replacing = (F.col("feed") == COUNTS) & reissue
         added, reissues = sensors.where(~replacing), sensors.where(replacing)
-        return apply_delivery(store, number, added, injuries, reissues)
+        receipt = apply_delivery(store, number, added, injuries, reissues)
+        if receipt.outcome != REFUSED:
+            own_folder = store.root / f"delivery_{receipt.number}"
+            set_aside(TableStore(store.spark, str(own_folder)), records)
+    return receipt
 
 
 def merge_detectors(store: TableStore, variants: DataFrame) -> None:
@@ -93,7 +108,7 @@ def merge_detectors(store: TableStore, variants: DataFrame) -> None:
     The tables that copy those attributes count as missing until they are rebuilt.
     """
     store.finish_revision(DIM_DETECTOR)
-    store.create_if_missing(STG_DETECTORES, store.read(DIM_DETECTOR))
+    store.create_if_missing(STG_DETECTORES, conform.with_origin(store.read(DIM_DETECTOR)))
     with scratch_scope():
         batch = pin(variants)
 

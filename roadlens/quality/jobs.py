@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.plans.build import build_from_tables
+from roadlens.plans.build import stored_tables
 from roadlens.plans.feeds import Feeds
 from roadlens.quality import accounting, profiles, suspects, validation
 from roadlens.schemas import MODEL
@@ -63,4 +63,4 @@ def warehouse_integrity_check(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Check the relationships of the ten tables for null keys, orphans and unused rows."""
-    return profiles.integrity(build_from_tables(spark, data_dir, output_dir).read_all(MODEL))
+    return profiles.integrity(stored_tables(spark, data_dir, output_dir).read_all(MODEL))

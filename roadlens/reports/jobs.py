@@ -1,7 +1,8 @@
 """Dashboard jobs. Each reads the raw tables in `data_dir`.
 
 The pages about segments open with the detectors that undercount hidden, and so do these jobs. The
-page about time shows every detector.
+page about time shows every detector. A job that works on stored tables takes them from `output_dir`
+as they are, and builds only those that are missing or behind.
 """
 
 from collections.abc import Collection
@@ -12,13 +13,16 @@ from pyspark.sql import functions as F
 from roadlens import schemas
 from roadlens.analytics import cameras
 from roadlens.analytics.segments import MIN_RELIABLE_VOLUME
-from roadlens.plans.build import build_from_tables
+from roadlens.plans import halves
+from roadlens.plans.build import stored_tables
 from roadlens.plans.feeds import Feeds
 from roadlens.quality.profiles import column_profile, row_counts
 from roadlens.reports import charts
 from roadlens.reports.model import cross_filter, export_model, import_model
+from roadlens.reports.publish import as_one_table, publish
 from roadlens.reports.slicers import category_in, daily_readings, rating_choices, volume_between
 from roadlens.sources.csv_store import CsvStore
+from roadlens.sources.store import TableStore
 from roadlens.warehouse.dimensions import CRASH_PLACE
 
 
@@ -100,7 +104,7 @@ def slice_by_category(
     by_priority = column in schemas.RECOMENDACION_RADARES.columns
     rating = schemas.RECOMENDACION_RADARES if by_priority else schemas.PUNTOS_CRITICOS
     tables = (rating, schemas.DIM_DETECTOR, schemas.PERFIL_TEMPORAL)
-    model = build_from_tables(spark, data_dir, output_dir, tables).read_all(tables)
+    model = stored_tables(spark, data_dir, output_dir, tables).read_all(tables)
     visible = cross_filter(model, {rating: category_in(column, values) & volume_between()})
     return visible[schemas.PERFIL_TEMPORAL]
 
@@ -109,7 +113,7 @@ def cross_filter_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Count what each table still shows of the last quarter, crash sites and reliable detectors."""
-    model = build_from_tables(spark, data_dir, output_dir).read_all(schemas.MODEL)
+    model = stored_tables(spark, data_dir, output_dir).read_all(schemas.MODEL)
     selections = {
         schemas.DIM_FECHA: F.col("mes").between(10, 12),
         schemas.DIM_UBICACION: category_in("tipo", [CRASH_PLACE]),
@@ -138,10 +142,29 @@ def stage_csv_handover(
     return charts.location_table(*map(_export(spark, data_dir, output_dir, tables).read, tables))
 
 
+def publish_from_stored_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Store the analytic tables and all ten charts of a warehouse in use, and list the charts' rows.
+
+    Without a `warehouse_dir`, one is first made from the feeds as they arrived: in two deliveries,
+    followed by the reissued counts.
+    """
+    warehouse = TableStore(spark, warehouse_dir)
+    if not warehouse_dir:
+        feeds = Feeds(spark, data_dir)
+        halves.store_first_load(warehouse, feeds, schemas.WAREHOUSE)
+        halves.deliver_the_rest(warehouse, feeds)
+    return as_one_table(publish(warehouse, TableStore(spark, output_dir)))
+
+
 def _export(
     spark: SparkSession, data_dir: str, output_dir: str | None, tables: Collection[schemas.Table]
 ) -> CsvStore:
-    store = build_from_tables(spark, data_dir, output_dir, tables)
+    store = stored_tables(spark, data_dir, output_dir, tables)
     exported = CsvStore(spark, str(store.root / "csv"))
     export_model(store.read_all(tables), exported)
     return exported

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.functions.numeric import is_among
 from roadlens.operators.lookup import lookup
 from roadlens.schemas import (
     DIM_CALLE,
@@ -27,6 +28,9 @@ from roadlens.sources.csv_store import CsvStore
 
 Model = Mapping[Table, DataFrame]
 
+# Up to this many selected keys go into the scan of a clustered table. More are joined.
+_PUSHED_KEYS = 1000
+
 
 @dataclass(frozen=True)
 class Relationship:
@@ -56,7 +60,8 @@ def cross_filter(model: Model, selections: Mapping[Table, Column]) -> dict[Table
     """The rows of each table that pass every selection reaching it. A null key passes none.
 
     `model` may be any part of the ten tables. No row is ever multiplied, and a table that no
-    selection reaches is returned as it is.
+    selection reaches is returned as it is. A narrow selection of detectors reads only their pages
+    of `fact_medicion`.
     """
     links = [link for link in RELATIONSHIPS if link.child in model and link.parent in model]
     narrowed = {table: model[table].where(condition) for table, condition in selections.items()}
@@ -64,7 +69,11 @@ def cross_filter(model: Model, selections: Mapping[Table, Column]) -> dict[Table
     def narrow(table: Table, column: str, by: Table, by_column: str) -> None:
         keys = narrowed[by].select(F.col(by_column).alias(column))
         rows = narrowed.get(table, model[table])
-        narrowed[table] = lookup(rows, keys, [column], "left_semi").select(*rows.columns)
+        few = keys.dropna().take(_PUSHED_KEYS + 1) if column == table.cluster_by else None
+        if few is not None and len(few) <= _PUSHED_KEYS:
+            narrowed[table] = rows.where(is_among(column, (key for (key,) in few)))
+        else:
+            narrowed[table] = lookup(rows, keys, [column], "left_semi").select(*rows.columns)
 
     # No parent has a parent of its own, so one step up and one step down reach everything.
     for link in links:

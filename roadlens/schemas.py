@@ -10,11 +10,15 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, its columns as name -> SQL type, and the columns its folders split by."""
+    """A table's name, its columns as name -> SQL type, and the columns its folders split by.
+
+    Within a file the rows lie in the order of `cluster_by`, so that a filter on it can skip most.
+    """
 
     name: str
     columns: Mapping[str, str]
     partition_by: tuple[str, ...] = ()
+    cluster_by: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -28,6 +32,12 @@ INJURIES = "injuries"
 # In `STG_FILAS` only: count files that replace the earlier ones of the same name.
 REISSUES = "reissues"
 
+# The column in which a staged row names its input file, and its value for rows that came otherwise.
+ORIGIN = "origen"
+NO_FILE = 0
+# The number of the delivery that a store was built from. Later ones count on from it.
+FIRST_BUILD = 1
+
 # Raw feeds. Dates and clock times are still text, because their spelling varies.
 
 _DETECTOR_SITE = {
@@ -95,22 +105,38 @@ READING_COLUMNS = (
     | _VOLUME
     | {"periodo": "bigint"}
 )
-# The sensor rows of every delivery (`entrega`) so far, stored so that a month can be read alone.
+_ORIGIN = {ORIGIN: "bigint"}
+# The sensor rows of every delivery (`entrega`) so far, stored so that a month can be read alone
+# and a file replaced alone.
 STG_FILAS = Table(
     "stg_filas",
-    _FILE | READING_COLUMNS | {"feed": "string", "entrega": "bigint"},
-    partition_by=("periodo", "feed", "entrega"),
+    _FILE | READING_COLUMNS | {"feed": "string", "entrega": "bigint"} | _ORIGIN,
+    partition_by=("periodo", "feed", "entrega", ORIGIN),
 )
 STG_LESIONADOS = Table(
-    "stg_lesionados", _FILE | _PERSON | {"fecha": "date", "hora": "bigint"} | _POSITION
+    "stg_lesionados", _FILE | _PERSON | {"fecha": "date", "hora": "bigint"} | _POSITION | _ORIGIN
 )
 STG_ENTREGAS = Table(
-    "stg_entregas", _FEED_FILE | {"periodo": "bigint", "fecha": "date", "row_count": "bigint"}
+    "stg_entregas",
+    _FEED_FILE | {"periodo": "bigint", "fecha": "date", "row_count": "bigint"} | _ORIGIN,
 )
 _STREETS = {"avenida": "string", "int_anterior": "string", "int_siguiente": "string"}
-STG_DETECTORES = Table("stg_detectores", {"codigo": "bigint"} | _STREETS | _POSITION)
+_DETECTOR = {"codigo": "bigint"} | _STREETS | _POSITION
+STG_DETECTORES = Table("stg_detectores", _DETECTOR | _ORIGIN)
 STG_LUGARES = Table("stg_lugares", {"descripcion": "string"} | _POSITION | {"tipo": "string"})
 
+# What a store has taken in: the files of its feeds, and its later deliveries.
+
+MANIFEST = Table(
+    "archivos_cargados",
+    _ORIGIN
+    | {"file_path": "string", "size_bytes": "bigint", "modified": "bigint", "digest": "string"},
+)
+LEDGER = Table(
+    "registro_entregas",
+    {"entrega": "bigint", "digest": "string", "complete": "boolean", "periodos": "array<bigint>"},
+)
+
 # The warehouse.
 
 _ID = {"id": "bigint"}
@@ -119,7 +145,7 @@ DIM_FECHA = Table(
 )
 DIM_UBICACION = Table("dim_ubicacion", _ID | STG_LUGARES.columns)
 DIM_CALLE = Table("dim_calle", _ID | {"ubicacion": "bigint", "nombre": "string"})
-DIM_DETECTOR = Table("dim_detector", _ID | STG_DETECTORES.columns)
+DIM_DETECTOR = Table("dim_detector", _ID | _DETECTOR)
 FACT_MEDICION = Table(
     "fact_medicion",
     {"fecha_id": "bigint", "detector_id": "bigint", "hora": "string", "id_carril": "bigint"}
@@ -127,6 +153,7 @@ FACT_MEDICION = Table(
     | _VOLUME
     | {"periodo": "bigint"},
     partition_by=("periodo",),
+    cluster_by="detector_id",
 )
 FACT_SINIESTROS = Table(
     "fact_siniestros",

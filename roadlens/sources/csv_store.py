@@ -3,20 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.functions.csv_cells import QUOTING
 from roadlens.functions.text import non_empty, printable
 from roadlens.schemas import Table
 from roadlens.sources.store import TableFolder
 
-# RFC 4180. Left to itself Spark escapes with a backslash, trims cells, rewrites line breaks and
-# loses a NUL character next to a quote.
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+# Unless it is told the line end, Spark rewrites the line breaks inside cells.
+_DIALECT = {"header": True, "lineSep": "\n", **QUOTING}
 # Cells may hold line breaks, so one task must read a whole file. This keeps the files short.
 _ROWS_PER_FILE = 2_000_000
 

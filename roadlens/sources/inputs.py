@@ -3,18 +3,33 @@
 A table that another job has stored in `data_dir` serves as well.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.errors import MissingInputError
-from roadlens.schemas import COUNTS, RAW_SENSORS, SPEED, SPEED_READINGS, VEHICLE_COUNTS, Table
+from roadlens.functions.numeric import is_among
+from roadlens.schemas import (
+    COUNTS,
+    CRASH_INJURIES,
+    ORIGIN,
+    RAW_SENSORS,
+    SPEED,
+    SPEED_READINGS,
+    VEHICLE_COUNTS,
+    Table,
+)
+from roadlens.sources.columns import require_columns
 from roadlens.sources.paths import StoragePath
 from roadlens.sources.store import TableStore
 
 Reader = Callable[[SparkSession, str, Table], DataFrame]
 
+_INPUTS = {RAW_SENSORS: (SPEED_READINGS, VEHICLE_COUNTS), CRASH_INJURIES: (CRASH_INJURIES,)}
+_FILE_ID = "xxhash64(_metadata.file_path)"
+
 
 def input_path(spark: SparkSession, data_dir: str, table: Table) -> StoragePath:
     path = StoragePath(spark, f"{data_dir}/{table.name}.parquet")
@@ -26,8 +41,10 @@ def input_path(spark: SparkSession, data_dir: str, table: Table) -> StoragePath:
 
 
 def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """An input table under its declared schema."""
-    return spark.read.schema(table.ddl).parquet(str(input_path(spark, data_dir, table)))
+    """An input table under its declared schema, all of whose columns its files must have."""
+    path = str(input_path(spark, data_dir, table))
+    require_columns(spark, table, [path])
+    return spark.read.schema(table.ddl).parquet(path)
 
 
 def as_raw_sensors(rows: DataFrame, feed: str) -> DataFrame:
@@ -37,7 +54,8 @@ def as_raw_sensors(rows: DataFrame, feed: str) -> DataFrame:
         *(
             name if name in tagged.columns else f"CAST(NULL AS {kind}) AS {name}"
             for name, kind in RAW_SENSORS.columns.items()
-        )
+        ),
+        *{ORIGIN}.intersection(tagged.columns),
     )
 
 
@@ -45,3 +63,41 @@ def read_raw_sensors(spark: SparkSession, data_dir: str, read: Reader = read_inp
     """Both sensor feeds as one `RAW_SENSORS` table, or as one stream if `read` gives streams."""
     speeds = as_raw_sensors(read(spark, data_dir, SPEED_READINGS), SPEED)
     return speeds.union(as_raw_sensors(read(spark, data_dir, VEHICLE_COUNTS), COUNTS))
+
+
+class ParquetFeeds:
+    """The `FeedFiles` behind some of the two raw tables, as they are when this is made."""
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, tables: Collection[Table] = tuple(_INPUTS)
+    ) -> None:
+        inputs = [part for table in _INPUTS if table in tables for part in _INPUTS[table]]
+        self._spark = spark
+        # Listed first, a file that changes meanwhile is recorded as the older and loaded again.
+        paths = (str(input_path(spark, data_dir, table)) for table in inputs)
+        self._listings = [spark.read.load(path, "binaryFile") for path in paths]
+        self._scans = {table: read_input(spark, data_dir, table) for table in inputs}
+
+    def listing(self) -> DataFrame:
+        described = (
+            f"{_FILE_ID} AS {ORIGIN}",
+            "_metadata.file_path",
+            "_metadata.file_size AS size_bytes",
+            "unix_micros(_metadata.file_modification_time) AS modified",
+        )
+        return reduce(DataFrame.union, (files.selectExpr(*described) for files in self._listings))
+
+    def digests(self, origins: Collection[int] | None = None) -> DataFrame:
+        """None: comparing a Parquet file's rows would cost as much as loading them."""
+        return self._spark.range(0).selectExpr(f"id AS {ORIGIN}", "string(id) AS digest")
+
+    def rows(self, origins: Collection[int] | None = None) -> dict[Table, DataFrame]:
+        chosen = F.lit(True) if origins is None else is_among(_FILE_ID, origins)
+        raw = {
+            table: scan.where(chosen).withColumn(ORIGIN, F.expr(_FILE_ID))
+            for table, scan in self._scans.items()
+        }
+        if SPEED_READINGS in raw:
+            speeds = as_raw_sensors(raw.pop(SPEED_READINGS), SPEED)
+            raw[RAW_SENSORS] = speeds.union(as_raw_sensors(raw.pop(VEHICLE_COUNTS), COUNTS))
+        return raw

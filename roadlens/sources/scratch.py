@@ -37,6 +37,14 @@ def new_location(spark: SparkSession, purpose: str) -> StoragePath:
     return StoragePath(spark, f"{shared_root(spark)}/roadlens-{purpose}-{uuid.uuid4().hex}")
 
 
+def new_folder(spark: SparkSession, purpose: str) -> StoragePath:
+    """An empty folder that lasts as long as what is pinned now."""
+    path = new_location(spark, purpose)
+    path.make_folder()
+    release_later(path)
+    return path
+
+
 def release_later(path: StoragePath) -> None:
     """Remove a `new_location` when the current `scratch_scope` ends, or else the application."""
     made = _made_in_scope.get()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 from os import PathLike
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -11,23 +11,29 @@ from pyspark.sql import functions as F
 
 from roadlens.errors import MissingInputError
 from roadlens.schemas import Table
+from roadlens.sources.columns import require_columns
 from roadlens.sources.paths import StoragePath
 from roadlens.sources.scratch import new_location
 
 # The value of a table's first partition column, or those of its first few.
 Partition = int | tuple[int, ...]
 
+# A scan skips whole pages by their least and greatest value, so those of a clustered table are short.
+_CLUSTERED_PAGE_ROWS = 2048
+
 
 class TableFolder:
     """Tables at `<root>/<name>`, with one writer at a time.
 
     While a table is being rewritten a marker file stands beside it. If the job dies the marker
-    stays, and the table counts as missing instead of being read half-written.
+    stays, and the table counts as missing instead of being read half-written. Another marker says
+    that a table, or a partition of it, is behind: whole and readable, but older than its inputs.
     """
 
     def __init__(self, spark: SparkSession, root: str | PathLike[str] | None = None) -> None:
         """Without a `root` the tables are scratch data, which goes when the application ends."""
         self.spark = spark
+        self._checked: set[Table] = set()
         self.root = StoragePath(spark, root) if root else new_location(spark, "tables")
         if not root:
             self.root.make_folder()
@@ -51,10 +57,33 @@ class TableFolder:
         if self.has(table):
             self._marker(table).touch()
 
+    def mark_behind(self, table: Table, partition: int | None = None) -> None:
+        """Note that a stored table, or one partition of it, must be written again."""
+        if self.has(table):
+            self._behind_marker(table, partition).touch()
+
+    def is_behind(self, table: Table, wholly: bool = False) -> bool:
+        return self._behind_marker(table).exists() or not wholly and bool(self.partitions_behind(table))
+
+    def partitions_behind(self, table: Table) -> list[int]:
+        markers = self.root.glob(f"{self._behind_marker(table).name}.*")
+        return sorted(int(marker.name.rpartition(".")[2]) for marker in markers)
+
+    @contextmanager
+    def catching_up(self, table: Table, partitions: Collection[int]) -> Iterator[None]:
+        """The partitions are behind until the block, which writes them, has succeeded."""
+        with _flagged(*(self._behind_marker(table, partition) for partition in partitions)):
+            yield
+
     @contextmanager
     def _rewriting(self, table: Table) -> Iterator[str]:
-        with _flagged(self._marker(table)):
+        behind = self.root.glob(f"{self._behind_marker(table).name}*")
+        with _flagged(self._marker(table), *behind):
             yield str(self.path(table))
+        self._checked.add(table)
+
+    def _behind_marker(self, table: Table, partition: int | None = None) -> StoragePath:
+        return self.root / (f"_{table.name}.behind" + ("" if partition is None else f".{partition}"))
 
     def _marker(self, table: Table) -> StoragePath:
         return self.root / f"_{table.name}.incomplete"
@@ -82,9 +111,8 @@ class TableStore(TableFolder):
         seen = Observation()
         writer = _writer(table, rows.observe(seen, F.count("*").alias("rows")), "static")
         diversion = self._diversion(table)
-        with _flagged(diversion) if diversion.exists() else nullcontext():
-            with self._rewriting(table) as path:
-                writer.parquet(path)
+        with _flagged(*filter(StoragePath.exists, [diversion])), self._rewriting(table) as path:
+            writer.parquet(path)
         return seen.get["rows"]
 
     def serve_copy(self, table: Table) -> None:
@@ -134,7 +162,8 @@ class TableStore(TableFolder):
     def clear_partition(self, table: Table, partition: Partition) -> None:
         """Empty one partition, which `replace_partitions` has no way to express."""
         target = self._partition_path(table, partition)
-        self.no_rows(table).drop(*table.partition_by).write.parquet(str(target), mode="overwrite")
+        if target.exists():
+            self.no_rows(table).drop(*table.partition_by).write.parquet(str(target), "overwrite")
 
     def read_partitions(self, table: Table, partitions: Collection[Partition]) -> DataFrame:
         """The rows of these partitions; no other folder is listed."""
@@ -148,6 +177,9 @@ class TableStore(TableFolder):
         return self.path(table) / "/".join(map("{}={}".format, table.partition_by, values))
 
     def _scan(self, table: Table, paths: list[StoragePath]) -> DataFrame:
+        if table not in self._checked:
+            require_columns(self.spark, table, list(map(str, paths)), str(self.path(table)))
+            self._checked.add(table)
         reader = self.spark.read.schema(table.ddl).option("basePath", str(self.path(table)))
         return reader.parquet(*map(str, paths))
 
@@ -166,16 +198,26 @@ class TableStore(TableFolder):
 
 
 @contextmanager
-def _flagged(flag: StoragePath) -> Iterator[None]:
-    """A file that stands while the block runs, and stays if the block fails."""
-    flag.touch()
+def _flagged(*flags: StoragePath) -> Iterator[None]:
+    """Files that stand while the block runs, and stay if the block fails."""
+    for flag in flags:
+        flag.touch()
     yield
-    flag.remove()
+    for flag in flags:
+        flag.remove()
 
 
 def _writer(table: Table, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
     typed = rows.selectExpr(
         *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items())
     )
-    writer = typed.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+    options = {"partitionOverwriteMode": overwrite_mode}
+    if table.cluster_by:
+        typed = typed.sortWithinPartitions(*table.partition_by, table.cluster_by)
+        options |= {
+            "parquet.page.row.count.limit": _CLUSTERED_PAGE_ROWS,
+            f"parquet.bloom.filter.enabled#{table.cluster_by}": True,
+            "parquet.bloom.filter.adaptive.enabled": True,
+        }
+    writer = typed.write.mode("overwrite").options(**options)
     return writer.partitionBy(*table.partition_by) if table.partition_by else writer

@@ -1,8 +1,9 @@
 """Streaming jobs that take in whatever has arrived in `data_dir`, then stop.
 
 Run again with the same `output_dir`, each reads only the files that are new since. The feeds come
-in monthly files, so these jobs slice their tables by month. To follow a live feed, start the
-writers of the other modules in this package with a trigger of your own.
+in monthly files, so these jobs slice their tables by month; for files that come more often, pass a
+`layout` by day. To follow a live feed, start the writers of the other modules in this package with a
+trigger of your own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,32 +39,32 @@ def stream_csv_arrivals(
 
 
 def stream_minute_readings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, layout: Layout = _MONTHLY
 ) -> DataFrame:
     """Keep each lane minute's speed and count current from the two sensor streams."""
     store = TableStore(spark, output_dir)
     raw_sensors = stream_raw_sensors(spark, data_dir)
-    catch_up(sensors.follow_minute_readings(raw_sensors, store, _MONTHLY))
+    catch_up(sensors.follow_minute_readings(raw_sensors, store, layout))
     return sensors.MINUTE_READINGS.read(store)
 
 
 def stream_hourly_speed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, layout: Layout = _MONTHLY
 ) -> DataFrame:
     """Keep hourly speed figures per detector current, counting resent readings once."""
     store = TableStore(spark, output_dir)
     speeds = stream_input(spark, data_dir, schemas.SPEED_READINGS)
-    catch_up(sensors.follow_hourly_speed(speeds, store, _MONTHLY))
+    catch_up(sensors.follow_hourly_speed(speeds, store, layout))
     return sensors.HOURLY_SPEED.read(store)
 
 
 def stream_detector_outages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, layout: Layout = _MONTHLY
 ) -> DataFrame:
     """Track from the count stream when each detector fell silent for over two hours."""
     store = TableStore(spark, output_dir)
     counts = stream_input(spark, data_dir, schemas.VEHICLE_COUNTS)
-    catch_up(outages.follow_outages(counts, store, _MONTHLY))
+    catch_up(outages.follow_outages(counts, store, layout))
     return store.read(outages.OUTAGES).drop(*CELL)
 
 
@@ -78,11 +79,11 @@ def stream_crash_counts(
 
 
 def stream_camera_priorities(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, layout: Layout = _MONTHLY
 ) -> DataFrame:
     """Keep the segment indices and camera priorities current while all three feeds arrive."""
     store = TableStore(spark, output_dir)
     raw_sensors = stream_raw_sensors(spark, data_dir)
     injuries = stream_input(spark, data_dir, schemas.CRASH_INJURIES)
-    catch_up(safety.follow_camera_priorities(raw_sensors, injuries, store, _MONTHLY))
+    catch_up(safety.follow_camera_priorities(raw_sensors, injuries, store, layout))
     return store.read(schemas.RECOMENDACION_RADARES)

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from roadlens.analytics import cameras, segments
 from roadlens.analytics.injuries import is_fatal
-from roadlens.functions.geo import with_degrees
 from roadlens.functions.text import stripped
+from roadlens.plans.assignments import ASSIGNMENTS, update_assignments
 from roadlens.schemas import (
     INJURIES,
     RAW_SENSORS,
@@ -115,6 +115,7 @@ def follow_camera_priorities(
 
     One new row can move a maximum, a quantile or the nearest detector of old crashes. So the rating
     is redone after every batch, but from totals per detector and crash site, never from readings.
+    Only new sites, and those around a changed detector, look for their nearest one again.
     Meanwhile `store.read` gives the rating as it was before the batch.
     """
 
@@ -160,5 +161,5 @@ def _current_segments(store: TableStore) -> DataFrame:
     )
     sites = _SITES.read(store).groupBy("x", "y").agg(F.sum("injuries").alias("injuries"))
     detectors = dimensions.detector_dimension(store.read(STG_DETECTORES))
-    assigned = segments.assign_sites(pin(with_degrees(sites)), detectors)
-    return segments.rate_segments(detectors, traffic, assigned)
+    update_assignments(store, sites, detectors)
+    return segments.rate_segments(detectors, traffic, store.read(ASSIGNMENTS))

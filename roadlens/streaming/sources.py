@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from roadlens.functions.file_names import decoded_path
+from roadlens.functions.file_names import path_below
 from roadlens.schemas import Table
 from roadlens.sources.inputs import input_path, read_raw_sensors
 from roadlens.sources.paths import StoragePath
@@ -44,8 +44,7 @@ def stream_csv_files(spark: SparkSession, csv_dir: str) -> DataFrame:
     options = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
     columns = "path string, modificationTime timestamp, length long, content binary"
     arrived = _file_stream(spark).load(csv_dir, "binaryFile", columns, **options)
-    root = rf"\A[^:/]+:(//[^/]*)?(/[^/]+){{{StoragePath(spark, csv_dir).depth}}}/"
-    within = decoded_path(F.regexp_replace("_metadata.file_path", root, ""))
+    within = path_below(F.col("_metadata.file_path"), StoragePath(spark, csv_dir).depth)
     return arrived.select(within.alias("file_path"), F.col("length").alias("size_bytes"))
 
 

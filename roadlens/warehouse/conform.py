@@ -15,7 +15,7 @@ from roadlens.functions.temporal import (
 )
 from roadlens.functions.text import without_null_tokens
 from roadlens.operators.projection import with_costly_columns
-from roadlens.schemas import STG_DETECTORES, STG_LESIONADOS, STG_SENSORES
+from roadlens.schemas import NO_FILE, ORIGIN, STG_DETECTORES, STG_LESIONADOS, STG_SENSORES
 
 _CLEANERS = {"string": without_null_tokens, "double": finite}
 _PARSERS = {"fecha": parse_date, "hora": parse_hour, "minuto": parse_minute}
@@ -58,6 +58,11 @@ def clean_file_names(rows: DataFrame) -> DataFrame:
     return rows.withColumn("archivo", without_null_tokens(F.col("archivo")))
 
 
+def with_origin(rows: DataFrame) -> DataFrame:
+    """Rows that do not name their input file belong to none."""
+    return rows if ORIGIN in rows.columns else rows.withColumn(ORIGIN, F.lit(NO_FILE).cast("long"))
+
+
 def with_period(rows: DataFrame) -> DataFrame:
     """Add the `periodo` that the name in `archivo` stands for."""
     return with_costly_columns(rows, {"periodo": period_of_file(F.col("archivo"))})
@@ -70,7 +75,7 @@ def conform_sensors(raw_sensors: DataFrame) -> DataFrame:
 
 def conform_injuries(raw_injuries: DataFrame) -> DataFrame:
     """Every injured-person row, cleaned, with its position in degrees as well as in metres."""
-    cleaned = clean_file_names(clean_cells(raw_injuries))
+    cleaned = clean_file_names(clean_cells(with_origin(raw_injuries)))
     return with_degrees(cleaned).select(*STG_LESIONADOS.columns)
 
 
@@ -80,5 +85,5 @@ def detector_variants(raw_sensors: DataFrame, *by: str) -> DataFrame:
     `by` names further raw columns, such as the file or the date, to keep the variants apart by.
     """
     described = ("dsc_avenida", "dsc_int_anterior", "dsc_int_siguiente", "latitud", "longitud")
-    variants = clean_tally(raw_sensors, "cod_detector", *described, *by).drop("row_count")
-    return variants.toDF(*STG_DETECTORES.columns, *by)
+    variants = clean_tally(with_origin(raw_sensors), "cod_detector", *described, ORIGIN, *by)
+    return variants.drop("row_count").toDF(*STG_DETECTORES.columns, *by)

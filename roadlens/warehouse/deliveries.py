@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.numeric import sum_or_zero
 from roadlens.operators.lookup import fits_broadcast
-from roadlens.schemas import COUNTS, INJURIES, SPEED, STG_ENTREGAS
-from roadlens.warehouse.conform import clean_tally, with_period
+from roadlens.schemas import COUNTS, INJURIES, ORIGIN, SPEED, STG_ENTREGAS
+from roadlens.warehouse.conform import clean_tally, with_origin, with_period
 
 
 def sensor_files(raw_sensors: DataFrame) -> DataFrame:
@@ -23,9 +23,9 @@ def sensor_files(raw_sensors: DataFrame) -> DataFrame:
 
 def daily_deliveries(raw_sensors: DataFrame, raw_injuries: DataFrame) -> DataFrame:
     """`STG_ENTREGAS`: like `sensor_files`, but of all three feeds, by date and with a row count."""
-    key = ("feed", "archivo", "fecha")
-    injuries = raw_injuries.withColumn("feed", F.lit(INJURIES))
-    tally = clean_tally(raw_sensors.select(*key).union(injuries.select(*key)), *key)
+    key = ("feed", "archivo", "fecha", ORIGIN)
+    injuries = with_origin(raw_injuries).withColumn("feed", F.lit(INJURIES))
+    tally = clean_tally(with_origin(raw_sensors).select(*key).union(injuries.select(*key)), *key)
     return with_period(tally).select(*STG_ENTREGAS.columns)
 
 

@@ -1,29 +1,29 @@
 """Warehouse jobs. Each reads the raw tables in `data_dir` and stores its own in `output_dir`.
 
 A job for a table that follows from other tables takes those from `output_dir` if they are there.
+The jobs that load a fact first take in the feed files that were added, changed or deleted since.
 The whole warehouse, and the three dimensions that come straight from the feeds, are made afresh.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens import schemas
-from roadlens.functions.temporal import parse_date
-from roadlens.plans import monthly, updates
-from roadlens.plans.build import build, build_from_tables, build_missing, build_table
+from roadlens.errors import RefusedDeliveryError
+from roadlens.plans import halves, monthly, updates
+from roadlens.plans.build import build, build_from_tables, build_missing, build_table, stored_tables
 from roadlens.plans.feeds import Feeds
+from roadlens.plans.halves import FIRST_LOAD_BEFORE, FIRST_LOAD_UNTIL, split, split_sensors
+from roadlens.plans.ledger import REFUSED
+from roadlens.plans.refresh import refresh, take_in_changes
 from roadlens.quality.profiles import table_sizes
-from roadlens.sources.inputs import read_input
+from roadlens.sources.inputs import ParquetFeeds, read_input
 from roadlens.sources.scratch import pin
 from roadlens.sources.store import TableStore
 from roadlens.warehouse import conform, deliveries, dimensions, history, merges
 
-# Where the jobs that take the feeds in two deliveries divide them.
-FIRST_LOAD_UNTIL = 202206
-FIRST_LOAD_BEFORE = date(2022, 7, 1)
-
 _FIRST_PRIORITIES = schemas.Table(
     "prioridad_inicial", {"cod_detector": "bigint", "first_priority": "string"}
 )
@@ -43,7 +43,7 @@ def conform_injuries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the injury feed cleaned, with crash positions converted to degrees."""
-    return _afresh(spark, data_dir, output_dir, schemas.STG_LESIONADOS)
+    return _afresh(spark, data_dir, output_dir, schemas.STG_LESIONADOS).drop(schemas.ORIGIN)
 
 
 def feed_period_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,14 +87,14 @@ def build_fact_readings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store `fact_medicion` by month: each lane minute's speed with its vehicle count."""
-    return build_table(spark, data_dir, output_dir, schemas.FACT_MEDICION)
+    return _loaded(spark, data_dir, output_dir, schemas.FACT_MEDICION)
 
 
 def build_fact_injuries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store `fact_siniestros`: one row for each injured person with a position."""
-    return build_table(spark, data_dir, output_dir, schemas.FACT_SINIESTROS)
+    return _loaded(spark, data_dir, output_dir, schemas.FACT_SINIESTROS)
 
 
 def detector_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def resume_monthly_load(
     The first stops halfway, the second loads what is missing, and the third finds nothing to do.
     """
     store = TableStore(spark, output_dir)
-    build_missing(store, monthly.NEEDS, _raw(Feeds(spark, data_dir)))
+    refresh(store, ParquetFeeds(spark, data_dir), monthly.NEEDS)
     half = len(monthly.staged_periods(store)) // 2
     for run_no, stop_after in ((1, half), (2, None), (3, None)):
         monthly.load_missing_periods(store, run_no, stop_after)
@@ -118,18 +118,19 @@ def resume_monthly_load(
 
 
 def reload_reissued_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: int | None = None
 ) -> DataFrame:
     """Replace the months of count files published again, and show each detector's change.
 
-    A later set of reissues needs a higher `delivery` number than the one before it.
+    The store's ledger numbers each new set of reissues, unless `delivery` claims a number for it.
     """
-    store = TableStore(spark, output_dir)
     reissues = read_input(spark, data_dir, schemas.COUNT_REISSUES)
-    build_missing(store, [*monthly.NEEDS, schemas.FACT_MEDICION], _raw(Feeds(spark, data_dir)))
+    store = stored_tables(spark, data_dir, output_dir, [*monthly.NEEDS, schemas.FACT_MEDICION])
     before = pin(monthly.volume_by_detector(store))
-    reloaded = updates.apply_delivery(store, delivery, reissues=reissues)
-    return monthly.reload_summary(before, monthly.volume_by_detector(store), reloaded)
+    receipt = updates.apply_delivery(store, delivery, reissues=reissues)
+    if receipt.outcome == REFUSED:
+        raise RefusedDeliveryError(receipt.reason)
+    return monthly.reload_summary(before, monthly.volume_by_detector(store), list(receipt.periods))
 
 
 def rebuild_fact_readings(
@@ -137,12 +138,16 @@ def rebuild_fact_readings(
 ) -> DataFrame:
     """Write `fact_medicion` alone, with the ids that the stored dimensions have, or else null.
 
-    An empty store first gets `dim_fecha`, and the `dim_detector` of the first load.
+    An empty store first gets `dim_fecha`, and the `dim_detector` of the first load. A dimension
+    that is older than the feeds is warned of, and the next job that needs it brings it up to date.
     """
-    feeds, store = Feeds(spark, data_dir), TableStore(spark, output_dir)
-    early, _ = _split_sensors(feeds, FIRST_LOAD_UNTIL)
-    build_missing(store, [schemas.DIM_DETECTOR], {schemas.RAW_SENSORS: early})
-    build_missing(store, monthly.NEEDS, _raw(feeds))
+    store = TableStore(spark, output_dir)
+    if not store.has(schemas.DIM_DETECTOR):
+        early, _ = split_sensors(Feeds(spark, data_dir))
+        build_missing(store, [schemas.DIM_DETECTOR], {schemas.RAW_SENSORS: early})
+    take_in_changes(store, ParquetFeeds(spark, data_dir), [schemas.FACT_MEDICION])
+    if not store.has(schemas.DIM_FECHA):
+        build_missing(store, [schemas.DIM_FECHA], {})
     build(store, [schemas.FACT_MEDICION])
     return store.read(schemas.FACT_MEDICION)
 
@@ -155,7 +160,7 @@ def upsert_dim_detector(
 ) -> DataFrame:
     """Merge the files after a period into `dim_detector`, made from the others if not stored."""
     store = TableStore(spark, output_dir)
-    early, late = _split_sensors(Feeds(spark, data_dir), first_load_until)
+    early, late = split_sensors(Feeds(spark, data_dir), first_load_until)
     build_missing(store, [schemas.DIM_DETECTOR], {schemas.RAW_SENSORS: early})
     before = pin(store.read(schemas.DIM_DETECTOR))
     updates.merge_detectors(store, conform.detector_variants(late))
@@ -174,7 +179,7 @@ def upsert_dim_location(
     injuries = conform.conform_injuries(feeds.raw_injuries)
     crashes = pin(injuries.select("fecha", "calle", "latitud", "longitud"))
     is_early = F.col("fecha") < first_load_before
-    early, late = map(dimensions.places, _split(variants, is_early), _split(crashes, is_early))
+    early, late = map(dimensions.places, split(variants, is_early), split(crashes, is_early))
     store.create_if_missing(schemas.STG_LUGARES, early)
     build_missing(store, [schemas.DIM_UBICACION], {})
     before = pin(store.read(schemas.DIM_UBICACION))
@@ -190,19 +195,12 @@ def apply_later_deliveries(
     Returns the camera recommendations, each with the priority it had after the first delivery.
     """
     feeds, store = Feeds(spark, data_dir), TableStore(spark, output_dir)
-    reissues = read_input(spark, data_dir, schemas.COUNT_REISSUES)
-    sensors, later_sensors = _split_sensors(feeds, FIRST_LOAD_UNTIL)
-    is_early = parse_date(F.col("fecha")) < FIRST_LOAD_BEFORE
-    injuries, later_injuries = _split(feeds.raw_injuries, is_early)
-
-    first = {schemas.RAW_SENSORS: sensors, schemas.CRASH_INJURIES: injuries}
-    build_missing(store, schemas.MODEL, first)
+    halves.store_first_load(store, feeds, schemas.MODEL)
     priorities = store.read(schemas.RECOMENDACION_RADARES)
     store.create_if_missing(
         _FIRST_PRIORITIES, priorities.withColumnRenamed("prioridad_radar", "first_priority")
     )
-    updates.apply_delivery(store, 1, sensors=later_sensors, injuries=later_injuries)
-    updates.apply_delivery(store, 2, reissues=reissues)
+    halves.deliver_the_rest(store, feeds)
     final = store.read(schemas.RECOMENDACION_RADARES)
     compared = final.join(store.read(_FIRST_PRIORITIES), "cod_detector", "left")
     return compared.select(*final.columns, "first_priority")
@@ -214,16 +212,9 @@ def _afresh(
     return build_from_tables(spark, data_dir, output_dir, [table]).read(table)
 
 
-def _raw(feeds: Feeds) -> dict[schemas.Table, DataFrame]:
-    return {schemas.RAW_SENSORS: feeds.raw_sensors, schemas.CRASH_INJURIES: feeds.raw_injuries}
-
-
-def _split_sensors(feeds: Feeds, last_early_period: int) -> tuple[DataFrame, DataFrame]:
-    rows = deliveries.rows_in_periods(feeds.raw_sensors, feeds.files)
-    early, late = _split(rows, F.col("periodo") <= last_early_period)
-    return early.drop("periodo"), late.drop("periodo")
-
-
-def _split(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
-    """The rows that meet the condition, and all others, also where it is null."""
-    return rows.where(condition), rows.where(~condition.eqNullSafe(True))
+def _loaded(
+    spark: SparkSession, data_dir: str, output_dir: str | None, fact: schemas.Table
+) -> DataFrame:
+    store = TableStore(spark, output_dir)
+    take_in_changes(store, ParquetFeeds(spark, data_dir), [fact])
+    return build_table(spark, data_dir, str(store.root), fact)

@@ -46,6 +46,13 @@ def upsert(
     return matched.dropna(subset="id").unionByName(added).select(*known.columns)
 
 
+def moves_ids(known: DataFrame, fresh: DataFrame, key: Sequence[str]) -> bool:
+    """Whether any member that both versions of a dimension have has another id in each."""
+    keyed = F.struct(*key).alias("key")
+    both = known.select(keyed, F.col("id").alias("known_id")).join(fresh.select(keyed, "id"), "key")
+    return not both.where("id != known_id").isEmpty()
+
+
 def with_action(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows of a merged dimension, each marked `inserted`, `updated` or `unchanged`."""
     row = F.struct(*after.columns)

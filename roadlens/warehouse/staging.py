@@ -1,6 +1,6 @@
 """The cleaned sensor rows that the store keeps, `STG_FILAS`, and which of them are current.
 
-Each delivery has partitions of its own and none is ever taken out. So taking a delivery in again
+Each delivery has partitions of its own, and no later one is ever taken out. So taking one in again
 changes nothing, and cannot bring back a file that was reissued.
 """
 
@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.operators.lookup import lookup
-from roadlens.schemas import COUNTS, REISSUES, SPEED, STG_FILAS
+from roadlens.schemas import COUNTS, FIRST_BUILD, REISSUES, SPEED, STG_FILAS
 from roadlens.sources.scratch import pin
-from roadlens.warehouse.conform import clean_sensor_rows
+from roadlens.warehouse.conform import clean_sensor_rows, with_origin
 from roadlens.warehouse.deliveries import periods_by_feed, rows_in_periods, sensor_files
 
 
-def staged_rows(raw_sensors: DataFrame, delivery: int = 0) -> DataFrame:
+def staged_rows(raw_sensors: DataFrame, delivery: int = FIRST_BUILD) -> DataFrame:
     """The rows of one delivery. Those of files that name no month can never be paired, and go."""
     rows = rows_in_periods(raw_sensors, pin(sensor_files(raw_sensors))).dropna(subset="periodo")
-    return clean_sensor_rows(rows).withColumn("entrega", F.lit(delivery)).select(*STG_FILAS.columns)
+    numbered = with_origin(clean_sensor_rows(rows)).withColumn("entrega", F.lit(delivery))
+    return numbered.select(*STG_FILAS.columns)
 
 
 def paired_periods(by_feed: dict[str, set[int]]) -> list[int]:

@@ -17,11 +17,14 @@ _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "double": pa.float6
 _WINDOW_TYPE = pa.struct({"start": pa.string(), "end": pa.string()})
 
 
-def write_input(folder: Path, table: Table, rows: Iterable[Mapping]) -> None:
-    """Write a raw input table. Columns that a row does not name are null."""
+def write_input(folder: Path, table: Table, rows: Iterable[Mapping], part: str = "") -> Path:
+    """Write a raw input table, or one `part` of it. Columns that a row does not name are null."""
     schema = {name: _ARROW_TYPES.get(kind, _WINDOW_TYPE) for name, kind in table.columns.items()}
     content = pa.Table.from_pylist(list(rows), pa.schema(schema))
-    pq.write_table(content, folder / f"{table.name}.parquet")
+    path = folder / f"{table.name}.parquet" / (part and f"{part}.parquet")
+    path.parent.mkdir(exist_ok=True)
+    pq.write_table(content, path)
+    return path
 
 
 def write_files(folder: Path, contents: Mapping[str, str]) -> None:

@@ -2,9 +2,7 @@
 
 import logging
 import shutil
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from roadlens import schemas
@@ -16,49 +14,14 @@ from roadlens.plans.build import build, build_from_tables
 from roadlens.sources.inputs import read_input
 from roadlens.sources.store import TableStore
 from roadlens.warehouse import dimensions, jobs
-from tests.support import Specs, as_tuples, assert_same_rows, data_files, write_input
-
-MONTHS = {"marzo": 3, "mayo": 5, "agosto": 8}
-
-
-def reading(code, month, day=5, file="", **measures):
-    """Detector 30 stands where the made-up crashes at x = 575,000 happen."""
-    return {
-        "cod_detector": code,
-        "id_carril": 1,
-        "fecha": f"2022-{MONTHS[month]}-{day}",
-        "hora": "8:00",
-        "dsc_avenida": f"Avenida {code}",
-        "latitud": -34.9 + (code - 30) / 100,
-        "longitud": -56.18,
-        "archivo": f"{month}{file}_2022.csv",
-    } | measures
-
-
-def crash(fecha, calle, x):
-    return {"fecha": fecha, "calle": calle, "x": x, "y": 6_137_700.0, "archivo": "2022.csv"}
+from tests.feeds import write_current_feeds, write_small_feeds
+from tests.support import Specs, as_tuples, assert_same_rows, data_files
 
 
 @pytest.fixture(scope="module")
 def feeds_dir(tmp_path_factory):
-    """The second half of the year brings a lower code, an earlier date and an earlier street."""
     folder = tmp_path_factory.mktemp("feeds")
-    keys = [(20, "marzo"), (30, "marzo"), (40, "marzo"), (30, "mayo"), (10, "agosto")]
-    speeds = [reading(*key, velocidad=float(key[0])) for key in keys]
-    speeds.append(reading(20, "agosto", velocidad=20.0, fecha="2022-1-1"))
-    counts = [
-        reading(20, "marzo", file="_b", volume=2),
-        reading(30, "marzo", volume=3),
-        reading(40, "marzo", volume=4),
-        reading(10, "agosto", volume=1),
-    ]
-    reissues = [reading(30, "marzo", volume=300), reading(30, "mayo", volume=5000)]
-    reissues.append(reading(5, "mayo", day=6, volume=9))
-    crashes = [crash("2022-3-5", "Tala", 575_000.0), crash("2022-8-5", "Aromo", 575_010.0)]
-    write_input(folder, schemas.SPEED_READINGS, speeds)
-    write_input(folder, schemas.VEHICLE_COUNTS, counts)
-    write_input(folder, schemas.COUNT_REISSUES, reissues)
-    write_input(folder, schemas.CRASH_INJURIES, crashes)
+    write_small_feeds(folder)
     return str(folder)
 
 
@@ -163,16 +126,7 @@ def test_deliveries_keep_ids_and_survive_a_stop_and_a_repeat(spark, feeds_dir, s
 
 
 def test_three_deliveries_end_like_one_build_of_the_current_rows(spark, sample_dir, tmp_path):
-    for source in Path(sample_dir).glob("*.parquet"):
-        shutil.copyfile(source, tmp_path / source.name)
-    counts, reissues = (
-        pq.read_table(tmp_path / f"{table.name}.parquet").to_pylist()
-        for table in (schemas.VEHICLE_COUNTS, schemas.COUNT_REISSUES)
-    )
-    # Under a name without a month, a replaced row reaches the dimensions but not the fact.
-    replaced = {row["archivo"]: {"archivo": "replaced.csv"} for row in reissues}
-    current = [row | replaced.get(row["archivo"], {}) for row in counts] + reissues
-    write_input(tmp_path, schemas.VEHICLE_COUNTS, current)
+    write_current_feeds(sample_dir, tmp_path)
     result = jobs.apply_later_deliveries(spark, sample_dir).drop("id", "first_priority")
     assert_same_rows(result, Specs(tmp_path)["camera_priorities"].drop_columns("id"))
 
@@ -224,7 +178,7 @@ def test_reissues_touch_only_their_months_and_merge_twice(spark, awkward_dir, st
 
     states = []
     for _ in range(2):
-        assert updates.apply_delivery(store, 1, reissues=reissues) == [3, 202205]
+        assert updates.apply_delivery(store, reissues=reissues).periods == (3, 202205)
         states.append(store.read(schemas.FACT_MEDICION).toArrow())
     assert_same_rows(*states)
     assert data_files(tmp_path / "fact_medicion" / "periodo=202201") == january
@@ -235,7 +189,7 @@ def test_merged_detectors_keep_their_ids_also_through_a_rebuild(spark, store):
         return as_tuples(store.read(schemas.DIM_DETECTOR).select("id", "codigo", "avenida"))
 
     def merge(*detectors):
-        rows = [(code, avenue, None, None, None, None) for code, avenue in detectors]
+        rows = [(code, avenue, *[None] * 4, schemas.NO_FILE) for code, avenue in detectors]
         updates.merge_detectors(store, spark.createDataFrame(rows, schemas.STG_DETECTORES.ddl))
         return stored()
 

@@ -113,12 +113,13 @@ def test_splitting_undoes_csv_quoting(outcomes, rows):
     written = io.StringIO()
     csv.writer(written).writerows(rows)
     expected = dict(zip(written.getvalue().splitlines(), rows, strict=True))
-    assert outcomes(csv_cells.split_cells, expected) == expected
+    assert outcomes(lambda line: csv_cells.split_cells(line, 5), expected) == expected
 
 
 def test_a_very_long_quoted_cell_is_split_whole(outcomes):
     line = '1,"' + 'a"",' * 50_000 + '",2'
-    assert outcomes(csv_cells.split_cells, [line])[line] == ["1", 'a",' * 50_000, "2"]
+    cells = outcomes(lambda text: csv_cells.split_cells(text, 9), [line])[line]
+    assert cells == ["1", 'a",' * 50_000, "2"]
 
 
 def test_header_names_fold_only_six_letters(outcomes):

@@ -1,5 +1,6 @@
 import csv
 import io
+import re
 from collections import Counter
 from pathlib import Path
 from random import Random
@@ -36,15 +37,35 @@ def test_quoted_line_breaks_survive_any_cut_between_tasks(spark, tmp_path):
     random, text = Random(1), io.StringIO()
     rows = [(n, "".join(random.choices('añ,"\n\r', k=random.randint(1, 90)))) for n in range(400)]
     csv.writer(text).writerows([("edad", "calle"), *rows])
-    # Made-up files: one is cut off in a cell, and one has a quote where none belongs.
-    cut, stray = text.getvalue() + '400,"no\nend', 'calle,edad\n5",1\n6",2\nx,401'
+    # Made-up files: one is cut off in a cell, and one has quotes where none belong.
+    cut = text.getvalue() + '400,"no\nend'
+    stray = 'calle,edad\n5" sur,401\n6",402\n"a,1\n7" b,2\nx,403\n"c""'
     write_files(tmp_path / "lesionados_en_siniestros", {"cut.csv": cut, "stray.csv": stray})
     small_blocks = spark.newSession()
     small_blocks.conf.set("spark.sql.files.maxPartitionBytes", "61")
     delivery = CsvDelivery.from_folder(small_blocks, str(tmp_path))
-    assert as_tuples(delivery.injury_rows().select("edad", "calle")) == [*rows, (401, "x")]
+    sound = [*rows, (401, '5" sur'), (402, '6"'), (403, "x")]
+    assert as_tuples(delivery.injury_rows().select("edad", "calle")) == sound
     faults = as_tuples(delivery.records().select("fault", "record").dropna())
-    assert faults == [("stray_quote", '5",1\n6",2'), ("unclosed", '400,"no\nend')]
+    unclosed = [("unclosed", '"c""'), ("unclosed", '400,"no\nend')]
+    assert faults == [("stray_quote", '"a,1\n7" b,2'), *unclosed]
+
+
+def test_lines_of_any_length_and_copies_of_the_header_are_rows_and_python_sees_none(spark, tmp_path):
+    long = "x" * (17 * 2**20)
+    files = {
+        "plain.csv": f'\ufeffcalle,edad\n{long},1\ncalle,edad\n \nCalle 5" sur,2\n"{long}",3',
+        "a:b.csv": f'calle,edad\r\n"{long}\r\n",4\r\n\r\ncalle,edad\n \r\n"y",5\r',
+    }
+    write_files(tmp_path / "lesionados_en_siniestros", files)
+    rows = CsvDelivery.from_folder(spark, str(tmp_path)).injury_rows()
+    assert as_tuples(rows.selectExpr("edad", "length(calle)")) == [
+        *[(None, 1), (None, 1), (None, 5), (None, 5)],
+        *[(1, len(long)), (2, 12), (3, len(long)), (4, len(long) + 2), (5, 1)],
+    ]
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan text" in plan and "FileScan csv" in plan
+    assert not re.search("Python|Arrow|Exchange (hash|Round|range)", plan)
 
 
 def test_hidden_empty_and_marked_files_are_all_accounted_for(spark, tmp_path):

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens import schemas
+from roadlens.operators.lookup import fits_broadcast
 from roadlens.plans.feeds import Feeds
 from roadlens.reports.model import cross_filter
+from roadlens.sources.scratch import pin
 from roadlens.sources.store import TableStore
 from roadlens.warehouse import conform, deliveries
 
@@ -50,8 +52,32 @@ def test_the_delivery_summary_reads_two_columns(spark, tiny_dir):
 def test_counting_a_cross_filtered_fact_reads_only_its_key_column(cluster):
     store, tables = TableStore(cluster), (schemas.DIM_DETECTOR, schemas.FACT_MEDICION)
     for table in tables:
-        store.write(table, cluster.range(9).select(*(F.col("id").alias(n) for n in table.columns)))
+        store.write(table, cluster.range(2000).select(*(F.col("id").alias(n) for n in table.columns)))
     shown = cross_filter(store.read_all(tables), {schemas.DIM_DETECTOR: F.col("codigo") > 3})
     text = plan(shown[schemas.FACT_MEDICION].groupBy().count())
     assert "_salt" in text and "ReadSchema: struct<detector_id:bigint>" in text
     assert "velocidad" not in text
+
+
+def test_a_narrow_selection_reads_a_small_share_of_the_readings(spark):
+    store, rows = TableStore(spark), 400_000
+    detectors = spark.range(200).select(*(F.col("id").alias(n) for n in schemas.DIM_DETECTOR.columns))
+    scattered = {"detector_id": F.col("id") % 200, "periodo": F.col("id") % 3}
+    readings = spark.range(rows, numPartitions=1)
+    readings = readings.withColumns(dict.fromkeys(schemas.FACT_MEDICION.columns, F.lit(1)) | scattered)
+    store.write(schemas.DIM_DETECTOR, detectors)
+    store.write(schemas.FACT_MEDICION, readings)
+
+    model = store.read_all((schemas.DIM_DETECTOR, schemas.FACT_MEDICION))
+    shown = cross_filter(model, {schemas.DIM_DETECTOR: F.col("codigo").isin(17, 150)})
+    assert len(shown[schemas.FACT_MEDICION].collect()) == rows // 100
+    scan = shown[schemas.FACT_MEDICION]._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < rows // 15
+
+
+def test_a_table_that_is_small_on_disk_but_large_in_memory_is_not_broadcast(spark):
+    def table(text_bytes):
+        nested = F.array(F.struct(F.repeat(F.lit("x"), text_bytes).alias("text")))
+        return pin(spark.range(20_000).withColumn("notes", nested))
+
+    assert fits_broadcast(table(10)) and not fits_broadcast(table(10_000))

@@ -4,15 +4,18 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from roadlens.errors import MissingInputError, RoadlensError
+from roadlens.errors import MissingColumnError, MissingInputError, RoadlensError
 from roadlens.schemas import Table
 from roadlens.session import run_together
 from roadlens.sources.csv_store import CsvStore
-from roadlens.sources.scratch import pin, scratch_scope, shared_root
+from roadlens.sources.inputs import read_input
+from roadlens.sources.scratch import dropping_shuffles, pin, release, scratch_scope, shared_root
 from roadlens.sources.store import TableStore
 from tests.support import as_tuples
 
@@ -129,3 +132,39 @@ def test_cleaned_import_nulls_what_does_not_convert(spark, tmp_path):
     (tmp_path / "mixed" / "edited.csv").write_text("\n".join(lines), encoding="utf-8")
     imported = CsvStore(spark, tmp_path).read_cleaned(MIXED)
     assert as_tuples(imported) == [(2, None, 1.5, date(2022, 2, 3)), (12, "NO,", None, None)]
+
+
+def test_a_column_that_was_renamed_in_one_input_file_is_named(spark, tmp_path):
+    def add_file(name, **columns):
+        (tmp_path / "numbers.parquet").mkdir(exist_ok=True)
+        pq.write_table(pa.table(columns), tmp_path / "numbers.parquet" / f"{name}.parquet")
+
+    add_file("a", id=[1])
+    add_file("b", id=[2], note=["further columns are allowed"])
+    assert as_tuples(read_input(spark, str(tmp_path), NUMBERS)) == [(1,), (2,)]
+    add_file("c 1", numero=[3])
+    with pytest.raises(MissingColumnError, match="numbers has no column id: .*c 1.parquet has numero"):
+        read_input(spark, str(tmp_path), NUMBERS)
+
+
+def test_a_table_is_behind_until_it_or_its_partitions_are_written(spark, store):
+    store.write(SPLIT, spark.range(3).withColumn("part", F.col("id")))
+    store.mark_behind(SPLIT, 1)
+    with pytest.raises(OSError), store.catching_up(SPLIT, [2]):
+        raise OSError("made-up power cut")
+    with store.catching_up(SPLIT, [1]):
+        assert store.is_behind(SPLIT) and not store.is_behind(SPLIT, wholly=True)
+    assert store.partitions_behind(SPLIT) == [2] and store.read(SPLIT).count() == 3
+    store.mark_behind(SPLIT)
+    store.write(SPLIT, store.no_rows(SPLIT))
+    assert not store.is_behind(SPLIT)
+
+
+def test_scratch_data_can_go_early_and_the_session_keeps_its_settings(spark):
+    settings = spark.conf.getAll
+    with dropping_shuffles(spark), dropping_shuffles(spark):
+        pinned = pin(spark.range(9).repartition(2))
+    path = Path(urlparse(pinned.inputFiles()[0]).path)
+    release(pinned)
+    assert not path.exists()
+    assert [value for _, value in spark.conf.getAll.items() - settings.items()] in ([], ["false"])
