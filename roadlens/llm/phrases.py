@@ -6,19 +6,21 @@ keeps the counter for exactly one cycle, from whatever shard came next. So phras
 are counted side by side (Brin, Motwani, Ullman and Tsur, "Dynamic Itemset Counting and Implication
 Rules for Market Basket Data", 1997).
 
-The counters grow with the corpus, and are a table on shared storage. Tasks get only a `_Schedule`
-of bounded size. Phrases are told apart by hashes of 61 bits for each length.
+The counters grow with the corpus, and are a table on shared storage. Tasks get only a *schedule* of
+bounded size: a sketch of the step from which each phrase is known to be frequent. Its answer never
+changes once it is given. It may be too early, which starts a counter sooner than needed, but that
+too runs for exactly one cycle. Phrases are told apart by hashes of 61 bits for each length.
 """
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,11 +36,14 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 _IS_BREAK = np.isin(np.arange(256), list(BREAKS))
 _IN_WORD = ~np.isin(np.arange(256), list(BREAKS + b" \t"))
 _LENGTH_BITS = 3
+_CELL_SHIFTS = (_LENGTH_BITS, 32)
 _NEVER = 255
-# These three decide how much work is done where, and never a count.
+_CHANCES = np.append(0.5 ** np.arange(_NEVER), 0)
+# These four decide how much work is done where, and never a count.
 _MOST_CELLS = 2**26
 _RANGE_TEXT_BYTES = 2**24
 _TALLIED_VALUES = 2**22
+_FIRST_MENTIONS = 3
 
 _COUNTERS = "range long, since long, keys binary, counts binary"
 _SPELLED = "key long, lang string, n_words int, phrase binary"
@@ -47,21 +52,23 @@ Batches = Iterator[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
-class _Schedule:
-    """From which step on each phrase is known to be frequent: a Bloom filter that holds steps.
+class _Sketch:
+    """A small number for each of some keys, and `_NEVER` for most others: a Bloom filter of bytes.
 
-    A cell keeps the first step that set it, so an answer never changes once it is given. It may be
-    too early, which starts a counter sooner than needed, but that too runs for exactly one cycle.
-    In a full schedule, every phrase is counted.
+    A cell keeps the least number put there, so an answer may be too low but is never too high.
     """
 
-    steps: np.ndarray
+    values: np.ndarray
 
-    def known_since(self, keys: np.ndarray) -> np.ndarray:
-        return np.maximum(*(self.steps[cells] for cells in _cells(keys, len(self.steps))))
+    @classmethod
+    def empty(cls, cells: int) -> "_Sketch":
+        return cls(np.full(cells, _NEVER, np.uint8))
 
-    def mark(self, cells: np.ndarray, step: int) -> None:
-        self.steps[cells] = np.minimum(self.steps[cells], step)
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        return np.maximum(*(self.values[cells] for cells in _cells(keys, len(self.values))))
+
+    def mark(self, cells: np.ndarray, values: np.ndarray | int) -> None:
+        self.values[cells] = np.minimum(self.values[cells], values)
 
 
 @dataclass(frozen=True)
@@ -96,23 +103,21 @@ class PhraseCounter:
         shards = run_together(docs.sparkSession, writes)
 
         cells = min(2 ** (size // self.min_count).bit_length(), _MOST_CELLS)
-        schedule = _Schedule(np.full(cells, _NEVER, np.uint8))
+        schedule = _Sketch.empty(cells)
         counters = self._cycle(shards, schedule, parts_for(docs, size, _RANGE_TEXT_BYTES))
         release(*shards)
 
-        with _scanning(texts, schedule, self._spell, _SPELLED) as spelled:
-            counts = counters.select("keys", "counts").mapInArrow(_as_rows, "key long, count long")
-            found = spelled.distinct().join(counts, "key")
-            phrases = settle(found.selectExpr("lang", "string(phrase)", "n_words", "count"))
+        counts = pin(counters.select("keys", "counts").mapInArrow(_as_rows, "key long, count long"))
         release(counters)
-        return phrases
+        spelled = self._spelled(texts, counts, schedule)
+        return spelled.selectExpr("lang", "string(phrase)", "n_words", "count")
 
-    def _cycle(self, shards: list[DataFrame], schedule: _Schedule, ranges: int) -> DataFrame:
+    def _cycle(self, shards: list[DataFrame], schedule: _Sketch, ranges: int) -> DataFrame:
         """Scan shard after shard until every counter has seen them all; keep the frequent ones."""
-        counters, step, end, cells = None, 0, self.shards, len(schedule.steps)
+        counters, step, end, cells = None, 0, self.shards, len(schedule.values)
         while step < end:
             tally = partial(self._tally, step, ranges)
-            with _scanning(shards[step % self.shards], schedule, tally, _COUNTERS) as tallies:
+            with _scanning(shards[step % self.shards], tally, _COUNTERS, schedule) as tallies:
                 counters = self._added(counters, tallies, step, cells)
             step += 1
             # There are no more distinct cells than the schedule has.
@@ -123,7 +128,7 @@ class PhraseCounter:
                 end = step + self.shards
         return counters
 
-    def _tally(self, step: int, ranges: int, batches: Batches, schedule: _Schedule) -> Batches:
+    def _tally(self, step: int, ranges: int, batches: Batches, schedule: _Sketch) -> Batches:
         """The counts in some texts of the phrases whose cycle includes this step."""
 
         def running(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -164,29 +169,45 @@ class PhraseCounter:
             release(counters)
         return added
 
-    def _spell(self, batches: Batches, schedule: _Schedule) -> Batches:
-        """The words behind the keys that may be frequent. A task tells each about once."""
-        told = np.zeros(2**21, np.uint64)
+    def _spelled(self, texts: DataFrame, counts: DataFrame, schedule: _Sketch) -> DataFrame:
+        """`counts` with the words behind each key.
+
+        Nearly every task meets nearly every frequent phrase. So an occurrence is told only with the
+        chance that gives a few mentions in all, and what that misses is asked for again, louder.
+        """
+        cells, found, mentions = len(schedule.values), [], _FIRST_MENTIONS
+        own_cells = (F.shiftrightunsigned("key", shift) % cells for shift in _CELL_SHIFTS)
+        cell = F.explode(F.array(*own_cells).cast("array<int>")).alias("cell")
+        while not found or not counts.isEmpty():
+            halvings = F.floor(F.log2(F.greatest(F.min("count") / mentions, F.lit(1)))).cast("byte")
+            marks = counts.select(cell, "count").groupBy("cell").agg(halvings).toArrow()
+            wanted = _Sketch.empty(cells)
+            wanted.mark(*(column.to_numpy() for column in marks.columns))
+            with _scanning(texts, self._spell, _SPELLED, schedule, wanted) as told:
+                found.append(settle(told.distinct().join(counts, "key")))
+            counts, mentions = counts.join(found[-1], "key", "left_anti"), 8 * mentions
+        return reduce(DataFrame.union, found)
+
+    def _spell(self, batches: Batches, schedule: _Sketch, wanted: _Sketch) -> Batches:
+        """Tell each occurrence of a `wanted` phrase with a chance that is halved so many times."""
+        random = np.random.default_rng(TaskContext.get().partitionId())
         for batch in words.small_batches(batches):
             found = _words(batch)
             for length, at, keys, _ in self._phrases(batch, found, schedule):
-                slots = _cells(keys, len(told))[0]
-                untold = np.flatnonzero(told[slots] != keys)
-                untold = untold[schedule.known_since(keys[untold]) < _NEVER]
-                untold = untold[np.unique(keys[untold], return_index=True)[1]]
-                told[slots[untold]] = keys[untold]
-                rows = np.searchsorted(found.bounds, at[untold], "right") - 1
+                told = np.flatnonzero(random.random(len(keys)) < _CHANCES[wanted.get(keys)])
+                told = told[np.unique(keys[told], return_index=True)[1]]
+                rows = np.searchsorted(found.bounds, at[told], "right") - 1
                 yield pa.record_batch(
                     {
-                        "key": keys[untold].view(np.int64),
+                        "key": keys[told].view(np.int64),
                         "lang": batch["lang"].take(rows),
-                        "n_words": np.full(len(untold), length, np.int32),
-                        "phrase": _joined_words(found, at[untold], length),
+                        "n_words": np.full(len(told), length, np.int32),
+                        "phrase": _joined_words(found, at[told], length),
                     }
                 )
 
     def _phrases(
-        self, batch: pa.RecordBatch, found: words.Words, schedule: _Schedule
+        self, batch: pa.RecordBatch, found: words.Words, schedule: _Sketch
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """By length, the phrases that have had a counter: first word, key, and step of its start."""
         hashes = found.hashes()
@@ -197,7 +218,7 @@ class PhraseCounter:
         yield 0, at, keys, since
         for length in range(1, self.max_words + 1):
             if length > 1:
-                known = np.maximum(schedule.known_since(keys), since)
+                known = np.maximum(schedule.get(keys), since)
                 since = np.maximum(known[:-1], known[1:])
                 grows = (since < _NEVER) & (np.diff(at) == 1) & (np.diff(piece[at]) == 0)
                 at, keys, since = at[:-1][grows], keys[:-1][grows], since[grows]
@@ -207,12 +228,12 @@ class PhraseCounter:
 
 @contextmanager
 def _scanning(
-    texts: DataFrame, schedule: _Schedule, scan: Callable[..., Batches], schema: str
+    texts: DataFrame, scan: Callable[..., Batches], schema: str, *sketches: _Sketch
 ) -> Iterator[DataFrame]:
-    """`scan` over the texts under the schedule as it is now. Write the result within the block."""
-    shipped: Broadcast = texts.sparkSession.sparkContext.broadcast(schedule.steps)
+    """`scan` over the texts with the sketches as they are now. Write the result in the block."""
+    shipped = texts.sparkSession.sparkContext.broadcast([sketch.values for sketch in sketches])
     try:
-        yield texts.mapInArrow(lambda batches: scan(batches, _Schedule(shipped.value)), schema)
+        yield texts.mapInArrow(lambda batches: scan(batches, *map(_Sketch, shipped.value)), schema)
     finally:
         shipped.destroy()
 
@@ -222,7 +243,7 @@ def _words(batch: pa.RecordBatch) -> words.Words:
 
 
 def _cells(keys: np.ndarray, cells: int) -> list[np.ndarray]:
-    return [(keys >> shift & cells - 1).astype(np.int32) for shift in (_LENGTH_BITS, 32)]
+    return [(keys >> shift & cells - 1).astype(np.int32) for shift in _CELL_SHIFTS]
 
 
 def _counts_of(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
