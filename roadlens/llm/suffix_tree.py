@@ -11,6 +11,9 @@ The root gives each token its add-one probability. A deeper state lists the toke
 `min_count` times and backs off for the rest. Every suffix of a state is a state, so a text's score
 is the root's plus a gain for each of its n-grams. These grow with the corpus and stay a table: its
 frequent head is broadcast, and its tail is joined.
+
+Bloom filters of bounded size keep most hopeless n-grams out of the shuffles. On a large corpus they
+fill up, which costs time and changes no count or score.
 """
 
 from __future__ import annotations
@@ -23,26 +26,35 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlens.llm import words
-from roadlens.llm.corpus import id_and_text
-from roadlens.sources.scratch import pin
+from roadlens.llm import packed, words
+from roadlens.llm.corpus import id_and_text, parts_for, settle
+from roadlens.sources.scratch import dropping_shuffles, pin, release
 
 _END = np.uint64(0)
-# These three decide where work is done, and never a score.
+# In place of a token's 16-bit code: the token is too rare for one, and travels as its hash.
+_UNCODED = 2**16 - 1
+# These decide where work is done, and never a score.
 _HEAD_SHARE = 1e-6
 _BUCKET_POSITIONS = 2**19
+_RANGE_ENTRIES = 2**17
 _FILTER_CELLS = 2**21
+_FEWEST_WAVES, _MOST_WAVES = 3, 12
 # Where a key holds the numbers of the bits that it sets in its cell of the filter.
 _FILTER_SHIFTS = (40, 46, 52)
 
 _TALLY = "key long, count long"
-_PACKED = "length long, bucket long, n long, packed binary"
-_LISTED = "length long, key long, context long, suffix long, count long"
+_PACKED = "bucket long, codes binary, uncoded binary, counts binary"
+_LISTED = "key long, context long, suffix long, count long"
+_TAIL = "range long, keys binary, logs binary, gains binary"
+_ASKED = "range long, keys binary, rows binary"
+_ANSWERED = "row long, n long, logs double, gains double"
 _PARTLY_SCORED = (
-    "doc_id long, n_tokens long, n_known long, log_counts double, gain double, rare array<long>"
+    "doc_id long, n_tokens long, n_known long, log_counts double, gain double, rare binary"
 )
 
 
@@ -64,38 +76,45 @@ class SuffixTree:
 
         The columns are `doc_id`, `n_tokens`, `n_known` (those seen in training), `base_score` and
         `score`. A null or empty text is its end mark alone. Every row is scored by itself, with or
-        without an id, however often it is repeated.
+        without an id, however often it is repeated. Texts of any length are scored whole, other
+        columns are ignored, and no rows give no rows.
         """
         known = F.col("is_token").cast("long")
         terms = {"n": known, "logs": known * F.log10(F.col("count") + 1), "gains": F.col("gain")}
         entries, in_head = self.entries.withColumns(terms), _in_head(self.train_tokens)
         head, tail = (entries.where(part).select("key", *terms) for part in (in_head, ~in_head))
         keys, *values = (column.to_numpy() for column in head.toArrow().columns)
+        tail_size = tail.count()
+        tail_filter = _bloom_filter(tail, tail_size)
+        ranges = parts_for(docs, tail_size, _RANGE_ENTRIES)
         shipped = docs.sparkSession.sparkContext.broadcast(
-            (pd.Index(keys), values, _bloom_filter(tail), self.max_context)
+            (pd.Index(keys), values, tail_filter, self.max_context)
         )
 
         def with_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_score_batch(batch, *shipped.value) for batch in words.small_batches(batches))
 
-        partly = id_and_text(docs).mapInArrow(with_head, _PARTLY_SCORED)
-        partly = pin(partly.withColumn("row", F.monotonically_increasing_id()))
-        # The frequent entries are done, so none of the keys that remain is hot.
-        rare = (
-            partly.select("row", F.explode("rare").alias("key"))
-            .join(tail, "key")
-            .groupBy("row")
-            .agg(*(F.sum(name).alias(name) for name in terms))
-        )
         slots = math.log10(self.train_tokens + self.distinct_tokens + 1)
         base = F.col("log_counts") + F.zeroifnull("logs") - F.col("n_tokens") * slots
-        return partly.join(rare, "row", "left").select(
+        figures = (
             "doc_id",
             "n_tokens",
             (F.col("n_known") + F.zeroifnull("n")).alias("n_known"),
             base.alias("base_score"),
             (base + F.col("gain") + F.zeroifnull("gains")).alias("score"),
         )
+        # The more keys the filter lets through, the fewer texts may have theirs on disk at once.
+        leak = np.unpackbits(tail_filter.view(np.uint8)[: 2**16]).mean() ** len(_FILTER_SHIFTS)
+        waves, scored = _FEWEST_WAVES + round(leak * (_MOST_WAVES - _FEWEST_WAVES)), []
+        for wave in range(waves):
+            texts = id_and_text(docs).where(F.pmod(F.xxhash64("doc_id", "text"), waves) == wave)
+            partly = texts.mapInArrow(with_head, _PARTLY_SCORED)
+            partly = pin(partly.withColumn("row", F.monotonically_increasing_id()))
+            whole = partly.join(_tail_sums(partly, tail, ranges), "row", "left")
+            scored.append(settle(whole.select(*figures)))
+            release(partly)
+        shipped.destroy()
+        return reduce(DataFrame.union, scored)
 
 
 def fit_suffix_tree(
@@ -113,17 +132,27 @@ def fit_suffix_tree(
     takes to name it.
     """
     texts = id_and_text(docs).select("text")
-    vocabulary = pin(_count_tokens(texts))
+    vocabulary = settle(_count_tokens(texts))
     total, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     slots = total + distinct + 1
-    listed = pin(_count_ngrams(texts, vocabulary, total, max_context + 1, min_count))
+    commonest = vocabulary.where(_in_head(total)).toArrow().sort_by([("count", "descending")])
+    coded = pd.Index(commonest["key"][:_UNCODED].to_numpy().view(np.uint64))
 
     root = {"probability": (F.col("count") + 1) / slots, "suffix": F.lit(None).cast("long")}
-    levels = [vocabulary.withColumns(root)]
+    above, levels = vocabulary.where(F.col("count") >= min_count).withColumns(root), []
     for length in range(2, max_context + 2):
-        grams = listed.where(F.col("length") == length)
-        levels.append(pin(_estimate(grams, levels[-1], slots, discount, min_divergence)))
-    return SuffixTree(pin(_entries(vocabulary, levels[1:])), total, distinct, max_context)
+        shipped = docs.sparkSession.sparkContext.broadcast(
+            (coded, _bloom_filter(above, above.count()))
+        )
+        listed = settle(_count_ngrams(texts, shipped, length, total, min_count))
+        shipped.destroy()
+        suffixes = above.selectExpr("key AS suffix", "probability AS shorter")
+        grams = settle(listed.join(suffixes, "suffix"))
+        release(listed)
+        above = settle(_estimate(grams, above, slots, discount, min_divergence))
+        release(grams)
+        levels = [*levels[:-1], *map(_slimmed, levels[-1:]), above]
+    return SuffixTree(_entries(vocabulary, levels), total, distinct, max_context)
 
 
 def _in_head(total: int) -> Column:
@@ -139,38 +168,33 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
 
 
 def _count_ngrams(
-    texts: DataFrame, vocabulary: DataFrame, total: int, longest: int, min_count: int
+    texts: DataFrame, shipped: Broadcast, length: int, total: int, min_count: int
 ) -> DataFrame:
-    """The n-grams of two tokens or more that occur `min_count` times, with the keys of their parts.
+    """The n-grams of one length that occur `min_count` times, with the keys of their parts.
 
-    Most n-grams occur once, and all must be shuffled to learn which. So they travel in compressed
-    blocks, dealt by their own hash, with each frequent token replaced by its rank.
+    `shipped` are the tokens that have a code, and a filter of the listed n-grams one token shorter.
+    An n-gram is no commoner than its context or its suffix, so it is sent only if both pass that.
     """
-    head = vocabulary.where(_in_head(total) & (F.col("key") != int(_END))).toArrow()
-    ranked = head.sort_by([("count", "descending")])["key"].to_numpy().view(np.uint64)
-    shipped = texts.sparkSession.sparkContext.broadcast(pd.Index(np.insert(ranked, 0, _END)))
-    buckets = total // _BUCKET_POSITIONS + 1
+    buckets = parts_for(texts, total, _BUCKET_POSITIONS * (length - 1))
 
-    def coded(batch: pa.RecordBatch) -> np.ndarray:
+    def candidates(batch: pa.RecordBatch) -> np.ndarray:
         tokens, _ = _tokens(batch["text"])
-        rank = shipped.value.get_indexer(tokens)
-        return np.where(rank < 0, tokens, rank.astype(np.uint64))
+        *_, (_, ends, keys), (_, at, _) = (1, slice(None), tokens), *_ngrams(tokens, length)
+        listed = np.zeros(len(tokens), bool)
+        listed[ends] = _passes(shipped.value[1], keys.view(np.int64))
+        return tokens[at[listed[at] & listed[at - 1]] + np.arange(1 - length, 1)[:, None]]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for codes in words.gathered(map(coded, words.small_batches(batches))):
-            for length, at, keys in _ngrams(codes, longest):
-                if len(at):
-                    yield _packed(codes, length, at, keys, buckets)
+        for grams in words.gathered(map(candidates, words.small_batches(batches)), 2**22):
+            yield _packed(grams, shipped.value[0], buckets)
 
     def add_up(blocks: pa.Table) -> pa.Table:
-        block = np.concatenate([_unpacked(row) for row in blocks.to_pylist()], axis=1)
-        order, starts = _runs(reduce(_extended, block[:-1]))
-        counts = np.add.reduceat(block[-1, order], starts)
-        grams = block[:-1, order[starts[counts >= min_count]]]
-        is_rank = grams < len(shipped.value)
-        grams[is_rank] = shipped.value.to_numpy()[grams[is_rank]]
+        grams = _unpacked(blocks, shipped.value[0]).reshape(-1, length).T
+        order, starts = _runs(reduce(_extended, grams))
+        sent = packed.unpacked(blocks["counts"], np.uint32).astype(np.int64)
+        counts = np.add.reduceat(sent[order], starts)
+        grams = grams[:, order[starts[counts >= min_count]]]
         columns = {
-            "length": np.full(grams.shape[1], len(grams), np.int64),
             "key": reduce(_extended, grams),
             "context": reduce(_extended, grams[:-1]),
             "suffix": reduce(_extended, grams[1:]),
@@ -178,37 +202,39 @@ def _count_ngrams(
         }
         return pa.table({name: values.view(np.int64) for name, values in columns.items()})
 
-    return texts.mapInArrow(deal, _PACKED).groupBy("length", "bucket").applyInArrow(add_up, _LISTED)
+    return texts.mapInArrow(deal, _PACKED).groupBy("bucket").applyInArrow(add_up, _LISTED)
 
 
-def _packed(
-    codes: np.ndarray, length: int, at: np.ndarray, keys: np.ndarray, buckets: int
-) -> pa.RecordBatch:
-    """Per bucket, the tokens and counts of the distinct n-grams that end `at` these positions."""
+def _packed(grams: np.ndarray, coded: pd.Index, buckets: int) -> pa.RecordBatch:
+    """Per bucket, the tokens and counts of the distinct n-grams among the columns of `grams`."""
+    keys = reduce(_extended, grams)
     order, starts = _runs(keys)
-    first, counts = order[starts], np.diff(starts, append=len(keys)).astype(np.uint64)
-    used, cuts = np.unique((keys[first] >> 32) * np.uint64(buckets) >> 32, return_index=True)
-    rows = []
-    for bucket, low, high in zip(used.tolist(), cuts, [*cuts[1:], len(first)], strict=True):
-        spans = at[first[low:high]] + np.arange(1 - length, 1)[:, None]
-        block = np.vstack([codes[spans], counts[low:high]])
-        # With the bytes of equal weight side by side, small numbers take almost no room.
-        packed = pa.compress(block.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
-        rows.append({"length": length, "bucket": bucket, "n": block.shape[1], "packed": packed})
-    return pa.RecordBatch.from_pylist(rows)
+    first, counts = order[starts], np.diff(starts, append=len(keys)).astype(np.uint32)
+    tokens, bucket = grams.T[first].ravel(), packed.range_of(keys[first], buckets)
+    codes, bounds = coded.get_indexer(tokens), packed.run_bounds(bucket)
+    token_bounds, lacking = bounds * len(grams), codes < 0
+    codes[lacking] = _UNCODED
+    return pa.record_batch(
+        {
+            "bucket": bucket[bounds[:-1]],
+            "codes": packed.as_binary(codes.astype(np.uint16), token_bounds),
+            "uncoded": packed.as_binary(tokens[lacking], words.narrowed(token_bounds, lacking)),
+            "counts": packed.as_binary(counts, bounds),
+        }
+    )
 
 
-def _unpacked(row: dict) -> np.ndarray:
-    planes = pa.decompress(row["packed"], 8 * (row["length"] + 1) * row["n"], "zstd")
-    values = np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy()
-    return values.view(np.uint64).reshape(-1, row["n"])
+def _unpacked(blocks: pa.Table, coded: pd.Index) -> np.ndarray:
+    codes = packed.unpacked(blocks["codes"], np.uint16)
+    tokens = np.pad(coded.to_numpy(), (0, _UNCODED + 1 - len(coded)))[codes]
+    tokens[codes == _UNCODED] = packed.unpacked(blocks["uncoded"], np.uint64)
+    return tokens
 
 
 def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order that sorts `keys`, and where in it each distinct key starts."""
     order = np.argsort(keys)
-    ordered = keys[order]
-    return order, np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    return order, packed.run_bounds(keys[order])[:-1]
 
 
 def _estimate(
@@ -216,11 +242,10 @@ def _estimate(
 ) -> DataFrame:
     """The smoothed `probability` of each listed n-gram of one length, from the level `above`.
 
-    Each row also says of its context whether it `diverges`, which suffix is its `parent`, and its
-    `backoff`: log10 of the factor that it applies to unlisted tokens. The row's own token gets
-    `gain` on top of that.
+    `grams` come with `shorter`, the probability of their suffix. Each row of the result also says
+    of its context whether it `diverges`, which suffix is its `parent`, and its `backoff`: log10 of
+    the factor that it applies to unlisted tokens. The row's own token gets `gain` on top of that.
     """
-    suffixes = above.selectExpr("key AS suffix", "probability AS shorter")
     contexts = above.selectExpr("key AS context", "count AS seen", "suffix AS parent")
     count, seen, shorter = F.col("count"), F.col("seen"), F.col("shorter")
     # A context has one row per token that it lists, however often it occurs.
@@ -235,7 +260,7 @@ def _estimate(
     factor = (others / room + discount * listed) / seen
     divergence = F.sum(probability * F.log(probability / shorter)).over(siblings)
     saved = seen * (divergence + room * factor * F.log(factor))
-    summed = grams.join(suffixes, "suffix").join(contexts, "context").withColumns(sums)
+    summed = grams.join(contexts, "context").withColumns(sums)
     return summed.select(
         *("key", "context", "suffix", "parent", "count", "seen"),
         probability.alias("probability"),
@@ -245,27 +270,86 @@ def _estimate(
     )
 
 
+def _slimmed(level: DataFrame) -> DataFrame:
+    """A pinned level, in place of itself, without what only the next one needed."""
+    slim = pin(level.drop("suffix", "probability"))
+    release(level)
+    return slim
+
+
 def _entries(vocabulary: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """Find the states from the leaves up, and add up what each n-gram gains as state and listed."""
+    """Find the states from the leaves up, and add up what each n-gram gains as state and listed.
+
+    The result takes the place of the pinned tables that it is made from.
+    """
     parts = [vocabulary.selectExpr("key", "count", "true AS is_token", "0D AS gain")]
-    needed = vocabulary.selectExpr("key AS context").limit(0)
+    needed, used = vocabulary.selectExpr("key AS context").limit(0), [vocabulary]
     for level in reversed(levels):
-        marked = level.join(needed.withColumn("needed", F.lit(True)), "context", "left")
-        kept = pin(marked.where("diverges OR needed").drop("suffix", "probability"))
+        # The needed states grow with the corpus, so they are never broadcast.
+        needed = needed.withColumn("needed", F.lit(True)).hint("merge")
+        marked = level.join(needed, "context", "left")
+        kept = settle(marked.where("diverges OR needed").drop("suffix", "probability"))
+        release(level)
+        used.append(kept)
         states = kept.groupBy("context", "parent", "seen").agg(F.max("backoff").alias("backoff"))
         parts.append(kept.select("key", "count", F.lit(False), "gain"))
         parts.append(states.select("context", "seen", F.lit(False), "backoff"))
         needed = kept.selectExpr("parent AS context").distinct()
     merged = (F.max(name).alias(name) for name in ("count", "is_token"))
-    return reduce(DataFrame.union, parts).groupBy("key").agg(*merged, F.sum("gain").alias("gain"))
+    by_key = reduce(DataFrame.union, parts).groupBy("key")
+    entries = settle(by_key.agg(*merged, F.sum("gain").alias("gain")))
+    release(*used)
+    return entries
+
 
+def _tail_sums(partly: DataFrame, tail: DataFrame, ranges: int) -> DataFrame:
+    """Per `row`, the terms of those of its `rare` keys that the tail has.
+
+    Both sides go to their ranges of keys as arrays. The frequent entries are done, so none is hot.
+    """
 
-def _bloom_filter(entries: DataFrame) -> np.ndarray:
-    """A fixed number of cells that let every key of `entries` through, and spare others a join."""
+    def dealt(keys: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
+        to = packed.range_of(keys.view(np.uint64), ranges)
+        order = np.argsort(to.astype(np.min_scalar_type(ranges)), kind="stable")
+        arrays = {name: array[order] for name, array in ({"keys": keys} | values).items()}
+        return packed.dealt("range", to[order], **arrays)
+
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (np.stack([part.to_numpy().view(np.int64) for part in b.columns]) for b in batches)
+        for keys, logs, gains in words.gathered(parts):
+            yield dealt(keys, logs=logs, gains=gains)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def flat(docs: pa.Table) -> np.ndarray:
+            rows = np.repeat(docs["row"].to_numpy(), packed.sizes(docs["rare"], np.int64))
+            return np.stack([packed.unpacked(docs["rare"], np.int64), rows])
+
+        cut = (b[rows] for b in batches for rows in words.slices(pc.binary_length(b["rare"])))
+        for keys, rows in words.gathered(map(flat, map(pa.table, cut))):
+            yield dealt(keys, rows=rows)
+
+    def answer(asked: pa.Table, offered: pa.Table) -> pa.Table:
+        place = packed.places_in(*(packed.unpacked(t["keys"], np.int64) for t in (offered, asked)))
+        rows, place = packed.unpacked(asked["rows"], np.int64)[place >= 0], place[place >= 0]
+        logs, gains = (packed.unpacked(offered[name], float)[place] for name in ("logs", "gains"))
+        bounds = packed.run_bounds(rows)
+        terms = {"n": (logs > 0).astype(np.int64), "logs": logs, "gains": gains}
+        sums = {name: words.row_sums(term, bounds) for name, term in terms.items()}
+        return pa.table({"row": rows[bounds[:-1]]} | sums)
+
+    asked = partly.select("row", "rare").mapInArrow(ask, _ASKED).groupBy("range")
+    offered = tail.select("key", "logs", "gains").mapInArrow(offer, _TAIL).groupBy("range")
+    answers = asked.cogroup(offered).applyInArrow(answer, _ANSWERED)
+    return answers.groupBy("row").agg(*(F.sum(name).alias(name) for name in answers.columns[1:]))
+
+
+def _bloom_filter(entries: DataFrame, count: int) -> np.ndarray:
+    """At most `_FILTER_CELLS` cells that let the `count` keys of `entries` through, and few others."""
+    cells = np.zeros(min(2 ** (2 * count).bit_length(), _FILTER_CELLS), np.int64)
     bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {n}) & 63))" for n in _FILTER_SHIFTS)
-    by_cell = entries.groupBy(F.col("key").bitwiseAND(_FILTER_CELLS - 1).cast("int"))
-    filled, masks = by_cell.agg(F.bit_or(F.expr(bits))).toArrow().columns
-    cells = np.zeros(_FILTER_CELLS, np.int64)
+    by_cell = entries.groupBy(F.col("key").bitwiseAND(len(cells) - 1).cast("int"))
+    with dropping_shuffles(entries.sparkSession):
+        filled, masks = by_cell.agg(F.bit_or(F.expr(bits))).toArrow().columns
     cells[filled.to_numpy()] = masks.to_numpy()
     return cells
 
@@ -324,6 +408,6 @@ def _score_batch(
             "n_known": known,
             "log_counts": log_counts,
             "gain": gain,
-            "rare": words.as_lists(keys[rare], words.narrowed(key_bounds, rare)),
+            "rare": packed.as_binary(keys[rare], words.narrowed(key_bounds, rare)),
         }
     )
