@@ -14,42 +14,66 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.errors import RoadlensError
 from roadlens.sources.scratch import pin
 
-# A filter is part of the query plan. 32 MB are enough for 26 million keys at ten bits each.
+# A filter is part of the query plan. A list that needs more than these 32 MB is taken in parts.
 MAX_FILTER_BITS = 2**28
+# The size of the bitmaps that Spark aggregates.
+_SHARD_BITS = 2**15
+
+
+def with_listed(
+    rows: DataFrame, name: str, asked: Column, listed: DataFrame, bits_per_key: int = 10
+) -> DataFrame:
+    """Add as `name` those keys of the array `asked` that are `listed`, a frame of one column.
+
+    The universe is all that these rows ask for. A list of any length is judged exactly: it is cut
+    by key hash into parts whose filters fit `MAX_FILTER_BITS`, and the rows pass one at a time.
+    """
+    listed = pin(listed.toDF("key").dropna().distinct())
+    universe, count = rows.select(F.explode(asked).alias("key")), listed.count()
+    distinct = universe.agg(F.approx_count_distinct("key")).first()[0] if count else 0
+    # The first filter lets through no more strangers than it holds keys, so later ones are smaller.
+    bits = max(bits_per_key, math.ceil(math.log2(distinct / max(count, 1) + 1) / math.log(2)))
+    parts = count * bits // MAX_FILTER_BITS + 1
+
+    def found_in(part: int) -> Column:
+        def belongs(key: Column) -> Column:
+            return F.pmod(F.xxhash64(key), parts) == part
+
+        own = (keys.where(belongs(F.col("key"))) for keys in (listed, universe))
+        cascade = BloomCascade.build(*own, bits_per_key, bits)
+        return F.filter(asked, lambda key: belongs(key) & cascade.contains(key))
+
+    rows = rows.withColumn(name, found_in(0))
+    for part in range(1, parts):
+        rows = pin(rows).withColumn(name, F.concat(name, found_in(part)))
+    return rows
 
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """`words` is a JSON list of `size` 64-bit words, which Spark folds into one constant."""
-
     seed: int
     hashes: int
-    size: int
-    words: str
+    bitmap: bytes
 
     @classmethod
     def of(cls, keys: DataFrame, count: int, seed: int, bits_per_key: int) -> BloomFilter:
-        """A filter for the `count` values of `key`. Only its words come to the driver."""
-        size = count * bits_per_key // 64 + 1
-        if size * 64 > MAX_FILTER_BITS:
-            raise RoadlensError(f"{count} keys are too many for one cascade; split the list")
-        hashes = max(1, round(math.log(2) * bits_per_key))
-        bit = F.explode(F.array(*_bits(F.col("key"), seed, hashes, size))).alias("bit")
-        ones = keys.select(bit).selectExpr("bit DIV 64 AS id", "shiftleft(1L, bit % 64) AS word")
-        zeros = keys.sparkSession.range(size).withColumn("word", F.lit(0))
-        filled = ones.union(zeros).groupBy("id").agg(F.bit_or("word").alias("word"))
-        in_order = F.sort_array(F.collect_list(F.struct("id", "word")))["word"]
-        return cls(seed, hashes, size, filled.agg(F.to_json(in_order)).first()[0])
+        """A filter for the `count` values of `key`. Tasks fill its shards, side by side."""
+        size, hashes = count * bits_per_key // 8 + 8, max(1, round(math.log(2) * bits_per_key))
+        bits = keys.select(F.explode(_bits(F.col("key"), seed, hashes, size)).alias("bit"))
+        by_shard = bits.groupBy(F.expr(f"bit DIV {_SHARD_BITS}"))
+        shards = dict(by_shard.agg(F.bitmap_construct_agg(F.col("bit") % _SHARD_BITS)).collect())
+        empty = bytes(_SHARD_BITS // 8)
+        in_order = (shards.get(n, empty) for n in range(size // len(empty) + 1))
+        return cls(seed, hashes, b"".join(in_order)[:size])
 
     def may_contain(self, key: Column) -> Column:
-        words = F.from_json(F.lit(self.words), "array<long>")
-        bits = F.array(*_bits(key, self.seed, self.hashes, self.size))
-        return F.forall(
-            bits, lambda bit: F.bit_get(F.get(words, F.shiftright(bit, 6)), bit % 64) == 1
-        )
+        def is_set(bit: Column) -> Column:
+            byte = F.substring(F.lit(self.bitmap), F.shiftright(bit, 3).cast("int") + 1, 1)
+            return F.bit_get(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")) == 1
+
+        return F.forall(_bits(key, self.seed, self.hashes, len(self.bitmap)), is_set)
 
 
 @dataclass(frozen=True)
@@ -57,11 +81,12 @@ class BloomCascade:
     levels: tuple[BloomFilter, ...]
 
     @classmethod
-    def build(cls, listed: DataFrame, universe: DataFrame, bits_per_key: int = 10) -> BloomCascade:
+    def build(
+        cls, listed: DataFrame, universe: DataFrame, bits_per_key: int = 10, first_bits: int = 0
+    ) -> BloomCascade:
         """Both frames have one column of keys, which may repeat. Nulls are ignored.
 
-        The first filter gets more than `bits_per_key` if that is needed to let through no more
-        strangers than it holds keys. So the cascade grows with the list, hardly with the universe.
+        The first filter meets the whole universe, and may so be given more bits for each key.
         """
         listed = pin(listed.toDF("key").dropna().distinct())
         universe = universe.toDF("key").dropna()
@@ -72,8 +97,7 @@ class BloomCascade:
             return outside.where(levels[-1].may_contain(F.col("key")))
 
         if count := listed.count():
-            needed = math.ceil(math.log2(universe.count() / count + 1) / math.log(2))
-            passing = add_level(listed, count, universe, max(bits_per_key, needed))
+            passing = add_level(listed, count, universe, max(bits_per_key, first_bits))
             inside, outside = pin(passing.distinct().join(listed, "key", "left_anti")), listed
             while count := inside.count():
                 inside, outside = pin(add_level(inside, count, outside, bits_per_key)), inside
@@ -87,6 +111,6 @@ class BloomCascade:
         return key.isNotNull() & held
 
 
-def _bits(key: Column, seed: int, hashes: int, words: int) -> list[Column]:
+def _bits(key: Column, seed: int, hashes: int, size: int) -> Column:
     salts = range(seed * hashes, (seed + 1) * hashes)
-    return [F.pmod(F.xxhash64(F.lit(salt), key), words * 64).cast("int") for salt in salts]
+    return F.array(*(F.pmod(F.xxhash64(F.lit(salt), key), 8 * size) for salt in salts))

@@ -22,6 +22,7 @@ DOCUMENTS = Table(
 )
 LABELS = Table("labels", {"doc_id": "bigint", "quality": "int", "toxic": "int"})
 PAGES = Table("pages", {"page_id": "bigint", "url": "string", "html": "string"})
+BLOCKED_DOMAINS = Table("blocked_domains", {"domain": "string"})
 CONVERSATIONS = Table(
     "conversations", {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"}
 )
@@ -41,7 +42,7 @@ def text_bytes(docs: DataFrame) -> int:
 
 
 def parts_for(rows: DataFrame, amount: int, per_part: int) -> int:
-    """Into how many parts to cut an amount: small enough ones, and one for each shuffle partition."""
+    """Into how many parts to cut an amount: small enough ones, and one per shuffle partition."""
     return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), amount // per_part)
 
 

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens.errors import MissingInputError
 from roadlens.llm import imatch, url_filter
 from roadlens.llm.collocations import score_collocations, top_collocations
-from roadlens.llm.corpus import CONVERSATIONS, DOCUMENTS, LABELS, PAGES, in_fold
+from roadlens.llm.corpus import BLOCKED_DOMAINS, CONVERSATIONS, DOCUMENTS, LABELS, PAGES, in_fold
 from roadlens.llm.exact_dedup import DigestIndex
 from roadlens.llm.jaccard import JaccardJoin
 from roadlens.llm.linear import TextClassifier
@@ -61,11 +62,18 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page by `URL_RULES`, and where none fits by the name of its host."""
+    """Allow or block each page by `URL_RULES`, and where none fits by `blocked_domains`.
+
+    Without that table, the hosts that have a spam word in their name are blocked.
+    """
     pages = read_input(spark, data_dir, PAGES)
     listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
     rules = spark.range(1).select(F.inline(listed)).toDF("host", "path", "verdict")
-    return url_filter.judge_urls(pages, rules, url_filter.suspect_hosts(pages))
+    try:
+        blocked = read_input(spark, data_dir, BLOCKED_DOMAINS)
+    except MissingInputError:
+        blocked = url_filter.suspect_hosts(pages)
+    return url_filter.judge_urls(pages, rules, blocked)
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

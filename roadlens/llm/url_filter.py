@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.bloom_cascade import BloomCascade
+from roadlens.llm.bloom_cascade import with_listed
 from roadlens.llm.corpus import lower_ascii
 from roadlens.sources.scratch import pin
 
@@ -39,7 +39,8 @@ def judge_urls(
     The cascades are built over all keys that these pages can ask for, so each verdict is exact.
     A null URL, or one without `://`, has an empty host and path and is allowed. A rule without a
     host is ignored, one without a path fits every path, and one without a verdict allows. Repeated
-    pages each get their row.
+    pages each get their row, URLs and lists may be of any length, other columns are ignored, and no
+    pages give no rows.
     """
     urls = split_urls(pages)
     host, path = F.col("host"), F.col("path")
@@ -51,19 +52,19 @@ def judge_urls(
     rule_keys = rules.select(F.concat(host, path))
     blocking_keys = rules.where(F.col("verdict") == BLOCK).select(F.concat(host, path))
 
-    asked = _rule_keys(rules)
-    is_rule = BloomCascade.build(rule_keys, urls.select(F.explode(asked)), bits_per_key)
-    blocks = BloomCascade.build(blocking_keys, rule_keys, bits_per_key)
+    fitting = with_listed(urls, "fitting", _rule_keys(rules), rule_keys, bits_per_key)
+    judged = with_listed(fitting, "blocking", F.col("fitting"), blocking_keys, bits_per_key)
 
     def ranked(key: Column) -> Column:
-        return F.struct(F.length(key), blocks.contains(key).alias("blocks"), key.alias("key"))
+        blocks = F.array_contains("blocking", key)
+        return F.struct(F.length(key), blocks.alias("blocks"), key.alias("key"))
 
-    winner = F.array_max(F.transform(F.filter(asked, lambda key: is_rule.contains(key)), ranked))
     unruled = F.lit(False)
     if blocked_domains is not None:
-        unruled = _lies_under(urls, blocked_domains, bits_per_key)
+        judged = _with_listed_domains(judged, blocked_domains, bits_per_key)
+        unruled = F.size("domains") > 0
     verdict = F.when(F.coalesce("winner.blocks", unruled), BLOCK).otherwise(ALLOW)
-    return urls.withColumn("winner", winner).select(
+    return judged.withColumn("winner", F.array_max(F.transform("fitting", ranked))).select(
         "page_id", host, path, F.col("winner.key").alias("rule"), verdict.alias("verdict")
     )
 
@@ -91,13 +92,12 @@ def _rule_keys(rules: DataFrame) -> Column:
     )
 
 
-def _lies_under(urls: DataFrame, domains: DataFrame, bits_per_key: int) -> Column:
+def _with_listed_domains(urls: DataFrame, domains: DataFrame, bits_per_key: int) -> DataFrame:
     domains = domains.toDF("host").where(F.col("host") != "")
     domains = pin(domains.select(lower_ascii(F.col("host")).alias("host")))
     deepest = domains.agg(F.max(_labels())).first()[0] or 1
     asked = F.transform(F.sequence(F.lit(1), F.least(_labels(), F.lit(deepest))), _domain)
-    listed = BloomCascade.build(domains, urls.select(F.explode(asked)), bits_per_key)
-    return F.exists(asked, lambda domain: listed.contains(domain))
+    return with_listed(urls, "domains", asked, domains, bits_per_key)
 
 
 def _labels() -> Column:

@@ -1,13 +1,15 @@
 import re
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from roadlens.errors import RoadlensError
+from roadlens.llm import jobs
 from roadlens.llm.bloom_cascade import BloomCascade
+from roadlens.llm.corpus import BLOCKED_DOMAINS, PAGES
 from roadlens.llm.url_filter import judge_urls
 from tests.llm.texts import corpus
-from tests.support import as_tuples
+from tests.support import as_tuples, write_input
 
 RULE_COLUMNS = "host string, path string, verdict string"
 
@@ -24,10 +26,26 @@ def test_a_cascade_of_poor_filters_is_still_exact_over_its_universe(spark):
     assert as_tuples(universe.where(cascade.contains(F.col("id")))) == as_tuples(listed)
 
 
-def test_a_list_too_large_for_a_filter_is_refused(spark, monkeypatch):
-    monkeypatch.setattr("roadlens.llm.bloom_cascade.MAX_FILTER_BITS", 64)
-    with pytest.raises(RoadlensError, match="split the list"):
-        BloomCascade.build(spark.range(100), spark.range(100))
+def test_a_list_beyond_one_filter_is_judged_as_by_plain_matching(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("roadlens.llm.bloom_cascade.MAX_FILTER_BITS", 40_000)
+    # Made-up sites.
+    random = Random(1)
+    domains = [f"site{n}.{random.choice(['com', 'net', 'org'])}" for n in range(20_000)]
+    blocked = set(random.sample(domains, 7000))
+    hosts = [random.choice(["", "www.", "x"]) + name for name in domains + ["example.org"] * 99]
+    urls = [(host, random.choice(["", "/", "/es/a", "/en/12", "/fr/", "/de/"])) for host in hosts]
+    write_input(tmp_path, BLOCKED_DOMAINS, ({"domain": name} for name in blocked))
+    rows = ({"page_id": n, "url": f"http://{host}{path}"} for n, (host, path) in enumerate(urls))
+    write_input(tmp_path, PAGES, rows)
+
+    def judged(host, path):
+        above = {host.split(".", n)[-1] for n in range(4)}
+        fitting = [(h + p, v) for h, p, v in jobs.URL_RULES if h in above and path.startswith(p)]
+        by_list = None, "block" if above & blocked else "allow"
+        return host, path, *max(fitting, key=lambda rule: len(rule[0]), default=by_list)
+
+    expected = [(n, *judged(*url)) for n, url in enumerate(urls)]
+    assert as_tuples(jobs.url_verdicts(spark, str(tmp_path))) == expected
 
 
 def test_the_longest_rule_wins_and_the_block_list_decides_the_rest(spark):
