@@ -41,21 +41,26 @@ def fingerprints(
     """The `keys` of each document and its `fingerprint`: one hexadecimal signature per subset.
 
     A signature hashes the sorted, distinct terms of the text that lie in its subset. With fewer
-    than `min_terms` of them it hashes the whole text instead, so that short or foreign texts match
-    only their copies. Null and empty texts have the same fingerprint. Keys may be null; rows equal
-    in keys and text give one row.
+    than `min_terms` of them it takes all its terms in the lexicon, and failing that all its terms.
+    So spacing, punctuation, case and word order never change the fingerprint of a text with terms.
+    One without any matches only its copies, and null counts as empty.
+
+    Texts of any length are read whole. Keys may be null, and rows equal in keys and terms give one
+    row. Other columns are ignored, and no rows give no rows.
 
     If `docs` is partitioned by some of the `keys` and the lexicon is broadcast, nothing shuffles.
     """
     names = [f"key_{n}" for n in range(len(keys))]
-    whole = F.xxhash64(F.coalesce("text", F.lit("")))
-    terms = docs.select(*quoted(keys), whole, _terms()).toDF(*names, "whole", "terms")
+    texts = docs.select(*quoted(keys), F.coalesce("text", F.lit(""))).toDF(*names, "text")
+    hashes = F.sort_array(F.transform(_terms(), lambda term: F.xxhash64(term)))
+    whole = F.when(F.size("terms") > 0, F.xxhash64("terms")).otherwise(F.xxhash64("text"))
+    terms = with_costly_columns(with_costly_columns(texts, {"terms": hashes}), {"whole": whole})
     # An empty term stands in every text and in the lexicon, so that no document drops out.
     anchor = F.xxhash64(F.lit(""))
-    terms = terms.withColumn("term", F.explode(F.array_append("terms", "")))
+    terms = terms.withColumn("term", F.explode(F.array_append("terms", anchor)))
     anchored = lexicon.union(docs.sparkSession.range(1).select(anchor))
     gathered = (
-        join_keys(terms.select(*names, "whole", _hashed()), anchored)
+        join_keys(terms.select(*names, "whole", "term"), anchored)
         .groupBy("whole", *names)
         .agg(F.collect_list("term").alias("terms"))
     )
@@ -66,7 +71,8 @@ def fingerprints(
         return F.filter("terms", lambda term: F.xxhash64(term, number) <= cut)
 
     def signature(terms: Column, number: Column) -> Column:
-        hashed = F.when(F.size(terms) >= min_terms, F.xxhash64(terms)).otherwise(F.col("whole"))
+        choices = (F.when(F.size(some) >= min_terms, F.xxhash64(some)) for some in (terms, "terms"))
+        hashed = F.coalesce(*choices, "whole")
         return F.lpad(F.lower(F.hex(F.xxhash64(hashed, number))), 16, "0")
 
     signatures = F.transform(F.transform(F.lit(list(range(subsets))), subset), signature)

@@ -1,6 +1,8 @@
 import math
 from random import Random
 
+from pyspark.sql import functions as F
+
 from roadlens.llm import imatch
 from tests.llm.texts import ODD_TEXTS, corpus, edited, prose
 from tests.support import as_tuples
@@ -51,3 +53,32 @@ def test_likeness_is_the_share_of_equal_signatures(spark):
 def test_no_documents_give_no_fingerprints(spark):
     docs = corpus(spark, [])
     assert imatch.fingerprints(docs, imatch.build_lexicon(docs)).isEmpty()
+
+
+def test_white_space_never_changes_the_fingerprint_of_a_text_with_terms(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet").where(r"text RLIKE '[a-z]'")
+    spaced = docs.withColumn("text", F.regexp_replace("text", " |$", "\n "))
+    lexicon = imatch.build_lexicon(docs)
+    assert as_tuples(imatch.fingerprints(spaced, lexicon)) == as_tuples(
+        imatch.fingerprints(docs, lexicon)
+    )
+
+
+def test_signatures_agree_exactly_where_the_chosen_terms_do(spark):
+    random, subsets = Random(2), 4
+    texts = [prose(random, random.randint(1, 7), 12) for _ in range(400)]
+    in_band = spark.createDataFrame([(f"w{n}",) for n in range(8)], "word string")
+    in_band = in_band.withColumn("term", F.xxhash64("word"))
+    prints = imatch.fingerprints(
+        corpus(spark, enumerate(texts)), in_band.select("term"), subsets=subsets, subset_share=0.5
+    )
+    signatures = [fingerprint.split("-") for _, fingerprint in as_tuples(prints)]
+
+    for number in range(subsets):
+        is_drawn = dict(as_tuples(in_band.select("word", F.xxhash64("term", F.lit(number)) < 0)))
+        chosen = []
+        for terms in (frozenset(text.split()) for text in texts):
+            choices = frozenset(filter(is_drawn.get, terms)), terms.intersection(is_drawn)
+            chosen.append(next((choice for choice in choices if len(choice) >= 2), terms))
+        own = [signature[number] for signature in signatures]
+        assert len(set(chosen)) == len(set(own)) == len(set(zip(chosen, own, strict=True))) < 200
