@@ -24,7 +24,7 @@ from roadlens.sources.scratch import pin
 # One row per source comes to the driver, and one row per shard of a source to a task.
 MAX_SOURCES = 100_000
 _MAX_SHARDS = 2**16
-_BLOCKS_PER_TARGET = 1000
+_QUOTAS = "source_no long, shard long, ring long, quota long"
 
 Source = str | None
 # Gives the weights for the sources found, which it gets in code point order with null last.
@@ -40,8 +40,9 @@ class Mixture:
     """Sources share `budget` times the words of the corpus, in proportion to their `weights`.
 
     A source without a weight gets nothing. None gets over `max_repeats` times its own words; what
-    it cannot supply is shared among the others. Blocks have `block_words` words, or fewer if the
-    smallest target would otherwise be missed by more than a thousandth.
+    it cannot supply is shared among the others. Blocks have `block_words` words; a source's last
+    block is cut or stretched to meet its target to the word. A shard has about `shard_words` words,
+    but a source has at most 65,536 shards, so those of a huge one are larger.
     """
 
     weights: Mapping[Source, float] | Weighting
@@ -56,7 +57,8 @@ class Mixture:
 
         Blocks cut at most two documents of a shard; for all others `taken` is a multiple of
         `size`. Null is a source like any other, and a null text has no words. Each row counts as a
-        document, with or without an id, also a repeated one. Reruns give the same rows.
+        document, with or without an id, also a repeated one. Reruns give the same rows. Texts of
+        any length are counted whole, other columns are ignored, and no rows give no rows.
         """
         planned = self._planned(docs, ["doc_id"])
         return planned.select("row.doc_id", "size", "source_size", "target", "taken")
@@ -76,16 +78,16 @@ class Mixture:
                 F.xxhash64(F.lit(self.seed), "doc_id", "text").alias("draw"),
             )
         )
-        sources, block = self._source_quotas(rows)
+        sources, block = self._source_quotas(rows), self.block_words
         placed = rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
         placed = placed.withColumn("shard", F.pmod("draw", "shards"))
 
         shard = ["source_no", "shard"]
         quotas = (
-            placed.groupBy(*shard, "blocks")
+            placed.groupBy(*shard, "blocks", "target")
             .agg(F.sum("size").alias("ring"))
             .groupBy("source_no")
-            .applyInArrow(_shard_quotas, "source_no long, shard long, ring long, quota long")
+            .applyInArrow(lambda shards: self._shard_quotas(shards), _QUOTAS)
         )
         in_order = Window.partitionBy(*shard).orderBy("draw", "row.doc_id")
         running = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -93,7 +95,7 @@ class Mixture:
 
         size, ring = F.col("size"), F.greatest("ring", F.lit(1))
         first = F.pmod(F.xxhash64(F.lit(self.seed), "name", "shard"), F.ceil(ring / block)) * block
-        last = first + F.least(F.col("quota") * block, ring * self.max_repeats)
+        last = first + F.col("quota")
 
         def passed(position: Column) -> Column:
             """The document's words that lie before `position`, on a ring that is unrolled."""
@@ -103,7 +105,7 @@ class Mixture:
 
         return laid.withColumn("taken", passed(last) - passed(first))
 
-    def _source_quotas(self, rows: DataFrame) -> tuple[DataFrame, int]:
+    def _source_quotas(self, rows: DataFrame) -> DataFrame:
         found = dict(rows.groupBy("source").sum("size").take(MAX_SOURCES + 1))
         if len(found) > MAX_SOURCES:
             raise RoadlensError(f"more than {MAX_SOURCES} sources; group them before mixing")
@@ -115,19 +117,32 @@ class Mixture:
             [weights.get(name, 0) for name in names],
             [self.max_repeats * size for size in sizes],
         )
-        smallest = min(filter(None, targets), default=0)
-        block = max(1, min(self.block_words, smallest // _BLOCKS_PER_TARGET))
+        blocks = sainte_lague(targets, round(sum(targets) / self.block_words))
         columns = {
             "source_no": pa.array(range(len(names)), pa.int64()),
             "name": pa.array(names, pa.string()),
             "source_size": pa.array(sizes, pa.int64()),
             "target": pa.array(map(float, targets), pa.float64()),
-            "blocks": pa.array(sainte_lague(targets, round(sum(targets) / block)), pa.int64()),
+            "blocks": pa.array(blocks, pa.int64()),
             "shards": pa.array(
                 [min(size // self.shard_words + 1, _MAX_SHARDS) for size in sizes], pa.int64()
             ),
         }
-        return rows.sparkSession.createDataFrame(pa.table(columns)), block
+        return rows.sparkSession.createDataFrame(pa.table(columns))
+
+    def _shard_quotas(self, shards: pa.Table) -> pa.Table:
+        """The words that each shard of one source gives: its blocks, and what the target lacks."""
+        shards = shards.sort_by("shard")
+        rings = shards["ring"].to_pylist()
+        limits = [self.max_repeats * ring for ring in rings]
+        seats = sainte_lague(rings, shards["blocks"][0].as_py())
+        quotas = [min(n * self.block_words, limit) for n, limit in zip(seats, limits, strict=True)]
+        lacking = round(shards["target"][0].as_py()) - sum(quotas)
+        for n in reversed(range(len(quotas))):
+            change = max(-quotas[n], min(lacking, limits[n] - quotas[n]))
+            quotas[n], lacking = quotas[n] + change, lacking - change
+        kept = shards.drop_columns(["blocks", "target"])
+        return kept.append_column("quota", pa.array(quotas, pa.int64()))
 
 
 def capped_shares(total: Fraction, weights: Sequence[float], caps: Sequence[int]) -> list[Fraction]:
@@ -156,9 +171,3 @@ def sainte_lague(votes: Sequence[Fraction | int], seats: int) -> list[int]:
         won[n] += 1
         heapq.heapreplace(queue, (-Fraction(votes[n], 2 * won[n] + 1), n))
     return won
-
-
-def _shard_quotas(shards: pa.Table) -> pa.Table:
-    shards = shards.sort_by("shard")
-    quotas = sainte_lague(shards["ring"].to_pylist(), shards["blocks"][0].as_py())
-    return shards.drop_columns("blocks").append_column("quota", pa.array(quotas, pa.int64()))

@@ -50,7 +50,7 @@ def test_each_source_meets_its_target_in_any_partitioning(cluster):
         assert 0 <= words <= 3 * size
         taken[source] += words
         copies[doc_id] += (2 * words + size) // (2 * size) if size else 0
-    assert taken == pytest.approx(targets, rel=0.002)
+    assert taken == pytest.approx(targets, abs=0.5)
     shards = sum(size // 5000 + 1 for size in sizes.values())
     assert sum(words % size > 0 for _, size, _, _, words in plan if size) <= 2 * shards
 
@@ -64,3 +64,13 @@ def test_sources_without_a_weight_or_without_words_give_nothing(spark):
     mixture = Mixture({"in": 1, "empty": 9})
     assert as_tuples(mixture.plan(docs)) == [(1, 2, 2, 3, 3), (2, 1, 1, 0, 0), (3, 0, 0, 0, 0)]
     assert mixture.sample(docs.limit(0)).isEmpty()
+
+
+def test_a_tiny_source_leaves_the_blocks_of_the_others_whole(spark):
+    rows = [(n, "word " * 512, "ab"[n % 2]) for n in range(40)] + [(99, "just three words", "c")]
+    plan = Mixture({"a": 3, "b": 1, "c": 0.001}).plan(corpus(spark, rows, SOURCE))
+    taken = dict(as_tuples(plan.select("doc_id", "taken")))
+    # Each text is one block. The targets are 15,358.4, 5,119.5 and 5.1 words.
+    assert sorted(taken[n] for n in range(0, 40, 2)) == [512] * 10 + [1022] + [1024] * 9
+    assert sorted(taken[n] for n in range(1, 40, 2)) == [0] * 10 + [511] + [512] * 9
+    assert taken[99] == 5
