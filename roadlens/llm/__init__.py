@@ -2,6 +2,9 @@
 
 A corpus is a DataFrame with an integer `doc_id` and a `text`. Throughout, a word is a run of
 characters other than the space and U+0009 to U+000D, and a null text counts as an empty one.
+
+Every operator reads texts whole, however long, and gives no rows for a table without any. Columns
+that it does not name are ignored or passed on unchanged, even if it uses their names itself.
 """
 
 import sys

@@ -86,8 +86,8 @@ class _Census:
         room = np.log2(np.maximum(self.shard_bytes // _PLACE_BYTES // counts, 1)).astype(np.int64)
         stretch = 1 << room // _SIZE_STEP * _SIZE_STEP
         # The middle of a stretch names it among those of all sizes. No shard has the number 0.
-        shards = np.empty(len(entries), np.int64)
-        shards[order] = np.repeat((homes // stretch * 2 + 1) * stretch * (counts > 1), np.diff(runs))
+        middles, shards = (homes // stretch * 2 + 1) * stretch, np.empty(len(entries), np.int64)
+        shards[order] = np.repeat(middles * (counts > 1), np.diff(runs))
 
         again = shards > 0
         keys = reports["range"][0].as_py() << _HASH_BITS | hashes[again]

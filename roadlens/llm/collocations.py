@@ -54,7 +54,7 @@ def score_collocations(phrases: DataFrame, absorbed_percent: int = 100) -> DataF
 
 
 def top_collocations(scored: DataFrame, per_language: int) -> DataFrame:
-    """The best of each language with their `rank`: by score, then count, then bytes of the phrase."""
+    """Each language's best with their `rank`: by score, then count, then the phrase's bytes."""
     order = [F.desc("score"), F.desc("count"), "phrase"]
 
     def best(rows: DataFrame, *within: Column | str) -> DataFrame:

@@ -85,7 +85,7 @@ class RepeatFinder:
         `first <= rank <= last`. So nested repeats take no more rows than the text has bytes.
 
         A repeat that passes from one shard to another comes as several, which overlap by
-        `min_length - 1` bytes. That happens mostly where a part of it is far commoner than the rest.
+        `min_length - 1` bytes. That happens to very common ones, or to a commoner part of one.
         """
         places, pieces, windows = self._dealt(_versioned(docs))
         listed = pin(_by_shard(pieces).mapInArrow(self._listed, _LISTED))
@@ -138,7 +138,7 @@ class RepeatFinder:
             yield from pa.table({"digest": pieces["digest"], "spans": spans}).to_batches()
 
     def _listed(self, batches: Batches) -> Batches:
-        """A row with a `length` for each group, and one with a `digest` for each of its suffixes."""
+        """A row with a `length` for each group, and one with a `digest` for each suffix."""
         for pieces, repeats in self._searched(batches):
             first, last, length, _ = np.array(repeats.groups, np.int64).reshape(-1, 4).T
             is_new = np.diff(repeats.text, prepend=-1) | np.diff(repeats.offset, prepend=-1) != 0

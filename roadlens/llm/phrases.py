@@ -143,7 +143,9 @@ class PhraseCounter:
                 to = packed.range_of(distinct, ranges)
                 yield packed.dealt("range", to, since=start, keys=distinct, counts=counts)
 
-    def _added(self, counters: DataFrame | None, new: DataFrame, step: int, cells: int) -> DataFrame:
+    def _added(
+        self, counters: DataFrame | None, new: DataFrame, step: int, cells: int
+    ) -> DataFrame:
         """The counters after a step; of those that became frequent, the cells and least length."""
 
         def add(rows: pa.Table) -> pa.Table:
@@ -209,7 +211,7 @@ class PhraseCounter:
     def _phrases(
         self, batch: pa.RecordBatch, found: words.Words, schedule: _Sketch
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """By length, the phrases that have had a counter: first word, key, and step of its start."""
+        """By length, the phrases that have had a counter: first word, key and first step."""
         hashes = found.hashes()
         piece = np.searchsorted(np.flatnonzero(_IS_BREAK[found.data]), found.start)
         at, since = np.arange(len(hashes)), np.zeros(len(hashes), np.uint8)

@@ -89,10 +89,12 @@ class PrefixTrie:
         """
         listed = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",")
         runs = self.ends.groupBy("node", F.shiftright("conv_id", _RUN_BITS).alias("run"))
-        ordered = runs.agg(listed.alias("ids")).repartition("node").sortWithinPartitions("node", "run")
+        by_node = runs.agg(listed.alias("ids")).repartition("node")
+        ordered = by_node.sortWithinPartitions("node", "run")
         streamed = ordered.selectExpr("string(node)", "binary(ids)")
         digests = streamed.mapInArrow(_digests, "node string, ends_sha256 string")
-        joined = self.nodes.join(digests.withColumn("node", F.col("node").cast(_KEY)), "node", "left")
+        keyed = digests.withColumn("node", F.col("node").cast(_KEY))
+        joined = self.nodes.join(keyed, "node", "left")
         return joined.fillna(hashlib.sha256().hexdigest(), "ends_sha256")
 
 

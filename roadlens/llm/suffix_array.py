@@ -37,7 +37,7 @@ class MaximalRepeats:
     def of(
         cls, texts: pa.Array, owners: np.ndarray, has_copy: np.ndarray, min_length: int
     ) -> MaximalRepeats:
-        """The repeats of `min_length` bytes or more in distinct texts, some of which have copies."""
+        """The repeats of `min_length` bytes or more in distinct texts, some with copies."""
         data, starts = words.joined(texts)
         # Each text ends in a symbol of its own, so that no match runs on into the next.
         symbols = data.astype(np.int32)

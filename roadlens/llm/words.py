@@ -37,7 +37,7 @@ class Words:
 
     @classmethod
     def of(cls, texts: pa.Array, in_word: np.ndarray | None = None) -> Words:
-        """`in_word` says of each byte value whether words may hold it; by default, all but blanks."""
+        """`in_word` marks the byte values that words may hold; by default, all but blanks."""
         data, text_start = joined(texts)
         solid = (data != ord(" ")) & (data - np.uint8(9) > 4) if in_word is None else in_word[data]
         edges = np.flatnonzero(np.diff(solid, prepend=False))

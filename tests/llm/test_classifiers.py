@@ -1,8 +1,11 @@
+import shutil
 from random import Random
 from string import ascii_lowercase
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from roadlens.llm import jobs
@@ -99,3 +102,39 @@ def test_both_classes_are_recognised_among_held_out_documents(spark, data_root,
     judged = job(spark, data_dir).where("held_out").join(labels, "doc_id").toPandas()
     recalls = (judged.predicted == judged[label]).groupby(judged[label]).mean()
     assert len(recalls) == 2 and recalls.min() >= least
+
+
+def test_ratios_and_scores_equal_those_worked_out_from_the_ngrams(spark):
+    random = Random(9)
+    # A made-up word stands for an insult.
+    endings = [(" Blorpface", 1)] * 20 + [("", 0)] * 40 + [(" face", 0)] * 6
+    examples = [(f"{prose(random, 9)} says{ending}", label) for ending, label in endings]
+    docs = corpus(spark, [(n, text) for n, (text, _) in enumerate(examples)])
+    labels = spark.createDataFrame([(n, label) for n, (_, label) in enumerate(examples)], LABELS)
+    model = fit_toxicity(docs, labels, orders=[4])
+
+    # The insult brings ten 4-grams: eight in the 20 toxic texts alone, two in 6 others as well.
+    ratios = model.features.ratios.value.astype(float)
+    expected = [np.log(21 / 22 / (clean / 48)) for clean in [7] * 2 + [1] * 8]
+    assert sorted(ratios[ratios != 0]) == pytest.approx(expected, rel=1e-3)
+    weights = model.weights.value
+    margins = np.array([weights[-1], weights[-1] + weights[:-1] @ ratios])
+    scored = corpus(spark, [(1, "harmless"), (2, "says BLORPFACE blorpface")])
+    found = [score for _, score in as_tuples(scored.select("doc_id", model.probability()))]
+    assert found == pytest.approx(1 / (1 + np.exp(-margins)))
+
+
+@pytest.mark.parametrize(
+    ("job", "label", "folds", "held_out"),
+    [(jobs.quality_scores, "quality", 4, 2), (jobs.toxicity_scores, "toxic", 5, 0)],
+)
+def test_held_out_labels_change_no_score(spark, tiny_dir, tmp_path, job, label, folds, held_out):
+    shutil.copyfile(f"{tiny_dir}/documents.parquet", tmp_path / "documents.parquet")
+    labels = pq.read_table(f"{tiny_dir}/labels.parquet")
+    flipped = [
+        row | {label: 1 - row[label]} if crc32(b"%d" % row["doc_id"]) % folds == held_out else row
+        for row in labels.to_pylist()
+    ]
+    assert flipped != labels.to_pylist()
+    pq.write_table(pa.Table.from_pylist(flipped, labels.schema), tmp_path / "labels.parquet")
+    assert as_tuples(job(spark, str(tmp_path))) == as_tuples(job(spark, tiny_dir))

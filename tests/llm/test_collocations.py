@@ -40,7 +40,8 @@ def plain_ranking(counts, min_count, top):
     for (lang, words), a in candidates.items():
         if (lang, words) not in absorbed:
             n = counts[lang, ()]
-            cuts = [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in range(1, len(words))]
+            halves = ((words[:k], words[k:]) for k in range(1, len(words)))
+            cuts = [(counts[lang, first], counts[lang, rest]) for first, rest in halves]
             left, right = min(cuts, key=lambda cut: 1000 * a * n // (cut[0] * cut[1]))
             row = (" ".join(words), a, left, right, n, 1000 * a * n // (left * right))
             by_language.setdefault(lang, []).append(row)
@@ -58,7 +59,8 @@ def mixed_rows():
     # Each word of this is frequent only after a whole cycle, and so is each longer part in turn.
     texts += [f"Rare OLD été\tsaying  here again {n}" for n in range(6)]
     texts += ["la " * 30, "a b c " * 6, *ODD_TEXTS * 6]
-    rows = [(n, text, "en" if n >= 60 else random.choice([None, "und", ""])) for n, text in enumerate(texts)]
+    rows = [(n, text, random.choice([None, "und", ""])) for n, text in enumerate(texts[:60])]
+    rows += [(n, text, "en") for n, text in enumerate(texts[60:], start=60)]
     return [*rows, rows[0], (None, "la la", None)]
 
 
@@ -99,7 +101,7 @@ def test_scores_are_exact_beyond_64_bits_and_ties_are_settled(cluster):
     counts |= {"x é": 20, "x z": 20, "z x": 20, "x x": 30, "x x x": 10, "é z": 9, "x é z": 9}
     rows = [("en", phrase, len(phrase.split()), n) for phrase, n in counts.items()]
     top = top_collocations(score_collocations(cluster.createDataFrame(rows, PHRASES)), 7)
-    found = top.select("lang", "rank", "phrase", "count", "left_count", "right_count", "words", "score")
+    found = top.select("lang rank phrase count left_count right_count words score".split())
     plain = Counter({("en", tuple(phrase.split())): n for phrase, n in counts.items()})
     assert as_tuples(found) == plain_ranking(plain, 1, 7)
 

@@ -2,6 +2,7 @@
 
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -41,3 +42,18 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, sample_dir):
         "sentencepiece": [1, 2, 4],
     }
     assert docs.where("NOT round_trip").isEmpty()
+
+
+def test_the_pipeline_runs_from_its_folder_also_on_empty_tables(spark, tiny_dir, tmp_path):
+    tokens = corpus_pipeline.run(spark, tiny_dir)
+    assert not tokens.isEmpty() and tokens.where("NOT round_trip").isEmpty()
+    for name in ("documents.parquet", "labels.parquet"):
+        pq.write_table(pq.read_table(f"{tiny_dir}/{name}")[:0], tmp_path / name)
+    nothing = corpus_pipeline.run(spark, str(tmp_path))
+    assert nothing.isEmpty() and nothing.columns == tokens.columns
+
+
+@pytest.mark.parametrize("job", [jobs.repeated_passages, jobs.piece_ids, jobs.source_mix])
+def test_a_job_gives_each_document_one_row(spark, tiny_dir, job):
+    ids = pq.read_table(f"{tiny_dir}/documents.parquet", columns=["doc_id"])
+    assert_same_rows(job(spark, tiny_dir).toArrow().select(["doc_id"]), ids)

@@ -46,7 +46,8 @@ def plain_groups(texts, min_length):
                 places[text[start:end]].append((n, start))
 
     def varies(found, step):
-        return len({texts[n][at + step] if 0 <= at + step < len(texts[n]) else n for n, at in found})
+        beside = ((n, start + step) for n, start in found)
+        return len({texts[n][at] if 0 <= at < len(texts[n]) else n for n, at in beside})
 
     return {
         (len(string), frozenset(found))
