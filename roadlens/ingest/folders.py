@@ -118,7 +118,7 @@ class CsvDelivery:
         return self._cells(*tables, origins=origins).withColumns(values)
 
     def listing(self) -> DataFrame:
-        """The files that are read into a feed. One that comes in parts has the sum of their sizes."""
+        """The files that are read into a feed. One in parts has the sum of their sizes."""
         parts = self._files.where((F.col("status") == "read") & F.isnotnull("feed"))
         return parts.groupBy(ORIGIN, "file_path").agg(
             F.sum("size_bytes").alias("size_bytes"), F.max("modified").alias("modified")

@@ -265,7 +265,8 @@ def _write_table(
     recipe = RECIPES[table]
     store.finish_revision(table)
     is_stored = store.has(table)
-    if catch_up and is_stored and table is FACT_MEDICION and not store.is_behind(table, wholly=True):
+    by_period = table is FACT_MEDICION and is_stored and not store.is_behind(table, wholly=True)
+    if catch_up and by_period:
         outdate_dependants(store, table)
         log.info("%s: periods %s", table.name, write_periods(store, store.partitions_behind(table)))
         return

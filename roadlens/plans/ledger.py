@@ -56,7 +56,7 @@ class Ledger:
         self._store = store
         entries = store.read(LEDGER).collect() if store.has(LEDGER) else []
         self._numbers = {entry.digest: entry.entrega for entry in entries}
-        self._complete = {entry.entrega: tuple(entry.periodos) for entry in entries if entry.complete}
+        self._complete = {row.entrega: tuple(row.periodos) for row in entries if row.complete}
         staged = store.require(STG_FILAS).glob("*/*/entrega=*")
         self._used = {FIRST_BUILD, *self._numbers.values()}
         self._used.update(int(path.name.partition("=")[2]) for path in staged)

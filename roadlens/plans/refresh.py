@@ -46,7 +46,9 @@ def refresh_from_csv(
         return refresh(TableStore(spark, output_dir), feeds)
 
 
-def refresh(store: TableStore, feeds: FeedFiles, targets: Collection[Table] = MODEL) -> Counter[str]:
+def refresh(
+    store: TableStore, feeds: FeedFiles, targets: Collection[Table] = MODEL
+) -> Counter[str]:
     """Make `targets` what a fresh build would give, ids included, and count the files by state.
 
     If the known dates and detectors keep their ids, as when a month is added, only the months of

@@ -148,7 +148,7 @@ def publish_from_stored_warehouse(
     output_dir: str | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Store the analytic tables and all ten charts of a warehouse in use, and list the charts' rows.
+    """Store the analytic tables and all ten charts of a warehouse in use, and list their rows.
 
     Without a `warehouse_dir`, one is first made from the feeds as they arrived: in two deliveries,
     followed by the reissued counts.

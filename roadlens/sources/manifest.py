@@ -1,4 +1,4 @@
-"""The record of the input files that a store's `stg_` tables hold, and how the feeds differ from it.
+"""The record of the input files that a store's `stg_` tables hold, and how the feeds differ now.
 
 Every staged row names its file in `origen`. An entry vouches that all rows of its file are staged,
 and no others of that file. So whatever has no sound entry can be dropped and loaded again, and a
@@ -24,7 +24,7 @@ class FeedFiles(Protocol):
     """The raw feeds as files. `origins` choose some of them; None stands for all."""
 
     def listing(self) -> DataFrame:
-        """`origen`, `file_path`, `size_bytes` and `modified` of each file, without reading its rows."""
+        """`origen`, `file_path`, `size_bytes` and `modified` of each file; no row is read."""
 
     def digests(self, origins: Collection[int] | None = None) -> DataFrame:
         """`origen` and a `digest` of the content, for the files whose format allows one."""
@@ -84,7 +84,7 @@ class FileChanges:
         self._write(self._files.where(F.col("state") != DELETED))
 
     def _write(self, files: DataFrame) -> None:
-        digest = F.when(F.col("state") == UNCHANGED, F.col("known.digest")).otherwise(F.col("digest"))
+        digest = F.coalesce(F.when(F.col("state") == UNCHANGED, F.col("known.digest")), "digest")
         path = F.coalesce("file_path", "known.file_path")
         self._store.write(MANIFEST, files.withColumns({"digest": digest, "file_path": path}))
 

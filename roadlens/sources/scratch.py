@@ -87,7 +87,7 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 def release(*pinned: DataFrame) -> None:
-    """Remove what `pin` wrote for these frames, ahead of their scope. Nothing may read them again."""
+    """Remove what `pin` wrote for these frames, ahead of their scope. They are unusable after."""
     for rows in pinned:
         _pinned.pop(rows).remove()
 

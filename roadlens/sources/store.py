@@ -18,7 +18,7 @@ from roadlens.sources.scratch import new_location
 # The value of a table's first partition column, or those of its first few.
 Partition = int | tuple[int, ...]
 
-# A scan skips whole pages by their least and greatest value, so those of a clustered table are short.
+# A scan skips whole pages by their least and greatest value, so a clustered table's are short.
 _CLUSTERED_PAGE_ROWS = 2048
 
 
@@ -63,7 +63,8 @@ class TableFolder:
             self._behind_marker(table, partition).touch()
 
     def is_behind(self, table: Table, wholly: bool = False) -> bool:
-        return self._behind_marker(table).exists() or not wholly and bool(self.partitions_behind(table))
+        marker = self._behind_marker(table)
+        return marker.exists() if wholly else bool(self.root.glob(f"{marker.name}*"))
 
     def partitions_behind(self, table: Table) -> list[int]:
         markers = self.root.glob(f"{self._behind_marker(table).name}.*")
@@ -83,7 +84,8 @@ class TableFolder:
         self._checked.add(table)
 
     def _behind_marker(self, table: Table, partition: int | None = None) -> StoragePath:
-        return self.root / (f"_{table.name}.behind" + ("" if partition is None else f".{partition}"))
+        part = "" if partition is None else f".{partition}"
+        return self.root / f"_{table.name}.behind{part}"
 
     def _marker(self, table: Table) -> StoragePath:
         return self.root / f"_{table.name}.incomplete"

@@ -2,8 +2,8 @@
 
 Run again with the same `output_dir`, each reads only the files that are new since. The feeds come
 in monthly files, so these jobs slice their tables by month; for files that come more often, pass a
-`layout` by day. To follow a live feed, start the writers of the other modules in this package with a
-trigger of your own.
+`layout` by day. To follow a live feed, start the writers of the other modules in this package with
+a trigger of your own.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -18,7 +18,7 @@ def test_only_sites_that_a_change_can_reach_are_searched_again(spark, tmp_path,
     def spot():
         return -34.9 + random.uniform(0, 0.07), -56.18 + random.uniform(0, 0.08)
 
-    sites = [(575e3 + random.uniform(0, 8e3), 6138e3 + random.uniform(0, 8e3), 1) for _ in range(900)]
+    sites = [(random.uniform(575e3, 583e3), random.uniform(6138e3, 6146e3), 1) for _ in range(900)]
     network = {code: spot() for code in range(10, 90)} | {90: (None, None)}
 
     def update(sites, network):
@@ -32,7 +32,8 @@ def test_only_sites_that_a_change_can_reach_are_searched_again(spark, tmp_path,
     assert update(sites[:-5], network) == 895
     assert update([(*sites[1][:2], 7), *sites[2:]], network) == 5
     # One detector moves, one goes, and a new one with a lower code shares another's spot.
-    changed = {code: at for code, at in network.items() if code != 11} | {12: spot(), 1: network[13]}
+    changed = network | {12: spot(), 1: network[13]}
+    del changed[11]
     assert 5 < update(sites, changed) < 80
 
     revise = TableStore.revise

@@ -51,7 +51,7 @@ def test_quoted_line_breaks_survive_any_cut_between_tasks(spark, tmp_path):
     assert faults == [("stray_quote", '"a,1\n7" b,2'), *unclosed]
 
 
-def test_lines_of_any_length_and_copies_of_the_header_are_rows_and_python_sees_none(spark, tmp_path):
+def test_long_lines_and_copies_of_the_header_are_rows_and_python_sees_none(spark, tmp_path):
     long = "x" * (17 * 2**20)
     files = {
         "plain.csv": f'\ufeffcalle,edad\n{long},1\ncalle,edad\n \nCalle 5" sur,2\n"{long}",3',

@@ -19,7 +19,8 @@ def test_a_digest_sees_rows_repeats_and_nulls_but_not_their_order(spark):
         return content_digest({PAIRS: spark.createDataFrame(rows, PAIRS.ddl).coalesce(2)})
 
     assert digest((1, 2), (3, None), (1, 2)) == digest((3, None), (1, 2), (1, 2))
-    contents = [[], [(1, 2)], [(1, 2)] * 3, [(3, None)], [(None, 3)], [(1, 2), (3, 4)], [(1, 4), (3, 2)]]
+    contents = [[], [(1, 2)], [(1, 2)] * 3, [(3, None)], [(None, 3)]]
+    contents += [[(1, 2), (3, 4)], [(1, 4), (3, 2)]]
     assert len({digest(*rows) for rows in contents}) == len(contents)
 
 

@@ -52,7 +52,7 @@ def test_the_delivery_summary_reads_two_columns(spark, tiny_dir):
 def test_counting_a_cross_filtered_fact_reads_only_its_key_column(cluster):
     store, tables = TableStore(cluster), (schemas.DIM_DETECTOR, schemas.FACT_MEDICION)
     for table in tables:
-        store.write(table, cluster.range(2000).select(*(F.col("id").alias(n) for n in table.columns)))
+        store.write(table, cluster.range(2000).selectExpr(*(f"id AS {n}" for n in table.columns)))
     shown = cross_filter(store.read_all(tables), {schemas.DIM_DETECTOR: F.col("codigo") > 3})
     text = plan(shown[schemas.FACT_MEDICION].groupBy().count())
     assert "_salt" in text and "ReadSchema: struct<detector_id:bigint>" in text
@@ -61,10 +61,10 @@ def test_counting_a_cross_filtered_fact_reads_only_its_key_column(cluster):
 
 def test_a_narrow_selection_reads_a_small_share_of_the_readings(spark):
     store, rows = TableStore(spark), 400_000
-    detectors = spark.range(200).select(*(F.col("id").alias(n) for n in schemas.DIM_DETECTOR.columns))
+    detectors = spark.range(200).selectExpr(*(f"id AS {n}" for n in schemas.DIM_DETECTOR.columns))
     scattered = {"detector_id": F.col("id") % 200, "periodo": F.col("id") % 3}
-    readings = spark.range(rows, numPartitions=1)
-    readings = readings.withColumns(dict.fromkeys(schemas.FACT_MEDICION.columns, F.lit(1)) | scattered)
+    ones = dict.fromkeys(schemas.FACT_MEDICION.columns, F.lit(1))
+    readings = spark.range(rows, numPartitions=1).withColumns(ones | scattered)
     store.write(schemas.DIM_DETECTOR, detectors)
     store.write(schemas.FACT_MEDICION, readings)
 

@@ -85,7 +85,8 @@ def test_the_fact_loaders_see_a_new_month_and_read_no_old_file(spark, tmp_path,
     deliver("agosto", [30], 9)
     fact = jobs.build_fact_readings(spark, *folders).select("fecha_id", "detector_id", "volume")
     assert as_tuples(fact) == [(1, 2, 1), (1, 3, 1), (2, 1, 7), (3, 3, 9)]
-    write_input(tmp_path, schemas.CRASH_INJURIES, [crash("2022-8-5", "Aromo", x) for x in (1.0, 2.0)])
+    crashes = [crash("2022-8-5", "Aromo", x) for x in (1.0, 2.0)]
+    write_input(tmp_path, schemas.CRASH_INJURIES, crashes)
     persons = jobs.build_fact_injuries(spark, *folders).select("fecha_id")
     assert as_tuples(persons) == [(3,), (3,)]
 

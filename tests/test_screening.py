@@ -31,7 +31,8 @@ def test_the_sample_segments_with_traffic_and_a_position(spark, sample_dir):
     assert_follows_the_model(result)
     placed = set(specs["detector_distances"]["cod_a"].to_pylist())
     rated = as_tuples(specs["segment_analytics"].select(result.columns[:3]))
-    assert [row[:3] for row in as_tuples(result)] == [r for r in rated if r[0] in placed and r[1] > 0]
+    expected = [row for row in rated if row[0] in placed and row[1] > 0]
+    assert [row[:3] for row in as_tuples(result)] == expected
 
 
 @pytest.mark.parametrize(

@@ -143,7 +143,7 @@ def test_a_column_that_was_renamed_in_one_input_file_is_named(spark, tmp_path):
     add_file("b", id=[2], note=["further columns are allowed"])
     assert as_tuples(read_input(spark, str(tmp_path), NUMBERS)) == [(1,), (2,)]
     add_file("c 1", numero=[3])
-    with pytest.raises(MissingColumnError, match="numbers has no column id: .*c 1.parquet has numero"):
+    with pytest.raises(MissingColumnError, match="numbers has no column id: .*c 1.* has numero"):
         read_input(spark, str(tmp_path), NUMBERS)
 
 
