@@ -52,7 +52,8 @@ _PACKED = "bucket long, codes binary, uncoded binary, counts binary"
 _LISTED = "key long, context long, suffix long, count long"
 _TAIL = "range long, keys binary, logs binary, gains binary"
 _ASKED = "range long, keys binary, rows binary"
-_ANSWERED = "row long, n long, logs double, gains double"
+_ANSWERED = "range long, rows binary, n binary, logs binary, gains binary"
+_SUMMED = "row long, n long, logs double, gains double"
 _PARTLY_SCORED = (
     "doc_id long, n_tokens long, n_known long, log_counts double, gain double, rare binary"
 )
@@ -305,19 +306,19 @@ def _entries(vocabulary: DataFrame, levels: list[DataFrame]) -> DataFrame:
 def _tail_sums(partly: DataFrame, tail: DataFrame, ranges: int) -> DataFrame:
     """Per `row`, the terms of those of its `rare` keys that the tail has.
 
-    Both sides go to their ranges of keys as arrays. The frequent entries are done, so none is hot.
+    Both sides go to their ranges of keys as arrays, and each range's sums to ranges of rows. The
+    frequent entries are done, so no key is hot.
     """
 
-    def dealt(keys: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
-        to = packed.range_of(keys.view(np.uint64), ranges)
+    def dealt(by: np.ndarray, **arrays: np.ndarray) -> pa.RecordBatch:
+        to = packed.range_of(by.view(np.uint64) * words.GOLDEN, ranges)
         order = np.argsort(to.astype(np.min_scalar_type(ranges)), kind="stable")
-        arrays = {name: array[order] for name, array in ({"keys": keys} | values).items()}
-        return packed.dealt("range", to[order], **arrays)
+        return packed.dealt("range", to[order], **{n: a[order] for n, a in arrays.items()})
 
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (np.stack([part.to_numpy().view(np.int64) for part in b.columns]) for b in batches)
         for keys, logs, gains in words.gathered(parts):
-            yield dealt(keys, logs=logs, gains=gains)
+            yield dealt(keys, keys=keys, logs=logs, gains=gains)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flat(docs: pa.Table) -> np.ndarray:
@@ -326,25 +327,31 @@ def _tail_sums(partly: DataFrame, tail: DataFrame, ranges: int) -> DataFrame:
 
         cut = (b[rows] for b in batches for rows in words.slices(pc.binary_length(b["rare"])))
         for keys, rows in words.gathered(map(flat, map(pa.table, cut))):
-            yield dealt(keys, rows=rows)
+            yield dealt(keys, keys=keys, rows=rows)
 
     def answer(asked: pa.Table, offered: pa.Table) -> pa.Table:
         place = packed.places_in(*(packed.unpacked(t["keys"], np.int64) for t in (offered, asked)))
         rows, place = packed.unpacked(asked["rows"], np.int64)[place >= 0], place[place >= 0]
         logs, gains = (packed.unpacked(offered[name], float)[place] for name in ("logs", "gains"))
         bounds = packed.run_bounds(rows)
-        terms = {"n": (logs > 0).astype(np.int64), "logs": logs, "gains": gains}
+        terms = {"n": (logs > 0).astype(np.int32), "logs": logs, "gains": gains}
         sums = {name: words.row_sums(term, bounds) for name, term in terms.items()}
-        return pa.table({"row": rows[bounds[:-1]]} | sums)
+        return pa.table(dealt(rows[bounds[:-1]], rows=rows[bounds[:-1]], **sums))
+
+    def add_up(answers: pa.Table) -> pa.Table:
+        rows, row = np.unique(packed.unpacked(answers["rows"], np.int64), return_inverse=True)
+        kinds = {"n": np.int32, "logs": float, "gains": float}
+        n, logs, gains = (np.bincount(row, packed.unpacked(answers[k], kinds[k])) for k in kinds)
+        return pa.table([rows, n.astype(np.int64), logs, gains], ["row", *kinds])
 
     asked = partly.select("row", "rare").mapInArrow(ask, _ASKED).groupBy("range")
     offered = tail.select("key", "logs", "gains").mapInArrow(offer, _TAIL).groupBy("range")
     answers = asked.cogroup(offered).applyInArrow(answer, _ANSWERED)
-    return answers.groupBy("row").agg(*(F.sum(name).alias(name) for name in answers.columns[1:]))
+    return answers.groupBy("range").applyInArrow(add_up, _SUMMED)
 
 
 def _bloom_filter(entries: DataFrame, count: int) -> np.ndarray:
-    """At most `_FILTER_CELLS` cells that let the `count` keys of `entries` through, and few others."""
+    """At most `_FILTER_CELLS` cells that let through the `count` keys given, and few others."""
     cells = np.zeros(min(2 ** (2 * count).bit_length(), _FILTER_CELLS), np.int64)
     bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {n}) & 63))" for n in _FILTER_SHIFTS)
     by_cell = entries.groupBy(F.col("key").bitwiseAND(len(cells) - 1).cast("int"))
