@@ -218,10 +218,9 @@ class CsvDelivery:
         of_file = ["file_path", "feed", "archivo", ORIGIN]
         positions = F.transform(F.lit(columns), position).alias("positions")
         readable = self._readable(origins).where(F.col("feed").isin(feeds))
-        last = readable.files.agg(F.max(F.array_max(positions))).first()[0] or 0
         records = readable.read(*of_file, positions)
         texts = (f"get(cells, positions[{n}]) AS `{name}`" for n, name in enumerate(columns))
-        return records.withColumn("cells", split_cells(F.col("text"), max(last, 0) + 1)).selectExpr(
+        return records.withColumn("cells", split_cells(F.col("text"), readable.width)).selectExpr(
             *of_file, *texts, "fault", "IF(fault IS NULL, NULL, text) AS record"
         )
 

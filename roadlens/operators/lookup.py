@@ -66,7 +66,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     fixed, varying = _size_in_memory(F.struct("*"), table.schema)
     if not varying and stored * _ROWS_PER_STORED_BYTE * fixed <= _UNPACKED * limit:
         return True
-    measured = table.agg(F.sum(reduce(add, varying, F.lit(fixed)))).first()[0]
+    [(measured,)] = table.coalesce(1).agg(F.sum(reduce(add, varying, F.lit(fixed)))).collect()
     return (measured or 0) <= _UNPACKED * limit
 
 

@@ -32,9 +32,13 @@ _SPARE_COLUMNS = 200
 
 @dataclass(frozen=True)
 class CsvRecords:
-    """`files` are those given to `of`, each with a `digest` that changes with any of its lines."""
+    """`files` are those given to `of`, each with a `digest` that changes with any of its lines.
+
+    `width` is the number of cells in the longest header.
+    """
 
     files: DataFrame
+    width: int
     _lines: DataFrame
     _roots: list[str]
 
@@ -45,14 +49,14 @@ class CsvRecords:
         With `quoting`, a line break inside a quoted cell belongs to the cell.
         """
         spark, roots = files.sparkSession, [str(folder.path)]
-        ids = _scan_ids(files)
+        ids, width = _scan_ids_and_width(files)
         if None in ids:
             unseen = files.where(F.isnull("scan_id")).drop("scan_id")
             unseen = unseen.withColumn("copy", F.concat(F.sha2("source", 256), F.lit(".csv")))
             copies = folder.copied(unseen.select(F.col("source").alias("file_path"), "copy"))
             found = unseen.join(scannable_files(spark, copies).toDF("copy", "scan_id"), "copy")
             files = pin(files.dropna(subset="scan_id").unionByName(found.drop("copy")))
-            ids, roots = _scan_ids(files), [*roots, str(copies)]
+            ids, roots = _scan_ids_and_width(files)[0], [*roots, str(copies)]
 
         lines = spark.read.text(roots, lineSep="\n", **_CSV_FILES)
         text = F.col("text")
@@ -68,7 +72,7 @@ class CsvRecords:
         # The sum does not see the order of lines, which matters where they join into records.
         stock = stock.withColumn("digest", F.when(~F.col("has_breaks"), F.col("digest")))
         known = files.join(stock, "scan_id", "left").fillna(False, "has_breaks")
-        return cls(pin(known), lines, roots)
+        return cls(pin(known), width, lines, roots)
 
     def where(self, condition: Column) -> CsvRecords:
         return replace(self, files=self.files.where(condition))
@@ -79,7 +83,7 @@ class CsvRecords:
         The fault is null, or `unclosed` for a quoted cell that the file ends in, or `stray_quote`
         where a quote that opens a cell by mistake has joined lines.
         """
-        described = self.files.select("scan_id", "has_breaks", "width").collect()
+        described = self.files.select("scan_id", "has_breaks").collect()
         files = self.files.withColumn("file", F.struct(*carried))
         plain = files.where(~F.col("has_breaks"))
         lines = _text_of(self._lines, (file.scan_id for file in described if not file.has_breaks))
@@ -91,16 +95,16 @@ class CsvRecords:
         records = headed.where(text != F.col("first_line")).select("file", text, sound)
         records = records.union(plain.select("file", F.explode(again), sound))
 
-        if broken := [file for file in described if file.has_breaks]:
-            whole = self._whole_records([f.scan_id for f in broken], max(f.width for f in broken))
+        if broken := [file.scan_id for file in described if file.has_breaks]:
+            whole = self._whole_records(broken)
             fault = F.when(has_open_quote(text), "unclosed")
             fault = fault.when(text.contains("\n") & has_stray_quote(text), "stray_quote")
             headed = lookup(whole, files.select("scan_id", "file"), ["scan_id"], "inner")
             records = records.union(headed.select("file", text, fault))
         return records.where(text != "").select("file.*", text, "fault")
 
-    def _whole_records(self, ids: list[int], width: int) -> DataFrame:
-        cells = [f"cell_{n}" for n in range(width + _SPARE_COLUMNS)]
+    def _whole_records(self, ids: list[int]) -> DataFrame:
+        cells = [f"cell_{n}" for n in range(self.width + _SPARE_COLUMNS)]
         scan = self.files.sparkSession.read.csv(
             self._roots,
             ", ".join(f"{name} string" for name in [*cells, "record"]),
@@ -111,7 +115,8 @@ class CsvRecords:
             **QUOTING,
             **_CSV_FILES,
         )
-        text = F.coalesce("record", F.to_csv(F.struct(*cells[:width]), QUOTING)).alias("text")
+        rewritten = F.to_csv(F.struct(*cells[: self.width]), QUOTING)
+        text = F.coalesce("record", rewritten).alias("text")
         return scan.where(is_among(_SCAN_ID, ids)).select(F.expr(_SCAN_ID).alias("scan_id"), text)
 
 
@@ -126,9 +131,10 @@ def scannable_files(spark: SparkSession, root: StoragePath) -> DataFrame:
     return found.where(~F.col("source").contains(":"))
 
 
-def _scan_ids(files: DataFrame) -> list[int | None]:
-    # Eight bytes for each file, of which Spark's own index keeps far more on the driver.
-    return files.select("scan_id").toArrow()["scan_id"].to_pylist()
+def _scan_ids_and_width(files: DataFrame) -> tuple[list[int | None], int]:
+    # A few bytes for each file, of which Spark's own index keeps far more on the driver.
+    rows = files.select("scan_id", "width").collect()
+    return [row.scan_id for row in rows], max((row.width for row in rows), default=1)
 
 
 def _text_of(lines: DataFrame, ids: Iterable[int]) -> DataFrame:

@@ -30,6 +30,9 @@ Reader = Callable[[SparkSession, str, Table], DataFrame]
 _INPUTS = {RAW_SENSORS: (SPEED_READINGS, VEHICLE_COUNTS), CRASH_INJURIES: (CRASH_INJURIES,)}
 _FILE_ID = "xxhash64(_metadata.file_path)"
 
+# A table in a single file is checked once for each version of that file.
+_checked_files: dict[tuple[Table, str], tuple[int, int] | None] = {}
+
 
 def input_path(spark: SparkSession, data_dir: str, table: Table) -> StoragePath:
     path = StoragePath(spark, f"{data_dir}/{table.name}.parquet")
@@ -42,9 +45,12 @@ def input_path(spark: SparkSession, data_dir: str, table: Table) -> StoragePath:
 
 def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """An input table under its declared schema, all of whose columns its files must have."""
-    path = str(input_path(spark, data_dir, table))
-    require_columns(spark, table, [path])
-    return spark.read.schema(table.ddl).parquet(path)
+    path = input_path(spark, data_dir, table)
+    version = path.file_version()
+    if version is None or _checked_files.get((table, str(path))) != version:
+        require_columns(spark, table, [str(path)])
+        _checked_files[table, str(path)] = version
+    return spark.read.schema(table.ddl).parquet(str(path))
 
 
 def as_raw_sensors(rows: DataFrame, feed: str) -> DataFrame:

@@ -41,6 +41,11 @@ class StoragePath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def file_version(self) -> tuple[int, int] | None:
+        """The size and modification time of a file; None for a folder."""
+        status = self._fs.getFileStatus(self._path)
+        return (status.getLen(), status.getModificationTime()) if status.isFile() else None
+
     def glob(self, pattern: str) -> list[StoragePath]:
         found = self._fs.globStatus((self / pattern)._path) or ()
         return [self._on_same_system(status.getPath().toString()) for status in found]
