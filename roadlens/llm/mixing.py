@@ -6,43 +6,56 @@ order, as a ring, and takes its quota of blocks from a seeded block on, going ro
 needs. So no word of a shard is taken twice before all are taken once.
 """
 
-import heapq
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import cycle
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlens.errors import RoadlensError
 from roadlens.llm import words
+from roadlens.llm.apportion import capped_share, sainte_lague, with_seats
 from roadlens.llm.corpus import quoted
+from roadlens.operators.lookup import lookup
+from roadlens.operators.ranking import number_rows
 from roadlens.sources.scratch import pin
 
-# One row per source comes to the driver, and one row per shard of a source to a task.
-MAX_SOURCES = 100_000
+# One row per shard of a source comes to a task.
 _MAX_SHARDS = 2**16
+_SHARD = ["source_no", "shard"]
 _QUOTAS = "source_no long, shard long, ring long, quota long"
+_IN_WORD = r"[^\x20\x09-\x0D]"
 
 Source = str | None
-# Gives the weights for the sources found, which it gets in code point order with null last.
-Weighting = Callable[[list[Source]], Mapping[Source, float]]
+# A source's weight from its name and its number: from 0, in code point order with null last.
+Weighting = Callable[[Column, Column], Column]
 
 
 def repeating_weights(*pattern: float) -> Weighting:
-    return lambda sources: dict(zip(sources, cycle(pattern)))
+    weights = list(map(float, pattern))
+    return lambda _, number: F.get(F.lit(weights), (number % len(weights)).cast("int"))
+
+
+def listed_weights(weights: Mapping[Source, float]) -> Weighting:
+    names = [name for name in weights if name is not None]
+
+    def weigh(name: Column, _: Column) -> Column:
+        values = F.lit([float(weights[name]) for name in names]).cast("array<double>")
+        listed = F.map_from_arrays(F.lit(names).cast("array<string>"), values)
+        return F.when(name.isNull(), weights.get(None)).otherwise(F.try_element_at(listed, name))
+
+    return weigh
 
 
 @dataclass(frozen=True)
 class Mixture:
     """Sources share `budget` times the words of the corpus, in proportion to their `weights`.
 
-    A source without a weight gets nothing. None gets over `max_repeats` times its own words; what
-    it cannot supply is shared among the others. Blocks have `block_words` words; a source's last
-    block is cut or stretched to meet its target to the word. A shard has about `shard_words` words,
-    but a source has at most 65,536 shards, so those of a huge one are larger.
+    There may be any number of sources, and one without a weight gets nothing. None gets over
+    `max_repeats` times its own words; what it cannot supply is shared among the others. Blocks have
+    `block_words` words; a source's last block is cut or stretched to meet its target to the word. A
+    shard has about `shard_words` words, but a source has at most 65,536 shards, so those of a huge
+    one are larger.
     """
 
     weights: Mapping[Source, float] | Weighting
@@ -60,41 +73,79 @@ class Mixture:
         document, with or without an id, also a repeated one. Reruns give the same rows. Texts of
         any length are counted whole, other columns are ignored, and no rows give no rows.
         """
-        planned = self._planned(docs, ["doc_id"])
-        return planned.select("row.doc_id", "size", "source_size", "target", "taken")
+        rows = self._sized(docs)
+        planned = self._planned(rows, self._sources(rows))
+        return planned.select("doc_id", "size", "source_size", "target", "taken")
 
     def sample(self, docs: DataFrame) -> DataFrame:
-        """The mix in whole documents: each row of `docs` `taken / size` times, to the nearest."""
-        copies = F.round(F.try_divide("taken", "size")).cast("int")
-        repeated = F.inline(F.array_repeat("row", copies))
-        return self._planned(docs, quoted(docs.columns)).select(repeated)
-
-    def _planned(self, docs: DataFrame, carried: Sequence[str]) -> DataFrame:
-        rows = pin(
-            docs.select(
-                F.struct(*carried).alias("row"),
-                F.col("source").cast("string"),
-                F.arrow_udf(words.count_words, "long")("text").alias("size"),
-                F.xxhash64(F.lit(self.seed), "doc_id", "text").alias("draw"),
-            )
-        )
-        sources, block = self._source_quotas(rows), self.block_words
-        placed = rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
-        placed = placed.withColumn("shard", F.pmod("draw", "shards"))
+        """The mix in whole documents: each row of `docs` `taken / size` times, to the nearest.
 
-        shard = ["source_no", "shard"]
-        quotas = (
-            placed.groupBy(*shard, "blocks", "target")
+        Rows that agree in id, text and source share their copies evenly. The plan is made without
+        the texts, which then only look up a few steps of their shard.
+        """
+        rows = self._sized(docs)
+        sources = self._sources(rows)
+        steps = pin(_steps(self._planned(rows, sources)))
+        row = F.struct(*quoted(docs.columns)).alias("row")
+        whole = docs.where(F.col("text").rlike(_IN_WORD)).select(row, *self._place())
+        placed, narrow = (_in_shards(side, sources, rows) for side in (whole, rows))
+        reached = F.filter("steps", lambda step: step["draw"] <= F.col("draw"))
+        marked = lookup(placed, steps, _SHARD, "inner", skewed_like=narrow).select(
+            "row", *_SHARD, F.array_max(reached).alias("step")
+        )
+        mix = marked.select(F.inline(F.array_repeat("row", F.col("step.copies"))))
+        if steps.where(F.array_max("steps.spare") > 0).isEmpty():
+            return mix
+        alike = Window.partitionBy(*_SHARD, "step.draw").orderBy(F.col("row").cast("string"))
+        tied = marked.where("step.spare > 0").withColumn("turn", F.row_number().over(alike))
+        return mix.union(tied.where("turn <= step.spare").select("row.*"))
+
+    def _place(self) -> list[Column]:
+        """A row's `source`, wrapped so that null joins too, and its `draw` in the seeded order."""
+        return [
+            F.struct(F.col("source").cast("string").alias("name")).alias("source"),
+            F.xxhash64(F.lit(self.seed), "doc_id", "text").alias("draw"),
+        ]
+
+    def _sized(self, docs: DataFrame) -> DataFrame:
+        size = F.arrow_udf(words.count_words, "long")("text").alias("size")
+        return pin(docs.select("doc_id", size, *self._place()))
+
+    def _sources(self, rows: DataFrame) -> DataFrame:
+        """Each `source` with its `source_no`, `source_size`, `target`, `blocks` and `shards`."""
+        size, name = F.col("source_size"), F.col("source.name")
+        totals = pin(rows.groupBy("source").agg(F.sum("size").alias("source_size")))
+        numbered = number_rows(totals, [name.asc_nulls_last()], "source_no", start=0)
+        weigh = self.weights if callable(self.weights) else listed_weights(self.weights)
+        weight, cap = weigh(name, F.col("source_no")).cast("double"), self.max_repeats * size
+
+        found, supply = numbered.agg(F.sum(size), F.sum(F.when(weight > 0, cap))).first()
+        wanted = self.budget * (found or 0)
+        aimed = numbered.withColumn("target", capped_share(numbered, wanted, weight, cap))
+        blocks = round(min(wanted, supply or 0) / self.block_words)
+        seated = with_seats(aimed, "source_no", "target", blocks)
+        shards = F.least(F.floor(size / self.shard_words) + 1, F.lit(_MAX_SHARDS))
+        return pin(seated.withColumnRenamed("seats", "blocks").withColumn("shards", shards))
+
+    def _planned(self, rows: DataFrame, sources: DataFrame) -> DataFrame:
+        placed, block = _in_shards(rows, sources, rows), self.block_words
+        shared = (
+            placed.where("shards > 1")
+            .groupBy(*_SHARD, "blocks", "target")
             .agg(F.sum("size").alias("ring"))
             .groupBy("source_no")
             .applyInArrow(lambda shards: self._shard_quotas(shards), _QUOTAS)
         )
-        in_order = Window.partitionBy(*shard).orderBy("draw", "row.doc_id")
+        undivided = sources.where("shards = 1").select(
+            "source_no", F.lit(0), "source_size", F.bround("target").cast("long")
+        )
+        in_order = Window.partitionBy(*_SHARD).orderBy("draw", "doc_id")
         running = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        laid = placed.withColumn("end", F.sum("size").over(running)).join(quotas, shard)
+        laid = placed.withColumn("end", F.sum("size").over(running))
 
         size, ring = F.col("size"), F.greatest("ring", F.lit(1))
-        first = F.pmod(F.xxhash64(F.lit(self.seed), "name", "shard"), F.ceil(ring / block)) * block
+        start = F.xxhash64(F.lit(self.seed), "source.name", "shard")
+        first = F.pmod(start, F.ceil(ring / block)) * block
         last = first + F.col("quota")
 
         def passed(position: Column) -> Column:
@@ -103,32 +154,8 @@ class Mixture:
             laps = F.call_function("div", position, ring)
             return laps * size + F.least(F.greatest(into, F.lit(0)), size)
 
-        return laid.withColumn("taken", passed(last) - passed(first))
-
-    def _source_quotas(self, rows: DataFrame) -> DataFrame:
-        found = dict(rows.groupBy("source").sum("size").take(MAX_SOURCES + 1))
-        if len(found) > MAX_SOURCES:
-            raise RoadlensError(f"more than {MAX_SOURCES} sources; group them before mixing")
-        names = sorted(found, key=lambda name: (name is None, name))
-        sizes = [found[name] for name in names]
-        weights = self.weights(names) if callable(self.weights) else self.weights
-        targets = capped_shares(
-            Fraction(self.budget) * sum(sizes),
-            [weights.get(name, 0) for name in names],
-            [self.max_repeats * size for size in sizes],
-        )
-        blocks = sainte_lague(targets, round(sum(targets) / self.block_words))
-        columns = {
-            "source_no": pa.array(range(len(names)), pa.int64()),
-            "name": pa.array(names, pa.string()),
-            "source_size": pa.array(sizes, pa.int64()),
-            "target": pa.array(map(float, targets), pa.float64()),
-            "blocks": pa.array(blocks, pa.int64()),
-            "shards": pa.array(
-                [min(size // self.shard_words + 1, _MAX_SHARDS) for size in sizes], pa.int64()
-            ),
-        }
-        return rows.sparkSession.createDataFrame(pa.table(columns))
+        with_quota = laid.join(shared.union(undivided), _SHARD)
+        return with_quota.withColumn("taken", passed(last) - passed(first))
 
     def _shard_quotas(self, shards: pa.Table) -> pa.Table:
         """The words that each shard of one source gives: its blocks, and what the target lacks."""
@@ -145,29 +172,25 @@ class Mixture:
         return kept.append_column("quota", pa.array(quotas, pa.int64()))
 
 
-def capped_shares(total: Fraction, weights: Sequence[float], caps: Sequence[int]) -> list[Fraction]:
-    """`total` shared by weight, where whatever exceeds a cap is shared again among the rest."""
-    shares = [Fraction(0)] * len(weights)
-    claims = {n: Fraction(weight) for n, weight in enumerate(weights) if weight > 0}
-    weight_left = sum(claims.values())
-    for n in sorted(claims, key=lambda n: caps[n] / claims[n]):
-        shares[n] = min(Fraction(caps[n]), total * claims[n] / weight_left)
-        total, weight_left = total - shares[n], weight_left - claims[n]
-    return shares
-
-
-def sainte_lague(votes: Sequence[Fraction | int], seats: int) -> list[int]:
-    """Each seat goes to the highest `votes / (2 * seats won + 1)`; in a tie, to the first party."""
-    total = sum(votes)
-    if not total:
-        return [0] * len(votes)
-    # One common divisor settles all seats but at most one per party.
-    sure = max(seats - Fraction(len(votes), 2), 0)
-    won = [int(vote * sure / total + Fraction(1, 2)) for vote in votes]
-    queue = [(-Fraction(vote, 2 * won[n] + 1), n) for n, vote in enumerate(votes)]
-    heapq.heapify(queue)
-    for _ in range(seats - sum(won)):
-        n = queue[0][1]
-        won[n] += 1
-        heapq.heapreplace(queue, (-Fraction(votes[n], 2 * won[n] + 1), n))
-    return won
+def _in_shards(rows: DataFrame, sources: DataFrame, skewed_like: DataFrame) -> DataFrame:
+    known = lookup(rows, sources, ["source"], "inner", skewed_like=skewed_like)
+    return known.withColumn("shard", F.pmod("draw", "shards"))
+
+
+def _steps(planned: DataFrame) -> DataFrame:
+    """Per shard, the `steps`: each `draw` from which its rows have another number of `copies`.
+
+    That number changes only at the two ends of the quota, so a shard has at most five steps. If
+    an end falls among rows of one draw, `spare` of them have one copy more.
+    """
+    draws = (
+        planned.where("size > 0")
+        .groupBy(*_SHARD, "draw")
+        .agg(F.expr("sum((2 * taken + size) DIV (2 * size)) AS total"), F.count("*").alias("n"))
+    )
+    share = F.expr("struct(int(total DIV n) AS copies, total % n AS spare)")
+    earlier = F.lag(share).over(Window.partitionBy(*_SHARD).orderBy("draw"))
+    changes = draws.withColumns({"share": share, "earlier": earlier})
+    step = F.struct("draw", "share.copies", "share.spare")
+    by_shard = changes.where("share IS DISTINCT FROM earlier").groupBy(*_SHARD)
+    return by_shard.agg(F.collect_list(step).alias("steps"))

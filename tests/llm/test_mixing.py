@@ -5,8 +5,11 @@ from random import Random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from roadlens.llm.mixing import Mixture, capped_shares, repeating_weights, sainte_lague
+from roadlens.llm.apportion import capped_share, sainte_lague, with_seats
+from roadlens.llm.mixing import Mixture, repeating_weights
+from roadlens.sources.scratch import pin
 from tests.llm.texts import ODD_TEXTS, corpus, prose, words_of
 from tests.support import as_tuples
 
@@ -22,8 +25,24 @@ def test_seats_are_those_of_going_one_by_one(votes, seats):
     assert sainte_lague(votes, seats) == won
 
 
-def test_an_excess_is_shared_again_until_no_cap_is_broken():
-    assert capped_shares(Fraction(80), [5, 2, 1, 0], [10, 25, 99, 99]) == [10, 25, 45, 0]
+@pytest.mark.parametrize(
+    ("votes", "seats"), [([3, 0, 1, 3, 9, 1], 8), ([10**6] + [7, 1, 0, 90] * 2000, 30_000)]
+)
+def test_a_table_of_parties_gets_the_same_seats(cluster, votes, seats):
+    parties = pin(cluster.createDataFrame(enumerate(votes), "party long, votes long"))
+    seated = with_seats(parties, "party", "votes", seats).select("party", "seats")
+    assert as_tuples(seated) == list(enumerate(sainte_lague(votes, seats)))
+
+
+def test_an_excess_is_shared_again_until_no_cap_is_broken(spark):
+    parties = spark.sql("VALUES (5, 10), (2, 25), (1, 99), (0, 99)").toDF("weight", "cap")
+
+    def shares(total):
+        share = capped_share(parties, total, F.col("weight"), F.col("cap"))
+        return [amount for (amount,) in parties.select(share).collect()]
+
+    assert shares(80) == [10, 25, 45, 0]
+    assert shares(999) == [10, 25, 99, 0]
 
 
 def test_each_source_meets_its_target_in_any_partitioning(cluster):
@@ -74,3 +93,28 @@ def test_a_tiny_source_leaves_the_blocks_of_the_others_whole(spark):
     assert sorted(taken[n] for n in range(0, 40, 2)) == [512] * 10 + [1022] + [1024] * 9
     assert sorted(taken[n] for n in range(1, 40, 2)) == [0] * 10 + [511] + [512] * 9
     assert taken[99] == 5
+
+
+def test_every_web_host_may_be_a_source(spark):
+    hosts = 120_000
+    docs = spark.range(hosts).selectExpr(
+        "id AS doc_id", "repeat('word ', 8) AS text", "format_string('%06d', id) AS source"
+    )
+    plan = Mixture(repeating_weights(5, 2, 1)).plan(docs)
+    found = plan.groupBy(F.col("doc_id") % 3, "target", "taken").count()
+    assert as_tuples(found) == [(n, words, words, hosts // 3) for n, words in enumerate((15, 6, 3))]
+
+
+def test_texts_are_sampled_without_a_shuffle(spark):
+    clashing = ("id AS draw", "id AS `row`", "map(id, id) AS `steps.spare`")
+    own = ("id AS doc_id", "repeat('a ', int(id)) AS text", "string(id % 2) AS source")
+    docs = pin(spark.range(200).selectExpr(*own, *clashing))
+    sample = Mixture({"0": 3, "1": 1}, shard_words=2000).sample(docs)
+    assert sample.dtypes == docs.dtypes and 180 < len(sample.collect()) < 220
+    assert "partitioning" not in sample._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_quota_may_end_among_repeated_rows(spark):
+    docs = corpus(spark, [(1, "a b", "x")] * 6 + [(2, "c d", None)] * 6, SOURCE)
+    sample = Mixture({"x": 5, None: 1}).sample(docs)
+    assert Counter(row[0] for row in as_tuples(sample)) == {1: 10, 2: 2}
