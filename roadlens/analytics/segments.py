@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.analytics.sums import figures_of_sums
 from roadlens.functions.geo import GLOBE, with_degrees
 from roadlens.functions.numeric import divide_or_keep, mean_or_zero, sum_or_zero
 from roadlens.functions.temporal import period_of_date
@@ -103,12 +104,12 @@ def rate_segments(detectors: DataFrame, traffic: DataFrame, assigned_sites: Data
 def rate_warehouse(
     detectors: DataFrame,
     locations: DataFrame,
-    reading_facts: DataFrame,
+    detector_sums: DataFrame,
     injury_facts: DataFrame,
     radius: float = ASSIGNMENT_RADIUS_M,
 ) -> DataFrame:
     """`rate_segments` from the warehouse tables. Each fact is reduced before it meets a join."""
-    by_id = reading_facts.groupBy("detector_id").agg(*traffic_figures())
+    by_id = detector_sums.groupBy("detector_id").agg(*figures_of_sums())
     traffic = by_id.join(detector_keys(detectors), "detector_id").drop("detector_id")
     assigned = assign_sites(pin(sites_of_fact(injury_facts, locations)), detectors, radius)
     return rate_segments(detectors, traffic, assigned)

@@ -8,36 +8,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.analytics.segments import as_segments, traffic_figures
+from roadlens.analytics.sums import cycle_key, figures_of_sums
 from roadlens.functions.numeric import per_positive
-from roadlens.functions.temporal import hour_of_clock_text, is_weekend, local_time, weekday_name
+from roadlens.functions.temporal import is_weekend, local_time
 from roadlens.operators.ranking import exact_quantiles
 from roadlens.schemas import PERFIL_TEMPORAL
 from roadlens.sources.scratch import pin
-from roadlens.warehouse.facts import with_date
 
 # The 85th percentile is the usual measure of the speed at which a road flows freely.
 SPEED_QUANTILES = {"speed_p50": 0.50, "speed_p85": 0.85}
 CONGESTED_BELOW = 0.5
 
 
-def weekly_cycle(readings: DataFrame, detector: str = "cod_detector") -> DataFrame:
+def weekly_cycle(readings: DataFrame) -> DataFrame:
     """Traffic per detector, month, weekday and hour. A reading without a time counts at hour 0."""
-    return (
-        readings.dropna(subset=[detector, "fecha"])
-        .groupBy(
-            detector,
-            F.month("fecha").cast("long").alias("mes"),
-            weekday_name("fecha").alias("dia_semana"),
-            F.coalesce("hora", F.lit(0)).alias("hora"),
-        )
-        .agg(*traffic_figures())
-    )
+    dated = readings.dropna(subset=["cod_detector", "fecha"])
+    return dated.groupBy("cod_detector", *cycle_key()).agg(*traffic_figures())
 
 
-def temporal_profile(dates: DataFrame, detectors: DataFrame, reading_facts: DataFrame) -> DataFrame:
+def temporal_profile(detectors: DataFrame, hourly_sums: DataFrame) -> DataFrame:
     """`PERFIL_TEMPORAL`: the fact's `weekly_cycle`, with each detector's avenue and position."""
-    hourly = reading_facts.withColumn("hora", hour_of_clock_text(F.col("hora")))
-    cycle = weekly_cycle(with_date(hourly, dates), "detector_id")
+    key = ["detector_id", "mes", "dia_semana", "hora"]
+    cycle = hourly_sums.dropna(subset=key).groupBy(*key).agg(*figures_of_sums())
     described = cycle.join(as_segments(detectors), F.col("detector_id") == F.col("id"))
     return described.select(*PERFIL_TEMPORAL.columns)
 

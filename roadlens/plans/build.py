@@ -3,12 +3,13 @@
 import logging
 from collections.abc import Callable, Collection, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor, wait
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.analytics import cameras, danger, segments, traffic
+from roadlens.analytics import cameras, danger, segments, sums, traffic
 from roadlens.errors import BuildError, RoadlensError
 from roadlens.functions.geo import GLOBE
 from roadlens.ingest.folders import QUARANTINE, CsvDelivery, require_feed_folders, set_aside
@@ -32,13 +33,16 @@ from roadlens.schemas import (
     STG_FILAS,
     STG_LESIONADOS,
     STG_LUGARES,
+    SUMAS_DETECTOR,
+    SUMAS_HORARIAS,
+    SUMS,
     TRAMOS_ANALITICA,
     Table,
 )
 from roadlens.session import submit
 from roadlens.sources.inputs import ParquetFeeds
 from roadlens.sources.manifest import FeedFiles, record_all
-from roadlens.sources.scratch import pin, scratch_scope
+from roadlens.sources.scratch import scratch_scope
 from roadlens.sources.store import TableStore
 from roadlens.warehouse import conform, deliveries, dimensions, facts, merges, staging
 
@@ -76,10 +80,12 @@ RECIPES = {
     ),
     FACT_MEDICION: Recipe(facts.reading_fact, (STG_FILAS, DIM_FECHA, DIM_DETECTOR)),
     FACT_SINIESTROS: Recipe(facts.injury_fact, (STG_LESIONADOS, DIM_FECHA, DIM_UBICACION)),
+    SUMAS_DETECTOR: Recipe(sums.detector_sums, (FACT_MEDICION,)),
+    SUMAS_HORARIAS: Recipe(sums.hourly_sums, (FACT_MEDICION, DIM_FECHA)),
     TRAMOS_ANALITICA: Recipe(
-        segments.rate_warehouse, (DIM_DETECTOR, DIM_UBICACION, FACT_MEDICION, FACT_SINIESTROS)
+        segments.rate_warehouse, (DIM_DETECTOR, DIM_UBICACION, SUMAS_DETECTOR, FACT_SINIESTROS)
     ),
-    PERFIL_TEMPORAL: Recipe(traffic.temporal_profile, (DIM_FECHA, DIM_DETECTOR, FACT_MEDICION)),
+    PERFIL_TEMPORAL: Recipe(traffic.temporal_profile, (DIM_DETECTOR, SUMAS_HORARIAS)),
     PUNTOS_CRITICOS: Recipe(danger.classify, (TRAMOS_ANALITICA,)),
     RECOMENDACION_RADARES: Recipe(cameras.prioritize, (TRAMOS_ANALITICA,)),
 }
@@ -169,9 +175,11 @@ def build(
 
     `feeds` are the files behind `raw`, for the manifest. Tables that are to `catch_up` end like
     fresh ones, but for less: the facts stay valid unless an id moves, and of `fact_medicion` only
-    the periods that are behind are then written.
+    the periods that are behind are then written. The `SUMS` of that fact need not be named: they
+    catch up, period by period, whenever a table is made from them.
     """
-    raw = raw or {}
+    raw, tables = raw or {}, set(tables)
+    tables.update([need for table in tables for need in RECIPES[table].needs if need in SUMS])
     ordered = sorted(tables, key=list(RECIPES).index)
     for table in ordered:
         for need in RECIPES[table].needs:
@@ -216,10 +224,14 @@ def build(
 def write_periods(store: TableStore, periods: Collection[int]) -> list[int]:
     """Write these periods of `fact_medicion` again, and return those that are paired.
 
-    The others are emptied. A period is made from its own partitions of `stg_filas` alone.
+    The others are emptied. A period is made from its own partitions of `stg_filas` alone, bucket
+    by bucket.
     """
-    staged = store.read_partitions(STG_FILAS, periods)
-    with scratch_scope(), store.catching_up(FACT_MEDICION, periods):
+    with (
+        scratch_scope(),
+        store.reading(STG_FILAS, periods) as staged,
+        store.catching_up(FACT_MEDICION, periods),
+    ):
         paired = staging.paired_periods(deliveries.periods_by_feed(staged))
         if paired:
             rows = facts.reading_fact(staged, store.read(DIM_FECHA), store.read(DIM_DETECTOR))
@@ -253,6 +265,12 @@ def with_upstream(tables: Iterable[Table], at_hand: Collection[Table] = ()) -> s
     return involved
 
 
+def model_needs(table: Table) -> set[Table]:
+    """The tables of the model that `table` is made from, directly or through their `SUMS`."""
+    needs = set(RECIPES[table].needs)
+    return needs.union(*map(model_needs, needs.intersection(SUMS))).intersection(MODEL)
+
+
 def warn_if_behind(store: TableStore, tables: Iterable[Table], reader: str) -> bool:
     if behind := ", ".join(table.name for table in tables if store.is_behind(table)):
         log.warning("%s is made from %s, which may lack part of the feeds", reader, behind)
@@ -271,22 +289,41 @@ def _write_table(
         log.info("%s: periods %s", table.name, write_periods(store, store.partitions_behind(table)))
         return
 
-    inputs = [raw[need] if need in raw else store.read(need) for need in recipe.needs]
-    with scratch_scope():
+    if table in SUMS:
+        fact, *others = recipe.needs
+        known = list(map(store.read, others))
+        summed = store.derive_partitions(table, fact, lambda rows: recipe.make(rows, *known))
+        log.info("%s: periods %s", table.name, summed)
+    else:
+        log.info("%s: %s rows", table.name, f"{_write_whole(store, table, raw, catch_up):,}")
+    if warn_if_behind(store, recipe.needs, table.name):
+        store.mark_behind(table)
+
+
+def _write_whole(
+    store: TableStore, table: Table, raw: Mapping[Table, DataFrame], catch_up: bool
+) -> int:
+    recipe, is_stored = RECIPES[table], store.has(table)
+    with scratch_scope(), ExitStack() as opened:
+        inputs = [
+            raw[need] if need in raw else opened.enter_context(store.reading(need))
+            for need in recipe.needs
+        ]
         if recipe.extend and is_stored and not raw and not catch_up:
             outdate_dependants(store, table, ids_change=False)
-            written = store.revise(table, lambda known: recipe.extend(known, *inputs))
-        else:
+            return store.revise(table, lambda known: recipe.extend(known, *inputs))
+        if recipe.key and is_stored and catch_up:
             rows = recipe.make(*inputs)
-            if recipe.key and is_stored and catch_up:
-                moved = merges.moves_ids(store.read(table), rows, recipe.key)
-                outdate_dependants(store, table, ids_change=moved)
-            elif table in MODEL or is_stored and not catch_up:
-                outdate_dependants(store, table)
-            written = store.write(table, rows)
-    log.info("%s: %s rows", table.name, f"{written:,}")
-    if warn_if_behind(store, recipe.needs, table.name):
-        store.mark_behind(table)
+            outdate_dependants(store, table, merges.moves_ids(store.read(table), rows, recipe.key))
+            return store.write(table, rows)
+
+        if table is STG_FILAS:
+            write = partial(staging.SensorDelivery(*inputs).write, store)
+        else:
+            write = partial(store.write, table, recipe.make(*inputs))
+        if table in MODEL or is_stored and not catch_up:
+            outdate_dependants(store, table)
+        return write()
 
 
 def _build_with_feeds(
@@ -299,9 +336,8 @@ def _build_with_feeds(
 def _usable(store: TableStore) -> set[Table]:
     """The tables that are up to date, less those that building another would put out of date."""
     usable: set[Table] = set()
-    for table, recipe in RECIPES.items():
+    for table in RECIPES:
         store.finish_revision(table)
-        if store.has(table) and usable.issuperset(set(MODEL).intersection(recipe.needs)):
-            if not store.is_behind(table):
-                usable.add(table)
+        if store.has(table) and usable >= model_needs(table) and not store.is_behind(table):
+            usable.add(table)
     return usable

@@ -126,12 +126,16 @@ def _recorded_periods(store: TableStore) -> set[int]:
     if not store.has(FACT_MEDICION):
         store.invalidate(LOADED_PERIODS)
         store.create_if_missing(FACT_MEDICION)
-    built = store.read(FACT_MEDICION).select("periodo", F.lit(OUTSIDE_RUNS).alias("run_no"))
-    store.create_if_missing(LOADED_PERIODS, built.distinct())
+    if not store.has(LOADED_PERIODS):
+        store.write(LOADED_PERIODS, _entries(store, store.partitions(FACT_MEDICION), OUTSIDE_RUNS))
     return {row.periodo for row in store.read(LOADED_PERIODS).collect()}
 
 
+def _entries(store: TableStore, periods: list[int], run_no: int) -> DataFrame:
+    each = F.explode(F.lit(periods).cast("array<long>"))
+    return store.spark.range(1).select(each, F.lit(run_no)).toDF(*LOADED_PERIODS.columns)
+
+
 def _record(store: TableStore, periods: list[int], run_no: int) -> None:
-    entries = store.spark.range(1).select(F.explode(F.lit(periods)), F.lit(run_no))
-    store.append(LOADED_PERIODS, entries.toDF(*LOADED_PERIODS.columns))
+    store.append(LOADED_PERIODS, _entries(store, periods, run_no))
     log.info("periods loaded: %s", ", ".join(map(str, periods)))

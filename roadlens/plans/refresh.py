@@ -30,8 +30,7 @@ from roadlens.session import run_together
 from roadlens.sources.manifest import CHANGED, NEW, TOUCHED, UNCHANGED, FeedFiles, FileChanges
 from roadlens.sources.scratch import scratch_scope
 from roadlens.sources.store import TableStore
-from roadlens.warehouse.deliveries import periods_by_feed, sensor_files
-from roadlens.warehouse.staging import staged_rows
+from roadlens.warehouse.staging import SensorDelivery
 
 log = logging.getLogger(__name__)
 
@@ -104,15 +103,15 @@ def _restage(
 
 def _replace_sensor_rows(store: TableStore, raw_sensors: DataFrame, stays: Column) -> None:
     """Each file has partitions of its own, so the rows that stay are neither read nor written."""
+    coming = SensorDelivery(raw_sensors)
     if not store.has(STG_FILAS):
         store.mark_behind(FACT_MEDICION)
         store.invalidate(LEDGER)
-        store.write(STG_FILAS, staged_rows(raw_sensors))
+        coming.write(store)
         return
 
     going = store.read(STG_FILAS).where(~stays).select(*STG_FILAS.partition_by).distinct().collect()
-    coming = periods_by_feed(sensor_files(raw_sensors)).values()
-    for period in {partition.periodo for partition in going}.union(*coming):
+    for period in {partition.periodo for partition in going}.union(coming.rows_by_period):
         store.mark_behind(FACT_MEDICION, period)
     run_together(store.spark, [partial(store.clear_partition, STG_FILAS, tuple(p)) for p in going])
-    store.replace_partitions(STG_FILAS, staged_rows(raw_sensors))
+    coming.add_to(store)

@@ -56,8 +56,10 @@ def apply_delivery(
 
     `reissues` are whole count files that take the place of those of the same name; where a file is
     reissued more than once, the highest number counts. Rows that an earlier delivery brought
-    already count as in one build. Of `fact_medicion`, only the delivered periods are written.
+    already count as in one build. Of `fact_medicion`, only the delivered periods are written,
+    and only those are read for the analytic tables.
     """
+    store.finish_revision(STG_FILAS)
     ledger = Ledger(store)
     rows = store.no_rows(RAW_SENSORS) if sensors is None else sensors.select(*RAW_SENSORS.columns)
     if reissues is not None:
@@ -143,7 +145,7 @@ def _stage(
         new[STG_LUGARES] = dimensions.places(new[STG_DETECTORES], new[STG_LESIONADOS])
 
         def add_rows() -> None:
-            store.replace_partitions(STG_FILAS, staging.staged_rows(sensors, number))
+            staging.SensorDelivery(sensors, number).add_to(store)
 
         additions = [partial(store.add_missing, table, new[table]) for table in held & new.keys()]
         run_together(store.spark, [add_rows, *additions])

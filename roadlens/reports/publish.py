@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from roadlens.analytics import danger
 from roadlens.errors import RoadlensError
 from roadlens.functions.temporal import WEEKDAYS
-from roadlens.plans.build import RECIPES, warn_if_behind
+from roadlens.plans.build import RECIPES, model_needs, warn_if_behind
 from roadlens.reports.dashboard import CHARTS, chart, slicer_selections
-from roadlens.schemas import ANALYTICS, PUNTOS_CRITICOS, WAREHOUSE, Table
+from roadlens.schemas import ANALYTICS, PUNTOS_CRITICOS, SUMS, WAREHOUSE, Table
 from roadlens.session import run_together
 from roadlens.sources.scratch import scratch_scope
 from roadlens.sources.store import TableStore
@@ -33,13 +33,16 @@ def publish(warehouse: TableStore, target: TableStore) -> dict[str, DataFrame]:
     """
     if str(target.root) == str(warehouse.root):
         raise RoadlensError(f"publish to a folder other than the warehouse, {warehouse.root}")
-    needed = [table for table in WAREHOUSE if any(table in RECIPES[t].needs for t in ANALYTICS)]
+    needed = [table for table in WAREHOUSE if any(table in model_needs(t) for t in ANALYTICS)]
     model = warehouse.read_all(needed)
     warn_if_behind(warehouse, needed, "the report")
 
-    def derive(table: Table) -> None:
+    def made(table: Table) -> DataFrame:
         make = danger.classify_repeatably if table is PUNTOS_CRITICOS else RECIPES[table].make
-        target.write(table, make(*map(model.get, RECIPES[table].needs)))
+        return make(*(made(need) if need in SUMS else model[need] for need in RECIPES[table].needs))
+
+    def derive(table: Table) -> None:
+        target.write(table, made(table))
         model[table] = target.read(table)
 
     def draw(name: str) -> tuple[str, DataFrame]:
@@ -50,7 +53,7 @@ def publish(warehouse: TableStore, target: TableStore) -> dict[str, DataFrame]:
 
     with scratch_scope():
         while waiting := [table for table in ANALYTICS if table not in model]:
-            ready = [table for table in waiting if model.keys() >= set(RECIPES[table].needs)]
+            ready = [table for table in waiting if model.keys() >= model_needs(table)]
             run_together(target.spark, [partial(derive, table) for table in ready])
         return dict(run_together(target.spark, [partial(draw, name) for name in CHARTS]))
 

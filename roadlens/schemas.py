@@ -13,12 +13,14 @@ class Table:
     """A table's name, its columns as name -> SQL type, and the columns its folders split by.
 
     Within a file the rows lie in the order of `cluster_by`, so that a filter on it can skip most.
+    A table with a `bucket_by` key may be stored in buckets of it.
     """
 
     name: str
     columns: Mapping[str, str]
     partition_by: tuple[str, ...] = ()
     cluster_by: str | None = None
+    bucket_by: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -112,6 +114,7 @@ STG_FILAS = Table(
     "stg_filas",
     _FILE | READING_COLUMNS | {"feed": "string", "entrega": "bigint"} | _ORIGIN,
     partition_by=("periodo", "feed", "entrega", ORIGIN),
+    bucket_by=("cod_detector", "fecha", "hora"),
 )
 STG_LESIONADOS = Table(
     "stg_lesionados", _FILE | _PERSON | {"fecha": "date", "hora": "bigint"} | _POSITION | _ORIGIN
@@ -169,6 +172,21 @@ FACT_SINIESTROS = Table(
     },
 )
 
+# Each period of the reading fact, summed as far as the analytic tables allow.
+
+_SUMS = {"suma_velocidad": "double", "velocidades": "bigint", "suma_volumen": "bigint"}
+SUMAS_DETECTOR = Table(
+    "sumas_detector",
+    {"detector_id": "bigint"} | _SUMS | {"periodo": "bigint"},
+    partition_by=("periodo",),
+)
+SUMAS_HORARIAS = Table(
+    "sumas_horarias",
+    {"mes": "bigint", "dia_semana": "string", "hora": "bigint"} | SUMAS_DETECTOR.columns,
+    partition_by=("periodo",),
+)
+SUMS = (SUMAS_DETECTOR, SUMAS_HORARIAS)
+
 # The analytic tables.
 
 _TRAFFIC = {"velocidad_media": "double", "volumen_total": "bigint"}

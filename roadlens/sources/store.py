@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from os import PathLike
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roadlens.errors import MissingInputError
 from roadlens.schemas import Table
+from roadlens.sources.buckets import bucket_count, bucketed_scan, save_in_buckets
 from roadlens.sources.columns import require_columns
 from roadlens.sources.paths import StoragePath
 from roadlens.sources.scratch import new_location
@@ -105,16 +109,39 @@ class TableStore(TableFolder):
     def read_all(self, tables: Collection[Table]) -> dict[Table, DataFrame]:
         return {table: self.read(table) for table in tables}
 
-    def write(self, table: Table, rows: DataFrame) -> int:
+    def buckets(self, table: Table) -> int | None:
+        """The number of buckets that the table is stored in, if any."""
+        return bucket_count(self.path(table)) if table.bucket_by else None
+
+    @contextmanager
+    def reading(
+        self, table: Table, partitions: Collection[int] | None = None
+    ) -> Iterator[DataFrame]:
+        """`read` or `read_partitions` for use in the block, where Spark knows of the buckets."""
+        plain = self.read(table) if partitions is None else self.read_partitions(table, partitions)
+        if not (buckets := self.buckets(table)):
+            yield plain
+            return
+        leaves = None
+        if partitions is not None:
+            outer, *inner = table.partition_by
+            patterns = (f"{outer}={value}" + "/*=*" * len(inner) for value in partitions)
+            leaves = [leaf for pattern in patterns for leaf in self.path(table).glob(pattern)]
+        with bucketed_scan(table, self.path(table), buckets, leaves) as rows:
+            yield rows
+
+    def write(self, table: Table, rows: DataFrame, buckets: int | None = None) -> int:
         """Replace the whole table, and return its number of rows, counted while writing.
 
-        `rows` must not read from the table; `revise` is for that.
+        `rows` must not read from the table; `revise` is for that. With `buckets`, the table is
+        stored in so many by its `bucket_by`, and may then grow only by `replace_partitions`.
         """
         seen = Observation()
-        writer = _writer(table, rows.observe(seen, F.count("*").alias("rows")), "static")
+        counted = _dealt(table, rows, buckets).observe(seen, F.count("*").alias("rows"))
+        writer = _writer(table, counted, "static")
         diversion = self._diversion(table)
-        with _flagged(*filter(StoragePath.exists, [diversion])), self._rewriting(table) as path:
-            writer.parquet(path)
+        with _flagged(*filter(StoragePath.exists, [diversion])), self._rewriting(table):
+            self._save(table, writer, buckets)
         return seen.get["rows"]
 
     def serve_copy(self, table: Table) -> None:
@@ -132,12 +159,14 @@ class TableStore(TableFolder):
         if not self.has(table) and not self._diversion(table).exists():
             self.write(table, self.no_rows(table) if rows is None else rows)
 
-    def revise(self, table: Table, change: Callable[[DataFrame], DataFrame]) -> int:
+    def revise(
+        self, table: Table, change: Callable[[DataFrame], DataFrame], buckets: int | None = None
+    ) -> int:
         """Replace the table by `change(table)` without ever holding the only copy in flight."""
         self.finish_revision(table)
         drafts = self._drafts()
         drafts.write(table, change(self.read(table)))
-        written = self.write(table, drafts.read(table))
+        written = self.write(table, drafts.read(table), buckets)
         with drafts._rewriting(table):
             drafts.path(table).remove()
         return written
@@ -158,14 +187,50 @@ class TableStore(TableFolder):
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that `rows` has rows for; all others stay untouched."""
-        _writer(table, rows, "dynamic").parquet(str(self.path(table)))
+        buckets = self.buckets(table)
+        self._save(table, _writer(table, _dealt(table, rows, buckets), "dynamic"), buckets)
         self.path(table).make_folder()
 
+    def derive_partitions(
+        self, table: Table, source: Table, derive: Callable[[DataFrame], DataFrame]
+    ) -> list[int]:
+        """Make `table` equal `derive(source)`, reading only the partitions that changed since.
+
+        Both have one partition column, and `derive` must keep its values apart. A finished
+        partition is stamped with the names of the files it came from, which Spark never uses twice.
+        So it does not matter who changed the source, or where an earlier call stopped. Returns the
+        partitions that were made.
+        """
+        stamps = {
+            partition: self._partition_path(table, partition) / f"_from.{version}"
+            for partition, version in self._versions(source).items()
+        }
+        current = {partition for partition, stamp in stamps.items() if stamp.exists()}
+        stored = {int(folder.name.partition("=")[2]) for folder in self.path(table).glob("*=*")}
+        # Those that still have these files after the write got no rows, and must be emptied.
+        outdated = {partition: self._file_names(table, partition) for partition in stored - current}
+        stale = sorted(stamps.keys() - current)
+        with self._rewriting(table):
+            self.path(table).make_folder()
+            if stale:
+                self.replace_partitions(table, derive(self.read_partitions(source, stale)))
+            for partition, files in outdated.items():
+                if files == self._file_names(table, partition):
+                    self.clear_partition(table, partition)
+            for partition in stale:
+                stamps[partition].touch()
+        return stale
+
     def clear_partition(self, table: Table, partition: Partition) -> None:
         """Empty one partition, which `replace_partitions` has no way to express."""
         target = self._partition_path(table, partition)
         if target.exists():
-            self.no_rows(table).drop(*table.partition_by).write.parquet(str(target), "overwrite")
+            # Written by partition, no rows give no file. An empty one would belong to no bucket.
+            _writer(table, self.no_rows(table), "static").parquet(str(target))
+
+    def partitions(self, table: Table) -> list[int]:
+        """The values of the table's one partition column, from a listing alone."""
+        return sorted(self._versions(table))
 
     def read_partitions(self, table: Table, partitions: Collection[Partition]) -> DataFrame:
         """The rows of these partitions; no other folder is listed."""
@@ -178,6 +243,23 @@ class TableStore(TableFolder):
         values = partition if isinstance(partition, tuple) else (partition,)
         return self.path(table) / "/".join(map("{}={}".format, table.partition_by, values))
 
+    def _save(self, table: Table, writer: DataFrameWriter, buckets: int | None) -> None:
+        if buckets:
+            save_in_buckets(writer, table, self.path(table), buckets)
+        else:
+            writer.parquet(str(self.path(table)))
+
+    def _file_names(self, table: Table, partition: int) -> set[str]:
+        return {file.name for file in self._partition_path(table, partition).glob("part-*")}
+
+    def _versions(self, table: Table) -> dict[int, str]:
+        """For each partition, a digest of the names of its files."""
+        digests = defaultdict(hashlib.sha256)
+        for file in sorted(self.read(table).inputFiles()):
+            partition, name = re.search(r"=(-?\d+)/([^/]+)$", file).groups()
+            digests[int(partition)].update(name.encode())
+        return {partition: digest.hexdigest() for partition, digest in digests.items()}
+
     def _scan(self, table: Table, paths: list[StoragePath]) -> DataFrame:
         if table not in self._checked:
             require_columns(self.spark, table, list(map(str, paths)), str(self.path(table)))
@@ -209,6 +291,11 @@ def _flagged(*flags: StoragePath) -> Iterator[None]:
         flag.remove()
 
 
+def _dealt(table: Table, rows: DataFrame, buckets: int | None) -> DataFrame:
+    """With one task for each bucket. Otherwise every task would write a file for every bucket."""
+    return rows.repartition(buckets, *table.bucket_by) if buckets else rows
+
+
 def _writer(table: Table, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
     typed = rows.selectExpr(
         *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items())

@@ -2,23 +2,106 @@
 
 Each delivery has partitions of its own, and no later one is ever taken out. So taking one in again
 changes nothing, and cannot bring back a file that was reissued.
+
+Rows are dealt into buckets once, when they arrive. All rows of a lane minute then lie in one
+bucket, whichever feed or delivery sent them, and a month is loaded again without a shuffle.
 """
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.functions.numeric import is_among
 from roadlens.operators.lookup import lookup
-from roadlens.schemas import COUNTS, FIRST_BUILD, REISSUES, SPEED, STG_FILAS
+from roadlens.schemas import COUNTS, FIRST_BUILD, ORIGIN, REISSUES, SPEED, STG_FILAS
 from roadlens.sources.scratch import pin
-from roadlens.warehouse.conform import clean_sensor_rows, with_origin
-from roadlens.warehouse.deliveries import periods_by_feed, rows_in_periods, sensor_files
+from roadlens.sources.store import TableStore
+from roadlens.warehouse.conform import clean_sensor_rows, with_origin, with_period
+from roadlens.warehouse.deliveries import periods_by_feed, rows_in_periods
+from roadlens.warehouse.readings import merge_lane_minutes, with_row_counts
+
+# These decide how the rows are laid out, and never a result. A bucket holds about this many rows
+# of a month, and the table is dealt anew when it would get `_OUTGROWN` times as many.
+_BUCKET_ROWS = 2**22
+_OUTGROWN = 4
+# Fewer rows are not worth a task, or a file, of their own.
+_LEAST_ROWS = 2**16
+_FEW_PARTITIONS = 64
+_CODE = "coalesce(cod_detector, -1)"
+
+
+class SensorDelivery:
+    """Raw sensor rows on their way into `STG_FILAS`.
+
+    Those of files that name no month can never be paired, and go.
+    """
+
+    def __init__(self, raw_sensors: DataFrame, number: int = FIRST_BUILD) -> None:
+        self._raw, self._number = with_origin(raw_sensors), number
+        self._files = pin(with_period(self._raw.groupBy("feed", "archivo", ORIGIN).count()))
+        months = self._files.dropna(subset="periodo").coalesce(1).groupBy("periodo")
+        sizes = months.agg(F.sum("count"), F.count_distinct("feed", ORIGIN)).collect()
+        self.rows_by_period = {period: rows for period, rows, _ in sizes}
+        self._total = sum(self.rows_by_period.values())
+        self._partitions = sum(partitions for *_, partitions in sizes)
+
+    def write(self, store: TableStore) -> int:
+        """Make this delivery all that the store has staged; return the rows written."""
+        buckets = self._best_buckets()
+        return store.write(STG_FILAS, self.rows(buckets), buckets)
+
+    def add_to(self, store: TableStore) -> None:
+        """Stage this delivery beside the others, which are dealt anew only if it outgrows them."""
+        buckets = store.buckets(STG_FILAS)
+        if buckets and (self._needed_buckets() > _OUTGROWN * buckets or self._splinters(buckets)):
+            buckets = self._best_buckets()
+            store.revise(STG_FILAS, lambda known: known, buckets)
+        store.replace_partitions(STG_FILAS, self.rows(buckets))
 
+    def rows(self, buckets: int | None = None) -> DataFrame:
+        """The cleaned rows, fit to be dealt into so many `buckets`.
 
-def staged_rows(raw_sensors: DataFrame, delivery: int = FIRST_BUILD) -> DataFrame:
-    """The rows of one delivery. Those of files that name no month can never be paired, and go."""
-    rows = rows_in_periods(raw_sensors, pin(sensor_files(raw_sensors))).dropna(subset="periodo")
-    numbered = with_origin(clean_sensor_rows(rows)).withColumn("entrega", F.lit(delivery))
-    return numbered.select(*STG_FILAS.columns)
+        A detector that could overfill a bucket, by sending one minute again and again, first has
+        each file's rows of a lane minute combined. The fact would keep no more of them.
+        """
+        rows = rows_in_periods(self._raw, self._files).dropna(subset="periodo")
+        if not (busy := self._busy_codes(buckets or 1)):
+            return self._cleaned(rows)
+        is_busy = is_among(_CODE, busy)
+        minutes = with_row_counts(self._cleaned(rows.where(is_busy)))
+        combined = merge_lane_minutes(minutes, "archivo", "feed", "entrega", ORIGIN)
+        return self._cleaned(rows.where(~is_busy)).union(combined.select(*STG_FILAS.columns))
+
+    def _cleaned(self, rows: DataFrame) -> DataFrame:
+        numbered = clean_sensor_rows(rows).withColumn("entrega", F.lit(self._number))
+        return numbered.select(*STG_FILAS.columns)
+
+    def _busy_codes(self, buckets: int) -> list[int]:
+        """The codes with over two buckets' share of the rows: fewer than there are buckets."""
+        if buckets <= 2:
+            return []
+        counts = self._raw.groupBy(F.expr(_CODE)).count()
+        busy = counts.where(F.col("count") > 2 * self._total / buckets)
+        return [code for code, _ in busy.collect()]
+
+    def _needed_buckets(self) -> int:
+        return ceil(max(self.rows_by_period.values(), default=1) / _BUCKET_ROWS)
+
+    def _best_buckets(self) -> int | None:
+        cores = self._raw.sparkSession.sparkContext.defaultParallelism
+        buckets = max(self._needed_buckets(), min(cores, self._total // _LEAST_ROWS))
+        return None if self._splinters(buckets) else buckets
+
+    def _splinters(self, buckets: int) -> bool:
+        """Whether many input files would each fall into tiny ones. A shuffle then costs less."""
+        is_thin = self._total < self._partitions * buckets * _LEAST_ROWS
+        return buckets > 1 and self._partitions > _FEW_PARTITIONS and is_thin
+
+
+def staged_rows(raw_sensors: DataFrame) -> DataFrame:
+    """The rows of a first delivery, whatever their layout."""
+    return SensorDelivery(raw_sensors).rows()
 
 
 def paired_periods(by_feed: dict[str, set[int]]) -> list[int]:
@@ -27,16 +110,17 @@ def paired_periods(by_feed: dict[str, set[int]]) -> list[int]:
 
 
 def current_paired_rows(staged: DataFrame) -> DataFrame:
-    """The speed and count rows of the paired periods, each count file in its latest issue."""
+    """The speed and count rows of the paired periods, each count file in its latest issue.
+
+    Rows are only filtered, so they stay in their buckets.
+    """
     by_feed = periods_by_feed(staged)
     rows = staged.where(F.col("periodo").isin(paired_periods(by_feed)))
     if not by_feed[REISSUES]:
         return rows
 
-    feed = F.col("feed")
-    reissued = rows.where(feed == REISSUES)
-    latest = pin(reissued.groupBy("archivo").agg(F.max("entrega").alias("entrega")))
-    standing = lookup(rows.where(feed == COUNTS), latest, ["archivo"], "left_anti")
-    replacing = lookup(reissued, latest, ["archivo", "entrega"], "left_semi")
-    counts = standing.unionByName(replacing.withColumn("feed", F.lit(COUNTS)))
-    return rows.where(feed == SPEED).unionByName(counts)
+    feed, latest = F.col("feed"), F.col("latest")
+    issues = rows.where(feed == REISSUES).groupBy("archivo").agg(F.max("entrega").alias("latest"))
+    is_latest = latest.eqNullSafe(F.when(feed == REISSUES, F.col("entrega")))
+    current = lookup(rows, pin(issues), ["archivo"]).where((feed == SPEED) | is_latest)
+    return current.drop("latest").replace(REISSUES, COUNTS, "feed")

@@ -51,8 +51,8 @@ def test_a_revision_stopped_at_either_write_loses_nothing(spark, store, monkeypa
     store.write(NUMBERS, spark.range(2))
     write, calls = TableStore.write, iter(range(1, 3))
 
-    def unreliable_write(self, table, rows):
-        write(self, table, failing(rows) if next(calls) == failing_write else rows)
+    def unreliable_write(self, table, rows, buckets=None):
+        write(self, table, failing(rows) if next(calls) == failing_write else rows, buckets)
 
     with monkeypatch.context() as patch, pytest.raises(PySparkException):
         patch.setattr(TableStore, "write", unreliable_write)
