@@ -55,7 +55,7 @@ class CellSearch:
             {
                 "set_id": sets["set_id"],
                 "size": size,
-                "counts": pa.array(map(bytes, counts.reshape(-1, self.groups)), pa.binary()),
+                "counts": pa.array(map(_narrow, counts.reshape(-1, self.groups)), pa.binary()),
                 "typical": words.row_sums(np.log(holders), bounds) / size,
                 "seeds": first(_SEED_CELLS, shingles),
                 "prefix": first(prefix_length(self.threshold), rarest_first),
@@ -101,8 +101,7 @@ class CellSearch:
 
         def runs(batch: pa.RecordBatch) -> Iterator[Block]:
             columns = {n: batch[n].to_numpy(zero_copy_only=False) for n in batch.column_names}
-            counts = np.frombuffer(b"".join(columns["counts"]), np.uint32)
-            columns["counts"] = counts.reshape(-1, self.groups)
+            columns["counts"] = self._as_matrix(columns["counts"])
             for start, end in pairwise([0, *np.flatnonzero(np.diff(columns["block"])) + 1, None]):
                 yield {name: column[start:end] for name, column in columns.items()}
 
@@ -110,6 +109,20 @@ class CellSearch:
         for _, (first, *others) in groupby(all_runs, lambda run: run["block"][0]):
             yield {n: np.concatenate([first[n], *(run[n] for run in others)]) for n in first}
 
+    def _as_matrix(self, vectors: np.ndarray) -> np.ndarray:
+        """The count vectors that `_narrow` gave, as rows."""
+        widths = np.fromiter(map(len, vectors), int) // self.groups
+        matrix = np.empty((len(vectors), self.groups), f"u{widths.max(initial=1)}")
+        for width in np.unique(widths):
+            counts = np.frombuffer(b"".join(vectors[widths == width]), f"u{width}")
+            matrix[widths == width] = counts.reshape(-1, self.groups)
+        return matrix
+
+
+def _narrow(counts: np.ndarray) -> bytes:
+    """A count vector in as few bytes a count as it needs: one, for all but very long texts."""
+    return counts.astype(np.min_scalar_type(counts.max())).tobytes()
+
 
 def _as_pairs(found: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
     for pairs in words.gathered(found):

@@ -4,6 +4,7 @@ Candidates come from R-trees over count vectors (`count_tree`) and are verified
 themselves. One tree cannot hold a corpus, so there is one for each block of a *cell*: the sets
 that have a given shingle among their rarest. Sets that link always meet in a cell, by the prefix
 principle of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008).
+A cell whose sets have all met in an earlier one is ruled out before any vector is copied to it.
 
 A document's set holds its distinct runs of `width` words, with A to Z in lower case. A text with
 fewer words has them all as its one shingle; one without words, or null, has none and links with
@@ -133,10 +134,15 @@ class JaccardJoin:
 
     def _pairs_across_parts(self, points: DataFrame) -> DataFrame:
         """Every pair of sets, in different `part`s, whose bound reaches the threshold."""
-        entries = points.select(
-            *_POINT, "part", "asking", F.posexplode("prefix").alias("rank", "cell")
-        ).withColumn("asks", F.col("rank") < F.col("asking"))
-        placed = lookup(entries, _mixed_cells(entries), ["cell"], "inner")
+        chain = F.arrays_zip("prefix", F.array_prepend("prefix", F.lit(None)).alias("before"))
+        entries = (
+            points.select(*_POINT, "part", "asking", F.posexplode(chain).alias("rank", "link"))
+            .select("*", F.col("link.prefix").alias("cell"), "link.before")
+            .dropna(subset="cell")
+            .withColumn("asks", F.col("rank") < F.col("asking"))
+        )
+        cells = _unlike(_with_new_pairs(pin(_mixed_cells(entries)), entries))
+        placed = lookup(entries, cells, ["cell"], "inner")
 
         # A cell's largest part is never compared with itself: it asks only the others, who ask all.
         main = F.col("part") == F.col("main_part")
@@ -190,7 +196,7 @@ def _classes(members: DataFrame) -> DataFrame:
 
 
 def _mixed_cells(entries: DataFrame) -> DataFrame:
-    """The cells that hold several parts, with head counts. Of cells that are alike, only one."""
+    """The cells that hold several parts, with head counts and a hash of their `roster`."""
     by_part = entries.groupBy("cell", "part").agg(
         F.count("*").alias("members"),
         F.count_if("asks").alias("askers"),
@@ -202,7 +208,7 @@ def _mixed_cells(entries: DataFrame) -> DataFrame:
         F.sum("askers").alias("askers"),
         F.bit_xor("roster").alias("roster"),
     )
-    described = cells.select(
+    return cells.select(
         "cell",
         "roster",
         "members",
@@ -211,7 +217,26 @@ def _mixed_cells(entries: DataFrame) -> DataFrame:
         (F.col("members") - F.col("main.members")).alias("others"),
         (F.col("askers") - F.col("main.askers")).alias("other_askers"),
     ).where((F.col("others") > 0) & (F.col("askers") > 0))
-    return described.groupBy(described.columns[1:]).agg(F.min("cell").alias("cell")).drop("roster")
+
+
+def _with_new_pairs(cells: DataFrame, entries: DataFrame) -> DataFrame:
+    """The cells, less those whose sets all share the one that most of them have just `before`.
+
+    All prefixes are in one order, so such sets have met there, and who asks here asked there. A
+    passage that many texts share so costs about one cell, in place of one for each shingle.
+    """
+    narrow = entries.select("cell", "set_id", "before")
+    members = pin(lookup(narrow, cells.select("cell"), ["cell"], "left_semi"))
+    votes = members.dropna(subset="before").groupBy("cell", "before").count()
+    usual = votes.groupBy("cell").agg(F.max(F.struct("count", "before"))["before"].alias("earlier"))
+    held = members.select("set_id", F.col("cell").alias("earlier"))
+    newcomers = lookup(members, usual, ["cell"]).join(held, ["set_id", "earlier"], "left_anti")
+    return cells.join(newcomers.select("cell").distinct(), "cell")
+
+
+def _unlike(cells: DataFrame) -> DataFrame:
+    """Of cells that are alike, only one."""
+    return pin(cells.groupBy(cells.columns[1:]).agg(F.min("cell").alias("cell")).drop("roster"))
 
 
 def _in_blocks(entries: DataFrame, *key: str) -> DataFrame:

@@ -5,6 +5,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from roadlens.llm import jaccard
 from roadlens.llm.count_tree import CountTree
 from roadlens.llm.jaccard import JaccardJoin
 from tests.llm.texts import ODD_TEXTS, corpus, edited, prose, words_of
@@ -70,6 +71,23 @@ def test_links_are_all_pairs_of_distinct_sets_at_another_threshold(spark, texts)
     assert dict(as_tuples(membership)) == {n: first[shingles(t, 3)] for n, t in texts.items()}
 
 
+def test_texts_of_stock_paragraphs_are_each_copied_to_few_blocks(spark, monkeypatch):
+    random, in_blocks, copies = Random(3), jaccard._in_blocks, []
+    stock = [prose(random, random.randint(30, 90)) for _ in range(12)]
+    texts = {n: " ".join(random.sample(stock, random.randint(3, 6))) for n in range(250)}
+
+    def counted(entries, *key):
+        copies.append(entries.count())
+        return in_blocks(entries, *key)
+
+    monkeypatch.setattr(jaccard, "_in_blocks", counted)
+    links, _ = JaccardJoin().links(corpus(spark, texts.items()))
+    first = {shingles(texts[n]): n for n in reversed(texts)}
+    expected = brute_links({n: held for held, n in first.items()}, 80)
+    assert len(expected) > 10 and as_tuples(links) == [(*pair, j) for pair, j in expected.items()]
+    assert sum(copies) < 20 * len(texts)
+
+
 def test_no_documents_give_no_rows(spark):
     docs = corpus(spark, [])
     kept = JaccardJoin().keep_first(docs)
