@@ -1,4 +1,7 @@
+import math
+import re
 import shutil
+from collections import Counter
 from random import Random
 from string import ascii_lowercase
 from zlib import crc32
@@ -92,6 +95,60 @@ def test_one_update_by_hand():
     assert weights.tolist() == pytest.approx([0.75 / 5, 0, 0.25 / 4])
 
 
+def plain_features(text):
+    """The single words and pairs of a text, by spelling and by shape, without any hashing."""
+    tokens = (text or "").encode().split()
+    spelt = [token.lower() for token in tokens]
+    shapes = []
+    for n, token in enumerate(tokens):
+        ends = token[:1] + token[-1:]
+        for pattern, kind in ((rb"[a-z\x80-\xff]", b"a"), (rb"[A-Z]", b"A"), (rb"[0-9]", b"0")):
+            ends = re.sub(pattern, kind, ends)
+        shapes.append((ends, min(len(token) // 4, 5), n > 0 and spelt[n] == spelt[n - 1]))
+    grams = Counter(
+        (order, *row[start : start + order])
+        for row in (spelt, shapes)
+        for order in (1, 2)
+        for start in range(max(len(row) - order + 1, bool(row)))
+    )
+    return {gram: math.sqrt(n / len(tokens)) for gram, n in grams.items()} | {"intercept": 1}
+
+
+def test_quality_scores_equal_those_of_a_plain_learner_without_hashing(spark):
+    random, learner = Random(10), Ftrl(0.5, 1, 0.05, 0.1, min_epochs=3, min_steps=1)
+    tokens = "the The road ROAD was wet. été 42 $$$ a-very-long-compound-word-indeed".split()
+    texts = [" ".join(random.choices(tokens, k=random.randrange(12))) for _ in range(80)]
+    labels = [int("$$$" not in text) for text in texts[:60]]
+    texts += ODD_TEXTS
+    lead, squares = Counter(), Counter()
+
+    def weight(gram):
+        if abs(lead[gram]) <= learner.l1:
+            return 0
+        rate = (learner.beta + math.sqrt(squares[gram])) / learner.alpha + learner.l2
+        return (math.copysign(learner.l1, lead[gram]) - lead[gram]) / rate
+
+    def probability(features):
+        return 1 / (1 + math.exp(-sum(weight(gram) * x for gram, x in features.items())))
+
+    order = np.random.default_rng(0)
+    for n in np.concatenate([order.permutation(len(labels)) for _ in range(learner.min_epochs)]):
+        features = plain_features(texts[n])
+        error = probability(features) - labels[n]
+        for gram, x in features.items():
+            grown = squares[gram] + (error * x) ** 2
+            step = (math.sqrt(grown) - math.sqrt(squares[gram])) / learner.alpha
+            lead[gram] += error * x - step * weight(gram)
+            squares[gram] = grown
+
+    docs = corpus(spark, enumerate(texts))
+    known = spark.createDataFrame(list(enumerate(labels)), LABELS)
+    model = fit_quality(docs, known, bits=22, learner=learner)
+    found = [score for _, score in as_tuples(docs.select("doc_id", model.probability()))]
+    assert found == pytest.approx([probability(plain_features(text)) for text in texts], abs=1e-5)
+    assert min(found) < 0.3 and max(found) > 0.7
+
+
 @pytest.mark.parametrize(
     ("job", "label", "least"),
     [(jobs.quality_scores, "quality", 0.95), (jobs.toxicity_scores, "toxic", 0.8)],

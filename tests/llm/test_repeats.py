@@ -1,9 +1,11 @@
 import re
-from itertools import groupby
+from itertools import groupby, pairwise
 from random import Random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from roadlens.llm import words
 from roadlens.llm.jobs import WRAP_WORDS
 from roadlens.llm.repeats import remove_repeats
 from tests.llm.texts import ODD_TEXTS, corpus, prose, words_of
@@ -78,6 +80,43 @@ def test_wrapping_finds_every_repeat_of_over_fifty_words_wherever_it_starts(clus
     assert len(found[-1].text.split()) <= 2 * WRAP_WORDS
 
 
+def wrapped(unit, width):
+    """Cut at the lowest gaps of each `width` gaps in a row. Only the hashes are the library's."""
+    spelt = words.Words.of(pa.array([" ".join(unit)])).hashes()
+    gaps = (words.mix(spelt[:-1] * words.GOLDEN + spelt[1:]) >> 33).tolist()
+    cuts = {0, len(unit)}
+    for start in range(len(gaps) - width + 1):
+        window = gaps[start : start + width]
+        cuts |= {start + n + 1 for n, key in enumerate(window) if key == min(window)}
+    return [tuple(unit[a:b]) for a, b in pairwise(sorted(cuts))]
+
+
+def test_wrapped_units_go_as_in_one_pass_over_the_corpus(cluster):
+    random = Random(11)
+    passages = [prose(random, length) for length in (20, 30, 45, 60, 200)]
+    passages += [f"{prose(random, 30)}. {prose(random, 9)}\n{prose(random, 40)}", "tick tock " * 40]
+
+    def text():
+        parts = [prose(random, random.randint(1, 30)) for _ in range(2)]
+        parts.insert(random.randrange(3), random.choice([str, str.upper])(random.choice(passages)))
+        return "".join(part + random.choice([" ", ". ", "\n"]) for part in parts)
+
+    texts = [text() for _ in range(200)]
+    seen, expected = set(), []
+    for whole in texts:
+        marked = []
+        for sentence in filter(None, map(words_of, re.split(r"\n|(?<=\.) ", whole))):
+            for unit in wrapped(sentence, WRAP_WORDS):
+                marked += [(unit in seen, word) for word in unit]
+                seen.add(unit)
+        runs = [list(run) for _, run in groupby(marked, key=lambda pair: pair[0])]
+        expected.append([w for run in runs for again, w in run if not again or len(run) < 25])
+
+    found = cleaned(corpus(cluster, enumerate(texts)).repartition(5), max_words=WRAP_WORDS)
+    assert [words_of(row.text) for row in found] == expected
+    assert 100 < sum(bool(row.removed) for row in found) < 190
+
+
 def test_wrapping_leaves_odd_rows_whole(spark):
     rows = [(None, "same"), *[(1, "same")] * 7, *enumerate(ODD_TEXTS, start=2)]
     found = cleaned(corpus(spark, rows), max_words=WRAP_WORDS)
