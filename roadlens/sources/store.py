@@ -228,6 +228,10 @@ class TableStore(TableFolder):
             # Written by partition, no rows give no file. An empty one would belong to no bucket.
             _writer(table, self.no_rows(table), "static").parquet(str(target))
 
+    def has_partition(self, table: Table, partition: Partition) -> bool:
+        """Whether the partition was ever written; it may have been emptied since."""
+        return self._partition_path(table, partition).exists()
+
     def partitions(self, table: Table) -> list[int]:
         """The values of the table's one partition column, from a listing alone."""
         return sorted(self._versions(table))

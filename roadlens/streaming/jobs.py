@@ -1,9 +1,9 @@
 """Streaming jobs that take in whatever has arrived in `data_dir`, then stop.
 
-Run again with the same `output_dir`, each reads only the files that are new since. The feeds come
-in monthly files, so these jobs slice their tables by month; for files that come more often, pass a
-`layout` by day. To follow a live feed, start the writers of the other modules in this package with
-a trigger of your own.
+Run again with the same `output_dir`, each reads only the files that are new since. By default a
+table is sliced as its rows arrive: by month for a backlog, and by day for files that come more
+often (`views.Layout`). To follow a live feed, start the writers of the other modules in this
+package with a trigger of your own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +19,6 @@ from roadlens.streaming import outages, safety, sensors
 from roadlens.streaming.sources import catch_up, stream_input, stream_raw_sensors
 from roadlens.streaming.views import CELL, Layout
 
-_MONTHLY = Layout("month")
-
 
 def stream_csv_arrivals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 3
@@ -39,7 +37,7 @@ def stream_csv_arrivals(
 
 
 def stream_minute_readings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, layout: Layout = _MONTHLY
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, layout: Layout = Layout()
 ) -> DataFrame:
     """Keep each lane minute's speed and count current from the two sensor streams."""
     store = TableStore(spark, output_dir)
@@ -49,7 +47,7 @@ def stream_minute_readings(
 
 
 def stream_hourly_speed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, layout: Layout = _MONTHLY
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, layout: Layout = Layout()
 ) -> DataFrame:
     """Keep hourly speed figures per detector current, counting resent readings once."""
     store = TableStore(spark, output_dir)
@@ -59,7 +57,7 @@ def stream_hourly_speed(
 
 
 def stream_detector_outages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, layout: Layout = _MONTHLY
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, layout: Layout = Layout()
 ) -> DataFrame:
     """Track from the count stream when each detector fell silent for over two hours."""
     store = TableStore(spark, output_dir)
@@ -79,7 +77,7 @@ def stream_crash_counts(
 
 
 def stream_camera_priorities(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, layout: Layout = _MONTHLY
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, layout: Layout = Layout()
 ) -> DataFrame:
     """Keep the segment indices and camera priorities current while all three feeds arrive."""
     store = TableStore(spark, output_dir)

@@ -69,7 +69,7 @@ def follow_outages(
     """Keep `OUTAGES` current. A late row splits or removes the outage that it falls into."""
 
     def absorb(store: TableStore, heard: DataFrame, batch_id: int) -> None:
-        touched = _HEARD.absorb(store, _spans(heard.dropna(), "block"), batch_id)
+        touched = _HEARD.absorb(store, _spans(heard.dropna(), "block"), batch_id, layout)
         if touched:
             _refresh_outages(store, touched, max_silence)
 

@@ -56,13 +56,14 @@ def follow_crash_counts(
     raw_injuries: DataFrame, detectors: DataFrame, store: TableStore, buckets: int = Layout.buckets
 ) -> DataStreamWriter:
     """Keep `CRASH_COUNTS` current for a fixed network of `detectors`."""
+    layout = Layout("month", buckets)
 
     def absorb(store: TableStore, injuries: DataFrame, batch_id: int) -> None:
         persons = pin(distinct_persons(injuries))
         sites = segments.assign_sites(pin(segments.sites_of_persons(persons)), detectors)
         assigned = segments.persons_at_sites(persons, sites)
-        cell = Layout("month", buckets).cell_of("fecha", "cod_detector")
-        CRASH_COUNTS.absorb(store, assigned.select("*", *cell), batch_id)
+        cell = layout.cell_of("fecha", "cod_detector")
+        CRASH_COUNTS.absorb(store, assigned.select("*", *cell), batch_id, layout)
 
     injuries = conform.clean_cells(raw_injuries.select(*PERSON_KEY))
     return into_store(injuries, store, CRASH_COUNTS.table.name, absorb)
@@ -132,8 +133,8 @@ def follow_camera_priorities(
         persons = persons.select("*", *layout.cell_of("fecha", "x", "y"))
         steps = [
             partial(store.serve_copy, RECOMENDACION_RADARES),
-            partial(_TRAFFIC.absorb, store, minutes, batch_id),
-            partial(_SITES.absorb, store, persons, batch_id),
+            partial(_TRAFFIC.absorb, store, minutes, batch_id, layout),
+            partial(_SITES.absorb, store, persons, batch_id, layout),
             partial(take_detectors, sensors),
         ]
         run_together(batch.sparkSession, steps)

@@ -69,7 +69,7 @@ def follow_minute_readings(
 
     def absorb(store: TableStore, sensors: DataFrame, batch_id: int) -> None:
         minutes = with_row_counts(sensors).select("*", *layout.cell_of("fecha", "cod_detector"))
-        MINUTE_READINGS.absorb(store, minutes, batch_id)
+        MINUTE_READINGS.absorb(store, minutes, batch_id, layout)
 
     sensors = conform_sensors(raw_sensors).select("feed", *READING_KEY, *MEASURES)
     return into_store(sensors, store, MINUTE_READINGS.table.name, absorb)
@@ -121,8 +121,8 @@ def follow_hourly_speed(
     """Keep `HOURLY_SPEED` current. A resent reading counts once, at its smallest speed."""
 
     def absorb(store: TableStore, speeds: DataFrame, batch_id: int) -> None:
-        HOURLY_SPEED.absorb(store, speeds.dropna(), batch_id)
+        HOURLY_SPEED.absorb(store, speeds.dropna(), batch_id, layout)
 
     cell = layout.cell_of("fecha", "cod_detector")
-    speeds = clean_sensor_rows(raw_speeds).select("*", *cell).select(*HOURLY_SPEED.state.columns)
+    speeds = clean_sensor_rows(raw_speeds).select("*", *cell).select(*HOURLY_SPEED.columns)
     return into_store(speeds, store, HOURLY_SPEED.table.name, absorb)

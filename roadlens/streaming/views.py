@@ -5,6 +5,7 @@ ever. So the state lives in a table instead, one row per key, in cells: slices o
 into buckets of detectors. A batch reads and writes only the cells that it has rows for.
 """
 
+from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Literal
@@ -19,7 +20,12 @@ from roadlens.sources.store import TableStore
 
 SLICE, BUCKET = CELL = ("slice", "bucket")
 CELL_COLUMNS = dict.fromkeys(CELL, "bigint")
+# The slice that a row came with, by which a month that is stored whole can be cut later.
+_OWN_SLICE = "own_slice"
+# Writing a month for so many of its days costs at most four times what they would alone.
+_BULK_DAYS = 8
 
+Cell = tuple[int, int]
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -28,17 +34,20 @@ class Layout:
     """How rows fall into cells. A store must keep the layout that it was started with.
 
     Days suit a live feed, whose batches touch only the last of them. Months suit deliveries that
-    come a month at a time, and make a thirtieth of the files. Choose `buckets` so that a cell is
-    as much as one late row may cost to write again.
+    come a month at a time, and make a thirtieth of the files. With `auto`, a month stays whole for
+    as long as its batches each bring over a week of it. The first that brings less cuts it into
+    days, once, and from then on a batch costs only its own days.
+
+    Choose `buckets` so that a cell is as much as one late row may cost to write again.
     """
 
-    grain: Literal["day", "month"] = "day"
+    grain: Literal["auto", "day", "month"] = "auto"
     buckets: int = 4
 
     def cell_of(self, date: Column | str, *key: str) -> list[Column]:
         """The slice, `yyyymmdd` or `yyyymm` and 0 for no date, and the bucket of the key."""
         number = period_of_date(date)
-        if self.grain == "day":
+        if self.grain != "month":
             number = number * 100 + F.dayofmonth(date)
         bucket = F.pmod(F.xxhash64(*key), self.buckets)
         return [F.coalesce(number, F.lit(0)).cast("long").alias(SLICE), bucket.alias(BUCKET)]
@@ -59,30 +68,82 @@ class SlicedView:
         derived: Mapping[str, str],
         derive: Step,
     ) -> None:
-        self.state = Table(f"{name}_state", {**kept, **CELL_COLUMNS}, CELL)
+        self.columns = [*kept, *CELL]
+        self.state = Table(f"{name}_state", {**kept, _OWN_SLICE: "bigint", **CELL_COLUMNS}, CELL)
         self.table = Table(name, {**derived, **CELL_COLUMNS}, CELL)
         self._saved = Table(f"{name}_saved", self.state.columns)
         self._merge, self._derive = merge, derive
 
-    def absorb(self, store: TableStore, rows: DataFrame, batch_id: int) -> list[tuple[int, int]]:
+    def absorb(
+        self, store: TableStore, rows: DataFrame, batch_id: int, layout: Layout
+    ) -> list[Cell]:
         """Take in one batch's rows, which carry their `CELL`, and return the cells refreshed."""
-        rows = pin(rows.select(*self.state.columns))
-        touched = sorted(map(tuple, rows.select(*CELL).distinct().collect()))
+        rows = pin(rows.select(*self.columns))
+        arrived = _distinct(rows, *CELL)
         store.path(self.state).make_folder()
-
-        saved_for_batch = store.path(self._saved) / f"_batch-{batch_id}"
-        if not saved_for_batch.exists():
-            store.write(self._saved, store.read_partitions(self.state, touched))
-            saved_for_batch.touch()
-        replace_cells(store, self.state, self._merge(store.read(self._saved).union(rows)))
-        replace_cells(store, self.table, self._derive(store.read_partitions(self.state, touched)))
-        return touched
+        whole, to_cut = self._months(store, arrived) if layout.grain == "auto" else (set(), set())
+        written = {(_month(day) if _month(day) in whole else day, n) for day, n in arrived}
+
+        known = self._save(store, written | to_cut, batch_id)
+        emptied = set()
+        if to_cut:
+            moves = _distinct(known.where(F.col(SLICE) != F.col(_OWN_SLICE)), _OWN_SLICE, *CELL)
+            emptied = {(month, n) for _, month, n in moves} & to_cut
+            written |= {(day, n) for day, month, n in moves if (month, n) in emptied}
+
+        as_they_came = known.withColumn(SLICE, F.col(_OWN_SLICE)).select(*self.columns)
+        replace_cells(store, self.state, _packed(self._merge(as_they_came.union(rows)), whole))
+        current = store.read_partitions(self.state, sorted(written)).drop(_OWN_SLICE)
+        replace_cells(store, self.table, self._derive(current))
+        for table in (self.table, self.state):
+            for cell in emptied:
+                store.clear_partition(table, cell)
+        return sorted(written | emptied)
 
     def read(self, store: TableStore) -> DataFrame:
         """The table as it stands, empty before the first batch."""
         return store.read_or_empty(self.table).drop(*CELL)
 
+    def _months(self, store: TableStore, arrived: set[Cell]) -> tuple[set[int], set[Cell]]:
+        """The months that this batch leaves whole, and the stored cells of its other months."""
+        folder = store.path(self.state)
+
+        def is_cut(month: int) -> bool:
+            slices = folder.glob(f"{SLICE}={month // 100}??")
+            return any(not stored.name.endswith("00") for stored in slices)
+
+        days = Counter(map(_month, {day for day, _ in arrived}))
+        whole = {month for month in days if days[month] >= _BULK_DAYS and not is_cut(month)}
+        others = {(_month(day), n) for day, n in arrived if day and _month(day) not in whole}
+        return whole, {cell for cell in others if store.has_partition(self.state, cell)}
+
+    def _save(self, store: TableStore, cells: set[Cell], batch_id: int) -> DataFrame:
+        """These cells of the state, as they were before the first attempt at this batch."""
+        saved_for_batch = store.path(self._saved) / f"_batch-{batch_id}"
+        if not saved_for_batch.exists():
+            store.write(self._saved, store.read_partitions(self.state, sorted(cells)))
+            saved_for_batch.touch()
+        return store.read(self._saved)
+
 
 def replace_cells(store: TableStore, table: Table, rows: DataFrame) -> None:
     """Write a small cell as one file, and a large one by as many tasks as it takes."""
     store.replace_partitions(table, rows.hint("rebalance", *CELL))
+
+
+def _month(day: int) -> int:
+    """The slice of a day's whole month among slices of days: `yyyymm00`."""
+    return day - day % 100
+
+
+def _packed(rows: DataFrame, whole: set[int]) -> DataFrame:
+    """The rows as the state holds them, with the days of each `whole` month in one slice."""
+    own = F.col(SLICE)
+    month = own - F.pmod(own, 100)
+    stored = F.when(month.isin(sorted(whole)), month).otherwise(own)
+    return rows.withColumns({_OWN_SLICE: own, SLICE: stored})
+
+
+def _distinct(rows: DataFrame, *columns: str) -> set[tuple[int, ...]]:
+    # There is at most one row for each day and bucket, whatever the size of the batch.
+    return set(map(tuple, rows.select(*columns).distinct().collect()))
