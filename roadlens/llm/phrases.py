@@ -10,8 +10,12 @@ The counters grow with the corpus, and are a table on shared storage. Tasks get
 bounded size: a sketch of the step from which each phrase is known to be frequent. Its answer never
 changes once it is given. It may be too early, which starts a counter sooner than needed, but that
 too runs for exactly one cycle. Phrases are told apart by hashes of 61 bits for each length.
+
+Texts are cut into words once for all cycles: a shard holds a hash for each word, whose lowest bit
+says whether a phrase may go on after it.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -25,26 +29,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.llm import packed, words
-from roadlens.llm.corpus import parts_for, settle, text_bytes
-from roadlens.session import run_together
+from roadlens.llm.corpus import parts_for, settle
 from roadlens.sources.scratch import pin, release
 
 UNKNOWN_LANGUAGE = "und"
 # No phrase runs across one of these characters. Blanks and tabs only part words.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 
-_IS_BREAK = np.isin(np.arange(256), list(BREAKS))
+_IS_BREAK = np.isin(np.arange(256), list(BREAKS)).tobytes()
 _IN_WORD = ~np.isin(np.arange(256), list(BREAKS + b" \t"))
 _LENGTH_BITS = 3
+_HASH_BITS = np.uint64(2**64 - 2**_LENGTH_BITS)
 _CELL_SHIFTS = (_LENGTH_BITS, 32)
 _NEVER = 255
 _CHANCES = np.append(0.5 ** np.arange(_NEVER), 0)
-# These four decide how much work is done where, and never a count.
+# These five decide how much work is done where, and never a count.
 _MOST_CELLS = 2**26
+_CACHED_CELLS = 2**20
 _RANGE_TEXT_BYTES = 2**24
 _TALLIED_VALUES = 2**22
 _FIRST_MENTIONS = 3
 
+_SIZES = "lang string, bytes long, count long"
 _COUNTERS = "range long, since long, keys binary, counts binary"
 _SPELLED = "key long, lang string, n_words int, phrase binary"
 
@@ -64,8 +70,14 @@ class _Sketch:
     def empty(cls, cells: int) -> "_Sketch":
         return cls(np.full(cells, _NEVER, np.uint8))
 
-    def get(self, keys: np.ndarray) -> np.ndarray:
-        return np.maximum(*(self.values[cells] for cells in _cells(keys, len(self.values))))
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the keys that have a number, and those numbers."""
+        first, second = (partial(_cells, shift=n, cells=len(self.values)) for n in _CELL_SHIFTS)
+        values = self.values.take(first(keys))
+        places = np.flatnonzero(values < _NEVER)
+        values = np.maximum(values[places], self.values.take(second(keys[places])))
+        found = np.flatnonzero(values < _NEVER)
+        return places[found], values[found]
 
     def mark(self, cells: np.ndarray, values: np.ndarray | int) -> None:
         self.values[cells] = np.minimum(self.values[cells], values)
@@ -97,23 +109,31 @@ class PhraseCounter:
         are ignored, and an empty table gives no rows.
         """
         lang = F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE))
-        texts = docs.select("text", lang.alias("lang"), F.xxhash64(lang).alias("seed"))
-        size, shard = text_bytes(texts), F.pmod(F.xxhash64("text"), self.shards)
-        writes = [partial(pin, texts.where(shard == n)) for n in range(self.shards)]
-        shards = run_together(docs.sparkSession, writes)
+        shard = F.pmod(F.xxhash64("text"), self.shards).alias("shard")
+        texts = docs.select("text", lang.alias("lang"), F.xxhash64(lang).alias("seed"), shard)
+        names = [f"shard_{n}" for n in range(self.shards)]
+        schema = ", ".join([_SIZES, *(f"{name} binary" for name in names)])
+        hashed = pin(texts.mapInArrow(partial(_hashed, names), schema))
+        totals = pin(hashed.groupBy("lang").sum("bytes", "count").toDF("lang", "bytes", "count"))
+        size = totals.agg(F.zeroifnull(F.sum("bytes"))).first()[0]
 
         cells = min(2 ** (size // self.min_count).bit_length(), _MOST_CELLS)
-        schedule = _Sketch.empty(cells)
-        counters = self._cycle(shards, schedule, parts_for(docs, size, _RANGE_TEXT_BYTES))
-        release(*shards)
-
-        counts = pin(counters.select("keys", "counts").mapInArrow(_as_rows, "key long, count long"))
+        shards = [hashed.select(F.col(name).alias("words")).dropna() for name in names]
+        ranges = parts_for(docs, size, _RANGE_TEXT_BYTES)
+        counters = self._cycle(shards, _Sketch.empty(cells), ranges)
+        release(hashed)
+
+        counts = counters.select("keys", "counts").mapInArrow(_as_rows, "key long, count long")
+        # A counter that only an error of the schedule started may still be under way.
+        counts = pin(counts.where(F.col("count") >= self.min_count))
         release(counters)
-        spelled = self._spelled(texts, counts, schedule)
-        return spelled.selectExpr("lang", "string(phrase)", "n_words", "count")
+        spelled = self._spelled(texts, counts, cells)
+        phrases = spelled.selectExpr("lang", "string(phrase)", "n_words", "count")
+        languages = totals.where(F.col("count") >= self.min_count)
+        return phrases.union(languages.selectExpr("lang", "''", "0", "count"))
 
     def _cycle(self, shards: list[DataFrame], schedule: _Sketch, ranges: int) -> DataFrame:
-        """Scan shard after shard until every counter has seen them all; keep the frequent ones."""
+        """Scan shard after shard until the counter of every frequent phrase has seen them all."""
         counters, step, end, cells = None, 0, self.shards, len(schedule.values)
         while step < end:
             tally = partial(self._tally, step, ranges)
@@ -130,19 +150,55 @@ class PhraseCounter:
 
     def _tally(self, step: int, ranges: int, batches: Batches, schedule: _Sketch) -> Batches:
         """The counts in some texts of the phrases whose cycle includes this step."""
+        held, size = defaultdict(list), 0
 
-        def running(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-            for _, _, keys, since in self._phrases(batch, _words(batch), schedule):
-                counting = since > step - self.shards
-                yield np.stack([keys[counting], since[counting]])
-
-        found = (part for batch in words.small_batches(batches) for part in running(batch))
-        for keys, since in words.gathered(found, _TALLIED_VALUES):
-            for start in range(max(step - self.shards + 1, 0), step + 1):
-                distinct, counts = np.unique(keys[since == start], return_counts=True)
+        def counted() -> Batches:
+            while held:
+                start, parts = held.popitem()
+                distinct, counts = np.unique(np.concatenate(parts), return_counts=True)
                 to = packed.range_of(distinct, ranges)
                 yield packed.dealt("range", to, since=start, keys=distinct, counts=counts)
 
+        for texts in (part for batch in batches for part in words.text_slices(batch["words"])):
+            hashes = packed.unpacked(pa.chunked_array([texts]), np.uint64)
+            for start, keys in self._running(step, hashes, schedule):
+                held[start].append(keys)
+                size += len(keys)
+            if size >= _TALLIED_VALUES:
+                yield from counted()
+                size = 0
+        yield from counted()
+
+    def _running(
+        self, step: int, hashes: np.ndarray, schedule: _Sketch
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """A key for each occurrence that counts in this step, by the first step of its counter.
+
+        After n cycles, every frequent phrase of up to n words has been counted. What is shorter
+        than that became known over a cycle ago and decides nothing, so it is not looked up.
+        """
+        finished = step // self.shards
+        shortest = max(finished, 1)
+        *_, (sums, whole) = _ngrams(hashes, shortest)
+        if not finished:
+            yield 0, _keys(sums, 1)
+        at = np.flatnonzero(whole)
+        sums, since = sums[at], np.zeros(len(at), np.uint8)
+        keys = _keys(sums, shortest)
+        for length in range(shortest + 1, self.max_words + 1):
+            places, known = schedule.find(keys)
+            at, known = at[places], np.maximum(known, since[places])
+            adjacent = np.diff(at) == 1
+            if length == 2:
+                adjacent &= _goes_on(hashes)[at[:-1]]
+            grows = np.flatnonzero(adjacent)
+            at, since = at[grows], np.maximum(known[:-1], known[1:])[grows]
+            sums = sums[places[grows]] * words.GOLDEN + (hashes[length - 1 :][at] | 1)
+            keys = _keys(sums, length)
+            for start in range(max(step - self.shards + 1, 1), step + 1):
+                if len(running := keys[since == start]):
+                    yield start, running
+
     def _added(
         self, counters: DataFrame | None, new: DataFrame, step: int, cells: int
     ) -> DataFrame:
@@ -153,8 +209,9 @@ class PhraseCounter:
             old_keys, old_counts = _counts_of(rows.filter(rows["is_old"]))
             frequent = counts >= self.min_count
             risen = np.setdiff1d(keys[frequent], old_keys[old_counts >= self.min_count])
+            marks = [_cells(risen, shift, cells) for shift in _CELL_SHIFTS]
             news = {
-                "marks": [np.concatenate(_cells(risen, cells))],
+                "marks": [np.concatenate(marks).astype(np.int32)],
                 "shortest": [int((risen % 2**_LENGTH_BITS).min(initial=self.max_words))],
             }
             if step + 1 >= rows["since"][0].as_py() + self.shards:
@@ -171,13 +228,15 @@ class PhraseCounter:
             release(counters)
         return added
 
-    def _spelled(self, texts: DataFrame, counts: DataFrame, schedule: _Sketch) -> DataFrame:
+    def _spelled(self, texts: DataFrame, counts: DataFrame, cells: int) -> DataFrame:
         """`counts` with the words behind each key.
 
         Nearly every task meets nearly every frequent phrase. So an occurrence is told only with the
         chance that gives a few mentions in all, and what that misses is asked for again, louder.
+        One shard has most phrases, so only the later calls go to all texts.
         """
-        cells, found, mentions = len(schedule.values), [], _FIRST_MENTIONS
+        found, mentions = [], _FIRST_MENTIONS * self.shards
+        asked = texts.where(F.col("shard") == 0)
         own_cells = (F.shiftrightunsigned("key", shift) % cells for shift in _CELL_SHIFTS)
         cell = F.explode(F.array(*own_cells).cast("array<int>")).alias("cell")
         while not found or not counts.isEmpty():
@@ -185,18 +244,24 @@ class PhraseCounter:
             marks = counts.select(cell, "count").groupBy("cell").agg(halvings).toArrow()
             wanted = _Sketch.empty(cells)
             wanted.mark(*(column.to_numpy() for column in marks.columns))
-            with _scanning(texts, self._spell, _SPELLED, schedule, wanted) as told:
+            with _scanning(asked, self._spell, _SPELLED, wanted) as told:
                 found.append(settle(told.distinct().join(counts, "key")))
-            counts, mentions = counts.join(found[-1], "key", "left_anti"), 8 * mentions
+            counts = pin(counts.join(found[-1], "key", "left_anti"))
+            asked, mentions = texts, _FIRST_MENTIONS * 8 ** len(found)
         return reduce(DataFrame.union, found)
 
-    def _spell(self, batches: Batches, schedule: _Sketch, wanted: _Sketch) -> Batches:
+    def _spell(self, batches: Batches, wanted: _Sketch) -> Batches:
         """Tell each occurrence of a `wanted` phrase with a chance that is halved so many times."""
         random = np.random.default_rng(TaskContext.get().partitionId())
+        # Folded to a size that stays in the processor's cache, the sketch still turns most away.
+        folded = wanted.values.reshape(-1, min(len(wanted.values), _CACHED_CELLS)).min(0) < _NEVER
         for batch in words.small_batches(batches):
-            found = _words(batch)
-            for length, at, keys, _ in self._phrases(batch, found, schedule):
-                told = np.flatnonzero(random.random(len(keys)) < _CHANCES[wanted.get(keys)])
+            found, hashes = _words(batch)
+            for length, (sums, whole) in enumerate(_ngrams(hashes, self.max_words), start=1):
+                at = np.flatnonzero(whole & folded.take(_cells(sums, _LENGTH_BITS, len(folded))))
+                keys = _keys(sums[at], length)
+                places, halvings = wanted.find(keys)
+                told = places[random.random(len(places)) < _CHANCES[halvings]]
                 told = told[np.unique(keys[told], return_index=True)[1]]
                 rows = np.searchsorted(found.bounds, at[told], "right") - 1
                 yield pa.record_batch(
@@ -208,44 +273,60 @@ class PhraseCounter:
                     }
                 )
 
-    def _phrases(
-        self, batch: pa.RecordBatch, found: words.Words, schedule: _Sketch
-    ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """By length, the phrases that have had a counter: first word, key and first step."""
-        hashes = found.hashes()
-        piece = np.searchsorted(np.flatnonzero(_IS_BREAK[found.data]), found.start)
-        at, since = np.arange(len(hashes)), np.zeros(len(hashes), np.uint8)
-        keys = np.repeat(batch["seed"].to_numpy().view(np.uint64), np.diff(found.bounds))
-        keys <<= _LENGTH_BITS
-        yield 0, at, keys, since
-        for length in range(1, self.max_words + 1):
-            if length > 1:
-                known = np.maximum(schedule.get(keys), since)
-                since = np.maximum(known[:-1], known[1:])
-                grows = (since < _NEVER) & (np.diff(at) == 1) & (np.diff(piece[at]) == 0)
-                at, keys, since = at[:-1][grows], keys[:-1][grows], since[grows]
-            keys = words.mix(keys * words.GOLDEN + hashes[at + length - 1]) << _LENGTH_BITS | length
-            yield length, at, keys, since
-
 
 @contextmanager
 def _scanning(
-    texts: DataFrame, scan: Callable[..., Batches], schema: str, *sketches: _Sketch
+    texts: DataFrame, scan: Callable[..., Batches], schema: str, sketch: _Sketch
 ) -> Iterator[DataFrame]:
-    """`scan` over the texts with the sketches as they are now. Write the result in the block."""
-    shipped = texts.sparkSession.sparkContext.broadcast([sketch.values for sketch in sketches])
+    """`scan` over the texts with the sketch as it is now. Write the result in the block."""
+    shipped = texts.sparkSession.sparkContext.broadcast(sketch.values)
     try:
-        yield texts.mapInArrow(lambda batches: scan(batches, *map(_Sketch, shipped.value)), schema)
+        yield texts.mapInArrow(lambda batches: scan(batches, _Sketch(shipped.value)), schema)
     finally:
         shipped.destroy()
 
 
-def _words(batch: pa.RecordBatch) -> words.Words:
-    return words.Words.of(batch["text"], _IN_WORD)
+def _hashed(shards: list[str], batches: Batches) -> Batches:
+    """For each text its `_SIZES`, and the hashes of its words in the column of its shard."""
+    for batch in words.small_batches(batches):
+        found, hashes = _words(batch)
+        texts, shard = packed.as_binary(hashes, found.bounds), batch["shard"].to_numpy()
+        sizes = {"bytes": np.diff(found.text_start) - 1, "count": np.diff(found.bounds)}
+        parts = {name: pc.if_else(shard == n, texts, None) for n, name in enumerate(shards)}
+        yield pa.record_batch({"lang": batch["lang"]} | sizes | parts)
+
+
+def _words(batch: pa.RecordBatch) -> tuple[words.Words, np.ndarray]:
+    """The words, and a hash of each with its language: even before a break, and otherwise odd."""
+    found = words.Words.of(batch["text"], _IN_WORD)
+    seeds = np.repeat(batch["seed"].to_numpy().view(np.uint64), np.diff(found.bounds))
+    hashes = found.hashes() + seeds | 1
+    breaks = np.flatnonzero(np.frombuffer(found.data.tobytes().translate(_IS_BREAK), bool))
+    following = np.searchsorted(found.start, breaks)
+    hashes[following[following > 0] - 1] &= ~np.uint64(1)
+    return found, hashes
+
+
+def _goes_on(hashes: np.ndarray) -> np.ndarray:
+    return (hashes.astype(np.uint8) & 1).view(bool)
+
+
+def _ngrams(hashes: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """By length, a weighted sum of so many hashes from each word on, and if no break parts them."""
+    odd, goes_on = hashes | 1, _goes_on(hashes)
+    sums, whole = odd, np.ones(len(hashes), bool)
+    yield sums, whole
+    for last in range(1, longest):
+        sums, whole = sums[:-1] * words.GOLDEN + odd[last:], whole[:-1] & goes_on[last - 1 : -1]
+        yield sums, whole
+
+
+def _keys(sums: np.ndarray, length: int) -> np.ndarray:
+    return sums & _HASH_BITS | length
 
 
-def _cells(keys: np.ndarray, cells: int) -> list[np.ndarray]:
-    return [(keys >> shift & cells - 1).astype(np.int32) for shift in _CELL_SHIFTS]
+def _cells(keys: np.ndarray, shift: int, cells: int) -> np.ndarray:
+    return (keys >> shift & cells - 1).view(np.int64)
 
 
 def _counts_of(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -95,6 +95,32 @@ def test_lengths_interleave_so_that_common_phrases_need_few_cycles(spark, monkey
     assert len(steps) == 6
 
 
+def test_counters_that_are_under_way_at_the_end_give_no_rare_phrases(spark):
+    random = Random(2)
+    # Pairs that become frequent late make the schedule take some of the rare words for frequent.
+    texts = [" ".join(f"w{random.randrange(30)}" for _ in range(4)) for _ in range(2000)]
+    rows = [(n, f"{text} rare{n}", "en") for n, text in enumerate(texts)]
+    counts = plain_counts((row[1:] for row in rows), max_words=2)
+    expected = [("en", " ".join(words), len(words), n) for (_, words), n in counts.items() if n > 5]
+    found = PhraseCounter(min_count=6, max_words=2).count(corpus(spark, rows, ", lang string"))
+    assert as_tuples(found) == sorted(expected)
+
+
+def test_no_cycle_cuts_the_texts_into_words_again(spark, monkeypatch):
+    scanned, scanning = [], phrases._scanning
+
+    def recorded(rows, *arguments):
+        scanned.append(rows.count() if "text" in rows.columns else 0)
+        return scanning(rows, *arguments)
+
+    monkeypatch.setattr(phrases, "_scanning", recorded)
+    rows = [(n, f"one two three. {n}", "en") for n in range(30)]
+    found = PhraseCounter(30, max_words=3, shards=2).count(corpus(spark, rows, ", lang string"))
+    assert ("en", "one two three", 3, 30) in as_tuples(found)
+    # Only spelling the result goes back to the texts: to one shard, and then to all.
+    assert sum(scanned) < 2 * len(rows)
+
+
 def test_scores_are_exact_beyond_64_bits_and_ties_are_settled(cluster):
     words, big = 9 * 10**14 + 7, 10**13 + 1
     counts = {"": words, "a": 3 * big, "b": 7 * big, "a b": big, "x": 50, "é": 50, "z": 50}
