@@ -17,6 +17,7 @@ from roadlens.functions.temporal import period_of_date
 from roadlens.schemas import Table
 from roadlens.sources.scratch import pin
 from roadlens.sources.store import TableStore
+from roadlens.sources.task_size import small_tasks
 
 SLICE, BUCKET = CELL = ("slice", "bucket")
 CELL_COLUMNS = dict.fromkeys(CELL, "bigint")
@@ -78,7 +79,17 @@ class SlicedView:
         self, store: TableStore, rows: DataFrame, batch_id: int, layout: Layout
     ) -> list[Cell]:
         """Take in one batch's rows, which carry their `CELL`, and return the cells refreshed."""
-        rows = pin(rows.select(*self.columns))
+        # A stream's batch comes in a session of its own.
+        with small_tasks(rows.sparkSession), small_tasks(store.spark):
+            return self._absorb(store, pin(rows.select(*self.columns)), batch_id, layout)
+
+    def read(self, store: TableStore) -> DataFrame:
+        """The table as it stands, empty before the first batch."""
+        return store.read_or_empty(self.table).drop(*CELL)
+
+    def _absorb(
+        self, store: TableStore, rows: DataFrame, batch_id: int, layout: Layout
+    ) -> list[Cell]:
         arrived = _distinct(rows, *CELL)
         store.path(self.state).make_folder()
         whole, to_cut = self._months(store, arrived) if layout.grain == "auto" else (set(), set())
@@ -92,18 +103,16 @@ class SlicedView:
             written |= {(day, n) for day, month, n in moves if (month, n) in emptied}
 
         as_they_came = known.withColumn(SLICE, F.col(_OWN_SLICE)).select(*self.columns)
-        replace_cells(store, self.state, _packed(self._merge(as_they_came.union(rows)), whole))
-        current = store.read_partitions(self.state, sorted(written)).drop(_OWN_SLICE)
-        replace_cells(store, self.table, self._derive(current))
+        together = as_they_came.union(rows)
+        with small_tasks(store.spark, together.count()):
+            replace_cells(store, self.state, _packed(self._merge(together), whole))
+            current = store.read_partitions(self.state, sorted(written)).drop(_OWN_SLICE)
+            replace_cells(store, self.table, self._derive(current))
         for table in (self.table, self.state):
             for cell in emptied:
                 store.clear_partition(table, cell)
         return sorted(written | emptied)
 
-    def read(self, store: TableStore) -> DataFrame:
-        """The table as it stands, empty before the first batch."""
-        return store.read_or_empty(self.table).drop(*CELL)
-
     def _months(self, store: TableStore, arrived: set[Cell]) -> tuple[set[int], set[Cell]]:
         """The months that this batch leaves whole, and the stored cells of its other months."""
         folder = store.path(self.state)
