@@ -2,7 +2,7 @@
 
 The first record of each file is read by itself, and says where the file's columns are. The other
 records come from Spark's scans and look those positions up by their file. So the plan is the same
-however many ways the headers differ, and no record passes through Python.
+however many ways the headers differ, and no record is parsed in Python.
 
 A delivery is a file, or a folder of that name holding `part-*.csv` files that each start with the
 header, which is how Spark writes CSV.
@@ -33,7 +33,7 @@ from roadlens.schemas import (
     Table,
 )
 from roadlens.sources.archives import original_name
-from roadlens.sources.csv_records import CsvRecords, scannable_files
+from roadlens.sources.csv_records import CsvRecords
 from roadlens.sources.files import Folder
 from roadlens.sources.paths import StoragePath
 from roadlens.sources.scratch import pin
@@ -190,7 +190,6 @@ class CsvDelivery:
             .withColumn("archivo", F.substring_index("file_path", "/", -1))
             .withColumns({"declared": _declared_columns(), "status": status})
             .drop("first")
-            .join(scannable_files(listed.sparkSession, self._folder.path), "source", "left")
         )
 
     def _readable(self, origins: Collection[int] | None = None) -> CsvRecords:

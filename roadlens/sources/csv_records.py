@@ -4,11 +4,14 @@ Spark's CSV reader would apply one header to all files, so the cells are parsed
 under the header of its file. A first, light scan takes stock of every file. One in which each line
 is a record is then read by the text source, which splits it over as many tasks as it takes. Only a
 file with line breaks inside quotes needs the CSV source, and one task from start to end.
+
+Each scan keeps an entry on the driver for every file under its folder. So where there are very many
+small files, tasks gather their lines into one table, and the scans are shown only the other files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +31,13 @@ _CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
 _SCAN_ID = "xxhash64(_metadata.file_path)"
 # A record that is shorter than the schema counts as malformed, and so comes with its text.
 _SPARE_COLUMNS = 200
+# More than so many files of up to this size are gathered. That never changes a record.
+_MANY_FILES = 1000
+_SMALL_BYTES = 2**20
+# The copy of a gathered file is named after its `scan_id`.
+_COPY_ID = "bigint(substring_index(_metadata.file_name, '.', 1))"
+# In a path that is given to a scan, these would stand for a scheme or a pattern.
+_UNNAMEABLE = r"[:*?\[\]{}\\]"
 
 
 @dataclass(frozen=True)
@@ -41,27 +51,40 @@ class CsvRecords:
     width: int
     _lines: DataFrame
     _roots: list[str]
+    _folder: Folder
+    _gathered: DataFrame | None
 
     @classmethod
     def of(cls, folder: Folder, files: DataFrame, quoting: bool) -> CsvRecords:
-        """Take stock of `files`: a `source` path, its `scan_id` or null, `header` and `width` each.
+        """Take stock of `files`: a `source` path, `size_bytes`, `header` and `width` each.
 
         With `quoting`, a line break inside a quoted cell belongs to the cell.
         """
-        spark, roots = files.sparkSession, [str(folder.path)]
-        ids, width = _scan_ids_and_width(files)
-        if None in ids:
+        spark, roots, gathered = files.sparkSession, [str(folder.path)], None
+        is_small, source = F.col("size_bytes") <= _SMALL_BYTES, F.col("source")
+        small, width = files.coalesce(1).agg(F.count_if(is_small), F.max("width")).first()
+        if is_crowded := small > _MANY_FILES:
+            large = files.where(~is_small & ~source.rlike(_UNNAMEABLE)).select(source)
+            roots = [f"{folder.path}/{name}" for (name,) in large.collect()]
+            gathered = pin(_gathered_lines(folder, files.where(is_small)))
+
+        scan_id = F.when(F.col("is_gathered"), F.xxhash64(source)).otherwise(F.col("scan_id"))
+        files = files.join(_scannable(spark, folder.path, roots), "source", "left")
+        files = files.withColumn("is_gathered", is_small & is_crowded)
+        files = pin(files.withColumn("scan_id", scan_id))
+        if None in (ids := _scan_ids(files)):
             unseen = files.where(F.isnull("scan_id")).drop("scan_id")
             unseen = unseen.withColumn("copy", F.concat(F.sha2("source", 256), F.lit(".csv")))
-            copies = folder.copied(unseen.select(F.col("source").alias("file_path"), "copy"))
-            found = unseen.join(scannable_files(spark, copies).toDF("copy", "scan_id"), "copy")
+            copies = folder.copied(unseen.select(source.alias("file_path"), "copy"))
+            named = _scannable(spark, copies, [str(copies)]).toDF("copy", "scan_id")
+            found = unseen.join(named, "copy")
             files = pin(files.dropna(subset="scan_id").unionByName(found.drop("copy")))
-            ids, roots = _scan_ids_and_width(files)[0], [*roots, str(copies)]
+            ids, roots = _scan_ids(files), [*roots, str(copies)]
 
         lines = spark.read.text(roots, lineSep="\n", **_CSV_FILES)
-        text = F.col("text")
+        text, first_lines = F.col("text"), files.select("scan_id", _first_line())
         stock = (
-            lookup(_text_of(lines, ids), files.select("scan_id", _first_line()), ["scan_id"])
+            lookup(_text_of(lines, ids, gathered), first_lines, ["scan_id"])
             .groupBy("scan_id")
             .agg(
                 F.count_if(text == F.col("first_line")).alias("like_header"),
@@ -72,7 +95,7 @@ class CsvRecords:
         # The sum does not see the order of lines, which matters where they join into records.
         stock = stock.withColumn("digest", F.when(~F.col("has_breaks"), F.col("digest")))
         known = files.join(stock, "scan_id", "left").fillna(False, "has_breaks")
-        return cls(pin(known), width, lines, roots)
+        return cls(pin(known), width or 1, lines, roots, folder, gathered)
 
     def where(self, condition: Column) -> CsvRecords:
         return replace(self, files=self.files.where(condition))
@@ -83,10 +106,12 @@ class CsvRecords:
         The fault is null, or `unclosed` for a quoted cell that the file ends in, or `stray_quote`
         where a quote that opens a cell by mistake has joined lines.
         """
-        described = self.files.select("scan_id", "has_breaks").collect()
+        scanned = self.files.where(~F.col("is_gathered"))
+        described = scanned.select("scan_id", "has_breaks").collect()
         files = self.files.withColumn("file", F.struct(*carried))
         plain = files.where(~F.col("has_breaks"))
-        lines = _text_of(self._lines, (file.scan_id for file in described if not file.has_breaks))
+        unbroken = (file.scan_id for file in described if not file.has_breaks)
+        lines = _text_of(self._lines, unbroken, self._gathered)
         text, sound = F.col("text"), F.lit(None).cast("string").alias("fault")
 
         # A scan does not say which line is the first. So all lines like it go, and the rest return.
@@ -95,18 +120,26 @@ class CsvRecords:
         records = headed.where(text != F.col("first_line")).select("file", text, sound)
         records = records.union(plain.select("file", F.explode(again), sound))
 
-        if broken := [file.scan_id for file in described if file.has_breaks]:
-            whole = self._whole_records(broken)
+        for whole in self._whole_records([file.scan_id for file in described if file.has_breaks]):
             fault = F.when(has_open_quote(text), "unclosed")
             fault = fault.when(text.contains("\n") & has_stray_quote(text), "stray_quote")
             headed = lookup(whole, files.select("scan_id", "file"), ["scan_id"], "inner")
             records = records.union(headed.select("file", text, fault))
         return records.where(text != "").select("file.*", text, "fault")
 
-    def _whole_records(self, ids: list[int]) -> DataFrame:
+    def _whole_records(self, ids: list[int]) -> Iterator[DataFrame]:
+        """The records of these scanned files, and of the gathered ones that have line breaks."""
+        if ids:
+            yield self._csv_scan(self._roots, _SCAN_ID, is_among(_SCAN_ID, ids))
+        broken = self.files.where(F.col("is_gathered") & F.col("has_breaks"))
+        if self._gathered is not None and not broken.isEmpty():
+            named = broken.selectExpr("source AS file_path", "concat(scan_id, '.csv') AS copy")
+            yield self._csv_scan([str(self._folder.copied(named))], _COPY_ID, F.lit(True))
+
+    def _csv_scan(self, roots: list[str], scan_id: str, chosen: Column) -> DataFrame:
         cells = [f"cell_{n}" for n in range(self.width + _SPARE_COLUMNS)]
         scan = self.files.sparkSession.read.csv(
-            self._roots,
+            roots,
             ", ".join(f"{name} string" for name in [*cells, "record"]),
             header=True,
             multiLine=True,
@@ -117,31 +150,43 @@ class CsvRecords:
         )
         rewritten = F.to_csv(F.struct(*cells[: self.width]), QUOTING)
         text = F.coalesce("record", rewritten).alias("text")
-        return scan.where(is_among(_SCAN_ID, ids)).select(F.expr(_SCAN_ID).alias("scan_id"), text)
+        return scan.where(chosen).select(F.expr(scan_id).alias("scan_id"), text)
 
 
-def scannable_files(spark: SparkSession, root: StoragePath) -> DataFrame:
-    """The `source` path and `scan_id` of the CSV files under `root` that Spark's readers can open.
+def _scannable(spark: SparkSession, root: StoragePath, paths: list[str]) -> DataFrame:
+    """The `source` within `root` and `scan_id` of the CSV files at `paths` that readers can open.
 
     They pass over names that start with "_" or ".", and Hadoop takes a colon for a scheme.
     """
-    listed = spark.read.load(str(root), "binaryFile", **_CSV_FILES)
+    listed = spark.read.load(paths, "binaryFile", **_CSV_FILES)
     source = path_below(F.col("_metadata.file_path"), root.depth).alias("source")
     found = listed.select(source, F.expr(_SCAN_ID).alias("scan_id"))
     return found.where(~F.col("source").contains(":"))
 
 
-def _scan_ids_and_width(files: DataFrame) -> tuple[list[int | None], int]:
+def _scan_ids(files: DataFrame) -> list[int | None]:
     # A few bytes for each file, of which Spark's own index keeps far more on the driver.
-    rows = files.select("scan_id", "width").collect()
-    return [row.scan_id for row in rows], max((row.width for row in rows), default=1)
+    return [row.scan_id for row in files.where(~F.col("is_gathered")).select("scan_id").collect()]
+
 
+def _gathered_lines(folder: Folder, files: DataFrame) -> DataFrame:
+    """The `scan_id` and `value` of the lines of small files, as the text source would give them."""
+    contents = folder.contents(files.select(F.col("source").alias("file_path")))
+    whole = F.make_valid_utf8(F.col("content").cast("string"))
+    lines = F.split(F.regexp_replace(whole, "\\A\N{BYTE ORDER MARK}|\\n\\z", ""), "\n")
+    return contents.select(F.xxhash64("file_path"), F.explode(lines)).toDF("scan_id", "value")
 
-def _text_of(lines: DataFrame, ids: Iterable[int]) -> DataFrame:
-    """The lines of some files. Their `text` has no line end, and U+FFFD for what is not UTF-8."""
+
+def _text_of(lines: DataFrame, ids: Iterable[int], gathered: DataFrame | None) -> DataFrame:
+    """The lines of some scanned files and of all gathered ones.
+
+    Their `text` has no line end, and U+FFFD for what is not UTF-8.
+    """
     line = F.make_valid_utf8("value")
     text = F.when(F.col("value").endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     chosen = lines.where(is_among(_SCAN_ID, ids)).selectExpr(f"{_SCAN_ID} AS scan_id", "value")
+    if gathered is not None:
+        chosen = chosen.union(gathered)
     return with_costly_columns(chosen, {"text": text})
 
 

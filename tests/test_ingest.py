@@ -15,6 +15,7 @@ from roadlens.functions.text import NULL_TOKENS
 from roadlens.ingest.folders import FEED_FOLDERS, QUARANTINE, CsvDelivery
 from roadlens.ingest.jobs import csv_folders_to_analytics, ingest_mirror_feeds
 from roadlens.plans.build import build_from_csv
+from roadlens.sources import csv_records
 from roadlens.sources.inputs import read_input
 from roadlens.sources.archives import restore_files
 from roadlens.sources.store import TableStore
@@ -83,6 +84,33 @@ def test_hidden_empty_and_marked_files_are_all_accounted_for(spark, tmp_path):
     assert found == [(f"_in/{name}", *verdict) for name, (_, *verdict) in expected.items()]
 
 
+@pytest.mark.parametrize("large", [(), ("big one%41.csv", "big[1].csv", "_big.csv")])
+def test_very_many_small_files_give_the_same_records_without_being_scanned(
+    spark, tmp_path, monkeypatch, large
+):
+    # Made-up files, some of them broken on purpose.
+    plain = {
+        "plain.csv": "\ufeffcalle,edad\r\nsur,1\r\n\r\ncalle,edad\n \nañ\ro,2\n\n",
+        "_plain:hidden.csv": "edad,calle\n3,norte",
+        "plain mark.csv": "\ufeff\n1\n",
+    }
+    broken = {"cut.csv": 'calle,edad\n"a\r\nb",4\n"no\nend', "stray.csv": 'calle\n"a\n7" b\n'}
+    folder = tmp_path / "lesionados_en_siniestros"
+    write_files(folder, plain | broken | dict.fromkeys(large, "calle\n" + '"x\ny"\n' * 40))
+    (folder / "plain latin.csv").write_bytes(b"calle\na\xf1\no\n")
+
+    def records():
+        return CsvDelivery.from_folder(spark, str(tmp_path)).records(schemas.CRASH_INJURIES)
+
+    scanned = records()
+    monkeypatch.setattr(csv_records, "_MANY_FILES", 3)
+    monkeypatch.setattr(csv_records, "_SMALL_BYTES", 100)
+    gathered = records()
+    assert_same_rows(gathered, scanned)
+    assert any("plain" in Path(file).name for file in scanned.inputFiles())
+    assert not any("plain" in Path(file).name for file in gathered.inputFiles())
+
+
 def test_mirror_feeds_have_the_records_that_the_csv_module_finds(spark, sample_dir, tmp_path):
     places, unclosed = Counter(), 0
     for file in pq.read_table(f"{sample_dir}/catalog_folders.parquet").to_pylist():
