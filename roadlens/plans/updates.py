@@ -37,6 +37,7 @@ from roadlens.session import run_together
 from roadlens.sources.inputs import as_raw_sensors
 from roadlens.sources.scratch import pin, scratch_scope
 from roadlens.sources.store import TableStore
+from roadlens.sources.task_size import small_tasks
 from roadlens.warehouse import conform, deliveries, dimensions, staging
 
 log = logging.getLogger(__name__)
@@ -134,7 +135,7 @@ def _stage(
     store: TableStore, held: set[Table], number: int, sensors: DataFrame, injuries: DataFrame
 ) -> list[int]:
     """Add the delivery to the `stg_` tables that are held, and return its sensor periods."""
-    with scratch_scope():
+    with scratch_scope(), small_tasks(store.spark):
         summaries = {
             STG_ENTREGAS: deliveries.daily_deliveries(sensors, injuries),
             STG_DETECTORES: conform.detector_variants(sensors),
