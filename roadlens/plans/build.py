@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Collection, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor, wait
-from contextlib import ExitStack
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass
 from functools import partial
 
@@ -44,6 +44,7 @@ from roadlens.sources.inputs import ParquetFeeds
 from roadlens.sources.manifest import FeedFiles, record_all
 from roadlens.sources.scratch import scratch_scope
 from roadlens.sources.store import TableStore
+from roadlens.sources.task_size import small_tasks
 from roadlens.warehouse import conform, deliveries, dimensions, facts, merges, staging
 
 log = logging.getLogger(__name__)
@@ -211,7 +212,7 @@ def build(
         except Exception as error:
             failures.append((table, error))
 
-    with ThreadPoolExecutor(len(RECIPES) + 1) as pool:
+    with small_tasks(store.spark), ThreadPoolExecutor(len(RECIPES) + 1) as pool:
         for table in steps:
             running[table] = submit(pool, store.spark, partial(write_when_ready, table))
     if failures:
@@ -230,6 +231,7 @@ def write_periods(store: TableStore, periods: Collection[int]) -> list[int]:
     with (
         scratch_scope(),
         store.reading(STG_FILAS, periods) as staged,
+        _pairing(store, staged),
         store.catching_up(FACT_MEDICION, periods),
     ):
         paired = staging.paired_periods(deliveries.periods_by_feed(staged))
@@ -309,6 +311,8 @@ def _write_whole(
             raw[need] if need in raw else opened.enter_context(store.reading(need))
             for need in recipe.needs
         ]
+        if table is FACT_MEDICION:
+            opened.enter_context(_pairing(store, inputs[0]))
         if recipe.extend and is_stored and not raw and not catch_up:
             outdate_dependants(store, table, ids_change=False)
             return store.revise(table, lambda known: recipe.extend(known, *inputs))
@@ -326,6 +330,11 @@ def _write_whole(
         return write()
 
 
+def _pairing(store: TableStore, staged: DataFrame) -> AbstractContextManager[None]:
+    """Small tasks for making readings of `staged` rows, which are shuffled unless in buckets."""
+    return small_tasks(store.spark, 0 if store.buckets(STG_FILAS) else staged.count())
+
+
 def _build_with_feeds(
     store: TableStore, involved: set[Table], data_dir: str, catch_up: Collection[Table] = ()
 ) -> None:

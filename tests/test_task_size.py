@@ -73,3 +73,12 @@ def test_a_backlog_of_minutes_is_merged_in_small_tasks(busy, backlog, largest_ta
     sizes = largest_tasks(sensors.MINUTE_READINGS, "_merge")
     assert jobs.stream_minute_readings(busy, backlog).count() == 1
     assert max(sizes) <= ROWS / 2
+
+
+def test_the_reading_fact_is_built_in_small_tasks(busy, backlog, largest_tasks, monkeypatch):
+    monkeypatch.setattr(staging.SensorDelivery, "_splinters", lambda *_: True)
+    sizes = largest_tasks(facts, "lane_minutes")
+    store = build_from_tables(busy, backlog, targets=[schemas.FACT_MEDICION])
+    write_periods(store, [202203])
+    assert store.read(schemas.FACT_MEDICION).count() == 1
+    assert len(sizes) == 2 and max(sizes) <= ROWS / 2
