@@ -82,3 +82,9 @@ def test_the_reading_fact_is_built_in_small_tasks(busy, backlog, largest_tasks,
     write_periods(store, [202203])
     assert store.read(schemas.FACT_MEDICION).count() == 1
     assert len(sizes) == 2 and max(sizes) <= ROWS / 2
+
+
+def test_a_backlog_of_speeds_is_merged_in_small_tasks(busy, backlog, largest_tasks):
+    sizes = largest_tasks(sensors.HOURLY_SPEED, "_merge")
+    assert jobs.stream_hourly_speed(busy, backlog).count() == 1
+    assert max(sizes) <= ROWS / 2
