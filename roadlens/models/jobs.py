@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.models import estimates, patterns, severity
 from roadlens.plans.feeds import Feeds
+from roadlens.sources.task_size import small_tasks
 from roadlens.warehouse.readings import as_readings, delivered_minutes, timed_readings
 
 
@@ -21,7 +22,8 @@ def missing_volume_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the counts that speed readings lack, also in months without any count file."""
     feeds = Feeds(spark, data_dir)
     readings = as_readings(delivered_minutes(feeds.raw_sensors, feeds.files))
-    return estimates.impute_volumes(timed_readings(readings))
+    with small_tasks(spark, feeds.raw_sensors.count()):
+        return estimates.impute_volumes(timed_readings(readings))
 
 
 def hourly_speed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

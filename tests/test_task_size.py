@@ -88,3 +88,9 @@ def test_a_backlog_of_speeds_is_merged_in_small_tasks(busy, backlog, largest_tas
     sizes = largest_tasks(sensors.HOURLY_SPEED, "_merge")
     assert jobs.stream_hourly_speed(busy, backlog).count() == 1
     assert max(sizes) <= ROWS / 2
+
+
+def test_readings_to_impute_are_paired_in_small_tasks(busy, backlog, largest_tasks):
+    sizes = largest_tasks(readings, "lane_minutes")
+    missing_volume_imputation(busy, backlog)
+    assert max(sizes) <= ROWS / 2
