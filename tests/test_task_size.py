@@ -94,3 +94,9 @@ def test_readings_to_impute_are_paired_in_small_tasks(busy, backlog, largest_tas
     sizes = largest_tasks(readings, "lane_minutes")
     missing_volume_imputation(busy, backlog)
     assert max(sizes) <= ROWS / 2
+
+
+def test_live_priorities_merge_their_traffic_in_small_tasks(busy, backlog, largest_tasks):
+    sizes = largest_tasks(safety._TRAFFIC, "_merge")
+    assert jobs.stream_camera_priorities(busy, backlog).count() == 1
+    assert max(sizes) <= ROWS / 2
