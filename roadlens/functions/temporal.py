@@ -12,10 +12,11 @@ _CLOCK_NUMBER = r"[+-]?\d{1,9}(?::|\z)"
 
 def parse_date(text: Column) -> Column:
     """A real date written year-month-day or day/month/year, else null."""
-    year_first = F.when(text.rlike(_YEAR_MONTH_DAY), text).when(
-        text.rlike(_DAY_MONTH_YEAR), F.array_join(F.reverse(F.split(text, "/")), "-")
-    )
-    return year_first.try_cast("date")
+    day, year = F.substring_index(text, "/", 1), F.substring_index(text, "/", -1)
+    month = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
+    turned = F.when(text.rlike(_DAY_MONTH_YEAR), F.concat_ws("-", year, month, day))
+    as_written = F.when(text.rlike(_YEAR_MONTH_DAY), text)
+    return F.when(text.contains("/"), turned).otherwise(as_written).try_cast("date")
 
 
 def states_hour(text: Column) -> Column:

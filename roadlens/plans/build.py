@@ -1,9 +1,9 @@
 """Building the stored tables, each from the stored tables before it."""
 
 import logging
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor, wait
-from contextlib import AbstractContextManager, ExitStack
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -231,12 +231,13 @@ def write_periods(store: TableStore, periods: Collection[int]) -> list[int]:
     with (
         scratch_scope(),
         store.reading(STG_FILAS, periods) as staged,
-        _pairing(store, staged),
+        _pairing(store, staged) as groups,
         store.catching_up(FACT_MEDICION, periods),
     ):
         paired = staging.paired_periods(deliveries.periods_by_feed(staged))
         if paired:
-            rows = facts.reading_fact(staged, store.read(DIM_FECHA), store.read(DIM_DETECTOR))
+            dates, detectors = store.read(DIM_FECHA), store.read(DIM_DETECTOR)
+            rows = facts.reading_fact(staged, dates, detectors, groups)
             store.replace_partitions(FACT_MEDICION, rows)
         for period in set(periods).difference(paired):
             store.clear_partition(FACT_MEDICION, period)
@@ -312,7 +313,7 @@ def _write_whole(
             for need in recipe.needs
         ]
         if table is FACT_MEDICION:
-            opened.enter_context(_pairing(store, inputs[0]))
+            inputs.append(opened.enter_context(_pairing(store, inputs[0])))
         if recipe.extend and is_stored and not raw and not catch_up:
             outdate_dependants(store, table, ids_change=False)
             return store.revise(table, lambda known: recipe.extend(known, *inputs))
@@ -330,9 +331,12 @@ def _write_whole(
         return write()
 
 
-def _pairing(store: TableStore, staged: DataFrame) -> AbstractContextManager[None]:
-    """Small tasks for making readings of `staged` rows, which are shuffled unless in buckets."""
-    return small_tasks(store.spark, 0 if store.buckets(STG_FILAS) else staged.count())
+@contextmanager
+def _pairing(store: TableStore, staged: DataFrame) -> Iterator[list[list[int]]]:
+    """Small tasks for making readings of `staged` rows, and their `period_groups` if in buckets."""
+    sizes, buckets = dict(staged.groupBy("periodo").count().collect()), store.buckets(STG_FILAS)
+    with small_tasks(store.spark, sum(sizes.values())):
+        yield staging.period_groups(sizes, buckets) if buckets else []
 
 
 def _build_with_feeds(

@@ -1,5 +1,8 @@
 """The two facts: lane readings and injured persons, with dimension ids for their keys."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +19,19 @@ _PERSON_TEXT = ("tipo_resultado", "tipo_siniestro", "usa_cinturon", "usa_casco",
 PERSON_KEY = ("archivo", "fecha", "hora", *_PERSON_TEXT, "edad", "x", "y")
 
 
-def reading_fact(staged: DataFrame, dates: DataFrame, detectors: DataFrame) -> DataFrame:
+def reading_fact(
+    staged: DataFrame, dates: DataFrame, detectors: DataFrame, groups: Sequence[list[int]] = ()
+) -> DataFrame:
     """A row per lane and minute with a speed, from all or some periods of `STG_FILAS`.
 
     A date or code that is null, or that its dimension lacks, gives a null id.
+
+    Spark gives one task a bucket of all the periods that a scan covers. So each of the `groups`,
+    which together must name every period once, gets a scan of its own.
     """
-    readings = as_readings(lane_minutes(current_paired_rows(staged)))
+    rows = current_paired_rows(staged)
+    parts = [rows.where(F.col("periodo").isin(group)) for group in groups] or [rows]
+    readings = reduce(DataFrame.union, (as_readings(lane_minutes(part)) for part in parts))
     keyed = lookup(readings, detector_keys(detectors), ["cod_detector"], skewed_like=staged)
     timed = keyed.withColumn("hora", clock_text(F.col("hora"), F.col("minuto")))
     return timed.join(_date_keys(dates), "fecha", "left").select(*FACT_MEDICION.columns)

@@ -7,6 +7,7 @@ Rows are dealt into buckets once, when they arrive. All rows of a lane minute th
 bucket, whichever feed or delivery sent them, and a month is loaded again without a shuffle.
 """
 
+from collections.abc import Mapping
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -17,14 +18,17 @@ from roadlens.operators.lookup import lookup
 from roadlens.schemas import COUNTS, FIRST_BUILD, ORIGIN, REISSUES, SPEED, STG_FILAS
 from roadlens.sources.scratch import pin
 from roadlens.sources.store import TableStore
+from roadlens.sources.task_size import TASK_ROWS, for_tally, small_tasks
 from roadlens.warehouse.conform import clean_sensor_rows, with_origin, with_period
 from roadlens.warehouse.deliveries import periods_by_feed, rows_in_periods
 from roadlens.warehouse.readings import merge_lane_minutes, with_row_counts
 
 # These decide how the rows are laid out, and never a result. A bucket holds about this many rows
 # of a month, and the table is dealt anew when it would get `_OUTGROWN` times as many.
-_BUCKET_ROWS = 2**22
+_BUCKET_ROWS = 2 * TASK_ROWS
 _OUTGROWN = 4
+# Small months share their tasks until they fill a quarter of a bucket.
+_GROUP_SHARE = 4
 # Fewer rows are not worth a task, or a file, of their own.
 _LEAST_ROWS = 2**16
 _FEW_PARTITIONS = 64
@@ -49,15 +53,17 @@ class SensorDelivery:
     def write(self, store: TableStore) -> int:
         """Make this delivery all that the store has staged; return the rows written."""
         buckets = self._best_buckets()
-        return store.write(STG_FILAS, self.rows(buckets), buckets)
+        with small_tasks(store.spark, self._total):
+            return store.write(STG_FILAS, self.rows(buckets), buckets)
 
     def add_to(self, store: TableStore) -> None:
         """Stage this delivery beside the others, which are dealt anew only if it outgrows them."""
         buckets = store.buckets(STG_FILAS)
-        if buckets and (self._needed_buckets() > _OUTGROWN * buckets or self._splinters(buckets)):
-            buckets = self._best_buckets()
-            store.revise(STG_FILAS, lambda known: known, buckets)
-        store.replace_partitions(STG_FILAS, self.rows(buckets))
+        with small_tasks(store.spark, self._total):
+            if buckets and (self._outgrows(buckets) or self._splinters(buckets)):
+                buckets = self._best_buckets()
+                store.revise(STG_FILAS, lambda known: known, buckets)
+            store.replace_partitions(STG_FILAS, self.rows(buckets))
 
     def rows(self, buckets: int | None = None) -> DataFrame:
         """The cleaned rows, fit to be dealt into so many `buckets`.
@@ -81,13 +87,16 @@ class SensorDelivery:
         """The codes with over two buckets' share of the rows: fewer than there are buckets."""
         if buckets <= 2:
             return []
-        counts = self._raw.groupBy(F.expr(_CODE)).count()
+        counts = for_tally(self._raw).groupBy(F.expr(_CODE)).count()
         busy = counts.where(F.col("count") > 2 * self._total / buckets)
         return [code for code, _ in busy.collect()]
 
     def _needed_buckets(self) -> int:
         return ceil(max(self.rows_by_period.values(), default=1) / _BUCKET_ROWS)
 
+    def _outgrows(self, buckets: int) -> bool:
+        return self._needed_buckets() > _OUTGROWN * buckets
+
     def _best_buckets(self) -> int | None:
         cores = self._raw.sparkSession.sparkContext.defaultParallelism
         buckets = max(self._needed_buckets(), min(cores, self._total // _LEAST_ROWS))
@@ -109,6 +118,19 @@ def paired_periods(by_feed: dict[str, set[int]]) -> list[int]:
     return sorted(by_feed[SPEED] & (by_feed[COUNTS] | by_feed[REISSUES]))
 
 
+def period_groups(rows_by_period: Mapping[int, int], buckets: int) -> list[list[int]]:
+    """The periods in groups of which one task can pair a bucket. A large month stands alone."""
+    groups: list[list[int]] = []
+    room = 0
+    for period, rows in sorted(rows_by_period.items()):
+        if rows > room:
+            groups.append([])
+            room = buckets * _BUCKET_ROWS // _GROUP_SHARE
+        groups[-1].append(period)
+        room -= rows
+    return groups
+
+
 def current_paired_rows(staged: DataFrame) -> DataFrame:
     """The speed and count rows of the paired periods, each count file in its latest issue.
 
