@@ -16,6 +16,7 @@ from roadlens.functions.temporal import (
 from roadlens.functions.text import without_null_tokens
 from roadlens.operators.projection import with_costly_columns
 from roadlens.schemas import NO_FILE, ORIGIN, STG_DETECTORES, STG_LESIONADOS, STG_SENSORES
+from roadlens.sources.task_size import for_tally
 
 _CLEANERS = {"string": without_null_tokens, "double": finite}
 _PARSERS = {"fecha": parse_date, "hora": parse_hour, "minuto": parse_minute}
@@ -85,5 +86,6 @@ def detector_variants(raw_sensors: DataFrame, *by: str) -> DataFrame:
     `by` names further raw columns, such as the file or the date, to keep the variants apart by.
     """
     described = ("dsc_avenida", "dsc_int_anterior", "dsc_int_siguiente", "latitud", "longitud")
-    variants = clean_tally(with_origin(raw_sensors), "cod_detector", *described, ORIGIN, *by)
+    rows = with_origin(raw_sensors if by else for_tally(raw_sensors))
+    variants = clean_tally(rows, "cod_detector", *described, ORIGIN, *by)
     return variants.drop("row_count").toDF(*STG_DETECTORES.columns, *by)

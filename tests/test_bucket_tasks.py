@@ -15,6 +15,7 @@ from tests.feeds import write_small_feeds
 
 JOBS = [
     reports.cross_filter_model,
+    quality.warehouse_integrity_check,
 ]
 
 
