@@ -13,7 +13,7 @@ from roadlens.plans.updates import apply_delivery
 from roadlens.schemas import COUNT_REISSUES, CRASH_INJURIES, RAW_SENSORS, Table
 from roadlens.sources.inputs import read_input
 from roadlens.sources.store import TableStore
-from roadlens.warehouse.deliveries import rows_in_periods
+from roadlens.warehouse.deliveries import rows_of_files
 
 # The first load has the sensor files up to this period, and the injuries before this date.
 FIRST_LOAD_UNTIL = 202206
@@ -34,8 +34,8 @@ def deliver_the_rest(store: TableStore, feeds: Feeds) -> None:
 
 
 def split_sensors(feeds: Feeds, until: int = FIRST_LOAD_UNTIL) -> tuple[DataFrame, DataFrame]:
-    early, late = split(rows_in_periods(feeds.raw_sensors, feeds.files), F.col("periodo") <= until)
-    return early.drop("periodo"), late.drop("periodo")
+    early, late = split(feeds.files, F.col("periodo") <= until)
+    return rows_of_files(feeds.raw_sensors, early), rows_of_files(feeds.raw_sensors, late)
 
 
 def split(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:

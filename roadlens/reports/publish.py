@@ -11,10 +11,11 @@ from roadlens.errors import RoadlensError
 from roadlens.functions.temporal import WEEKDAYS
 from roadlens.plans.build import RECIPES, model_needs, warn_if_behind
 from roadlens.reports.dashboard import CHARTS, chart, slicer_selections
-from roadlens.schemas import ANALYTICS, PUNTOS_CRITICOS, SUMS, WAREHOUSE, Table
+from roadlens.schemas import ANALYTICS, FACT_MEDICION, PUNTOS_CRITICOS, SUMS, WAREHOUSE, Table
 from roadlens.session import run_together
 from roadlens.sources.scratch import scratch_scope
 from roadlens.sources.store import TableStore
+from roadlens.sources.task_size import small_tasks
 
 # The columns of all charts together: first what they group by, then what they measure.
 _CHART_COLUMNS = (
@@ -51,7 +52,7 @@ def publish(warehouse: TableStore, target: TableStore) -> dict[str, DataFrame]:
         target.write(table, rows)
         return table.name, target.read(table)
 
-    with scratch_scope():
+    with scratch_scope(), small_tasks(warehouse.spark, model[FACT_MEDICION].count()):
         while waiting := [table for table in ANALYTICS if table not in model]:
             ready = [table for table in waiting if model.keys() >= model_needs(table)]
             run_together(target.spark, [partial(derive, table) for table in ready])

@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.numeric import sum_or_zero
-from roadlens.operators.lookup import fits_broadcast
+from roadlens.operators.lookup import fits_broadcast, lookup
 from roadlens.schemas import COUNTS, INJURIES, ORIGIN, SPEED, STG_ENTREGAS
 from roadlens.warehouse.conform import clean_tally, with_origin, with_period
 
+# Up to this many file names go into a scan. More are joined.
+_PUSHED_NAMES = 1000
+
 
 def sensor_files(raw_sensors: DataFrame) -> DataFrame:
     """Each `archivo` of each `feed` with its `periodo`."""
@@ -57,6 +60,18 @@ def paired_periods(files: DataFrame) -> list[int]:
     return sorted(periods[SPEED] & periods[COUNTS])
 
 
+def rows_of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows whose `archivo` is among those of `files`.
+
+    A scan that is given the names skips the row groups of all other files.
+    """
+    names = files.select("archivo").dropna().distinct()
+    few = [name for (name,) in names.take(_PUSHED_NAMES + 1)]
+    if len(few) > _PUSHED_NAMES:
+        return lookup(rows, names, ["archivo"], "left_semi").select(*rows.columns)
+    return rows.where(F.col("archivo").isin(few))
+
+
 def rows_in_periods(
     raw_sensors: DataFrame, files: DataFrame, periods: Collection[int] | None = None
 ) -> DataFrame:
