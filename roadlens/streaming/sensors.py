@@ -59,6 +59,7 @@ MINUTE_READINGS = SlicedView(
     merge=merge_minutes,
     derived={name: STG_SENSORES.columns[name] for name in MINUTE_KEY + MEASURES},
     derive=lambda minutes: timed_readings(as_readings(minutes)),
+    split_by="cod_detector",
 )
 
 
@@ -82,11 +83,11 @@ def _slowest_per_reading(speeds: DataFrame) -> DataFrame:
 
 def _hourly_figures(readings: DataFrame) -> DataFrame:
     hour_start = local_time(F.to_date("reading_time"), F.hour("reading_time"))
-    # The readings are distinct, so a detector's hour is small and one shuffle serves all figures.
-    hours = readings.withColumn("hour_start", hour_start).repartition("cod_detector", "hour_start")
-    return hours.groupBy(*CELL, "cod_detector", "hour_start").agg(
+    # A detector has few lanes. As a set they are combined before the shuffle with the other
+    # figures, where a distinct count would hold a task's readings in four hash tables at once.
+    return readings.groupBy("cod_detector", hour_start.alias("hour_start"), *CELL).agg(
         F.count("*").alias("readings"),
-        F.count_distinct("id_carril").alias("lanes"),
+        F.size(F.collect_set("id_carril")).alias("lanes"),
         F.avg("velocidad").alias("velocidad_media"),
         F.min("velocidad").alias("min_speed"),
         F.max("velocidad").alias("max_speed"),
@@ -112,6 +113,7 @@ HOURLY_SPEED = SlicedView(
         "max_speed": "double",
     },
     derive=_hourly_figures,
+    split_by="cod_detector",
 )
 
 

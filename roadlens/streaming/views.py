@@ -8,6 +8,7 @@ into buckets of detectors. A batch reads and writes only the cells that it has r
 from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from math import ceil
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from roadlens.functions.temporal import period_of_date
 from roadlens.schemas import Table
 from roadlens.sources.scratch import pin
 from roadlens.sources.store import TableStore
-from roadlens.sources.task_size import small_tasks
+from roadlens.sources.task_size import TASK_ROWS, small_tasks
 
 SLICE, BUCKET = CELL = ("slice", "bucket")
 CELL_COLUMNS = dict.fromkeys(CELL, "bigint")
@@ -25,6 +26,8 @@ CELL_COLUMNS = dict.fromkeys(CELL, "bigint")
 _OWN_SLICE = "own_slice"
 # Writing a month for so many of its days costs at most four times what they would alone.
 _BULK_DAYS = 8
+# Keys are counted in slots by their hash, so many for each task that only a hot key overfills one.
+_SLOTS_PER_TASK = 8
 
 Cell = tuple[int, int]
 Step = Callable[[DataFrame], DataFrame]
@@ -59,6 +62,8 @@ class SlicedView:
 
     `merge` reduces rows of the state's shape to one per key. The cells that a batch is about to
     overwrite are saved first, so it can be absorbed again after a stop at any point.
+
+    `split_by` is a column of that key, by which a backlog is cut into ranges of a task's size.
     """
 
     def __init__(
@@ -68,12 +73,13 @@ class SlicedView:
         merge: Step,
         derived: Mapping[str, str],
         derive: Step,
+        split_by: str | None = None,
     ) -> None:
         self.columns = [*kept, *CELL]
         self.state = Table(f"{name}_state", {**kept, _OWN_SLICE: "bigint", **CELL_COLUMNS}, CELL)
         self.table = Table(name, {**derived, **CELL_COLUMNS}, CELL)
         self._saved = Table(f"{name}_saved", self.state.columns)
-        self._merge, self._derive = merge, derive
+        self._merge, self._derive, self._split_by = merge, derive, split_by
 
     def absorb(
         self, store: TableStore, rows: DataFrame, batch_id: int, layout: Layout
@@ -104,8 +110,8 @@ class SlicedView:
 
         as_they_came = known.withColumn(SLICE, F.col(_OWN_SLICE)).select(*self.columns)
         together = as_they_came.union(rows)
-        with small_tasks(store.spark, together.count()):
-            replace_cells(store, self.state, _packed(self._merge(together), whole))
+        with small_tasks(store.spark, size := together.count()):
+            self._write_state(store, together, size, whole)
             current = store.read_partitions(self.state, sorted(written)).drop(_OWN_SLICE)
             replace_cells(store, self.table, self._derive(current))
         for table in (self.table, self.state):
@@ -113,6 +119,19 @@ class SlicedView:
                 store.clear_partition(table, cell)
         return sorted(written | emptied)
 
+    def _write_state(self, store: TableStore, rows: DataFrame, size: int, whole: set[int]) -> None:
+        """Merge and store `size` rows. A range holds whole keys of few cells: one shuffle does.
+
+        A key that would overfill its range must be combined before a shuffle, which takes two.
+        """
+        tasks = ceil(size / TASK_ROWS)
+        if self._split_by and tasks > 1 and not _has_hot_key(rows, tasks, SLICE, self._split_by):
+            tasks = max(tasks, store.spark.sparkContext.defaultParallelism)
+            ranges = rows.repartitionByRange(tasks, BUCKET, SLICE, self._split_by)
+            store.replace_partitions(self.state, _packed(self._merge(ranges), whole))
+        else:
+            replace_cells(store, self.state, _packed(self._merge(rows), whole))
+
     def _months(self, store: TableStore, arrived: set[Cell]) -> tuple[set[int], set[Cell]]:
         """The months that this batch leaves whole, and the stored cells of its other months."""
         folder = store.path(self.state)
@@ -140,6 +159,11 @@ def replace_cells(store: TableStore, table: Table, rows: DataFrame) -> None:
     store.replace_partitions(table, rows.hint("rebalance", *CELL))
 
 
+def _has_hot_key(rows: DataFrame, tasks: int, *key: str) -> bool:
+    slots = rows.groupBy(F.pmod(F.xxhash64(*key), _SLOTS_PER_TASK * tasks)).count()
+    return slots.agg(F.max("count")).first()[0] > TASK_ROWS
+
+
 def _month(day: int) -> int:
     """The slice of a day's whole month among slices of days: `yyyymm00`."""
     return day - day % 100
