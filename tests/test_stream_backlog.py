@@ -10,6 +10,7 @@ from tests.test_stream_layout import BACKLOG, LiveFeeds
 STATES = {
     jobs.stream_hourly_speed: "hourly_speed_state",
     jobs.stream_minute_readings: "minute_readings_state",
+    jobs.stream_camera_priorities: "detector_traffic_state",
 }
 
 
