@@ -30,6 +30,7 @@ from roadlens.session import run_together
 from roadlens.sources.manifest import CHANGED, NEW, TOUCHED, UNCHANGED, FeedFiles, FileChanges
 from roadlens.sources.scratch import scratch_scope
 from roadlens.sources.store import TableStore
+from roadlens.sources.task_size import small_tasks
 from roadlens.warehouse.staging import SensorDelivery
 
 log = logging.getLogger(__name__)
@@ -98,7 +99,8 @@ def _restage(
         steps.append(partial(_replace_sensor_rows, store, raw[RAW_SENSORS], stays))
     if QUARANTINE in raw:
         steps.append(lambda: warn_of_faults(store, replace_rows(QUARANTINE, raw[QUARANTINE])))
-    run_together(store.spark, steps)
+    with small_tasks(store.spark):
+        run_together(store.spark, steps)
 
 
 def _replace_sensor_rows(store: TableStore, raw_sensors: DataFrame, stays: Column) -> None:

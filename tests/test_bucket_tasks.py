@@ -16,6 +16,7 @@ from tests.feeds import write_small_feeds
 JOBS = [
     reports.cross_filter_model,
     quality.warehouse_integrity_check,
+    warehouse.build_fact_readings,
 ]
 
 
@@ -47,3 +48,15 @@ def test_the_months_of_a_bucket_are_staged_by_several_tasks(cluster, feeds):
     files = store.read(schemas.STG_FILAS).inputFiles()
     tasks = {file.rpartition("/part-")[2][:5] for file in files}
     assert len(tasks) > store.buckets(schemas.STG_FILAS) == 2
+
+
+def test_loading_the_fact_alone_stages_in_small_tasks(spark, feeds, monkeypatch):
+    splits, rows = [], staging.SensorDelivery.rows
+
+    def watched(*args):
+        splits.append(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+        return rows(*args)
+
+    monkeypatch.setattr(staging.SensorDelivery, "rows", watched)
+    assert warehouse.build_fact_readings(spark, feeds).count() == 5
+    assert splits == [str(4 * 2**20)]
