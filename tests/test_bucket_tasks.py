@@ -16,6 +16,7 @@ from tests.feeds import write_small_feeds
 JOBS = [
     reports.cross_filter_model,
     quality.warehouse_integrity_check,
+    reports.slice_by_category,
     warehouse.build_fact_readings,
 ]
 
