@@ -17,6 +17,7 @@ JOBS = [
     reports.cross_filter_model,
     quality.warehouse_integrity_check,
     reports.slice_by_category,
+    analytics.temporal_profile,
     warehouse.build_fact_readings,
 ]
 
