@@ -18,6 +18,7 @@ JOBS = [
     quality.warehouse_integrity_check,
     reports.slice_by_category,
     analytics.temporal_profile,
+    analytics.critical_points,
     warehouse.build_fact_readings,
 ]
 
