@@ -19,6 +19,7 @@ JOBS = [
     reports.slice_by_category,
     analytics.temporal_profile,
     analytics.critical_points,
+    analytics.segment_analytics,
     warehouse.build_fact_readings,
 ]
 
