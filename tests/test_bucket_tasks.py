@@ -20,6 +20,7 @@ JOBS = [
     analytics.temporal_profile,
     analytics.critical_points,
     analytics.segment_analytics,
+    warehouse.build_warehouse,
     warehouse.build_fact_readings,
 ]
 
