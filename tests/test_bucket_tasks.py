@@ -21,6 +21,7 @@ JOBS = [
     analytics.critical_points,
     analytics.segment_analytics,
     warehouse.build_warehouse,
+    analytics.camera_priorities,
     warehouse.build_fact_readings,
 ]
 
