@@ -22,6 +22,7 @@ JOBS = [
     analytics.segment_analytics,
     warehouse.build_warehouse,
     analytics.camera_priorities,
+    warehouse.reload_reissued_counts,
     warehouse.build_fact_readings,
 ]
 
