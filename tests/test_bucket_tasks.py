@@ -24,6 +24,7 @@ JOBS = [
     analytics.camera_priorities,
     warehouse.reload_reissued_counts,
     warehouse.build_fact_readings,
+    warehouse.rebuild_fact_readings,
 ]
 
 
