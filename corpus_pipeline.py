@@ -3,12 +3,13 @@
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of input tables. All but the
 last return rows of `docs` with their columns and texts unchanged. What a stage does with nulls,
 empty texts and repeated rows is stated by the operator that it calls; no rows in gives no rows out.
+The stages that send texts to Python leave the session with a small Arrow batch size.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.llm import jobs
-from roadlens.llm.corpus import DOCUMENTS
+from roadlens.llm.corpus import DOCUMENTS, use_small_batches
 from roadlens.llm.exact_dedup import drop_exact_copies
 from roadlens.llm.jaccard import JaccardJoin
 from roadlens.llm.pieces import PieceTokenizer
@@ -20,6 +21,7 @@ from roadlens.sources.store import TableStore
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects. It learns from the labelled documents in `sf_dir`."""
+    use_small_batches(spark)
     return keep_good(docs, jobs.quality_classifier(spark, sf_dir), jobs.MIN_QUALITY)
 
 
@@ -30,16 +32,19 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the smallest id. Texts without words all stay."""
+    use_small_batches(spark)
     return JaccardJoin().keep_first(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat whole documents until each source has its weight. Empty ones go."""
+    use_small_batches(spark)
     return jobs.MIXTURE.sample(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its SentencePiece ids, and check that they decode to its text."""
+    use_small_batches(spark)
     return PieceTokenizer(spark).tokenize(docs)
 
 

@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.operators.lookup import lookup
 from roadlens.schemas import Table
 from roadlens.sources.scratch import dropping_shuffles, pin
+from roadlens.sources.task_size import lower_size
 
 DOCUMENTS = Table(
     "documents",
@@ -29,6 +30,7 @@ CONVERSATIONS = Table(
 
 # As a hash table, this many 64-bit keys take about 100 MB.
 MAX_BROADCAST_KEYS = 2_000_000
+_BATCH_BYTES = 2**21
 
 
 def id_and_text(docs: DataFrame, *more: Column | str) -> DataFrame:
@@ -52,6 +54,15 @@ def settle(rows: DataFrame) -> DataFrame:
         return pin(rows)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, have the session send rows to Python in batches of about 2 MB at most.
+
+    A task holds several copies of a batch outside the heap, and Spark lets one grow to 64 MB.
+    The setting stays, since it is read only when a result is computed. No row is ever cut.
+    """
+    lower_size(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
+
+
 def lower_ascii(text: Column) -> Column:
     """`text` with A to Z in lower case, and every other character as it is."""
     # `translate` is the slower by far, and `lower` gives the same where all is ASCII.

@@ -37,8 +37,10 @@ TOKENS = Table(
 _SPACE = "\u2581"
 _UNKNOWN_PENALTY = 10
 
-# About how many bytes an encoder may spend on the words that it has seen, and on each at least.
-_MEMORY, _MEMORY_PER_WORD = 2**27, 150
+# About how many bytes an encoder may spend on its latest words, and on each at least.
+_MEMORY, _MEMORY_PER_WORD = 2**23, 150
+# Earlier words lie in a table of this many slots, without the overhead of Python objects.
+_SLOTS, _SLOT_BYTES = 2**19, 48
 
 
 class PieceTokenizer:
@@ -112,6 +114,8 @@ def _coder(shipped: Broadcast[dict], kind: type) -> Callable[[pa.Array], pa.Arra
     """A worker's coder lives in its copy of the broadcast, so its next task finds it warm."""
     held = shipped.value
     if kind.__name__ not in held:
+        # Workers are reused, and Arrow keeps the buffers that their earlier jobs have freed.
+        pa.default_memory_pool().release_unused()
         held[kind.__name__] = kind(SentencePieceProcessor(model_proto=held["model"]))
     return held[kind.__name__]
 
@@ -127,6 +131,28 @@ def _word_pattern(pieces: Collection[str]) -> re.Pattern:
     return fine if all(map(fine.fullmatch, pieces)) else re.compile("(?s).+")
 
 
+class _WordTable:
+    """What `search` gave for earlier words, in a fixed amount of memory.
+
+    A slot holds its length, a word, a byte that UTF-8 never uses, and the result. A word that does
+    not fit, or has lost its slot to another, is searched again.
+    """
+
+    def __init__(self, search: Callable[[str], bytes]) -> None:
+        self._search, self._slots = search, bytearray(_SLOTS * _SLOT_BYTES)
+
+    def __getitem__(self, word: str) -> bytes:
+        slots, key = self._slots, word.encode() + b"\xff"
+        at = hash(word) % _SLOTS * _SLOT_BYTES + 1
+        end = at + slots[at - 1]
+        if slots.startswith(key, at, end):
+            return bytes(slots[at + len(key) : end])
+        found = self._search(word)
+        if (size := len(key) + len(found)) < _SLOT_BYTES:
+            slots[at - 1], slots[at : at + size] = size, key + found
+        return found
+
+
 class _Encoder:
     def __init__(self, model: SentencePieceProcessor) -> None:
         special = model.is_control, model.is_unknown, model.is_byte, model.is_unused
@@ -139,7 +165,8 @@ class _Encoder:
         self._ids = {model.id_to_piece(n): n for n in ordinary}
         self._split = StreamingViterbi(scores, transition).split
         self._words = _word_pattern(scores).findall
-        self._of_piece, self._of_word, self._memory = Memo(self._packed_ids), Memo(self._search), 0
+        self._of_piece, self._of_word, self._memory = Memo(self._packed_ids), Memo(self._recall), 0
+        self._earlier = _WordTable(self._search)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         encoded = [self._encode(text.as_py() or "") for text in texts]
@@ -150,11 +177,14 @@ class _Encoder:
     def _encode(self, text: str) -> bytes:
         return b"".join(map(self._of_word.__getitem__, self._words(self._model.normalize(text))))
 
-    def _search(self, word: str) -> bytes:
+    def _recall(self, word: str) -> bytes:
         self._memory += _MEMORY_PER_WORD + 6 * len(word)
         if self._memory > _MEMORY:
             self._of_word.clear()
             self._memory = 0
+        return self._earlier[word]
+
+    def _search(self, word: str) -> bytes:
         return b"".join(map(self._of_piece.__getitem__, self._split(word)))
 
     def _packed_ids(self, piece: str) -> bytes:
