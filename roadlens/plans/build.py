@@ -231,13 +231,13 @@ def write_periods(store: TableStore, periods: Collection[int]) -> list[int]:
     with (
         scratch_scope(),
         store.reading(STG_FILAS, periods) as staged,
-        _pairing(store, staged) as groups,
+        _pairing(store, staged) as layout,
         store.catching_up(FACT_MEDICION, periods),
     ):
         paired = staging.paired_periods(deliveries.periods_by_feed(staged))
         if paired:
             dates, detectors = store.read(DIM_FECHA), store.read(DIM_DETECTOR)
-            rows = facts.reading_fact(staged, dates, detectors, groups)
+            rows = facts.reading_fact(staged, dates, detectors, *layout)
             store.replace_partitions(FACT_MEDICION, rows)
         for period in set(periods).difference(paired):
             store.clear_partition(FACT_MEDICION, period)
@@ -313,7 +313,7 @@ def _write_whole(
             for need in recipe.needs
         ]
         if table is FACT_MEDICION:
-            inputs.append(opened.enter_context(_pairing(store, inputs[0])))
+            inputs.extend(opened.enter_context(_pairing(store, inputs[0])))
         if recipe.extend and is_stored and not raw and not catch_up:
             outdate_dependants(store, table, ids_change=False)
             return store.revise(table, lambda known: recipe.extend(known, *inputs))
@@ -332,11 +332,12 @@ def _write_whole(
 
 
 @contextmanager
-def _pairing(store: TableStore, staged: DataFrame) -> Iterator[list[list[int]]]:
-    """Small tasks for making readings of `staged` rows, and their `period_groups` if in buckets."""
+def _pairing(store: TableStore, staged: DataFrame) -> Iterator[tuple[list[list[int]], int]]:
+    """Small tasks for making readings of `staged` rows, and their layout for `reading_fact`."""
     sizes, buckets = dict(staged.groupBy("periodo").count().collect()), store.buckets(STG_FILAS)
-    with small_tasks(store.spark, sum(sizes.values())):
-        yield staging.period_groups(sizes, buckets) if buckets else []
+    total = sum(sizes.values())
+    with small_tasks(store.spark, total):
+        yield (staging.period_groups(sizes, buckets), 0) if buckets else ([], total)
 
 
 def _build_with_feeds(

@@ -12,7 +12,7 @@ from roadlens.functions.text import stripped
 from roadlens.operators.lookup import lookup
 from roadlens.schemas import FACT_MEDICION, FACT_SINIESTROS
 from roadlens.warehouse.readings import as_readings, lane_minutes
-from roadlens.warehouse.staging import current_paired_rows
+from roadlens.warehouse.staging import by_detector, current_paired_rows
 
 _PERSON_TEXT = ("tipo_resultado", "tipo_siniestro", "usa_cinturon", "usa_casco", "sexo")
 # Persons have no id. Rows of one file that agree in all of this, untrimmed, are the same person.
@@ -20,16 +20,23 @@ PERSON_KEY = ("archivo", "fecha", "hora", *_PERSON_TEXT, "edad", "x", "y")
 
 
 def reading_fact(
-    staged: DataFrame, dates: DataFrame, detectors: DataFrame, groups: Sequence[list[int]] = ()
+    staged: DataFrame,
+    dates: DataFrame,
+    detectors: DataFrame,
+    groups: Sequence[list[int]] = (),
+    loose_rows: int = 0,
 ) -> DataFrame:
     """A row per lane and minute with a speed, from all or some periods of `STG_FILAS`.
 
     A date or code that is null, or that its dimension lacks, gives a null id.
 
     Spark gives one task a bucket of all the periods that a scan covers. So each of the `groups`,
-    which together must name every period once, gets a scan of its own.
+    which together must name every period once, gets a scan of its own. Rows that lie in no buckets
+    are dealt `by_detector` instead, if their number is given as `loose_rows`.
     """
     rows = current_paired_rows(staged)
+    if loose_rows:
+        rows = by_detector(rows, loose_rows)
     parts = [rows.where(F.col("periodo").isin(group)) for group in groups] or [rows]
     readings = reduce(DataFrame.union, (as_readings(lane_minutes(part)) for part in parts))
     keyed = lookup(readings, detector_keys(detectors), ["cod_detector"], skewed_like=staged)

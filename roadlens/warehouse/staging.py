@@ -33,6 +33,8 @@ _GROUP_SHARE = 4
 _LEAST_ROWS = 2**16
 _FEW_PARTITIONS = 64
 _CODE = "coalesce(cod_detector, -1)"
+# The rows that should be paired in one task: a detector's month or, failing that, its day.
+_TOGETHER = ("periodo", "cod_detector"), ("periodo", "cod_detector", "fecha")
 
 
 class SensorDelivery:
@@ -131,6 +133,23 @@ def period_groups(rows_by_period: Mapping[int, int], buckets: int) -> list[list[
     return groups
 
 
+def by_detector(rows: DataFrame, total: int) -> DataFrame:
+    """About `total` staged rows that lie in no buckets, shuffled so that pairing needs no more.
+
+    Plain rows take less room in a shuffle than half-paired ones, and are sorted only once. With a
+    detector's readings side by side, sums of the fact are also nearly done before their shuffle.
+
+    If even one day would overfill a task, the rows stay where they are. Pairing then combines the
+    resent ones first.
+    """
+    shares = 16 * (total // _BUCKET_ROWS + 1)
+    for key in _TOGETHER:
+        sizes = for_tally(rows).groupBy(F.pmod(F.hash(*key), shares)).count()
+        if sizes.where(F.col("count") > _BUCKET_ROWS // 2).isEmpty():
+            return rows.repartition(*key)
+    return rows
+
+
 def current_paired_rows(staged: DataFrame) -> DataFrame:
     """The speed and count rows of the paired periods, each count file in its latest issue.
 
