@@ -94,7 +94,9 @@ class Ftrl:
 
         def learn_shard(shard: pa.Table) -> pa.Table:
             ordered = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+            words.release_memory()
             weights = self._learn(ordered, features, dimensions)
+            words.release_memory()
             used = np.flatnonzero(weights)
             # Sums of whole numbers do not depend on the order of the shards.
             scaled = np.rint(weights[used] * len(shard) * 2**24).astype(np.int64)

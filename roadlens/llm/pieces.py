@@ -114,8 +114,7 @@ def _coder(shipped: Broadcast[dict], kind: type) -> Callable[[pa.Array], pa.Arra
     """A worker's coder lives in its copy of the broadcast, so its next task finds it warm."""
     held = shipped.value
     if kind.__name__ not in held:
-        # Workers are reused, and Arrow keeps the buffers that their earlier jobs have freed.
-        pa.default_memory_pool().release_unused()
+        words.release_memory()
         held[kind.__name__] = kind(SentencePieceProcessor(model_proto=held["model"]))
     return held[kind.__name__]
 

@@ -5,6 +5,8 @@ Ragged data is a flat array with `bounds`: row i owns the items from `bounds[i]`
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -143,8 +145,18 @@ def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
 
 
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, cut by the size of their `text`."""
-    return (batch[rows] for batch in batches for rows in slices(pc.binary_length(batch["text"])))
+    """The same rows, cut by the size of their `text`. Freed memory goes back before and after."""
+    release_memory()
+    for batch in batches:
+        yield from (batch[rows] for rows in slices(pc.binary_length(batch["text"])))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand back what Arrow and numpy have freed. A reused worker would keep it for good."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
 
 
 def gathered(parts: Iterable[np.ndarray], enough: int = _GATHERED_VALUES) -> Iterator[np.ndarray]:
